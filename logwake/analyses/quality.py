@@ -22,8 +22,8 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
         F.when(F.col("event_time").isNotNull(), F.lit(None))
         .when(F.col("valid"), "bad_time")
         .when(value.isNull() | value.rlike(r"\A[ \t]*+\z"), "empty")
-        .when(grammar.has_trailing_text(value), "trailing_text")
-        .when(grammar.status_event_code(value) != "", "bad_fields")
+        .when(grammar.has_trailing_text(), "trailing_text")
+        .when(grammar.status_event_code() != "", "bad_fields")
         .otherwise("unreadable")
     )
     return inspect_lines(lines).select(*lines.columns, reason.alias("reason"))
@@ -31,9 +31,9 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
 
 def grammar_disagreement(lines: DataFrame) -> DataFrame:
     """Per status: the lines that the strict reading counts, the loose one counts, and both do."""
-    value, code = F.col("value"), F.col("code")
-    strict_code = F.when(grammar.is_request(value), grammar.request_code_text(value))
-    readings = status_events(lines.select(value, strict_code.alias("strict")))
+    code = F.col("code")
+    strict_code = F.when(grammar.is_request(), grammar.request_code_text())
+    readings = status_events(lines.select("value", strict_code.alias("strict")))
     loose_code = F.when(F.col("timestamp").isNotNull(), code)
     pairs = readings.groupBy("strict", loose_code.alias("loose")).count()
 

@@ -1,4 +1,4 @@
-"""The ways to read a log line.
+"""The ways to read a log line, which is always in the column ``value``.
 
 The *strict* reading accepts only whole Common Log Format lines and yields nine fields. The *loose*
 reading looks anywhere in a line for a bracketed time, a quoted string and a status. They accept
@@ -25,99 +25,108 @@ _TIME_BYTES = len("21/Oct/2025:09:15:02 +0200")
 _FIRST_STATUS_EVENT = r'(?s)\A[^\[]*+\[(?>(.*?)\] ").*?" (\d{3})'
 
 
-def is_request(line: Column) -> Column:
+def is_request() -> Column:
     """Whether the whole line is in Common Log Format; null for a null line."""
-    return line.rlike(rf"(?s)\A{REQUEST_PATTERN}\z")
+    return F.rlike("value", F.lit(rf"(?s)\A{REQUEST_PATTERN}\z"))
 
 
-def is_combined_request(line: Column) -> Column:
+def is_combined_request() -> Column:
     """Whether the line is a request followed by a quoted referrer and a quoted agent."""
-    return line.endswith('"') & line.rlike(rf"(?s)\A{REQUEST_PATTERN}{COMBINED_SUFFIX_PATTERN}\z")
+    whole = F.rlike("value", F.lit(rf"(?s)\A{REQUEST_PATTERN}{COMBINED_SUFFIX_PATTERN}\z"))
+    return F.endswith("value", F.lit('"')) & whole
 
 
-def has_trailing_text(line: Column) -> Column:
+def has_trailing_text() -> Column:
     """Whether the line starts with a whole request and goes on after a space."""
-    return line.rlike(rf"(?s)\A{REQUEST_PATTERN} ")
+    return F.rlike("value", F.lit(rf"(?s)\A{REQUEST_PATTERN} "))
 
 
-def request_fields(line: Column) -> dict[str, Column]:
+def request_fields() -> dict[str, Column]:
     """The nine typed fields of a line for which :func:`is_request` holds.
 
     Only the timestamp can contain a space, so the other fields are the first three and the last
     five words. Cutting them out by position is far cheaper than one regex match per field.
     """
-    size = _word(line, -1)
-    head_bytes = F.octet_length(F.substring_index(line, " ", 3))
-    tail_bytes = F.octet_length(F.substring_index(line, " ", -5))
-    return {
-        "ip": _word(line, 1),
-        "logname": _word(line, 2),
-        "user": _word(line, 3),
-        "timestamp": _strip_bytes(line, head_bytes + 1, tail_bytes + 1),
-        "method": F.substr(_word(line, -5), F.lit(2)),
-        "url": _word(line, -4),
-        "protocol": _strip_bytes(_word(line, -3), 0, 1),
-        "code": _number(request_code_text(line)).try_cast("int"),
-        "size": _number(size).try_cast("bigint"),
+    fields = {
+        "ip": _word(1),
+        "logname": _word(2),
+        "user": _word(3),
+        "timestamp": _stripped("value", f"{_bytes_of_words(3)} + 1", f"{_bytes_of_words(-5)} + 1"),
+        "method": f"substr({_word(-5)}, 2)",
+        "url": _word(-4),
+        "protocol": _stripped(_word(-3), "0", "1"),
+        "code": _number(_word(-2), "INT"),
+        "size": _number(_word(-1), "BIGINT"),
     }
+    return {name: F.expr(sql) for name, sql in fields.items()}
 
 
-def request_code_text(line: Column) -> Column:
+def request_code_text() -> Column:
     """The three status digits of a request, as written."""
-    return _word(line, -2)
+    return F.expr(_word(-2))
 
 
-def combined_parts(line: Column) -> dict[str, Column]:
+def combined_parts() -> dict[str, Column]:
     """Split a combined-format line into the plain request (``value``), referrer and agent."""
-    suffix = F.substring_index(line, '"', -4)
+    suffix_bytes = _bytes_of_words(-4, '"')
     return {
-        "value": _strip_bytes(line, 0, F.octet_length(suffix) + len(' "')),
-        "referrer": F.substring_index(suffix, '"', 1),
-        "agent": F.substring_index(F.substring_index(line, '"', -2), '"', 1),
+        "value": F.expr(_stripped("value", "0", f"{suffix_bytes} + 2")),
+        "referrer": F.expr(_word(-4, '"')),
+        "agent": F.expr(_word(-2, '"')),
     }
 
 
-def status_event_time_text(line: Column) -> Column:
+def status_event_time_text() -> Column:
     """The bracketed text of the loose reading; empty if the line has none."""
-    return F.regexp_extract(line, _FIRST_STATUS_EVENT, 1)
+    return F.regexp_extract("value", _FIRST_STATUS_EVENT, 1)
 
 
-def status_event_code(line: Column) -> Column:
+def status_event_code() -> Column:
     """The three status digits of the loose reading; empty if the line has none."""
-    return F.regexp_extract(line, _FIRST_STATUS_EVENT, 2)
+    return F.regexp_extract("value", _FIRST_STATUS_EVENT, 2)
 
 
-def log_time(text: Column, *, bracketed: bool = False) -> Column:
-    """The instant that ``text`` names, or null unless it is a real time in just the log's format.
+def log_time(text: str, *, bracketed: bool = False) -> Column:
+    """The instant that a text column names; null unless it is a real time in just the log's format.
 
     The length test turns away signed or five-digit years, which Spark's parser would accept.
     """
     layout = f"'['{TIME_FORMAT}']'" if bracketed else TIME_FORMAT
     length = _TIME_BYTES + 2 if bracketed else _TIME_BYTES
-    return F.when(F.octet_length(text) == length, F.try_to_timestamp(text, F.lit(layout)))
+    fits = F.expr(f"octet_length(`{text}`) = {length}")
+    return F.when(fits, F.try_to_timestamp(text, F.lit(layout)))
 
 
-def second_of_day(line: Column) -> Column:
+def second_of_day() -> Column:
     """Seconds since midnight on the writing server's own clock; date and offset are ignored."""
-    stamp = F.regexp_substr(line, F.lit(CLOCK_PATTERN))
+    stamp = F.regexp_substr("value", F.lit(CLOCK_PATTERN))
     hour, minute, second = (F.substring(stamp, at, 2).cast("int") for at in (14, 17, 20))
     return hour * 3600 + minute * 60 + second
 
 
-def _word(line: Column, position: int) -> Column:
-    """The space-separated word at a position counted from 1, or from the end if negative."""
-    part = F.substring_index(line, " ", position)
+# The helpers below build SQL text. Every job starts with these expressions, and as text they reach
+# the JVM in nine calls instead of a thousand.
+
+
+def _word(position: int, separator: str = " ") -> str:
+    """The word at a position counted from 1, or from the end if negative."""
+    part = f"substring_index(value, '{separator}', {position})"
     if abs(position) == 1:
         return part
-    return F.substring_index(part, " ", -1 if position > 0 else 1)
+    return f"substring_index({part}, '{separator}', {-1 if position > 0 else 1})"
+
+
+def _bytes_of_words(count: int, separator: str = " ") -> str:
+    """The length of the first words, or of the last if ``count`` is negative."""
+    return f"octet_length(substring_index(value, '{separator}', {count}))"
 
 
-def _strip_bytes(text: Column, front: Column | int, back: Column | int) -> Column:
+def _stripped(text: str, front: str, back: str) -> str:
     """Cut bytes off both ends; unlike a cut by characters, this need not walk the text."""
-    kept = F.octet_length(text) - front - back
-    return F.substring(text.cast("binary"), F.lit(front + 1), kept).cast("string")
+    kept = f"octet_length({text}) - ({front}) - ({back})"
+    return f"CAST(substr(CAST({text} AS BINARY), {front} + 1, {kept}) AS STRING)"
 
 
-def _number(word: Column) -> Column:
-    """The word if it starts with a digit. A failed cast costs a JVM exception, so most are spared."""
-    return F.when(F.ascii(word).between(ord("0"), ord("9")), word)
+def _number(word: str, kind: str) -> str:
+    """A failed cast costs a JVM exception, so only a word that starts with a digit is tried."""
+    return f"IF(ascii({word}) BETWEEN ascii('0') AND ascii('9'), TRY_CAST({word} AS {kind}), NULL)"

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 SALTS = 1024
 
 
-def null_safe_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join on columns of the same name, in which null matches null."""
-    twins = {key: f"_right_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
+def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key no row of ``others`` has. Unlike in a plain join, null equals null."""
+    twins = others.selectExpr(*(f"`{key}` AS `_other_{key}`" for key in keys))
+    same = " AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys)
+    return rows.join(twins, F.expr(same), "left_anti")
 
 
 def salted_join(

@@ -14,21 +14,20 @@ from logwake.functions import grammar
 from logwake.functions.measures import ERROR_CODES
 
 
-def keep_known(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+def keep_known(rows: DataFrame, name: str, costly: Column | str) -> DataFrame:
     """Set a column to a costly expression and keep the rows where it is not null.
 
     With a plain filter, Catalyst would evaluate the expression twice and ahead of every other
     condition. Coming out of a generator, it runs once, and later filters on other columns are
     pushed below it, so it runs only for the rows that pass them.
     """
-    return rows.withColumn(name, F.explode(F.array(costly))).where(F.col(name).isNotNull())
+    return rows.withColumn(name, F.explode(F.array(costly))).where(F.isnotnull(name))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines that are in Common Log Format from end to end."""
-    value = F.col("value")
-    valid = F.when(grammar.is_request(value), True)
-    return keep_known(lines.where(value.isNotNull()), "_valid", valid).drop("_valid")
+    valid = F.when(grammar.is_request(), True)
+    return keep_known(lines.where(F.isnotnull("value")), "_valid", valid).drop("_valid")
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
@@ -38,41 +37,38 @@ def parse_requests(lines: DataFrame) -> DataFrame:
 
 def parse_combined_requests(lines: DataFrame) -> DataFrame:
     """Like :func:`parse_requests` for combined-format lines, with ``referrer`` and ``agent``."""
-    value = F.col("value")
-    combined = lines.where(grammar.is_combined_request(value))
-    return _with_fields(combined.withColumns(grammar.combined_parts(value))).drop("value")
+    combined = lines.where(grammar.is_combined_request())
+    return _with_fields(combined.withColumns(grammar.combined_parts())).drop("value")
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Keep every line and add whether it is ``valid`` and, if so, its ``event_time``."""
-    value = F.col("value")
-    stamp = F.when(F.col("valid"), grammar.request_fields(value)["timestamp"])
+    stamp = F.when(F.col("valid"), grammar.request_fields()["timestamp"])
     return (
-        lines.withColumn("valid", F.coalesce(grammar.is_request(value), F.lit(False)))
+        lines.withColumn("valid", F.coalesce(grammar.is_request(), F.lit(False)))
         .withColumn("event_time", stamp)
-        .withColumn("event_time", grammar.log_time(F.col("event_time"), bracketed=True))
+        .withColumn("event_time", grammar.log_time("event_time", bracketed=True))
     )
 
 
 def timed(requests: DataFrame) -> DataFrame:
     """Keep the requests whose time could be read."""
-    return keep_known(requests, "event_time", F.col("event_time"))
+    return keep_known(requests, "event_time", "event_time")
 
 
 def status_events(lines: DataFrame) -> DataFrame:
     """The loose reading of every line: ``timestamp`` (or null) and ``code`` as text (or empty)."""
-    value = F.col("value")
     texts = {
-        "timestamp": grammar.status_event_time_text(value),
-        "code": grammar.status_event_code(value),
+        "timestamp": grammar.status_event_time_text(),
+        "code": grammar.status_event_code(),
     }
     events = lines.withColumns(texts).drop("value")
-    return events.withColumn("timestamp", grammar.log_time(F.col("timestamp")))
+    return events.withColumn("timestamp", grammar.log_time("timestamp"))
 
 
 def timed_status_events(lines: DataFrame) -> DataFrame:
     """The status events whose time could be read."""
-    return keep_known(status_events(lines), "timestamp", F.col("timestamp"))
+    return keep_known(status_events(lines), "timestamp", "timestamp")
 
 
 def error_events(lines: DataFrame, codes: Sequence[int] = ERROR_CODES) -> DataFrame:
@@ -81,11 +77,11 @@ def error_events(lines: DataFrame, codes: Sequence[int] = ERROR_CODES) -> DataFr
     A substring test comes first, so the regex never sees the bulk of healthy traffic.
     """
     texts = [f"{code:03d}" for code in codes]
-    mentions = (F.col("value").contains(f'" {text}') for text in texts)
+    mentions = (F.contains("value", F.lit(f'" {text}')) for text in texts)
     suspects = lines.where(functools.reduce(operator.or_, mentions, F.lit(False)))
     return timed_status_events(suspects).where(F.col("code").isin(texts))
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    fields = lines.withColumns(grammar.request_fields(F.col("value")))
-    return fields.withColumn("event_time", grammar.log_time(F.col("timestamp"), bracketed=True))
+    fields = lines.withColumns(grammar.request_fields())
+    return fields.withColumn("event_time", grammar.log_time("timestamp", bracketed=True))

@@ -1,7 +1,6 @@
 """The log line by line: each stage of the strict and the loose reading as a table of its own."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logwake.functions import grammar
 from logwake.operators import parsing
@@ -62,11 +61,10 @@ PARSE_LOG_TIME_SQL = f'{TERMS} SELECT line_id, "timestamp", event_time FROM requ
 
 def regex_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two texts that the loose reading captures from every line, before any conversion."""
-    value = F.col("value")
     return log_lines(spark, data_dir).select(
         "line_id",
-        grammar.status_event_time_text(value).alias("time_text"),
-        grammar.status_event_code(value).alias("code"),
+        grammar.status_event_time_text().alias("time_text"),
+        grammar.status_event_code().alias("code"),
     )
 
 
@@ -93,7 +91,7 @@ SELECT line_id, {instant("sec")} AS "timestamp", code FROM errors"""
 
 def second_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's second of the day on the clock of the server that wrote it."""
-    second = grammar.second_of_day(F.col("value")).alias("second_of_day")
+    second = grammar.second_of_day().alias("second_of_day")
     return log_lines(spark, data_dir).select("line_id", second)
 
 

@@ -1,5 +1,6 @@
 """Spark sessions for the command line, and settings that hold for one block of code."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -15,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources are left to ``spark-submit``."""
@@ -24,15 +27,19 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings inside a block. A stream that starts in the block keeps them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Change SQL settings inside a block. A stream that starts in the block keeps them.
+
+    Threads take turns, so that none restores what another has only just set.
+    """
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -25,9 +25,12 @@ class MongoStore(Store):
     def overwrite(self, rows: DataFrame) -> None:
         self._save(rows, "overwrite")
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame) -> bool:
         key = ",".join(self.table.required_key())
+        if rows.isEmpty():
+            return False
         self._save(rows, "append", operationType="replace", idFieldList=key)
+        return True
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         self.table.conform(rows).write.save(format=FORMAT, mode=mode, **self._options, **options)

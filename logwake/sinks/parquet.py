@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from logwake.functions.times import period_number, shifted
-from logwake.operators.joins import null_safe_join
+from logwake.functions.times import period_number, period_start, shifted
+from logwake.operators.joins import without_keys_of
 from logwake.sinks.table import Store, Table
 from logwake.storage import Folder
 
@@ -24,6 +24,7 @@ class ParquetStore(Store):
     def __init__(self, spark: SparkSession, target: str, table: Table):
         super().__init__(spark, table)
         self.path = f"{target.rstrip('/')}/{table.name}"
+        self._folder = Folder(spark, self.path)
         self._partitions = [PERIOD] if table.time_column else list(table.partitions)
 
     def read(self) -> DataFrame:
@@ -43,7 +44,7 @@ class ParquetStore(Store):
         """Replace the partitions that these rows fall in, and leave the others unwritten."""
         self._write(self._laid_out(rows), "dynamic")
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame) -> bool:
         key = self.table.required_key()
         if len(self._partitions) != 1:
             raise ValueError(f"Upserts need {self.table.name} to have one partition column.")
@@ -51,23 +52,24 @@ class ParquetStore(Store):
         changes = self._laid_out(rows)
         touched = [row[0] for row in changes.select(partition).distinct().collect()]
         if not touched:
-            return
+            return False
         if None in touched:
             raise ValueError(f"Rows for {self.table.name} have a null {partition}.")
         stored = self._scan().where(F.col(partition).isin(touched))
-        merged = null_safe_join(stored, changes.select(*key), key, "left_anti").unionByName(changes)
+        merged = without_keys_of(stored, changes, key).unionByName(changes)
         self._write(merged.hint("rebalance", partition), "dynamic")
+        return True
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         table = self.table
         rows = table.conform(rows)
         if table.time_column is None:
             return rows
-        period = period_number(table.time_column, table.period_seconds)
-        return rows.withColumn(PERIOD, period * table.period_seconds)
+        start = period_start(table.time_column, table.period_seconds)
+        return rows.withColumn(PERIOD, F.unix_seconds(start))
 
     def _scan(self) -> DataFrame:
-        if not Folder(self.spark, self.path).exists():
+        if not self._folder.exists():
             return self._laid_out(self.table.empty(self.spark))
         period = [StructField(PERIOD, LongType())] if self.table.time_column else []
         return self.spark.read.schema(StructType([*self.table.schema, *period])).parquet(self.path)

@@ -37,12 +37,14 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns, in its order and with its types."""
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return rows.selectExpr(
+            *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in self.schema)
+        )
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, with the table's schema."""
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return spark.range(0).select(*nulls).limit(0)
+        nulls = ", ".join(f"NULL AS `{name}`" for name in self.schema.names)
+        return self.conform(spark.sql(f"SELECT {nulls} LIMIT 0"))
 
     def required_key(self) -> tuple[str, ...]:
         """The key, for operations that make no sense without one."""
@@ -67,8 +69,8 @@ class Store(ABC):
         """Replace the whole table."""
 
     @abstractmethod
-    def upsert(self, rows: DataFrame) -> None:
-        """Replace the stored rows that have these keys and insert the others.
+    def upsert(self, rows: DataFrame) -> bool:
+        """Replace the stored rows that have these keys and insert the others; say if there were any.
 
         ``rows`` holds each key once and may be read several times, so persist or materialize it.
         """

@@ -22,6 +22,14 @@ _BYTES_PER_PARTITION = 2 << 20
 _MAX_BYTES_ON_HEAP = 64 << 20
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# On a local disk, Spark's default way to write checkpoints starts several processes for each file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 class Replay:
     """A recording with a ``batch_no`` column, staged in the shared folder for one job.
@@ -33,19 +41,19 @@ class Replay:
 
     def __init__(self, recording: DataFrame):
         self._spark = recording.sparkSession
-        self._schema = recording.schema
+        self._no_rows = recording.limit(0)
         self._root = new_folder(self._spark, "replay")
+        self._folder = Folder(self._spark, self._root)
         self._delivered = 0
         self.target = f"{self._root}/results"
         self.checkpoint = f"{self._root}/checkpoint"
 
         by_batch = recording.withColumn("part", F.col("batch_no")).write.partitionBy("part")
         by_batch.parquet(f"{self._root}/recorded")
-        recorded = self._folder("recorded")
-        parts = (name for name in recorded.entry_names() if name.startswith("part="))
+        parts = (name for name in self._folder.entry_names("recorded") if name.startswith("part="))
         self.batch_numbers = sorted(int(name.removeprefix("part=")) for name in parts)
-        self._bytes = recorded.size_in_bytes()
-        self._folder("inbox").create()
+        self._bytes = self._folder.size_in_bytes("recorded")
+        self._folder.create("inbox")
 
     def as_recorded(self) -> list[list[int]]:
         """One delivery for each recorded batch."""
@@ -62,7 +70,7 @@ class Replay:
         An empty delivery gives a micro-batch without rows, in which the job sees the last
         watermark.
         """
-        reader = self._spark.readStream.schema(self._schema)
+        reader = self._spark.readStream.schema(self._no_rows.schema)
         lines = reader.parquet(f"{self._root}/inbox", recursiveFileLookup=True)
         with temporary_settings(self._spark, self._settings()):
             query = job(lines, self.target, self.checkpoint)
@@ -80,11 +88,12 @@ class Replay:
     def _deliver(self, numbers: Sequence[int]) -> None:
         name = f"delivery-{self._delivered}"
         self._delivered += 1
+        self._folder.create(name)
         if not numbers:
-            self._spark.createDataFrame([], self._schema).limit(0).write.parquet(f"{self._root}/{name}")
+            self._no_rows.write.parquet(f"{self._root}/{name}/empty")
         for number in numbers:
-            self._folder(f"recorded/part={number}").move_into(self._folder(name))
-        self._folder(name).move_into(self._folder("inbox"))
+            self._folder.move(f"recorded/part={number}", f"{name}/batch{number}")
+        self._folder.move(name, f"inbox/{name}")
 
     def _settings(self) -> dict[str, str]:
         most = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
@@ -96,7 +105,4 @@ class Replay:
         }
         if self._bytes / partitions > _MAX_BYTES_ON_HEAP:
             settings["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
-        return settings
-
-    def _folder(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self._root}/{name}")
+        return settings | _LOCAL_DISK_SETTINGS if self._folder.is_local() else settings

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logwake.sources.text import watch_options
+
 SCHEMAS = {
     "access_log": "line_id bigint, log_file string, server string, shipped_on date, value string",
     "log_feed": "msg_id bigint, batch_no int, received_at timestamp, server string, value string",
@@ -13,6 +15,19 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table of the folder lies; a single file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema, which saves a job over the file footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def stream_deliveries(
+    spark: SparkSession, path: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Watch a folder for Parquet files in the layout of ``log_feed``."""
+    reader = spark.readStream.schema(SCHEMAS["log_feed"])
+    return reader.load(path, format="parquet", **watch_options(files_per_batch))

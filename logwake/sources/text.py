@@ -5,25 +5,54 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwake.functions.times import utc_date
+
 SOCKET_SCHEME = "tcp"
 
+# By default, web07-2025-10-20.log was written by web07.
+SERVER_PATTERN = r"^([^-.]*)"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a file, folder or glob on any Hadoop file system, plain or compressed."""
     return spark.read.text(path, recursiveFileLookup=True)
 
 
+def read_log_files(spark: SparkSession, path: str, server_pattern: str = SERVER_PATTERN) -> DataFrame:
+    """Lines with their origin, in the layout of the ``access_log`` table.
+
+    The server is the first group of ``server_pattern`` in the file's name, and a file counts as
+    shipped when it was last modified. Spark reads the splits of a file in order, so ``line_id``
+    rises through each file.
+    """
+    name = F.col("_metadata.file_name")
+    return read_lines(spark, path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        name.alias("log_file"),
+        F.regexp_extract(name, server_pattern, 1).alias("server"),
+        utc_date("_metadata.file_modification_time").alias("shipped_on"),
+        "value",
+    )
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Export lines as plain log files in a new folder. A null line becomes an empty one."""
     lines.select("value").write.text(path)
 
 
+def watch_options(files_per_batch: int | None = None) -> dict[str, str]:
+    """Options for a stream of the files under a folder.
+
+    By default Spark ignores a file that is a week older than the newest one. Shipping often keeps
+    modification times, and a log that ships late must still count.
+    """
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": str(files_per_batch)}
+    return {"recursiveFileLookup": "true", "maxFileAge": "36500d", **limit}
+
+
 def stream_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of files as they appear under a folder, with the file's name as ``log_file``."""
-    reader = spark.readStream
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.text(path, recursiveFileLookup=True)
+    lines = spark.readStream.load(path, format="text", **watch_options(files_per_batch))
     return lines.select(F.col("_metadata.file_name").alias("log_file"), "value")
 
 

@@ -7,6 +7,7 @@ read lazily, so nothing here deletes them: give that folder an expiry rule.
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -44,25 +45,31 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 
 class Folder:
-    """A path on any Hadoop file system."""
+    """A path on any Hadoop file system. Methods take paths relative to it; "." is itself."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def exists(self) -> bool:
-        return self._files.exists(self._path)
+    def is_local(self) -> bool:
+        return self._files.getScheme() == "file"
 
-    def create(self) -> None:
-        self._files.mkdirs(self._path)
+    def exists(self, name: str = ".") -> bool:
+        return self._files.exists(self._child(name))
 
-    def entry_names(self) -> list[str]:
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+    def create(self, name: str) -> None:
+        self._files.mkdirs(self._child(name))
 
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._path).getLength()
+    def entry_names(self, name: str) -> list[str]:
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
 
-    def move_into(self, parent: "Folder") -> None:
-        parent.create()
-        if not self._files.rename(self._path, parent._path.suffix(f"/{self._path.getName()}")):
-            raise OSError(f"Could not move {self._path} into {parent._path}.")
+    def size_in_bytes(self, name: str) -> int:
+        return self._files.getContentSummary(self._child(name)).getLength()
+
+    def move(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not move {name} to {new_name} in {self._path}.")
+
+    def _child(self, name: str) -> JavaObject:
+        return self._new_path(self._path, name)

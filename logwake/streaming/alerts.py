@@ -11,7 +11,7 @@ from logwake.operators.sessions import sessionize
 from logwake.sinks import Table, open_store
 from logwake.storage import materialize
 from logwake.streaming.monitor import ERROR_WINDOWS, WINDOW_KEY, running_error_counts
-from logwake.streaming.writers import start_batches
+from logwake.streaming.writers import persisted, start_batches
 
 WATCHED_WINDOWS = Table(
     "alert_windows", ERROR_WINDOWS.columns, key=WINDOW_KEY, time_column="start_time"
@@ -26,7 +26,7 @@ ALERTS = Table(
 
 # To go on, a spike must keep outgrowing its own baseline, and a 64-bit count runs out in under
 # 90 minutes. So a changed window affects only the alerts that start within this time of it.
-_REACH_SECONDS = 2 * HOUR
+REACH_SECONDS = 2 * HOUR
 
 
 def spike_alerts(counts: DataFrame) -> DataFrame:
@@ -48,15 +48,17 @@ def start_spike_alerts(
     windows = open_store(lines.sparkSession, target, WATCHED_WINDOWS)
     alerts = open_store(lines.sparkSession, target, ALERTS)
 
+    @persisted
     def revise(changes: DataFrame, _: int) -> None:
-        windows.upsert(changes)
+        if not windows.upsert(changes):
+            return
         # The counts reach one stretch further than the alerts, which need their surroundings.
-        current = spike_alerts(windows.read_around(changes, 3 * _REACH_SECONDS))
-        former = alerts.read_around(changes, 2 * _REACH_SECONDS)
+        current = spike_alerts(windows.read_around(changes, 3 * REACH_SECONDS))
+        former = alerts.read_around(changes, 2 * REACH_SECONDS)
         versions = current.withColumn("withdrawn", F.lit(False)).unionByName(
             former.withColumn("withdrawn", F.lit(True))
         )
-        stretch = period_number("start_time", _REACH_SECONDS)
+        stretch = period_number("start_time", REACH_SECONDS)
         affected = changes.select(F.explode(F.sequence(stretch - 1, stretch + 1)).alias("stretch"))
         best = F.min(F.struct("withdrawn", "end_time", "errors", "peak_count")).alias("best")
         revised = (

@@ -13,7 +13,13 @@ from logwake.operators.parsing import error_events
 from logwake.sinks import ParquetStore, Table, open_store
 from logwake.sinks.console import print_rows
 from logwake.storage import Folder
-from logwake.streaming.writers import start_appends, start_batches, start_upserts, with_lateness
+from logwake.streaming.writers import (
+    persisted,
+    start_appends,
+    start_batches,
+    start_upserts,
+    with_lateness,
+)
 
 LATENESS_SECONDS = 60
 
@@ -80,12 +86,13 @@ def start_error_monitor(
     spark = lines.sparkSession
     counts = running_error_counts(lines, window_seconds, lateness_seconds, codes)
     store = open_store(spark, target, ERROR_WINDOWS)
-    if not keep_store and not Folder(spark, f"{checkpoint}/offsets").exists():
+    if not keep_store and not Folder(spark, checkpoint).exists("offsets"):
         store.reset()
 
+    @persisted
     def publish(changes: DataFrame, batch_id: int) -> None:
-        print_rows(f"Error counts changed by batch {batch_id}", changes, ["start_time", "code"])
-        store.upsert(changes)
+        if store.upsert(changes):
+            print_rows(f"Error counts changed by batch {batch_id}", changes, ["start_time", "code"])
 
     return start_batches(counts, checkpoint, publish)
 

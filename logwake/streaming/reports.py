@@ -12,7 +12,7 @@ from logwake.operators.parsing import parse_requests, timed, timed_status_events
 from logwake.operators.ranking import top_per_group
 from logwake.sinks import Table, open_store
 from logwake.storage import materialize
-from logwake.streaming.writers import start_batches, start_upserts, with_lateness
+from logwake.streaming.writers import persisted, start_batches, start_upserts, with_lateness
 
 LIVE_STATUS = Table(
     "live_http_codes", "code int, count bigint, description string, frequence double", key=("code",)
@@ -79,6 +79,7 @@ def start_top_ips(
     """
     store = open_store(lines.sparkSession, target, LIVE_TOP_IPS)
 
+    @persisted
     def rerank(changes: DataFrame, _: int) -> None:
         listed = store.read_around(changes).join(changes, "start_time", "left_semi")
         contenders = (

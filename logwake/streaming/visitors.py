@@ -17,7 +17,7 @@ from logwake.operators.parsing import parse_requests, timed
 from logwake.operators.sessions import merge_slots, slot_aggregates
 from logwake.sinks import Table, open_store
 from logwake.storage import materialize, materialize_as_table
-from logwake.streaming.writers import start_batches, start_upserts, with_lateness
+from logwake.streaming.writers import persisted, start_batches, start_upserts, with_lateness
 
 SESSION_SLOTS = Table(
     "session_slots",
@@ -118,6 +118,7 @@ def start_new_clients(
     store = open_store(lines.sparkSession, target, NEW_CLIENTS)
     known = materialize_as_table(history.select("ip").distinct())
 
+    @persisted
     def publish(changes: DataFrame, _: int) -> None:
         returning = known.join(changes, "ip", "left_semi")
         store.upsert(materialize(changes.join(returning, "ip", "left_anti")))

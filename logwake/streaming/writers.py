@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logwake.sinks import Table, open_store
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, int], object]
 
 
 def with_lateness(events: DataFrame, time: str, lateness_seconds: int | None) -> DataFrame:
@@ -20,24 +20,28 @@ def with_lateness(events: DataFrame, time: str, lateness_seconds: int | None) ->
 def start_batches(
     result: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "update"
 ) -> StreamingQuery:
-    """Hand every micro-batch that has rows to ``handle``, which may read it more than once."""
+    """Hand every micro-batch to ``handle``, which reads it exactly once."""
+    writer = result.writeStream.outputMode(output_mode).foreachBatch(handle)
+    return writer.start(checkpointLocation=checkpoint)
+
 
-    def handle_unless_empty(batch: DataFrame, batch_id: int) -> None:
+def persisted(handle: BatchHandler) -> BatchHandler:
+    """Let a handler read its micro-batch several times without running the stream's plan again."""
+
+    def handle_persisted(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            if not batch.isEmpty():
-                handle(batch, batch_id)
+            handle(batch, batch_id)
         finally:
             batch.unpersist()
 
-    writer = result.writeStream.outputMode(output_mode).foreachBatch(handle_unless_empty)
-    return writer.start(checkpointLocation=checkpoint)
+    return handle_persisted
 
 
 def start_upserts(result: DataFrame, target: str, checkpoint: str, table: Table) -> StreamingQuery:
     """Keep a table equal to a running aggregate. Rows hold totals, so a retry changes nothing."""
     store = open_store(result.sparkSession, target, table)
-    return start_batches(result, checkpoint, lambda changes, _: store.upsert(changes))
+    return start_batches(result, checkpoint, persisted(lambda changes, _: store.upsert(changes)))
 
 
 def start_appends(result: DataFrame, target: str, checkpoint: str, table: Table) -> StreamingQuery:

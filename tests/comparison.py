@@ -3,9 +3,10 @@
 import math
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
+from logwake.plans.terms import TERMS
 from logwake.sources.tables import SCHEMAS
 
 
@@ -17,6 +18,17 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def exact(data_dir: str, query: str) -> pd.DataFrame:
+    """The answer to a query in the vocabulary of the plans' SQL."""
+    with connect(data_dir) as connection:
+        return as_pandas(connection.sql(f"{TERMS} {query}").to_arrow_table())
+
+
+def as_pandas(table: pa.Table) -> pd.DataFrame:
+    """A result of either engine, with times in UTC without a zone."""
+    return _plain(table).to_pandas()
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order; floats may differ by rounding error."""
     actual, expected = _plain(actual), _plain(expected)
@@ -26,12 +38,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert ours == theirs or all(map(_close, ours, theirs)), f"{ours} instead of {theirs}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """The result equals what the SQL gives on the same folder."""
-    with connect(data_dir) as connection:
-        assert_same_table(result.toArrow(), connection.sql(sql).to_arrow_table())
-
-
 def _plain(table: pa.Table) -> pa.Table:
     """Without time zones, nullability and metadata, in which the two engines differ."""
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
