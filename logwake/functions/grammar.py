@@ -20,25 +20,25 @@ TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
 _TIME_BYTES = len("21/Oct/2025:09:15:02 +0200")
 
-# Finds the same first match as STATUS_EVENT_PATTERN. If the first bracket and the first `] "`
-# lead to no match then no later ones do, so committing to them keeps junk lines linear in cost.
-_FIRST_STATUS_EVENT = r'(?s)\A[^\[]*+\[(?>(.*?)\] ").*?" (\d{3})'
+# Accepts what REQUEST_PATTERN accepts, from the start of a line, in half the time: it captures
+# nothing and goes straight to the first closing bracket.
+_REQUEST_START = r'(?s)\A\S+ \S+ \S+ \[(?>[^\]]*).*?\] "[A-Z]+ \S+ \S+" \d\d\d (?:\d+|-)'
 
 
 def is_request() -> Column:
     """Whether the whole line is in Common Log Format; null for a null line."""
-    return F.rlike("value", F.lit(rf"(?s)\A{REQUEST_PATTERN}\z"))
+    return F.rlike("value", F.lit(rf"{_REQUEST_START}\z"))
 
 
 def is_combined_request() -> Column:
     """Whether the line is a request followed by a quoted referrer and a quoted agent."""
-    whole = F.rlike("value", F.lit(rf"(?s)\A{REQUEST_PATTERN}{COMBINED_SUFFIX_PATTERN}\z"))
+    whole = F.rlike("value", F.lit(rf"{_REQUEST_START}{COMBINED_SUFFIX_PATTERN}\z"))
     return F.endswith("value", F.lit('"')) & whole
 
 
 def has_trailing_text() -> Column:
     """Whether the line starts with a whole request and goes on after a space."""
-    return F.rlike("value", F.lit(rf"(?s)\A{REQUEST_PATTERN} "))
+    return F.rlike("value", F.lit(f"{_REQUEST_START} "))
 
 
 def request_fields() -> dict[str, Column]:
@@ -78,12 +78,18 @@ def combined_parts() -> dict[str, Column]:
 
 def status_event_time_text() -> Column:
     """The bracketed text of the loose reading; empty if the line has none."""
-    return F.regexp_extract("value", _FIRST_STATUS_EVENT, 1)
+    text = F.substring_index(F.expr(_after("value", "[")), '] "', 1)
+    return F.when(status_event_code() == "", "").otherwise(text)
 
 
 def status_event_code() -> Column:
-    """The three status digits of the loose reading; empty if the line has none."""
-    return F.regexp_extract("value", _FIRST_STATUS_EVENT, 2)
+    """The three status digits of the loose reading; empty if the line has none.
+
+    If the first ``[`` and the first ``] "`` after it lead to no match of STATUS_EVENT_PATTERN, no
+    later ones do. Cutting the line there keeps the cost linear, even for junk.
+    """
+    rest = _after(_after("value", "["), '] "')
+    return F.regexp_extract(F.expr(rest), r'" (\d\d\d)', 1)
 
 
 def log_time(text: str, *, bracketed: bool = False) -> Column:
@@ -121,6 +127,12 @@ def _bytes_of_words(count: int, separator: str = " ") -> str:
     return f"octet_length(substring_index(value, '{separator}', {count}))"
 
 
+def _after(text: str, marker: str) -> str:
+    """What follows the first ``marker``; empty if there is none."""
+    start = f"octet_length(substring_index({text}, '{marker}', 1)) + {len(marker) + 1}"
+    return f"CAST(substr(CAST({text} AS BINARY), {start}) AS STRING)"
+
+
 def _stripped(text: str, front: str, back: str) -> str:
     """Cut bytes off both ends; unlike a cut by characters, this need not walk the text."""
     kept = f"octet_length({text}) - ({front}) - ({back})"

@@ -1,14 +1,13 @@
 """Addresses whose behaviour in some hour departs from what is normal, without rules or labels."""
 
-import itertools
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.functions.times import HOUR, period_start
-from logwake.models.behaviour import behaviour
+from logwake.models.behaviour import behaviour, weighted_sum
 from logwake.operators.ordered import with_running
 from logwake.operators.parsing import timed
 from logwake.storage import materialize
@@ -54,14 +53,10 @@ def unusual_clients(requests: DataFrame) -> DataFrame:
 def _scored(hours: DataFrame, normal: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add each hour's squared, decorrelated deviations from the normal hours, and its ``score``."""
     means, whitening = _fit(normal, features)
-    centred = F.zip_with(F.array(*features), F.lit(means), lambda value, mean: value - mean)
-    weights = F.array(*(F.lit(row) for row in whitening))
-    squares = F.transform(weights, lambda row: _total(F.zip_with(row, "centred", _times)) ** 2)
-    return (
-        hours.withColumn("centred", centred)
-        .withColumn("squares", squares)
-        .withColumn("score", F.sqrt(_total(F.col("squares")) / len(features)))
-    )
+    deviations = (weighted_sum(features, row, -row @ means) for row in whitening)
+    total = F.aggregate("squares", F.lit(0.0), lambda so_far, square: so_far + square)
+    squared = hours.withColumn("squares", F.array(*(F.pow(value, 2) for value in deviations)))
+    return squared.withColumn("score", F.sqrt(total / len(features)))
 
 
 def _fit(hours: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -70,20 +65,14 @@ def _fit(hours: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndar
     Of all ways to decorrelate, the symmetric one stays closest to the original axes, so each
     component can still be named after a feature.
     """
-    pairs = itertools.combinations_with_replacement(features, 2)
-    moments = hours.agg(
-        F.array(*map(F.avg, features)), F.array(*itertools.starmap(F.covar_pop, pairs))
-    ).first()
-    means, upper = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
-    covariance = np.zeros((len(features), len(features)))
-    covariance[np.triu_indices(len(features))] = upper
-    variances, axes = np.linalg.eigh(covariance, UPLO="U")
+    value = F.col("value")
+    per_feature = (
+        hours.select(*features, F.posexplode(F.array(*features)).alias("index", "value"))
+        .groupBy("index")
+        .agg(F.avg(value), F.array(*(F.avg(value * F.col(name)) for name in features)))
+    )
+    means, products = np.zeros(len(features)), np.zeros((len(features), len(features)))
+    for index, mean, mean_products in per_feature.collect():
+        means[index], products[index] = mean, mean_products
+    variances, axes = np.linalg.eigh(products - np.outer(means, means))
     return means, axes @ np.diag((variances + _VARIANCE_FLOOR) ** -0.5) @ axes.T
-
-
-def _times(left: Column, right: Column) -> Column:
-    return left * right
-
-
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -1,6 +1,6 @@
 """Numbers that describe how a client behaves, shared by the models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,3 +58,9 @@ def behaviour(requests: DataFrame, keys: Sequence[str]) -> DataFrame:
         ((total - F.count("path")) / padded).alias("repeat_share"),
         *((sum_if(by_path, name) / padded).alias(f"{name}_share") for name in traits),
     )
+
+
+def weighted_sum(features: Sequence[str], weights: Iterable[float], offset: float) -> Column:
+    """``offset`` plus each feature times its weight."""
+    terms = (f"{float(weight)!r}D * `{name}`" for name, weight in zip(features, weights))
+    return F.expr(" + ".join([f"{float(offset)!r}D", *terms]))

@@ -3,11 +3,11 @@
 import datetime
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwake.models.behaviour import behaviour
+from logwake.models.behaviour import behaviour, weighted_sum
 from logwake.storage import materialize
 
 # The score of every address when there is nothing to learn from.
@@ -29,13 +29,14 @@ def score_bots(requests: DataFrame, verdicts: DataFrame, test_from: datetime.dat
     the same score.
     """
     features = behaviour(requests, ["ip"])
+    names = features.drop("ip").columns
     trains = F.col("reviewed_on") < F.lit(test_from)
     clients = materialize(
         features.join(latest_verdicts(verdicts), "ip", "left").select(
             "ip",
             F.when(trains, "train").when(~trains, "test").otherwise("unlabelled").alias("role"),
             F.when(trains, F.col("is_bot").cast("double")).alias("label"),
-            array_to_vector(F.array(*features.drop("ip").columns)).alias("features"),
+            *names,
         )
     )
     training = clients.where(F.isnotnull("label"))
@@ -45,6 +46,9 @@ def score_bots(requests: DataFrame, verdicts: DataFrame, test_from: datetime.dat
         return clients.select("ip", "role", F.lit(constant).alias("bot_score"))
 
     # Some verdicts are wrong, so the fit is regularised rather than driven to separate them all.
-    model = LogisticRegression(regParam=0.02, maxIter=50, tol=1e-5).fit(training)
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(clients).select("ip", "role", score.alias("bot_score"))
+    examples = training.select("label", array_to_vector(F.array(*names)).alias("features"))
+    model = LogisticRegression(regParam=0.02, maxIter=50, tol=1e-5).fit(examples)
+
+    # Scoring by the coefficients keeps the fitted model, which holds its session, out of the tasks.
+    log_odds = weighted_sum(names, model.coefficients, model.intercept)
+    return clients.select("ip", "role", (1 / (1 + F.exp(-log_odds))).alias("bot_score"))

@@ -13,16 +13,13 @@ from logwake.operators.ordered import with_running
 from logwake.operators.ranking import top_per_group
 from logwake.storage import materialize
 
-# How much interest every address is assumed to have in the shop as a whole.
-_GENERAL_INTEREST = 1.0
-
 
 def recommend_products(requests: DataFrame, cutoff: datetime.date, k: int = 5) -> DataFrame:
     """For each address with a view before ``cutoff``, its ``k`` best products not viewed by then.
 
-    The model is a mixture: a visitor picks an aisle by their own taste, or now and then by
-    everyone's, and then a product by its popularity in that aisle. Repeated views count by their
-    logarithm, so that no single address sets the ranking.
+    In the model, a visitor picks an aisle by their own taste and then a product by its popularity
+    in that aisle. Once their aisles hold nothing new, the favourites of the whole shop follow.
+    Repeated views count by their logarithm, so that no single address sets the ranking.
 
     Someone who has seen ``n`` products of a ranking finds their best ``k`` unseen ones among its
     first ``n + k``. Scoring just those is exact, and linear in the number of views.
@@ -43,17 +40,15 @@ def recommend_products(requests: DataFrame, cutoff: datetime.date, k: int = 5) -
 
     by_taste = _best_of_ranking(seen, products, ["aisle"], k)
     by_fame = _best_of_ranking(interests, products, [], k).withColumn("taste", F.lit(0))
-    everything = products.agg(F.sum("popularity").cast("double")).scalar()
-    appeal = F.col("taste").cast("double") / F.col("mass") + _GENERAL_INTEREST / everything
+    chance = F.col("taste").cast("double") * F.col("popularity") / F.col("mass")
     candidates = (
         by_taste.unionByName(by_fame)
-        .withColumn("score", F.col("popularity") * appeal)
         .groupBy("ip", "product")
-        .agg(F.max("score").alias("score"))
+        .agg(F.max(chance).alias("chance"), F.max("popularity").alias("popularity"))
         .join(interests, ["ip", "product"], "left_anti")
     )
-    best = top_per_group(candidates, ["ip"], [F.desc("score"), "product"], k)
-    return best.select("ip", "position", "product")
+    order = [F.desc("chance"), F.desc("popularity"), "product"]
+    return top_per_group(candidates, ["ip"], order, k).select("ip", "position", "product")
 
 
 def _best_of_ranking(seen: DataFrame, products: DataFrame, shelf: Sequence[str], k: int) -> DataFrame:

@@ -28,16 +28,17 @@ def client_segments(requests: DataFrame, segments: int = 5, seed: int = 1) -> Da
         )
     )
     axes = [F.log("requests"), F.col("failed_share"), F.col("get_share"), F.col("path_variety")]
-    size, means, spreads = clients.agg(
-        total, F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
+    means, spreads = clients.agg(
+        F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
     ).first()
-    if size == 0:
+    scaled = [
+        (axis - mean) / spread
+        for axis, mean, spread in zip(axes, means, spreads)
+        if spread is not None and spread > _CONSTANT_SPREAD
+    ]
+    if not scaled:
         return clients.withColumn("segment", F.lit(0))
 
-    scaled = (
-        (axis - mean) / spread if spread > _CONSTANT_SPREAD else F.lit(0.0)
-        for axis, mean, spread in zip(axes, means, spreads)
-    )
     points = clients.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

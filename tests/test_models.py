@@ -72,7 +72,7 @@ def test_segments_are_tight_and_their_features_exact(spark, shop_dir):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.9
-    assert distances[np.arange(len(found)), found.segment].sum() <= 0.5 * (points**2).sum(axis=None).sum()
+    assert distances[np.arange(len(found)), found.segment].sum() <= 0.5 * (points**2).to_numpy().sum()
 
 
 def test_equal_clients_share_a_segment(spark):
