@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logwake.analyses.site import account
 from logwake.operators.graphs import connected_components
+from logwake.operators.joins import as_lookup
 from logwake.storage import materialize
 
 
@@ -18,11 +19,11 @@ def identity_clusters(requests: DataFrame, max_accounts: int = 10) -> DataFrame:
     clients = uses.groupBy("ip").agg(
         F.sum("count").alias("requests"), F.count("account").alias("accounts")
     )
-    gateways = clients.where(F.col("accounts") > max_accounts)
+    gateways = as_lookup(clients.where(F.col("accounts") > max_accounts).select("ip"))
     personal = uses.where(F.isnotnull("account")).join(gateways, "ip", "left_anti")
 
     # A star around one of its addresses connects an account as well as all pairs would.
-    centres = personal.groupBy("account").agg(F.min("ip").alias("target"))
+    centres = as_lookup(personal.groupBy("account").agg(F.min("ip").alias("target")))
     links = personal.join(centres, "account").select(F.col("ip").alias("source"), "target")
     components = connected_components(links).withColumnRenamed("node", "ip")
     members = materialize(
@@ -35,4 +36,4 @@ def identity_clusters(requests: DataFrame, max_accounts: int = 10) -> DataFrame:
         F.count("*").alias("cluster_ips"),
         F.sum("requests").alias("cluster_requests"),
     )
-    return members.join(clusters, "component").drop("component", "requests")
+    return members.join(as_lookup(clusters), "component").drop("component", "requests")

@@ -7,7 +7,8 @@ from logwake.analyses.site import HOME, VISIT_GAP, page_views
 from logwake.functions.times import HOUR, period_number, seconds_between
 from logwake.functions.urls import route_of
 from logwake.operators import graphs
-from logwake.operators.ordered import sort_key, with_neighbours
+from logwake.operators.joins import as_lookup
+from logwake.operators.ordered import sort_key, split_by_weight, with_neighbours
 from logwake.operators.sequences import frequent_sequences
 from logwake.storage import materialize
 
@@ -27,9 +28,10 @@ def visit_steps(requests: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
         ["event_time", F.shiftright("line_id", _LINE_BLOCK_BITS)],
         [period_number("event_time", HOUR)],
     ]
-    views = page_views(requests).select("ip", *order, "path")
-    linked = with_neighbours(
-        views, ["ip"], order, blocks, previous=["event_time"], following=["event_time", "path"]
+    wanted = {"previous": ["event_time"], "following": ["event_time", "path"]}
+    light, heavy = split_by_weight(page_views(requests).select("ip", *order, "path"), "ip")
+    linked = with_neighbours(light, ["ip"], order, [], **wanted).union(
+        with_neighbours(heavy, ["ip"], order, blocks, **wanted)
     )
     pause_before = seconds_between("previous_event_time", "event_time")
     pause_after = seconds_between("event_time", "next_event_time")
@@ -43,7 +45,7 @@ def visit_steps(requests: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
 
 
 def page_engagement(requests: DataFrame) -> DataFrame:
-    """Per path: views, addresses, entrances, exits, bounces and the mean time until the next view."""
+    """Per path: views, addresses, entrances, exits, bounces and the mean time to the next view."""
     is_exit = F.isnull("next_path")
     return visit_steps(requests).groupBy("path").agg(
         F.count("*").alias("views"),
@@ -110,4 +112,4 @@ def _with_share(moves: DataFrame) -> DataFrame:
     """Add each edge's part of its source's moves; by a join, which can split a busy source."""
     totals = moves.groupBy("source").agg(F.sum("moves").alias("total"))
     share = (F.col("moves") / F.col("total")).alias("share")
-    return moves.join(totals, "source").select(*moves.columns, share)
+    return moves.join(as_lookup(totals), "source").select(*moves.columns, share)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logwake.functions.addresses import ipv4_number, is_ipv4_block, network_prefix
 from logwake.functions.measures import is_error
+from logwake.operators.joins import as_lookup
 
 
 def traffic_by_network(requests: DataFrame, networks: DataFrame) -> DataFrame:
@@ -13,7 +14,7 @@ def traffic_by_network(requests: DataFrame, networks: DataFrame) -> DataFrame:
     Clients outside every block, or not IPv4, share one row of nulls. The match is an equi-join:
     each different address is cut to every prefix length in use, of which there are 33 at most.
     """
-    blocks = _usable_blocks(networks)
+    blocks = as_lookup(_usable_blocks(networks))
     lengths = blocks.agg(F.collect_set("length")).scalar()
     clients = requests.groupBy("ip").agg(
         F.count("*").alias("requests"), F.count_if(is_error()).alias("errors")

@@ -4,16 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.functions.measures import is_failure, is_served, sum_if
-from logwake.functions.times import (
-    DAY,
-    HOUR,
-    MINUTE,
-    period_number,
-    seconds_between,
-    utc_date,
-)
+from logwake.functions.times import DAY, HOUR, MINUTE, period_number, seconds_between, utc_date
 from logwake.functions.urls import path_of
-from logwake.operators.joins import salted_join
+from logwake.operators.joins import as_lookup, salted_join
 from logwake.operators.ordered import with_neighbours, with_running, with_trailing_sum
 from logwake.operators.parsing import timed
 from logwake.storage import materialize
@@ -114,16 +107,18 @@ def retry_outcomes(requests: DataFrame, within_seconds: int = MINUTE) -> DataFra
     """For every request that got a 500, the same client's first repeat of it soon afterwards.
 
     Only calls in a failure's own period or the next can be retries, so a semi-join discards the
-    rest of the log. What remains shrinks to one row per call and second before it is ordered.
+    rest of the log. It compares short hashes, since a call that is kept by mistake does no harm.
+    What remains shrinks to one row per call and second before it is ordered.
     """
     call = ["ip", "method", "url"]
     period = period_number("event_time", within_seconds)
+    own_tag, next_tag = F.xxhash64(*call, period), F.xxhash64(*call, period + 1)
     calls = timed(requests).select(*call, "event_time", "line_id", "code")
     failures = materialize(calls.where(F.col("code") == 500).drop("code"))
-    watched = failures.select(*call, F.explode(F.array(period, period + 1)).alias("period"))
+    watched = failures.select(F.explode(F.array(own_tag, next_tag)).alias("tag")).distinct()
     seconds = (
-        calls.withColumn("period", period)
-        .join(watched.distinct(), [*call, "period"], "left_semi")
+        calls.withColumn("tag", own_tag)
+        .join(as_lookup(watched), "tag", "left_semi")
         .groupBy(*call, "event_time")
         .agg(F.min("line_id").alias("line_id"), F.min_by("code", "line_id").alias("code"))
     )
@@ -132,7 +127,7 @@ def retry_outcomes(requests: DataFrame, within_seconds: int = MINUTE) -> DataFra
         seconds, call, ["event_time"], [hours], following=["event_time", "line_id", "code"]
     )
     wait = seconds_between("event_time", "next_event_time")
-    retries = linked.where(wait <= within_seconds).drop("line_id")
+    retries = as_lookup(linked.where(wait <= within_seconds).drop("line_id", "code"))
     return failures.join(retries, [*call, "event_time"], "left").select(
         "line_id",
         F.col("next_line_id").alias("retry_line_id"),

@@ -7,13 +7,21 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from logwake.analyses.clients import TOP_CLIENTS
 from logwake.analyses.windows import WINDOW_SECONDS
 from logwake.functions.measures import ERROR_CODES
 from logwake.functions.times import HOUR
-from logwake.jobs import audience, backfill, incremental, landing, quarantine, reports, retention
+from logwake.jobs import (
+    audience,
+    backfill,
+    incremental,
+    landing,
+    live,
+    quarantine,
+    reports,
+    retention,
+)
 from logwake.operators.parsing import parse_requests
 from logwake.plans.catalog import all_plans
 from logwake.session import build_session
@@ -23,6 +31,7 @@ from logwake.sources import tables, text
 from logwake.storage import new_folder
 from logwake.streaming import alerts, archive, monitor, visitors
 from logwake.streaming import reports as live_reports
+from logwake.streaming.writers import follow
 
 STREAMING_JOBS = {
     "status-report": live_reports.start_status_report,
@@ -154,16 +163,18 @@ def _reports(spark: SparkSession, arguments: Namespace) -> None:
 
 def _monitor(spark: SparkSession, arguments: Namespace) -> None:
     """Count errors per window on a live feed and upsert the counts until stopped."""
-    query = monitor.start_error_monitor(
-        text.stream_lines(spark, arguments.source, arguments.files_per_batch),
+    live.run_error_monitor(
+        spark,
+        arguments.source,
         arguments.target,
-        _checkpoint(spark, arguments),
+        arguments.checkpoint,
         window_seconds=arguments.window_seconds,
         lateness_seconds=arguments.lateness_seconds,
         codes=arguments.codes,
         keep_store=arguments.keep_store,
+        files_per_batch=arguments.files_per_batch,
+        drain=arguments.drain,
     )
-    _follow(query, arguments.drain)
 
 
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
@@ -182,7 +193,8 @@ def _watch(spark: SparkSession, arguments: Namespace) -> None:
         lines = tables.stream_deliveries(spark, arguments.source, arguments.files_per_batch)
     else:
         lines = text.stream_lines(spark, arguments.source, arguments.files_per_batch)
-    _follow(job(lines, arguments.target, _checkpoint(spark, arguments), **options), arguments.drain)
+    checkpoint = arguments.checkpoint or new_folder(spark, "stream")
+    follow(job(lines, arguments.target, checkpoint, **options), arguments.drain)
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:
@@ -246,17 +258,3 @@ def _query(spark: SparkSession, arguments: Namespace) -> None:
 
 def _requests(spark: SparkSession, source: str) -> DataFrame:
     return parse_requests(text.read_lines(spark, source))
-
-
-def _checkpoint(spark: SparkSession, arguments: Namespace) -> str:
-    return arguments.checkpoint or new_folder(spark, "stream")
-
-
-def _follow(query: StreamingQuery, drain: bool) -> None:
-    try:
-        if drain:
-            query.processAllAvailable()
-        else:
-            query.awaitTermination()
-    finally:
-        query.stop()

@@ -21,13 +21,19 @@ TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 _TIME_BYTES = len("21/Oct/2025:09:15:02 +0200")
 
 # Accepts what REQUEST_PATTERN accepts, from the start of a line, in half the time: it captures
-# nothing and goes straight to the first closing bracket.
-_REQUEST_START = r'(?s)\A\S+ \S+ \S+ \[(?>[^\]]*).*?\] "[A-Z]+ \S+ \S+" \d\d\d (?:\d+|-)'
+# only the timestamp and goes straight to the first closing bracket.
+_REQUEST_START = r'(?s)\A\S+ \S+ \S+ (\[(?>[^\]]*).*?\]) "[A-Z]+ \S+ \S+" \d\d\d (?:\d+|-)'
+_WHOLE_REQUEST = rf"{_REQUEST_START}\z"
 
 
 def is_request() -> Column:
     """Whether the whole line is in Common Log Format; null for a null line."""
-    return F.rlike("value", F.lit(rf"{_REQUEST_START}\z"))
+    return F.rlike("value", F.lit(_WHOLE_REQUEST))
+
+
+def request_match() -> Column:
+    """An array that holds the line's timestamp, brackets and all, if the line is a request."""
+    return F.regexp_extract_all("value", F.lit(_WHOLE_REQUEST))
 
 
 def is_combined_request() -> Column:
@@ -41,8 +47,8 @@ def has_trailing_text() -> Column:
     return F.rlike("value", F.lit(f"{_REQUEST_START} "))
 
 
-def request_fields() -> dict[str, Column]:
-    """The nine typed fields of a line for which :func:`is_request` holds.
+def request_fields() -> list[Column]:
+    """The nine typed fields of a request whose ``timestamp`` is already a column.
 
     Only the timestamp can contain a space, so the other fields are the first three and the last
     five words. Cutting them out by position is far cheaper than one regex match per field.
@@ -51,14 +57,14 @@ def request_fields() -> dict[str, Column]:
         "ip": _word(1),
         "logname": _word(2),
         "user": _word(3),
-        "timestamp": _stripped("value", f"{_bytes_of_words(3)} + 1", f"{_bytes_of_words(-5)} + 1"),
+        "timestamp": "`timestamp`",
         "method": f"substr({_word(-5)}, 2)",
         "url": _word(-4),
-        "protocol": _stripped(_word(-3), "0", "1"),
+        "protocol": f"left({_word(-3)}, length({_word(-3)}) - 1)",
         "code": _number(_word(-2), "INT"),
         "size": _number(_word(-1), "BIGINT"),
     }
-    return {name: F.expr(sql) for name, sql in fields.items()}
+    return [F.expr(f"{sql} AS `{name}`") for name, sql in fields.items()]
 
 
 def request_code_text() -> Column:
@@ -68,9 +74,8 @@ def request_code_text() -> Column:
 
 def combined_parts() -> dict[str, Column]:
     """Split a combined-format line into the plain request (``value``), referrer and agent."""
-    suffix_bytes = _bytes_of_words(-4, '"')
     return {
-        "value": F.expr(_stripped("value", "0", f"{suffix_bytes} + 2")),
+        "value": F.regexp_replace("value", rf"{COMBINED_SUFFIX_PATTERN}\z", ""),
         "referrer": F.expr(_word(-4, '"')),
         "agent": F.expr(_word(-2, '"')),
     }
@@ -122,23 +127,12 @@ def _word(position: int, separator: str = " ") -> str:
     return f"substring_index({part}, '{separator}', {-1 if position > 0 else 1})"
 
 
-def _bytes_of_words(count: int, separator: str = " ") -> str:
-    """The length of the first words, or of the last if ``count`` is negative."""
-    return f"octet_length(substring_index(value, '{separator}', {count}))"
-
-
 def _after(text: str, marker: str) -> str:
-    """What follows the first ``marker``; empty if there is none."""
+    """What follows the first ``marker``, if any. A cut by bytes need not walk the characters."""
     start = f"octet_length(substring_index({text}, '{marker}', 1)) + {len(marker) + 1}"
     return f"CAST(substr(CAST({text} AS BINARY), {start}) AS STRING)"
 
 
-def _stripped(text: str, front: str, back: str) -> str:
-    """Cut bytes off both ends; unlike a cut by characters, this need not walk the text."""
-    kept = f"octet_length({text}) - ({front}) - ({back})"
-    return f"CAST(substr(CAST({text} AS BINARY), {front} + 1, {kept}) AS STRING)"
-
-
 def _number(word: str, kind: str) -> str:
     """A failed cast costs a JVM exception, so only a word that starts with a digit is tried."""
     return f"IF(ascii({word}) BETWEEN ascii('0') AND ascii('9'), TRY_CAST({word} AS {kind}), NULL)"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logwake.functions.measures import is_error, leader
 from logwake.functions.urls import path_of, route_of
+from logwake.operators.joins import as_lookup
 from logwake.storage import materialize, materialize_as_table
 
 # A segment is variable once this many different values appear in the same surroundings.
@@ -88,11 +89,10 @@ def _foldable(templates: DataFrame, min_variants: int) -> DataFrame:
         )
         .where("varies")
     )
-    is_section = (
-        (place == 1) & F.col("works") & (F.col("requests") >= F.col("all_requests") * _SECTION_SHARE)
-    )
+    is_busy = F.col("requests") >= F.col("all_requests") * _SECTION_SHARE
+    is_section = (place == 1) & F.col("works") & is_busy
     edits = (
-        slots.join(variable, context)
+        slots.join(as_lookup(variable), context)
         .where((segment != F.col("wildcard")) & ~is_section)
         .groupBy("owner", "works")
         .agg(F.map_from_entries(F.collect_list(F.struct(place, "wildcard"))).alias("edits"))

@@ -5,13 +5,14 @@ ever built, so a node may have any degree. Each step is saved to shared storage,
 short and limits the cost of a lost executor to one step.
 """
 
-import functools
-import itertools
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwake.storage import materialize, materialize_as_table
+from logwake.functions.measures import sum_or_zero
+from logwake.operators.joins import broadcast_if_small, total_bytes
+from logwake.storage import materialize, materialize_and_measure, materialize_as_table
 
 # Levels of a search are merged into one table whenever this many have piled up.
 _MAX_LOOSE_LEVELS = 8
@@ -23,39 +24,44 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     Edges carry the ``share`` of their source's score that they pass on. What no edge carries,
     because of damping or a dead end, is spread evenly over all nodes.
     """
-    nodes, edges = materialize(nodes), materialize_as_table(edges)
-    size = max(nodes.count(), 1)
+    nodes, measured = materialize_and_measure(nodes, size=F.count("*"))
+    edges, size = materialize(edges.select("source", "target", "share")), max(measured.size, 1)
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     score = F.lit(1 / size)
     for _ in range(iterations):
-        inflow = materialize(
-            edges.join(inflow, F.col("source") == F.col("node"), "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg((F.sum(score * F.col("share")) * damping).alias("inflow"))
+        passed_on = (
+            edges.join(inflow.withColumnRenamed("node", "source"), "source", "left")
+            .groupBy("target")
+            .agg(F.sum(score * F.col("share")) * damping)
+            .toDF("node", "inflow")
         )
-        carried = inflow.agg(F.zeroifnull(F.sum("inflow"))).first()[0]
-        score = F.zeroifnull("inflow") + (1 - carried) / size
+        passed_on, measured = materialize_and_measure(
+            passed_on, carried=sum_or_zero("inflow"), bytes=total_bytes(passed_on)
+        )
+        inflow = broadcast_if_small(passed_on, measured.bytes)
+        score = F.zeroifnull("inflow") + (1 - measured.carried) / size
     return nodes.join(inflow, "node", "left").select("node", score.alias("score"))
 
 
 def shortest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each reachable ``node``, its ``depth`` from the starts, and its smallest predecessor ``via``."""
-    edges = materialize_as_table(edges.select("source", "target"))
-    no_node = F.lit(None).cast(starts.schema["node"].dataType)
-    frontier = materialize(starts.select("node", F.lit(0).alias("depth"), no_node.alias("via")))
-    levels = [frontier]
+    """Each reachable ``node``, its ``depth`` from the starts and its least predecessor ``via``."""
+    edges = materialize(edges.select("source", "target"))
+    no_node = F.lit(None).cast(starts.schema["node"].dataType).alias("via")
+    frontier = materialize_as_table(starts.select("node", F.lit(0).alias("depth"), no_node))
+    visited, depth = frontier, 0
     while not frontier.isEmpty():
-        if len(levels) > _MAX_LOOSE_LEVELS:
-            levels = [materialize_as_table(functools.reduce(DataFrame.union, levels))]
-        visited = functools.reduce(DataFrame.union, levels)
-        frontier = materialize(
-            edges.join(frontier, F.col("source") == F.col("node"))
-            .groupBy(F.col("target").alias("node"))
-            .agg((F.min("depth") + 1).alias("depth"), F.min("source").alias("via"))
-            .join(visited, "node", "left_anti")
+        depth += 1
+        onward = edges.join(frontier, F.col("source") == F.col("node"))
+        frontier = materialize_as_table(
+            visited.union(onward.select("target", F.col("depth") + 1, "source"))
+            .groupBy("node")
+            .agg(F.min("depth").alias("depth"), F.min("via").alias("via"))
+            .where(F.col("depth") == depth)
         )
-        levels.append(frontier)
-    return functools.reduce(DataFrame.union, levels)
+        visited = visited.union(frontier)
+        if depth % _MAX_LOOSE_LEVELS == 0:
+            visited = materialize_as_table(visited.hint("rebalance"))
+    return visited
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -66,24 +72,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a constant factor. Even a long chain takes only a logarithmic number of steps.
     """
     merges = []
-    links = _undirected(edges)
-    for step in itertools.count():
-        if links.isEmpty():
-            break
+    links, size = _saved(_undirected(edges))
+    while size:
         ends = F.array("source", "target")
         around = links.withColumn("node", F.explode(ends)).withColumn("near", F.explode(ends))
-        pick = F.min(F.struct(F.xxhash64("near", F.lit(step)), "near"))["near"]
-        merge = materialize_as_table(around.groupBy("node").agg(pick.alias("component")))
-        merges.append(merge)
-        links = _undirected(_renamed(_renamed(links, "source", merge), "target", merge))
+        pick = F.min(F.struct(F.xxhash64("near", F.lit(len(merges))), "near"))["near"]
+        merges.append(_saved(around.groupBy("node").agg(pick.alias("component"))))
+        for end in ("source", "target"):
+            links = _renamed(links, end, merges[-1])
+        links, size = _saved(_undirected(links))
 
     if not merges:
         return links.toDF("node", "component")
     # Later steps are smaller, so the chain of merges is resolved from its end.
     resolved = merges.pop()
     while merges:
-        resolved = _renamed(merges.pop(), "component", resolved)
-    return resolved
+        resolved = _saved(_renamed(merges.pop().rows, "component", resolved))
+    return resolved.rows
+
+
+class _Saved(NamedTuple):
+    rows: DataFrame
+    bytes: int
+
+
+def _saved(rows: DataFrame) -> _Saved:
+    """The rows on shared storage, and their size, which is 0 only if there are none."""
+    stored, measured = materialize_and_measure(rows, bytes=total_bytes(rows))
+    return _Saved(stored, measured.bytes)
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -91,10 +107,11 @@ def _undirected(edges: DataFrame) -> DataFrame:
     ordered = edges.where(source != target).select(
         F.least(source, target).alias("source"), F.greatest(source, target).alias("target")
     )
-    return materialize_as_table(ordered.distinct())
+    return ordered.distinct()
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, merge: _Saved) -> DataFrame:
     """Replace the nodes in a column by what they were merged into, if anything."""
-    joined = rows.join(merge.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
+    names = broadcast_if_small(merge.rows.toDF("_old", "_new"), merge.bytes)
+    joined = rows.join(names, F.col(column) == F.col("_old"), "left")
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")

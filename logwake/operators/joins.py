@@ -2,11 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
+
+from logwake.functions.measures import sum_or_zero
+from logwake.storage import materialize_and_measure
+
+MAX_BROADCAST_BYTES = 32 << 20
 
 SALTS = 1024
 
+# What one value takes in a row at most, apart from the content of a text.
+_VALUE_BYTES = 24
+
+
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate: an upper bound on the memory that these rows of flat columns take."""
+    size = F.lit(_VALUE_BYTES * len(rows.columns))
+    for field in rows.schema:
+        if not isinstance(field.dataType, AtomicType):
+            raise TypeError(f"Cannot bound the size of the nested column {field.name}.")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(field.name))
+    return sum_or_zero(size)
+
+
+def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
+    """Mark the rows for a broadcast join if their measured size allows one."""
+    return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare one side of a join whose other side may have hot keys.
+
+    The rows are materialized and measured. Small ones are broadcast. Larger ones then reach the
+    join through a plain shuffle, which lets adaptive execution split the hot keys: it does not
+    split a join that reads directly from an aggregation.
+    """
+    stored, measured = materialize_and_measure(rows, bytes=total_bytes(rows))
+    return broadcast_if_small(stored, measured.bytes)
+
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key no row of ``others`` has. Unlike in a plain join, null equals null."""

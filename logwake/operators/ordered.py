@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.functions.times import HOUR, period_number
-from logwake.storage import materialize
+from logwake.storage import materialize, materialize_and_measure
 
 # How many times longer than its look-back a block is; the inverse is the share of copied rows.
 _BLOCK_TO_REACH = 60
@@ -27,6 +27,20 @@ def sort_key(time: str, tiebreak: str) -> Column:
     return F.unix_seconds(time).cast("decimal(12,0)") * Decimal(2**64) + F.col(tiebreak)
 
 
+def split_by_weight(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of light keys, and those of heavy keys, which would fill over half a partition.
+
+    A plain window is safe on the first part, so only the second has to pay for blocks. There can
+    be at most two heavy keys for each shuffle partition, which bounds the list that is collected.
+    """
+    rows, measured = materialize_and_measure(rows, total=F.count("*"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tag = F.xxhash64(key)
+    heavy = rows.groupBy(tag).count().where(F.col("count") > measured.total / partitions / 2)
+    is_heavy = tag.isin([found for found, _ in heavy.collect()])
+    return rows.where(~is_heavy), rows.where(is_heavy)
+
+
 def with_neighbours(
     rows: DataFrame,
     keys: Sequence[str],

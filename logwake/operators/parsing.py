@@ -26,28 +26,33 @@ def keep_known(rows: DataFrame, name: str, costly: Column | str) -> DataFrame:
 
 def valid_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines that are in Common Log Format from end to end."""
-    valid = F.when(grammar.is_request(), True)
-    return keep_known(lines.where(F.isnotnull("value")), "_valid", valid).drop("_valid")
+    return lines.where(grammar.is_request())
 
 
 def parse_requests(lines: DataFrame) -> DataFrame:
-    """One row per valid line, with its nine fields and an ``event_time`` that may be null."""
-    return _with_fields(valid_lines(lines)).drop("value")
+    """One row per valid line, with its nine fields and an ``event_time`` that may be null.
+
+    One regex match both validates a line and finds its timestamp. Catalyst moves later filters on
+    the other fields ahead of that match, so it runs only for the lines that pass them.
+    """
+    carried = [name for name in lines.columns if name != "value"]
+    time = grammar.log_time("timestamp", bracketed=True).alias("event_time")
+    matched = lines.withColumn("timestamp", F.explode(grammar.request_match()))
+    return matched.select(*carried, *grammar.request_fields(), time)
 
 
 def parse_combined_requests(lines: DataFrame) -> DataFrame:
     """Like :func:`parse_requests` for combined-format lines, with ``referrer`` and ``agent``."""
     combined = lines.where(grammar.is_combined_request())
-    return _with_fields(combined.withColumns(grammar.combined_parts())).drop("value")
+    return parse_requests(combined.withColumns(grammar.combined_parts()))
 
 
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Keep every line and add whether it is ``valid`` and, if so, its ``event_time``."""
-    stamp = F.when(F.col("valid"), grammar.request_fields()["timestamp"])
-    return (
-        lines.withColumn("valid", F.coalesce(grammar.is_request(), F.lit(False)))
-        .withColumn("event_time", stamp)
-        .withColumn("event_time", grammar.log_time("event_time", bracketed=True))
+    return lines.withColumn("_timestamp", F.get(grammar.request_match(), 0)).select(
+        *lines.columns,
+        F.isnotnull("_timestamp").alias("valid"),
+        grammar.log_time("_timestamp", bracketed=True).alias("event_time"),
     )
 
 
@@ -80,8 +85,3 @@ def error_events(lines: DataFrame, codes: Sequence[int] = ERROR_CODES) -> DataFr
     mentions = (F.contains("value", F.lit(f'" {text}')) for text in texts)
     suspects = lines.where(functools.reduce(operator.or_, mentions, F.lit(False)))
     return timed_status_events(suspects).where(F.col("code").isin(texts))
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    fields = lines.withColumns(grammar.request_fields())
-    return fields.withColumn("event_time", grammar.log_time("timestamp", bracketed=True))

@@ -8,12 +8,16 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwake.operators.joins import as_lookup
 from logwake.operators.sessions import join_sessions, sessionize
-from logwake.storage import materialize
+from logwake.storage import materialize, materialize_and_measure
 
 # The longest pattern that survives the shortening of sessions.
 MAX_PATTERN_LENGTH = 4
 
+# Sessions of up to this many events are mined as they are.
+_SHORT_SESSION_EVENTS = 64
+
 
 def frequent_sequences(
     rows: DataFrame,
@@ -28,40 +32,57 @@ def frequent_sequences(
     """Every ``sequence`` of two to four items that enough ``sessions`` contain, gaps allowed.
 
     The mining is MLlib's PrefixSpan, which needs each session in one row. Sessions have no length
-    limit, so each is first shortened to an equivalent one whose length depends only on the number
-    of frequent items. The counts are exact.
+    limit, so a long one is first shortened to an equivalent whose length depends only on the
+    number of frequent items. The counts are exact.
     """
     events = materialize(rows.select(*keys, "event_time", place.alias("place"), item.alias("item")))
-    sessions = materialize(sessionize(events, keys, gap, {}))
-    needed = max(min_sessions, math.ceil(sessions.count() * Fraction(str(min_share))))
+    sessions, measured = materialize_and_measure(
+        sessionize(events, keys, gap, {"events": (F.sum, F.lit(1))}), total=F.count("*")
+    )
+    needed = max(min_sessions, math.ceil(measured.total * Fraction(str(min_share))))
 
-    spans = materialize(
-        join_sessions(events, sessions, keys, gap)
-        .groupBy(*sessions.columns, "item")
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    session = [*keys, "start_time", "end_time"]
+    is_short = F.col("events") <= _SHORT_SESSION_EVENTS
+    short_events = join_sessions(events, sessions.where(is_short), keys, gap)
+    short = materialize(_sequences(short_events, session))
+    long_events = materialize(join_sessions(events, sessions.where(~is_short), keys, gap))
+    spans = long_events.groupBy(*session, "item").agg(
+        F.min("place").alias("first"), F.max("place").alias("last")
     )
-    frequent = spans.groupBy("item").count().where(F.col("count") >= needed)
-    shortened = materialize(
-        _shorten(
-            events.join(frequent, "item", "left_semi"),
-            spans.join(frequent, "item", "left_semi"),
-            keys,
-            gap,
-        )
+
+    held = short.select(F.explode(F.array_distinct(F.flatten("sequence"))).alias("item"))
+    counts = held.union(spans.select("item")).groupBy("item").count()
+    frequent = as_lookup(counts.where(F.col("count") >= needed))
+    shortened = _shorten(
+        long_events.select(*events.columns).join(frequent, "item", "left_semi"),
+        spans.join(frequent, "item", "left_semi"),
+        keys,
+        gap,
     )
+    return _mine(short.union(materialize(_sequences(shortened, session))), needed)
+
 
-    total = shortened.count()
+def _sequences(events: DataFrame, session: Sequence[str]) -> DataFrame:
+    """One ``sequence`` per session, in the layout that PrefixSpan takes."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.array("item").alias("itemset"))))
+    return events.groupBy(*session).agg(in_order["itemset"].alias("sequence")).select("sequence")
+
+
+def _mine(sequences: DataFrame, needed: int) -> DataFrame:
+    """The patterns of two or more items that at least ``needed`` sequences contain."""
+    sequences = sequences.where(F.size("sequence") > 1)
+    flat = F.flatten("sequence").alias("sequence")
+    total = sequences.count()
     if total < needed:
-        nothing = F.array("item").alias("sequence"), F.col("count").alias("sessions")
-        return frequent.select(*nothing).limit(0)
+        return sequences.select(flat, F.lit(0).cast("bigint").alias("sessions")).limit(0)
     # PrefixSpan turns the share back into a count by taking the ceiling.
     miner = PrefixSpan(minSupport=(needed - 0.5) / total, maxPatternLength=MAX_PATTERN_LENGTH)
-    patterns = miner.findFrequentSequentialPatterns(shortened).where(F.size("sequence") > 1)
-    return patterns.select(F.flatten("sequence").alias("sequence"), F.col("freq").alias("sessions"))
+    patterns = miner.findFrequentSequentialPatterns(sequences).where(F.size("sequence") > 1)
+    return patterns.select(flat, F.col("freq").alias("sessions"))
 
 
 def _shorten(events: DataFrame, spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """One ``sequence`` per session, with the same patterns of up to four items as the session.
+    """Few events of each session that hold the same patterns of up to four items as all do.
 
     If a session holds ``a b c d``, it also holds it with the first ``a``, the first ``b`` after
     that, the last ``d`` and the last ``c`` before that. So the session is cut after each item's
@@ -75,13 +96,10 @@ def _shorten(events: DataFrame, spans: DataFrame, keys: Sequence[str], gap: int)
     piece = F.size(F.filter("firsts", lambda cut: cut < place)) + F.size(
         F.filter("lasts", lambda cut: cut <= place)
     )
-    kept = (
+    return (
         join_sessions(events, cuts, keys, gap)
         .withColumn("piece", piece)
         .groupBy(*session, "piece", "item")
         .agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("places"))
         .withColumn("place", F.explode("places"))
     )
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.array("item").alias("itemset"))))
-    sequences = kept.groupBy(*session).agg(in_order["itemset"].alias("sequence"))
-    return sequences.where(F.size("sequence") > 1).select("sequence")

@@ -23,8 +23,13 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_feed")
 
 
-def log_as_text(spark: SparkSession, data_dir: str) -> str:
-    """Export the log as plain text, for the jobs that read raw files, and return the folder."""
-    folder = new_folder(spark, "log-files")
-    write_lines(log_lines(spark, data_dir), folder)
+def as_text_files(lines: DataFrame) -> str:
+    """Export lines as plain text, for the jobs that read raw files, and return the folder."""
+    folder = new_folder(lines.sparkSession, "log-files")
+    write_lines(lines, folder)
     return folder
+
+
+def log_as_text(spark: SparkSession, data_dir: str) -> str:
+    """A folder with the lines of all log files as plain text."""
+    return as_text_files(log_lines(spark, data_dir))

@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logwake.plans.inputs import feed_lines, log_requests
+from logwake.jobs.live import run_error_monitor
+from logwake.plans.inputs import as_text_files, feed_lines, log_requests
 from logwake.plans.terms import (
     BYTES,
     IS_ERROR,
@@ -23,6 +24,7 @@ from logwake.plans.terms import (
 from logwake.sinks import Table
 from logwake.sources.replay import Replay, StreamingJob
 from logwake.sources.tables import read_table
+from logwake.storage import new_folder
 from logwake.streaming import alerts, archive, monitor, reports, visitors
 
 # Micro-batches in which a job catches up with the whole recording.
@@ -54,6 +56,19 @@ def stream_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_RESTART_SQL = f"{TERMS} SELECT * EXCLUDE (win) FROM feed_error_counts"
 
 
+def stream_socket_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitor's entry point for a TCP feed and MongoDB, tried on files in place of both.
+
+    No connection is opened here. The source is a folder with the feed's bare lines, all of which
+    arrive at once, and the target is a folder too.
+    """
+    source, target = as_text_files(feed_lines(spark, data_dir)), new_folder(spark, "monitor")
+    return run_error_monitor(spark, source, target, drain=True)
+
+
+STREAM_SOCKET_MONITOR_SQL = STREAM_RESTART_SQL
+
+
 def stream_tumbling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's store after one unbroken run, with any lateness allowed."""
     job = partial(monitor.start_error_monitor, lateness_seconds=None)

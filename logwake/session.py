@@ -6,12 +6,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these. UTC only decides how printed times read; call-site capture
-# doubles the time that Python takes to build a plan.
-DEFAULT_SETTINGS = {
+# Results do not depend on these, and whatever spark-submit sets takes precedence.
+SQL_DEFAULTS = {
+    # Decides only how printed times read.
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A compressed log holds many lines per byte, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
+_STARTUP_SETTINGS = {
+    # Capturing call sites doubles the time that Python takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -21,8 +27,13 @@ _SETTINGS_LOCK = threading.RLock()
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources are left to ``spark-submit``."""
-    settings = {**DEFAULT_SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    settings = {**_STARTUP_SETTINGS, **(overrides or {})}
+    spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for setting, value in SQL_DEFAULTS.items():
+        if not given.contains(setting):
+            spark.conf.set(setting, value)
+    return spark
 
 
 @contextmanager

@@ -18,7 +18,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 
 
-def read_log_files(spark: SparkSession, path: str, server_pattern: str = SERVER_PATTERN) -> DataFrame:
+def read_log_files(
+    spark: SparkSession, path: str, server_pattern: str = SERVER_PATTERN
+) -> DataFrame:
     """Lines with their origin, in the layout of the ``access_log`` table.
 
     The server is the first group of ``server_pattern`` in the file's name, and a file counts as
@@ -65,11 +67,16 @@ def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     return spark.readStream.load(format="socket", host=host, port=port)
 
 
+def is_socket_address(source: str) -> bool:
+    """Whether a source names a TCP feed rather than a folder."""
+    return source.startswith(f"{SOCKET_SCHEME}://")
+
+
 def stream_lines(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Open ``tcp://host:port`` as a socket and anything else as a watched folder."""
-    address = urlsplit(source)
-    if address.scheme != SOCKET_SCHEME:
+    if not is_socket_address(source):
         return stream_files(spark, source, files_per_batch)
+    address = urlsplit(source)
     if not address.hostname or not address.port:
         raise ValueError(f"Expected {SOCKET_SCHEME}://host:port, got {source!r}.")
     return stream_socket(spark, address.hostname, address.port)

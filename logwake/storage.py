@@ -6,9 +6,11 @@ read lazily, so nothing here deletes them: give that folder an expiry rule.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Row]:
+    """Like :func:`materialize`, and compute some aggregates over all rows in the same pass."""
+    observation = Observation()
+    named = (measure.alias(name) for name, measure in measures.items())
+    stored = materialize(rows.observe(observation, *named))
+    return stored, Row(**observation.get)
+
+
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that joins are planned on the true size."""
     folder = new_folder(rows.sparkSession, "stage")
@@ -44,6 +54,19 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep the rows on the executors inside a block, for loops that must leave nothing behind.
+
+    Their lineage stays, so the part that a lost executor held is computed again.
+    """
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 class Folder:
     """A path on any Hadoop file system. Methods take paths relative to it; "." is itself."""
 

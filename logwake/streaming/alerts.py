@@ -9,7 +9,7 @@ from logwake.analyses.windows import WINDOW_SECONDS
 from logwake.functions.times import HOUR, period_number, shifted
 from logwake.operators.sessions import sessionize
 from logwake.sinks import Table, open_store
-from logwake.storage import materialize
+from logwake.storage import cached
 from logwake.streaming.monitor import ERROR_WINDOWS, WINDOW_KEY, running_error_counts
 from logwake.streaming.writers import persisted, start_batches
 
@@ -67,7 +67,8 @@ def start_spike_alerts(
             .agg(best)
             .select(*ALERTS.key, "best.*")
         )
-        alerts.upsert(materialize(revised))
+        with cached(revised):
+            alerts.upsert(revised)
 
     counts = running_error_counts(lines, WINDOW_SECONDS, lateness_seconds)
     return start_batches(counts, checkpoint, revise)

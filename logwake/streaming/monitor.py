@@ -12,8 +12,8 @@ from logwake.functions.times import period_start, seconds_between, shifted
 from logwake.operators.parsing import error_events
 from logwake.sinks import ParquetStore, Table, open_store
 from logwake.sinks.console import print_rows
-from logwake.storage import Folder
 from logwake.streaming.writers import (
+    is_fresh,
     persisted,
     start_appends,
     start_batches,
@@ -86,7 +86,7 @@ def start_error_monitor(
     spark = lines.sparkSession
     counts = running_error_counts(lines, window_seconds, lateness_seconds, codes)
     store = open_store(spark, target, ERROR_WINDOWS)
-    if not keep_store and not Folder(spark, checkpoint).exists("offsets"):
+    if not keep_store and is_fresh(spark, checkpoint):
         store.reset()
 
     @persisted

@@ -11,8 +11,14 @@ from logwake.functions.times import MINUTE
 from logwake.operators.parsing import parse_requests, timed, timed_status_events
 from logwake.operators.ranking import top_per_group
 from logwake.sinks import Table, open_store
-from logwake.storage import materialize
-from logwake.streaming.writers import persisted, start_batches, start_upserts, with_lateness
+from logwake.storage import cached
+from logwake.streaming.writers import (
+    computed_once,
+    persisted,
+    start_batches,
+    start_upserts,
+    with_lateness,
+)
 
 LIVE_STATUS = Table(
     "live_http_codes", "code int, count bigint, description string, frequence double", key=("code",)
@@ -34,6 +40,7 @@ ERROR_RATES = Table(
     key=("start_time", "end_time"),
     time_column="start_time",
 )
+_HISTORY_COUNTS = Table("history_counts", "code int, count bigint")
 
 
 def start_status_report(lines: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
@@ -52,7 +59,7 @@ def start_combined_status(
 ) -> StreamingQuery:
     """Serve one report over ``history``, requests that are counted once, and the live feed."""
     store = open_store(lines.sparkSession, target, COMBINED_STATUS)
-    past = materialize(status.count_by_status(history))
+    past = computed_once(status.count_by_status(history), checkpoint, _HISTORY_COUNTS)
     if store.read().isEmpty():
         store.overwrite(status.combine_counts(past, past.limit(0)))
 
@@ -89,7 +96,8 @@ def start_top_ips(
             .agg(F.max("count").alias("count"))
         )
         lists = top_per_group(contenders, ["start_time"], clients.busiest_first(), k)
-        store.upsert(materialize(lists))
+        with cached(lists):
+            store.upsert(lists)
 
     requests = with_lateness(timed(parse_requests(lines)), "event_time", lateness_seconds)
     counts = requests.groupBy(F.window("event_time", f"{window_seconds} seconds"), "ip").count()

@@ -16,8 +16,14 @@ from logwake.functions.times import HOUR, MINUTE, seconds_between, shifted
 from logwake.operators.parsing import parse_requests, timed
 from logwake.operators.sessions import merge_slots, slot_aggregates
 from logwake.sinks import Table, open_store
-from logwake.storage import materialize, materialize_as_table
-from logwake.streaming.writers import persisted, start_batches, start_upserts, with_lateness
+from logwake.storage import cached
+from logwake.streaming.writers import (
+    computed_once,
+    persisted,
+    start_batches,
+    start_upserts,
+    with_lateness,
+)
 
 SESSION_SLOTS = Table(
     "session_slots",
@@ -47,6 +53,7 @@ CLIENT_ESTIMATES = Table(
     key=("start_time",),
     time_column="start_time",
 )
+_KNOWN_CLIENTS = Table("known_clients", "ip string")
 
 
 def start_sessions(
@@ -98,7 +105,7 @@ def start_failed_payments(
         )
     )
     in_time = F.filter(
-        "successes", lambda success: seconds_between("failed_at", success).between(1, within_seconds)
+        "successes", lambda at: seconds_between("failed_at", at).between(1, within_seconds)
     )
     outcomes = windows.withColumn("failed_at", F.explode("failures")).select(
         "ip", "failed_at", F.array_min(in_time).alias("recovered_at")
@@ -116,12 +123,14 @@ def start_new_clients(
     noticed them, which unlike ``first_seen`` no late event can move.
     """
     store = open_store(lines.sparkSession, target, NEW_CLIENTS)
-    known = materialize_as_table(history.select("ip").distinct())
+    known = computed_once(history.select("ip").distinct(), checkpoint, _KNOWN_CLIENTS)
 
     @persisted
     def publish(changes: DataFrame, _: int) -> None:
         returning = known.join(changes, "ip", "left_semi")
-        store.upsert(materialize(changes.join(returning, "ip", "left_anti")))
+        newcomers = changes.join(returning, "ip", "left_anti")
+        with cached(newcomers):
+            store.upsert(newcomers)
 
     requests = timed(parse_requests(lines)).withColumn("today", F.current_date())
     totals = requests.groupBy("ip").agg(

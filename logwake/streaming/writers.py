@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logwake.sinks import Table, open_store
+from logwake.sinks import ParquetStore, Table, open_store
+from logwake.storage import Folder, cached
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -17,6 +18,19 @@ def with_lateness(events: DataFrame, time: str, lateness_seconds: int | None) ->
     return events.withWatermark(time, f"{lateness_seconds} seconds")
 
 
+def is_fresh(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether no run has recorded any progress in this checkpoint yet."""
+    return not Folder(spark, checkpoint).exists("offsets")
+
+
+def computed_once(rows: DataFrame, checkpoint: str, table: Table) -> DataFrame:
+    """Store a stream's fixed input with its checkpoint at the first start; restarts reuse it."""
+    store = ParquetStore(rows.sparkSession, checkpoint, table)
+    if is_fresh(rows.sparkSession, checkpoint):
+        store.overwrite(rows)
+    return store.read()
+
+
 def start_batches(
     result: DataFrame, checkpoint: str, handle: BatchHandler, output_mode: str = "update"
 ) -> StreamingQuery:
@@ -29,11 +43,8 @@ def persisted(handle: BatchHandler) -> BatchHandler:
     """Let a handler read its micro-batch several times without running the stream's plan again."""
 
     def handle_persisted(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             handle(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return handle_persisted
 
@@ -58,3 +69,14 @@ def run_available(rows: DataFrame, checkpoint: str, handle: BatchHandler) -> Non
     """Handle the input that the checkpoint has not seen yet, then stop."""
     writer = rows.writeStream.trigger(availableNow=True).foreachBatch(handle)
     writer.start(checkpointLocation=checkpoint).awaitTermination()
+
+
+def follow(query: StreamingQuery, drain: bool = False) -> None:
+    """Wait until a query is stopped or fails, or with ``drain`` until it has no input left."""
+    try:
+        if drain:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    finally:
+        query.stop()
