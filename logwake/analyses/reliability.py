@@ -1,13 +1,20 @@
-"""When and where the site fails: spikes, incidents, availability, broken links and retries."""
+"""When and where the site fails: spikes, availability, broken links and retries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwake.functions.measures import is_failure, is_served, sum_if
-from logwake.functions.times import DAY, HOUR, MINUTE, period_number, seconds_between, utc_date
+from logwake.functions.measures import is_failure, is_served
+from logwake.functions.times import (
+    HOUR,
+    MINUTE,
+    period_number,
+    period_start,
+    seconds_between,
+    utc_date,
+)
 from logwake.functions.urls import path_of
 from logwake.operators.joins import as_lookup, salted_join
-from logwake.operators.ordered import with_neighbours, with_running, with_trailing_sum
+from logwake.operators.ordered import with_neighbours, with_trailing_sums
 from logwake.operators.parsing import timed
 from logwake.storage import materialize
 
@@ -16,6 +23,15 @@ SPIKE_MIN_COUNT = 5
 SPIKE_FACTOR = 3
 SPIKE_BASELINE_SECONDS = 5 * MINUTE
 
+# The share of requests that may fail, and the stretches over which its use is measured.
+ERROR_BUDGET = 0.01
+BURN_STEP = 5 * MINUTE
+BURN_WINDOWS = {"5m": 5 * MINUTE, "30m": 30 * MINUTE, "1h": HOUR, "6h": 6 * HOUR}
+
+# By alert, most urgent first: the burn rate that a long and a short stretch must both exceed.
+# These rates spend 2% and 5% of a month's budget within the long stretch.
+BURN_ALERTS = {"fast": (14.4, "1h", "5m"), "slow": (6.0, "6h", "30m")}
+
 
 def error_spikes(
     counts: DataFrame,
@@ -25,47 +41,19 @@ def error_spikes(
 ) -> DataFrame:
     """The window counts that stand far above their code's ``baseline``, the mean just before."""
     count = F.col("count")
-    recent = with_trailing_sum(counts, ["code"], "start_time", "count", baseline_seconds, "recent")
+    recent = with_trailing_sums(counts, ["code"], "start_time", recent=("count", baseline_seconds))
     scaled_baseline = (F.col("recent") - count) * seconds_between("start_time", "end_time")
     spiking = (count >= min_count) & (count * baseline_seconds > scaled_baseline * factor)
     baseline = (scaled_baseline / baseline_seconds).alias("baseline")
     return recent.where(spiking).select(*counts.columns, baseline)
 
 
-def error_incidents(
-    requests: DataFrame, min_failures: int = 3, min_percent: int = 20
-) -> DataFrame:
-    """Runs of consecutive minutes in which server failures were both many and a large share."""
-    minute, failures = F.col("minute"), F.col("failures")
-    hit = F.when(is_failure(), F.col("ip")).alias("ip_hit")
-    counts = materialize(
-        timed(requests).groupBy(period_number("event_time", MINUTE).alias("minute"), hit).count()
-    )
-    minutes = counts.groupBy(minute).agg(
-        F.sum("count").alias("requests"), sum_if(F.isnotnull("ip_hit"), "count").alias("failures")
-    )
-    is_bad = (failures >= min_failures) & (failures * 100 >= F.col("requests") * min_percent)
-    day = F.floor(minute / (DAY // MINUTE))
-    numbered = with_running(minutes.where(is_bad), [], [minute], day, sums={"number": F.lit(1)})
-    # Along consecutive bad minutes, the clock and their number rise in step.
-    bad_minutes = numbered.select(minute, failures, (minute - F.col("number")).alias("incident"))
-    incidents = counts.join(bad_minutes, "minute").groupBy("incident").agg(
-        F.timestamp_seconds(F.min(minute) * MINUTE).alias("start_time"),
-        F.timestamp_seconds((F.max(minute) + 1) * MINUTE).alias("end_time"),
-        F.sum("count").alias("requests"),
-        sum_if(F.isnotnull("ip_hit"), "count").alias("failures"),
-        F.max(failures).alias("peak_failures"),
-        F.count_distinct("ip_hit").alias("ips_hit"),
-    )
-    return incidents.drop("incident")
-
-
 def daily_availability(requests: DataFrame) -> DataFrame:
     """Each server's share of requests without a failure, per date and over the trailing week."""
     daily = (
         timed(requests)
         .groupBy("server", utc_date("event_time").alias("log_date"))
-        .agg(F.count("*").alias("requests"), F.count_if(is_failure()).alias("failures"))
+        .agg(*_requests_and_failures())
     )
     week = Window.partitionBy("server").orderBy(F.unix_date("log_date")).rangeBetween(-6, 0)
     answered = F.col("requests") - F.col("failures")
@@ -77,6 +65,67 @@ def daily_availability(requests: DataFrame) -> DataFrame:
     )
 
 
+def error_budget_burn(requests: DataFrame, budget: float = ERROR_BUDGET) -> DataFrame:
+    """For each five minutes with traffic, how fast failures use up the budget, and any ``alert``.
+
+    A burn rate is the failure rate of a trailing stretch divided by the budget. An alert needs a
+    long stretch to show that the damage matters and a short one to show that it still goes on, as
+    in Beyer et al., "The Site Reliability Workbook", chapter 5.
+    """
+    steps = (
+        timed(requests)
+        .groupBy(period_start("event_time", BURN_STEP).alias("start_time"))
+        .agg(*_requests_and_failures())
+    )
+    sums = {
+        f"{column}_{name}": (column, seconds - BURN_STEP)
+        for name, seconds in BURN_WINDOWS.items()
+        for column in ("requests", "failures")
+    }
+    burn = {
+        name: F.col(f"failures_{name}") / F.col(f"requests_{name}") / budget
+        for name in BURN_WINDOWS
+    }
+    alerts = (
+        F.when(F.least(burn[long], burn[short]) > rate, alert)
+        for alert, (rate, long, short) in BURN_ALERTS.items()
+    )
+    return with_trailing_sums(steps, [], "start_time", **sums).select(
+        *steps.columns,
+        *(rate.alias(f"burn_{name}") for name, rate in burn.items()),
+        F.coalesce(*alerts).alias("alert"),
+    )
+
+
+def server_outliers(
+    requests: DataFrame, min_failures: int = 3, min_score: float = 3.0
+) -> DataFrame:
+    """The hours in which a server failed far more often than the other servers did.
+
+    ``score`` is the statistic of a two-proportion z-test, so a fault that hits all servers alike,
+    such as a database outage, singles out none of them.
+    """
+    hours = (
+        timed(requests)
+        .groupBy("server", period_start("event_time", HOUR).alias("start_time"))
+        .agg(*_requests_and_failures())
+    )
+    own, own_failures = F.col("requests"), F.col("failures")
+    fleet = Window.partitionBy("start_time")
+    total, total_failures = F.sum(own).over(fleet), F.sum(own_failures).over(fleet)
+    pooled = total_failures / total
+    peer_rate = F.try_divide(total_failures - own_failures, total - own)
+    variance = pooled * (1 - pooled) * F.try_divide(total / own, total - own)
+    scored = hours.withColumns(
+        {
+            "failure_rate": own_failures / own,
+            "peer_failure_rate": peer_rate,
+            "score": F.try_divide(own_failures / own - peer_rate, F.sqrt(variance)),
+        }
+    )
+    return scored.where((own_failures >= min_failures) & (F.col("score") >= min_score))
+
+
 def broken_links(requests: DataFrame) -> DataFrame:
     """The paths that answered a GET with 404 after they last worked, or that never worked."""
     missing = F.col("code") == 404
@@ -134,3 +183,7 @@ def retry_outcomes(requests: DataFrame, within_seconds: int = MINUTE) -> DataFra
         F.col("next_code").alias("retry_code"),
         wait.cast("int").alias("wait_seconds"),
     )
+
+
+def _requests_and_failures() -> list[Column]:
+    return [F.count("*").alias("requests"), F.count_if(is_failure()).alias("failures")]

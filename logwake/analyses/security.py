@@ -7,7 +7,7 @@ from logwake.analyses.site import SIGN_IN, is_call
 from logwake.functions.measures import leader, sum_if
 from logwake.functions.times import HOUR, MINUTE, period_start
 from logwake.functions.urls import path_of
-from logwake.operators.ordered import with_running, with_trailing_sum
+from logwake.operators.ordered import with_running, with_trailing_sums
 from logwake.operators.parsing import timed
 from logwake.operators.sessions import sessionize
 from logwake.storage import materialize
@@ -18,7 +18,7 @@ def rate_limit_offenders(
 ) -> DataFrame:
     """The addresses that sent more than ``limit`` requests in some stretch of ``per_seconds``."""
     seconds = timed(requests).groupBy("ip", "event_time").count()
-    loads = with_trailing_sum(seconds, ["ip"], "event_time", "count", per_seconds - 1, "load")
+    loads = with_trailing_sums(seconds, ["ip"], "event_time", load=("count", per_seconds - 1))
     return (
         loads.where(F.col("load") > limit)
         .groupBy("ip")

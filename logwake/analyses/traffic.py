@@ -1,11 +1,15 @@
 """Volume of traffic over time, servers and endpoints."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.functions.measures import is_error, sum_or_zero
 from logwake.functions.times import (
     DAY,
+    HOUR,
     MINUTE,
     period_number,
     period_start,
@@ -14,7 +18,7 @@ from logwake.functions.times import (
     utc_date,
 )
 from logwake.functions.urls import path_of, route_of
-from logwake.operators.ordered import with_neighbours, with_trailing_sum
+from logwake.operators.ordered import with_neighbours, with_trailing_sums
 from logwake.operators.parsing import timed
 from logwake.operators.ranking import exact_percentiles
 from logwake.storage import materialize
@@ -23,6 +27,9 @@ from logwake.storage import materialize
 BILLING_SLOT = 5 * MINUTE
 BILLED_RANK = 15
 
+# Lifetimes of cached responses, in seconds, that are worth comparing.
+CACHE_LIFETIMES = (MINUTE, 10 * MINUTE, HOUR, DAY)
+
 
 def arrival_gaps(requests: DataFrame) -> DataFrame:
     """Requests in each active second, and the seconds since the active second before it."""
@@ -77,7 +84,7 @@ def traffic_per_minute(requests: DataFrame, average_minutes: int = 15) -> DataFr
     )
     minutes = grid.join(active, "start_time", "left").fillna(0)
     reach = (average_minutes - 1) * MINUTE
-    summed = with_trailing_sum(minutes, [], "start_time", "requests", reach, "recent")
+    summed = with_trailing_sums(minutes, [], "start_time", recent=("requests", reach))
     return summed.withColumn("moving_average", F.col("recent") / average_minutes).drop("recent")
 
 
@@ -135,3 +142,30 @@ def server_peak_load(requests: DataFrame) -> DataFrame:
     return slots.groupBy("server", utc_date("peak_time").alias("log_date")).agg(
         *peaks, billed.alias("p95_bytes")
     )
+
+
+def cache_savings(requests: DataFrame, lifetimes: Sequence[int] = CACHE_LIFETIMES) -> DataFrame:
+    """Per route and lifetime, the requests and bytes that a shared cache would spare the servers.
+
+    The cache holds every GET that answered 200 and is emptied at each multiple of the lifetime, so
+    a URL is fetched once per period, at its largest size. A cache that lets each response live its
+    full time would hit at least as often.
+    """
+    fetches = timed(requests.where((F.col("method") == "GET") & (F.col("code") == 200)))
+    sums = [F.sum(name).alias(name) for name in ("requests", "bytes")]
+    start = period_start("event_time", math.gcd(*lifetimes)).alias("start_time")
+    periods = (
+        fetches.withColumns({"requests": F.lit(1), "bytes": F.zeroifnull("size")})
+        .groupBy("url", start)
+        .agg(*sums, F.max("bytes").alias("fetched"))
+        .withColumn("lifetime_seconds", F.explode(F.lit(list(lifetimes))))
+        .groupBy("url", "lifetime_seconds", period_number("start_time", F.col("lifetime_seconds")))
+        .agg(*sums, F.max("fetched").alias("fetched"))
+    )
+    hits = F.sum("requests") - F.count("*")
+    return periods.groupBy(route_of(path_of("url")).alias("route"), "lifetime_seconds").agg(
+        *sums,
+        hits.alias("hits"),
+        (hits / F.sum("requests")).alias("hit_rate"),
+        (F.sum("bytes") - F.sum("fetched")).alias("saved_bytes"),
+    )

@@ -29,7 +29,7 @@ from logwake.sinks import ParquetStore
 from logwake.sinks.console import DEFAULT_ROWS, print_rows
 from logwake.sources import tables, text
 from logwake.storage import new_folder
-from logwake.streaming import alerts, archive, monitor, visitors
+from logwake.streaming import alerts, archive, monitor, senders, visitors
 from logwake.streaming import reports as live_reports
 from logwake.streaming.writers import follow
 
@@ -46,11 +46,12 @@ STREAMING_JOBS = {
     "failed-payments": visitors.start_failed_payments,
     "new-clients": visitors.start_new_clients,
     "client-estimates": visitors.start_client_estimates,
+    "heartbeats": senders.start_heartbeats,
     "archive": archive.start_archive,
 }
 
 # These need a message's id or time of arrival, so they watch Parquet files of deliveries.
-_JOBS_ON_DELIVERIES = ("replay-guard", "archive")
+_JOBS_ON_DELIVERIES = ("replay-guard", "heartbeats", "archive")
 
 _SOURCE = "log files: a file, folder or glob"
 _FEED = "a folder to watch for log files, or tcp://host:port"

@@ -12,7 +12,7 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 
 
-def period_number(time: Column | str, seconds: int) -> Column:
+def period_number(time: Column | str, seconds: Column | int) -> Column:
     """Index of the epoch-aligned period of the given length that holds ``time``."""
     return F.floor(F.unix_seconds(time) / seconds)
 

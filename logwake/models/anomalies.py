@@ -54,7 +54,7 @@ def _scored(hours: DataFrame, normal: DataFrame, features: Sequence[str]) -> Dat
     """Add each hour's squared, decorrelated deviations from the normal hours, and its ``score``."""
     means, whitening = _fit(normal, features)
     deviations = (weighted_sum(features, row, -row @ means) for row in whitening)
-    total = F.aggregate("squares", F.lit(0.0), lambda so_far, square: so_far + square)
+    total = sum(F.col("squares")[index] for index in range(len(features)))
     squared = hours.withColumn("squares", F.array(*(F.pow(value, 2) for value in deviations)))
     return squared.withColumn("score", F.sqrt(total / len(features)))
 

@@ -6,7 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwake.operators.sessions import join_sessions, merge_slots, slot_aggregates, slot_of
+from logwake.operators.sessions import (
+    join_sessions,
+    merge_slots,
+    per_slot,
+    slot_aggregates,
+    slot_of,
+)
 from logwake.storage import materialize
 
 
@@ -54,7 +60,7 @@ def session_funnel(
             *keys, F.col("first_time").alias("event_time"), "place"
         )
         reached.append(
-            join_sessions(tries, reached[-1], keys, gap)
+            join_sessions(tries, per_slot(reached[-1], gap), keys, gap)
             .where(F.col("place") > reached_at)
             .groupBy(*keys, "start_time", "end_time", "last_chance")
             .agg(F.min("place").alias("reached_at"))

@@ -77,21 +77,25 @@ def with_neighbours(
     )
 
 
-def with_trailing_sum(
-    rows: DataFrame, keys: Sequence[str], time: str, amount: str, reach: int, name: str
+def with_trailing_sums(
+    rows: DataFrame, keys: Sequence[str], time: str, **sums: tuple[str, int]
 ) -> DataFrame:
-    """Add the sum of ``amount`` from ``reach`` seconds before each row up to the row itself.
+    """For each ``name=(column, reach)``, add the sum from ``reach`` seconds before a row up to it.
 
     Aggregate to one row per key and second first; that bounds every block. Rows near the end of a
     block are copied into the next one, so a single shuffle is enough.
     """
-    span = max(HOUR, reach * _BLOCK_TO_REACH)
+    longest = max(reach for _, reach in sums.values())
+    span = max(HOUR, longest * _BLOCK_TO_REACH)
     second = F.unix_seconds(time)
-    home = period_number(time, span)
-    copied = rows.withColumn("_block", F.explode(F.sequence(home, F.floor((second + reach) / span))))
-    recent = Window.partitionBy(*keys, "_block").orderBy(second).rangeBetween(-reach, 0)
-    summed = copied.withColumn(name, F.sum(amount).over(recent))
-    return summed.where(F.col("_block") == home).drop("_block")
+    home, last_use = period_number(time, span), F.floor((second + longest) / span)
+    copied = rows.withColumn("_block", F.explode(F.sequence(home, last_use)))
+    in_order = Window.partitionBy(*keys, "_block").orderBy(second)
+    trailing = {
+        name: F.sum(column).over(in_order.rangeBetween(-reach, 0))
+        for name, (column, reach) in sums.items()
+    }
+    return copied.withColumns(trailing).where(F.col("_block") == home).drop("_block")
 
 
 def with_running(

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.operators.joins import as_lookup
-from logwake.operators.sessions import join_sessions, sessionize
-from logwake.storage import materialize, materialize_and_measure
+from logwake.operators.sessions import join_sessions, per_slot, sessionize
+from logwake.storage import materialize, materialize_and_measure, materialize_as_table
 
 # The longest pattern that survives the shortening of sessions.
 MAX_PATTERN_LENGTH = 4
@@ -42,13 +42,16 @@ def frequent_sequences(
     needed = max(min_sessions, math.ceil(measured.total * Fraction(str(min_share))))
 
     session = [*keys, "start_time", "end_time"]
-    is_short = F.col("events") <= _SHORT_SESSION_EVENTS
-    short_events = join_sessions(events, sessions.where(is_short), keys, gap)
-    short = materialize(_sequences(short_events, session))
-    long_events = materialize(join_sessions(events, sessions.where(~is_short), keys, gap))
-    spans = long_events.groupBy(*session, "item").agg(
-        F.min("place").alias("first"), F.max("place").alias("last")
+    long = as_lookup(per_slot(sessions.where(F.col("events") > _SHORT_SESSION_EVENTS), gap))
+    long_events = join_sessions(events, long, keys, gap)
+    spans = materialize(
+        long_events.groupBy(*session, "item").agg(
+            F.min("place").alias("first"), F.max("place").alias("last")
+        )
     )
+    short_events = join_sessions(events, long, keys, gap, "left_anti")
+    steps = {"steps": (lambda lists: F.flatten(F.collect_list(lists)), F.array(_step()))}
+    short = materialize(sessionize(short_events, keys, gap, steps).select(_sequence()))
 
     held = short.select(F.explode(F.array_distinct(F.flatten("sequence"))).alias("item"))
     counts = held.union(spans.select("item")).groupBy("item").count()
@@ -59,13 +62,16 @@ def frequent_sequences(
         keys,
         gap,
     )
-    return _mine(short.union(materialize(_sequences(shortened, session))), needed)
+    return _mine(short.union(materialize(shortened)), needed)
 
 
-def _sequences(events: DataFrame, session: Sequence[str]) -> DataFrame:
-    """One ``sequence`` per session, in the layout that PrefixSpan takes."""
-    in_order = F.sort_array(F.collect_list(F.struct("place", F.array("item").alias("itemset"))))
-    return events.groupBy(*session).agg(in_order["itemset"].alias("sequence")).select("sequence")
+def _step() -> Column:
+    return F.struct("place", F.array("item").alias("itemset"))
+
+
+def _sequence() -> Column:
+    """A session's ``steps`` in the layout that PrefixSpan takes."""
+    return F.sort_array("steps")["itemset"].alias("sequence")
 
 
 def _mine(sequences: DataFrame, needed: int) -> DataFrame:
@@ -82,7 +88,7 @@ def _mine(sequences: DataFrame, needed: int) -> DataFrame:
 
 
 def _shorten(events: DataFrame, spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Few events of each session that hold the same patterns of up to four items as all do.
+    """One ``sequence`` per session, with the same patterns of up to four items as the session.
 
     If a session holds ``a b c d``, it also holds it with the first ``a``, the first ``b`` after
     that, the last ``d`` and the last ``c`` before that. So the session is cut after each item's
@@ -96,10 +102,11 @@ def _shorten(events: DataFrame, spans: DataFrame, keys: Sequence[str], gap: int)
     piece = F.size(F.filter("firsts", lambda cut: cut < place)) + F.size(
         F.filter("lasts", lambda cut: cut <= place)
     )
-    return (
-        join_sessions(events, cuts, keys, gap)
+    kept = (
+        join_sessions(events, materialize_as_table(per_slot(cuts, gap)), keys, gap)
         .withColumn("piece", piece)
         .groupBy(*session, "piece", "item")
         .agg(F.array_distinct(F.array(F.min(place), F.max(place))).alias("places"))
         .withColumn("place", F.explode("places"))
     )
+    return kept.groupBy(*session).agg(F.collect_list(_step()).alias("steps")).select(_sequence())

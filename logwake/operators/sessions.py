@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logwake.functions.times import period_number, seconds_between
 
-# By output name: an aggregate that can be applied to its own results (sum, min, max), and its input.
+# By output name: an aggregate that also applies to its own results (sum, min, max), and its input.
 Measures = Mapping[str, tuple[Callable[[Column | str], Column], Column]]
 
 
@@ -52,12 +52,19 @@ def sessionize(rows: DataFrame, keys: Sequence[str], gap: int, measures: Measure
     return merge_slots(slots, keys, gap, measures)
 
 
-def join_sessions(rows: DataFrame, sessions: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Give each row the columns of its session, and drop the rows of sessions that are not listed.
+def join_sessions(
+    rows: DataFrame, sessions: DataFrame, keys: Sequence[str], gap: int, how: str = "inner"
+) -> DataFrame:
+    """Join each row to its session among the output of :func:`per_slot`."""
+    slotted = rows.withColumn("slot", slot_of(gap))
+    return slotted.join(sessions, [*keys, "slot"], how).drop("slot")
 
-    A session fills a run of consecutive slots and shares none. The join is on key and slot, so
-    even a session that never ends is spread over the cluster.
+
+def per_slot(sessions: DataFrame, gap: int) -> DataFrame:
+    """A copy of each session for every ``slot`` that it spans.
+
+    A session fills a run of consecutive slots and shares none, so key and slot identify it. A join
+    on those spreads even a session that never ends over the cluster.
     """
     spanned = F.sequence(period_number("start_time", gap), period_number("end_time", gap))
-    by_slot = sessions.withColumn("slot", F.explode(spanned))
-    return rows.withColumn("slot", slot_of(gap)).join(by_slot, [*keys, "slot"]).drop("slot")
+    return sessions.withColumn("slot", F.explode(spanned))

@@ -6,6 +6,7 @@ from logwake.functions import grammar
 from logwake.operators import parsing
 from logwake.plans.inputs import log_as_text, log_lines, log_requests
 from logwake.plans.terms import TERMS, instant
+from logwake.sources import pacing
 from logwake.sources.text import read_lines
 
 
@@ -102,3 +103,17 @@ FROM (
     SELECT line_id, regexp_extract(
         value, '\[\d{2}/[A-Za-z]{3}/\d{4}:(\d{2}):(\d{2}):(\d{2}) [+-]\d{4}\]', ['h', 'm', 's']) AS t
     FROM access_log)"""
+
+
+def paced_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log files as a recorded feed, with each line arriving as if sent in real time."""
+    return pacing.paced_feed(log_lines(spark, data_dir))
+
+
+PACED_FEED_SQL = f"""{TERMS}
+SELECT line_id AS msg_id, floor(sent / 900)::INT AS batch_no, {instant("sent")} AS received_at,
+    server, value
+FROM (
+    SELECT *, coalesce(
+        max(sec) OVER (PARTITION BY log_file ORDER BY line_id), epoch(shipped_on)::BIGINT) AS sent
+    FROM events)"""

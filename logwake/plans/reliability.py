@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwake.analyses import releases, reliability
+from logwake.analyses import incidents, releases, reliability
 from logwake.analyses.windows import count_per_window
 from logwake.operators.parsing import error_events
 from logwake.plans.inputs import log_lines, log_requests
@@ -26,20 +26,43 @@ WHERE count >= 5 AND count * 10 > earlier"""
 
 def error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive minutes with many server failures, merged into incidents."""
-    return reliability.error_incidents(log_requests(spark, data_dir))
+    return incidents.error_incidents(log_requests(spark, data_dir))
 
 
-ERROR_INCIDENTS_SQL = f"""{TERMS},
-marked AS (SELECT {floored("sec", 60)} AS minute, if({IS_FAILURE}, ip, NULL) AS hit FROM timed),
+_INCIDENT_TERMS = f"""{TERMS},
+marked AS (
+    SELECT server, route, {floored("sec", 60)} AS minute, if({IS_FAILURE}, ip, NULL) AS hit
+    FROM routed WHERE sec IS NOT NULL),
 bad AS (
     SELECT minute, count(hit) AS n, minute - 60 * row_number() OVER (ORDER BY minute) AS incident
-    FROM marked GROUP BY minute HAVING n >= 3 AND n * 5 >= count(*))
+    FROM marked GROUP BY minute HAVING n >= 3 AND n * 5 >= count(*))"""
+
+ERROR_INCIDENTS_SQL = f"""{_INCIDENT_TERMS}
 SELECT {instant("min(minute)")} AS start_time, {instant("max(minute) + 60")} AS end_time,
     count(*) AS requests, count(hit) AS failures, max(n) AS peak_failures,
     count(DISTINCT hit) AS ips_hit
 FROM marked JOIN bad USING (minute) GROUP BY incident"""
 
 
+def incident_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each incident, the server and the route to look at first."""
+    return incidents.incident_suspects(log_requests(spark, data_dir))
+
+
+INCIDENT_SUSPECTS_SQL = f"""{_INCIDENT_TERMS},
+named AS (
+    SELECT min(minute) OVER (PARTITION BY incident) AS since, hit,
+        unnest(['server', 'route']) AS kind, unnest([server, route]) AS suspect
+    FROM marked JOIN bad USING (minute)),
+shares AS (
+    SELECT {instant("since")} AS start_time, kind, suspect, count(hit) AS failures,
+        count(hit) / sum(count(hit)) OVER whole AS failure_share,
+        count(*) / sum(count(*)) OVER whole AS request_share
+    FROM named GROUP BY since, kind, suspect WINDOW whole AS (PARTITION BY since, kind))
+FROM shares QUALIFY row_number() OVER (
+    PARTITION BY start_time, kind ORDER BY failure_share - request_share DESC, suspect) = 1"""
+
+
 def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's availability per day and over the trailing week."""
     return reliability.daily_availability(log_requests(spark, data_dir))
@@ -54,6 +77,50 @@ FROM (
 WINDOW trailing_week AS (PARTITION BY server ORDER BY log_date RANGE INTERVAL 6 DAYS PRECEDING)"""
 
 
+def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast failures use up a budget of 1% of requests, and when that should raise an alert."""
+    return reliability.error_budget_burn(log_requests(spark, data_dir))
+
+
+def _burn(minutes: int) -> str:
+    recent = f"(ORDER BY start_time RANGE INTERVAL {minutes - 5} MINUTES PRECEDING)"
+    return f"sum(failures) OVER {recent} / sum(requests) OVER {recent} / 0.01"
+
+
+ERROR_BUDGET_BURN_SQL = f"""{TERMS},
+counted AS (
+    SELECT {instant(floored("sec", 300))} AS start_time, count(*) AS requests,
+        count(*) FILTER ({IS_FAILURE}) AS failures
+    FROM timed GROUP BY ALL)
+SELECT *, {_burn(5)} AS burn_5m, {_burn(30)} AS burn_30m, {_burn(60)} AS burn_1h,
+    {_burn(360)} AS burn_6h,
+    CASE WHEN burn_1h > 14.4 AND burn_5m > 14.4 THEN 'fast'
+        WHEN burn_6h > 6 AND burn_30m > 6 THEN 'slow' END AS alert
+FROM counted"""
+
+
+def server_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which one server failed far more often than the others."""
+    return reliability.server_outliers(log_requests(spark, data_dir))
+
+
+SERVER_OUTLIERS_SQL = f"""{TERMS},
+hourly AS (
+    SELECT server, {instant(floored("sec", 3600))} AS start_time, count(*) AS requests,
+        count(*) FILTER ({IS_FAILURE}) AS failures
+    FROM timed GROUP BY ALL),
+compared AS (
+    SELECT own.*, sum(peer.requests) AS others, sum(peer.failures) AS others_failed
+    FROM hourly AS own JOIN hourly AS peer USING (start_time)
+    WHERE own.server <> peer.server GROUP BY ALL)
+SELECT server, start_time, requests, failures, failures / requests AS failure_rate,
+    others_failed / others AS peer_failure_rate,
+    (failure_rate - peer_failure_rate)
+        / sqrt(pooled * (1 - pooled) * ((requests + others) / requests / others)) AS score
+FROM (SELECT *, (failures + others_failed) / (requests + others) AS pooled FROM compared)
+WHERE failures >= 3 AND pooled < 1 AND score >= 3"""
+
+
 def errors_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure rate of each software build."""
     reports = read_table(spark, data_dir, "releases")

@@ -25,7 +25,7 @@ from logwake.sinks import Table
 from logwake.sources.replay import Replay, StreamingJob
 from logwake.sources.tables import read_table
 from logwake.storage import new_folder
-from logwake.streaming import alerts, archive, monitor, reports, visitors
+from logwake.streaming import alerts, archive, monitor, reports, senders, visitors
 
 # Micro-batches in which a job catches up with the whole recording.
 CATCH_UP_BATCHES = 3
@@ -270,6 +270,20 @@ def stream_approx_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, data_dir, visitors.start_client_estimates, visitors.CLIENT_ESTIMATES)
 
 
+def stream_sender_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each server was last heard on the feed, and whether it has stalled."""
+    return _catch_up(spark, data_dir, senders.start_heartbeats, senders.HEARTBEATS)
+
+
+STREAM_SENDER_HEARTBEATS_SQL = """
+SELECT server, lines, last_heard, max(sec) OVER () - sec AS silent_seconds,
+    silent_seconds > 300 AS stalled
+FROM (
+    SELECT server, count(*) AS lines, make_timestamp(epoch_us(max(received_at))) AS last_heard,
+        floor(epoch(last_heard))::BIGINT AS sec
+    FROM log_feed GROUP BY server)"""
+
+
 def _catch_up(spark: SparkSession, data_dir: str, job: StreamingJob, table: Table) -> DataFrame:
     replay = Replay(feed_lines(spark, data_dir))
     replay.play(job, replay.in_parts(CATCH_UP_BATCHES))

@@ -91,6 +91,24 @@ billed AS (
 SELECT peaks.*, coalesce(bytes, 0) AS p95_bytes FROM peaks LEFT JOIN billed USING (server, log_date)"""
 
 
+def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a cache in front of the servers would save on each route, for several lifetimes."""
+    return traffic.cache_savings(log_requests(spark, data_dir))
+
+
+CACHE_SAVINGS_SQL = f"""{TERMS},
+served AS (
+    SELECT route, lifetime_seconds, size, row_number() OVER (
+        PARTITION BY url, lifetime_seconds, floor(sec / lifetime_seconds) ORDER BY size DESC
+    ) > 1 AS is_hit
+    FROM routed, unnest([60, 600, 3600, 86400]) AS choices(lifetime_seconds)
+    WHERE sec IS NOT NULL AND method = 'GET' AND code = 200)
+SELECT route, lifetime_seconds, count(*) AS requests, {BYTES} AS bytes,
+    count(*) FILTER (is_hit) AS hits, hits / count(*) AS hit_rate,
+    coalesce(sum(size) FILTER (is_hit), 0)::BIGINT AS saved_bytes
+FROM served GROUP BY route, lifetime_seconds"""
+
+
 def traffic_by_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and errors of the most specific registered address block of each client."""
     register = read_table(spark, data_dir, "networks")

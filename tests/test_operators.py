@@ -18,7 +18,7 @@ from logwake.operators.ordered import (
     sort_key,
     with_neighbours,
     with_running,
-    with_trailing_sum,
+    with_trailing_sums,
 )
 from logwake.operators.ranking import exact_percentiles
 from logwake.operators.sequences import frequent_sequences
@@ -84,7 +84,7 @@ def test_running_aggregates_equal_a_window_over_the_whole_key(events, block_seco
 @pytest.mark.parametrize("reach", [0, 1, 59, 4000])
 def test_trailing_sums_reach_across_blocks(events, reach):
     plain = Window.partitionBy("key").orderBy(F.unix_seconds("event_time")).rangeBetween(-reach, 0)
-    summed = with_trailing_sum(events, ["key"], "event_time", "amount", reach, "recent")
+    summed = with_trailing_sums(events, ["key"], "event_time", recent=("amount", reach))
     assert rows_of(summed) == rows_of(events.select("*", F.sum("amount").over(plain)))
 
 
