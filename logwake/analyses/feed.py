@@ -24,7 +24,10 @@ def feed_lag_profile(feed: DataFrame) -> DataFrame:
         ["server"],
         "lag",
         {"min_lag": 0, "median_lag": 50, "p99_lag": 99, "max_lag": 100},
-        [F.sum("count").alias("lines"), sum_if(F.col("lag") > MINUTE, "count").alias("over_minute")],
+        [
+            F.sum("count").alias("lines"),
+            sum_if(F.col("lag") > MINUTE, "count").alias("over_minute"),
+        ],
     )
     return profile.select(
         "server", "lines", "min_lag", "median_lag", "p99_lag", "max_lag", "over_minute"

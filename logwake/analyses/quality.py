@@ -16,7 +16,7 @@ _FOLD_BITS = (16, 24)
 
 
 def with_rejection_reason(lines: DataFrame) -> DataFrame:
-    """Add ``reason``: why the reports drop the line or cannot place it in time; null if they can."""
+    """Add ``reason``: why the reports drop the line or cannot place it in time; else null."""
     value = F.col("value")
     reason = (
         F.when(F.col("event_time").isNotNull(), F.lit(None))
@@ -72,7 +72,14 @@ def log_file_audit(lines: DataFrame) -> DataFrame:
 
     repeats = (F.count("value") - F.count_distinct("value")).alias("repeats")
     return files.join(lines.groupBy("log_file").agg(repeats), "log_file").select(
-        "log_file", "lines", "requests", "untimed", "repeats", "first_time", "last_time", "steps_back"
+        "log_file",
+        "lines",
+        "requests",
+        "untimed",
+        "repeats",
+        "first_time",
+        "last_time",
+        "steps_back",
     )
 
 

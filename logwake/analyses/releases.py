@@ -52,4 +52,5 @@ def _join_to_intervals(traffic: DataFrame, history: DataFrame) -> DataFrame:
         "build",
     )
     running = (time >= F.col("since")) & (F.isnull("until") | (time < F.col("until")))
-    return traffic.join(F.broadcast(intervals), (F.col("server") == F.col("host")) & running, "left")
+    same_server = F.col("server") == F.col("host")
+    return traffic.join(F.broadcast(intervals), same_server & running, "left")

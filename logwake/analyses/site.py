@@ -55,7 +55,7 @@ def page_views(requests: DataFrame) -> DataFrame:
 
 
 def product_views(requests: DataFrame) -> DataFrame:
-    """The timed requests that fetched a product page, with its ``aisle`` and ``product`` as text."""
+    """The timed requests for a product page, with its ``aisle`` and ``product`` as text."""
     last_two = F.substring_index(path_of("url"), "/", -2)
     parts = {
         "aisle": F.substring_index(last_two, "/", 1),

@@ -59,7 +59,7 @@ def concurrent_sessions(requests: DataFrame, gap_seconds: int = VISIT_GAP) -> Da
 
 
 def purchase_funnel(requests: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
-    """Per date, the sessions that viewed a product, added it, checked out and paid, in that order."""
+    """Per date, the sessions that viewed a product, then added it, checked out and paid."""
     succeeded = F.col("code") == 200
     stages = {
         "viewed": is_product_view(),

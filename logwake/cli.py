@@ -27,7 +27,7 @@ from logwake.plans.catalog import all_plans
 from logwake.session import build_session
 from logwake.sinks import ParquetStore
 from logwake.sinks.console import DEFAULT_ROWS, print_rows
-from logwake.sources import tables, text
+from logwake.sources import pacing, tables, text
 from logwake.storage import new_folder
 from logwake.streaming import alerts, archive, monitor, senders, visitors
 from logwake.streaming import reports as live_reports
@@ -98,7 +98,7 @@ def build_parser() -> ArgumentParser:
     errors = command("monitor", _monitor, source=_FEED, target=_TARGET)
     _add_stream_options(errors, monitor.LATENESS_SECONDS)
     errors.add_argument("--codes", type=int, nargs="+", default=ERROR_CODES, help="codes to count")
-    errors.add_argument("--keep-store", action="store_true", help="do not empty it on a fresh start")
+    errors.add_argument("--keep-store", action="store_true", help="keep it on a fresh start too")
     recount = command("backfill", _backfill, source=_SOURCE, target=_TARGET)
     for windowed in (errors, recount):
         windowed.add_argument(
@@ -117,7 +117,7 @@ def build_parser() -> ArgumentParser:
         scheduled = command(name, action, source="a folder of log files", target="a folder")
         scheduled.add_argument("--checkpoint", required=True, help="the record of handled files")
         scheduled.add_argument("--run", type=int, required=True, help="the number of this run")
-    expire = command("expire", _expire, table="catalog name of the table", target="its landing folder")
+    expire = command("expire", _expire, table="a name in the catalog", target="the target of land")
     expire.add_argument(
         "--before", type=datetime.date.fromisoformat, required=True, help="the first date to keep"
     )
@@ -128,6 +128,10 @@ def build_parser() -> ArgumentParser:
     load.add_argument(
         "--server-pattern", default=text.SERVER_PATTERN, help="finds the server in a file's name"
     )
+    record = command("record-feed", _record_feed, data_dir="a folder without a log_feed yet")
+    record.add_argument(
+        "--batch-seconds", type=int, default=pacing.BATCH_SECONDS, help="length of a micro-batch"
+    )
     query = command("query", _query)
     query.add_argument("name", choices=all_plans(), metavar="name", help="as shown by list")
     query.add_argument("data_dir", help="a folder of Parquet tables")
@@ -248,6 +252,13 @@ def _import(spark: SparkSession, arguments: Namespace) -> None:
     lines.write.parquet(tables.table_path(arguments.data_dir, "access_log"))
 
 
+def _record_feed(spark: SparkSession, arguments: Namespace) -> None:
+    """Turn access_log into the log_feed table that the streaming queries replay."""
+    lines = tables.read_table(spark, arguments.data_dir, "access_log")
+    feed = pacing.paced_feed(lines, arguments.batch_seconds)
+    feed.write.parquet(tables.table_path(arguments.data_dir, "log_feed"))
+
+
 def _query(spark: SparkSession, arguments: Namespace) -> None:
     """Run a named query on a data folder."""
     result = all_plans()[arguments.name].run(spark, arguments.data_dir)

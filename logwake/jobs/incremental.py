@@ -50,7 +50,8 @@ def update_status_report(lines: DataFrame, target: str, checkpoint: str, run: in
     def add_counts(requests: DataFrame, load: int) -> None:
         before = _latest_totals(totals.read().where(F.col("load") < load))
         merged = before.union(status.count_by_status(requests)).groupBy("code")
-        totals.replace_partitions(merged.agg(F.sum("count").alias("count"), F.lit(load).alias("load")))
+        counts = merged.agg(F.sum("count").alias("count"))
+        totals.replace_partitions(counts.withColumn("load", F.lit(load)))
 
     run_available(parse_requests(lines).select("code"), checkpoint, add_counts)
     report = status.describe_counts(_latest_totals(totals.read()))

@@ -55,7 +55,7 @@ def expire_dates(
 
 
 def daily_totals(spark: SparkSession, detail_table: str, target: str) -> DataFrame:
-    """Requests and bytes per date and status from both tables, with the ``tier`` that holds them."""
+    """Requests and bytes per date and status from both tables, with the ``tier`` they are in."""
     summary = ParquetStore(spark, target, DAILY_TOTALS).read()
     tiers = summary.select("log_date", "code", F.lit("summary").alias("tier"), "requests", "bytes")
     detail = spark.table(detail_table).select("log_date", "code", F.lit("detail"), F.lit(1), "size")

@@ -51,7 +51,9 @@ def recommend_products(requests: DataFrame, cutoff: datetime.date, k: int = 5) -
     return top_per_group(candidates, ["ip"], order, k).select("ip", "position", "product")
 
 
-def _best_of_ranking(seen: DataFrame, products: DataFrame, shelf: Sequence[str], k: int) -> DataFrame:
+def _best_of_ranking(
+    seen: DataFrame, products: DataFrame, shelf: Sequence[str], k: int
+) -> DataFrame:
     """Per address, enough leading products of each shelf that it visited to hold ``k`` new ones.
 
     ``taste`` is the address's weight on the shelf and ``mass`` is everyone's.

@@ -57,7 +57,7 @@ def with_template(paths: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFra
 
 
 def _foldable(templates: DataFrame, min_variants: int) -> DataFrame:
-    """The templates with a variable segment that is still spelled out, and their ``folded`` form."""
+    """The templates in which a variable segment is still spelled out, and their ``folded`` form."""
     segments, segment, place = F.split("template", "/"), F.col("segment"), F.col("place")
     wildcard = F.concat(F.lit("*"), F.regexp_extract(segment, r".(\.[A-Za-z0-9]{1,5})\z", 1))
 

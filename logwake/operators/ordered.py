@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.functions.times import HOUR, period_number
+from logwake.session import shuffle_partitions
 from logwake.storage import materialize, materialize_and_measure
 
 # How many times longer than its look-back a block is; the inverse is the share of copied rows.
@@ -34,9 +35,9 @@ def split_by_weight(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     be at most two heavy keys for each shuffle partition, which bounds the list that is collected.
     """
     rows, measured = materialize_and_measure(rows, total=F.count("*"))
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair_share = measured.total / shuffle_partitions(rows.sparkSession)
     tag = F.xxhash64(key)
-    heavy = rows.groupBy(tag).count().where(F.col("count") > measured.total / partitions / 2)
+    heavy = rows.groupBy(tag).count().where(F.col("count") > fair_share / 2)
     is_heavy = tag.isin([found for found, _ in heavy.collect()])
     return rows.where(~is_heavy), rows.where(is_heavy)
 
@@ -115,7 +116,8 @@ def with_running(
     only one summary row for each block of a key.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    if block is None:
+    by_range = block is None
+    if by_range:
         rows, block = rows.repartitionByRange(*keys, *order), F.spark_partition_id()
     inputs = {"_block": block, "_seed": F.lit(False), **sums, **maxima, **totals}
     blocked = materialize(rows.withColumns(inputs))
@@ -137,6 +139,9 @@ def with_running(
         **{name: F.first(name).over(so_far) for name in totals},
     }
     seeded = blocked.unionByName(seeds, allowMissingColumns=True)
+    if by_range:
+        # There are only as many blocks as tasks, so hashing would put several in one.
+        seeded = seeded.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
     return seeded.withColumns(running).where(~F.col("_seed")).drop("_block", "_seed")
 
 

@@ -54,7 +54,8 @@ def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RETENTION_COHORTS_SQL = f"""{TERMS},
 members AS (
-    SELECT ip, min(log_date) AS cohort_date, count(*) OVER (PARTITION BY min(log_date)) AS cohort_size
+    SELECT ip, min(log_date) AS cohort_date,
+        count(*) OVER (PARTITION BY min(log_date)) AS cohort_size
     FROM timed GROUP BY ip)
 SELECT cohort_date, (log_date - cohort_date)::INT AS days_later, count(DISTINCT ip) AS active_ips,
     cohort_size, count(DISTINCT ip) / cohort_size AS retention
@@ -72,7 +73,8 @@ ages AS (
     FROM (SELECT DISTINCT log_date FROM timed) AS d
     JOIN (SELECT DISTINCT log_date, ip FROM timed) AS a ON a.log_date <= d.log_date GROUP BY ALL)
 SELECT log_date, count(*) FILTER (list_min(ages) = 0) AS daily_ips,
-    count(*) FILTER (list_max(ages) = 0) AS new_ips, count(*) FILTER (list_min(ages) = 1) AS lost_ips,
+    count(*) FILTER (list_max(ages) = 0) AS new_ips,
+    count(*) FILTER (list_min(ages) = 1) AS lost_ips,
     count(*) FILTER (list_min(ages) <= 6) AS weekly_ips
 FROM ages GROUP BY log_date"""
 
@@ -86,7 +88,8 @@ IDENTITY_CLUSTERS_SQL = f"""{TERMS},
 logins AS (
     FROM (SELECT DISTINCT ip, "user" AS account FROM requests WHERE "user" <> '-')
     QUALIFY count(*) OVER (PARTITION BY ip) <= 10),
-links AS (SELECT DISTINCT a.ip AS near, b.ip AS far FROM logins AS a JOIN logins AS b USING (account)),
+links AS (
+    SELECT DISTINCT a.ip AS near, b.ip AS far FROM logins AS a JOIN logins AS b USING (account)),
 reach(ip, other) AS (
     SELECT DISTINCT ip, ip FROM requests UNION SELECT ip, far FROM reach JOIN links ON other = near)
 SELECT ip, cluster, count(*) OVER (PARTITION BY cluster) AS cluster_ips,
@@ -103,7 +106,8 @@ def rate_limit_offenders(spark: SparkSession, data_dir: str) -> DataFrame:
 RATE_LIMIT_OFFENDERS_SQL = f"""{TERMS}
 SELECT ip, count(*) AS over_limit, min(event_time) AS first_time, max(recent) AS peak_load,
     first(event_time ORDER BY recent DESC, sec) AS peak_time
-FROM (SELECT *, count(*) OVER (PARTITION BY ip ORDER BY sec RANGE 59 PRECEDING) AS recent FROM timed)
+FROM (
+    SELECT *, count(*) OVER (PARTITION BY ip ORDER BY sec RANGE 59 PRECEDING) AS recent FROM timed)
 WHERE recent > 30 GROUP BY ip"""
 
 

@@ -122,7 +122,8 @@ def count_by_window_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COUNT_BY_WINDOW_STATUS_SQL = f"""{TERMS}
-SELECT start_time, end_time, code, count(*) AS count FROM events WHERE sec IS NOT NULL GROUP BY ALL"""
+SELECT start_time, end_time, code, count(*) AS count
+FROM events WHERE sec IS NOT NULL GROUP BY ALL"""
 
 
 def window_bounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Learned results. Tests judge them on held-out data and planted cases instead of SQL."""
+"""Learned results. Tests check them on held-out data and planted cases instead of SQL."""
 
 import datetime
 

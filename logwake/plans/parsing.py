@@ -101,7 +101,8 @@ SELECT line_id, TRY_CAST(t.h AS INT) * 3600 + TRY_CAST(t.m AS INT) * 60 + TRY_CA
     AS second_of_day
 FROM (
     SELECT line_id, regexp_extract(
-        value, '\[\d{2}/[A-Za-z]{3}/\d{4}:(\d{2}):(\d{2}):(\d{2}) [+-]\d{4}\]', ['h', 'm', 's']) AS t
+        value, '\[\d{2}/[A-Za-z]{3}/\d{4}:(\d{2}):(\d{2}):(\d{2}) [+-]\d{4}\]', ['h', 'm', 's']
+    ) AS t
     FROM access_log)"""
 
 

@@ -49,7 +49,8 @@ ordered AS (
     SELECT line_id, sec < lag(sec) OVER (PARTITION BY log_file ORDER BY line_id) AS back FROM timed)
 SELECT a.log_file, count(*) AS lines, count(ip) AS requests, count(ip) - count(sec) AS untimed,
     count(a.value) - count(DISTINCT a.value) AS repeats,
-    min(event_time) AS first_time, max(event_time) AS last_time, count(*) FILTER (back) AS steps_back
+    min(event_time) AS first_time, max(event_time) AS last_time,
+    count(*) FILTER (back) AS steps_back
 FROM access_log AS a LEFT JOIN requests USING (line_id) LEFT JOIN ordered USING (line_id)
 GROUP BY a.log_file"""
 

@@ -70,7 +70,8 @@ def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_AVAILABILITY_SQL = f"""{TERMS}
 SELECT *, (requests - failures) / requests AS availability,
-    sum(requests - failures) OVER trailing_week / sum(requests) OVER trailing_week AS availability_7d
+    sum(requests - failures) OVER trailing_week / sum(requests) OVER trailing_week
+        AS availability_7d
 FROM (
     SELECT server, log_date, count(*) AS requests, count(*) FILTER ({IS_FAILURE}) AS failures
     FROM timed GROUP BY ALL)
@@ -160,5 +161,6 @@ RETRY_OUTCOMES_SQL = f"""{TERMS}
 SELECT f.line_id, r.line_id AS retry_line_id, r.code AS retry_code,
     (r.sec - f.sec)::INT AS wait_seconds
 FROM (FROM timed WHERE code = 500) AS f LEFT JOIN timed AS r
-    ON r.ip = f.ip AND r.method = f.method AND r.url = f.url AND r.sec > f.sec AND r.sec <= f.sec + 60
+    ON r.ip = f.ip AND r.method = f.method AND r.url = f.url
+    AND r.sec > f.sec AND r.sec <= f.sec + 60
 QUALIFY row_number() OVER (PARTITION BY f.line_id ORDER BY r.sec, r.line_id) = 1"""

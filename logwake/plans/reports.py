@@ -15,7 +15,8 @@ _FREQUENCE = share("count(*)", "sum(count(*)) OVER ()")
 
 def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per HTTP status, with a label and a share of the total."""
-    return reports.run_status_report(spark, log_as_text(spark, data_dir), new_folder(spark, "reports"))
+    source, target = log_as_text(spark, data_dir), new_folder(spark, "reports")
+    return reports.run_status_report(spark, source, target)
 
 
 STATUS_REPORT_SQL = f"""{TERMS}

@@ -94,7 +94,7 @@ FROM monitored WHERE kept GROUP BY batch_no, start_time, end_time, code"""
 
 
 def stream_foreach_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each micro-batch hands to the monitor's sink: how many rows, and how far back they go."""
+    """How many rows each micro-batch hands to the monitor's sink, and how far back they go."""
     return stream_update_log(spark, data_dir).groupBy("batch_no").agg(
         F.count("*").alias("changes"),
         F.min("start_time").alias("oldest_window"),
@@ -133,7 +133,7 @@ WHERE kept AND win + 10 <= (SELECT max(sec) - 60 FROM feed_errors) GROUP BY ALL"
 
 
 def stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error windows that the watermark has not closed at the feed's end: all that is in state."""
+    """The error windows still in state at the feed's end, since no watermark has closed them."""
     return monitor.open_windows(spark, _closing_replay(spark, data_dir).checkpoint)
 
 
@@ -194,7 +194,8 @@ def stream_top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_TOP_IPS_SQL = f"""{TERMS}
 SELECT start_time,
-    (row_number() OVER (PARTITION BY start_time ORDER BY count DESC, ip))::INT AS position, ip, count
+    (row_number() OVER (PARTITION BY start_time ORDER BY count DESC, ip))::INT AS position,
+    ip, count
 FROM (
     SELECT {instant(floored("sec", 300))} AS start_time, ip, count(*) AS count
     FROM feed_timed GROUP BY ALL)
@@ -215,7 +216,8 @@ FROM feed_events, range(0, 60, 10) AS r(back) WHERE sec IS NOT NULL GROUP BY win
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for spikes of errors that still stand at the feed's end."""
-    return alerts.standing_alerts(_catch_up(spark, data_dir, alerts.start_spike_alerts, alerts.ALERTS))
+    stored = _catch_up(spark, data_dir, alerts.start_spike_alerts, alerts.ALERTS)
+    return alerts.standing_alerts(stored)
 
 
 STREAM_SPIKE_ALERTS_SQL = f"""{TERMS},

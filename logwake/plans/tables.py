@@ -131,7 +131,7 @@ def _stale_target(spark: SparkSession, data_dir: str) -> str:
 def _run_on_schedule(
     lines: DataFrame, job: Callable[[DataFrame, str, str, int], DataFrame]
 ) -> DataFrame:
-    """Ship the files into an inbox by their dates, run the job after each lot, return its last result."""
+    """Ship the files into an inbox by date, run the job after each lot, return its last result."""
     spark = lines.sparkSession
     root = new_folder(spark, "schedule")
     inbox, target, checkpoint = (f"{root}/{name}" for name in ("inbox", "results", "checkpoint"))

@@ -58,7 +58,8 @@ def _readings(table: str, prefix: str) -> str:
 {prefix}events AS (
     SELECT *, regexp_extract(value, '{STATUS_EVENT}', 2) AS code,
         regexp_extract(value, '{STATUS_EVENT}', 1) AS time_text, {_seconds("time_text")} AS sec,
-        {floored("sec", 10)} AS win, {instant("win")} AS start_time, {instant("win + 10")} AS end_time
+        {floored("sec", 10)} AS win,
+        {instant("win")} AS start_time, {instant("win + 10")} AS end_time
     FROM {table}),
 {prefix}errors AS (FROM {prefix}events WHERE sec IS NOT NULL AND code IN ('404', '500')),
 {prefix}error_counts AS (
@@ -99,7 +100,8 @@ moves AS (
     FROM steps WHERE path <> next_path GROUP BY ALL),
 feed_fronts AS (
     SELECT batch_no,
-        max(latest) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS front
+        max(latest) OVER (ORDER BY batch_no ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+            AS front
     FROM (SELECT DISTINCT batch_no FROM log_feed)
     LEFT JOIN (SELECT batch_no, max(sec) AS latest FROM feed_errors GROUP BY ALL) USING (batch_no)),
 monitored AS (

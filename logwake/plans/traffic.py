@@ -25,7 +25,8 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TRAFFIC_ROLLUP_SQL = f"""{TERMS}
 SELECT (3 - bit_count(grouping(log_date, server, status_class)))::INT AS level,
-    log_date, server, status_class, count(*) AS requests, count(DISTINCT ip) AS ips, {BYTES} AS bytes
+    log_date, server, status_class,
+    count(*) AS requests, count(DISTINCT ip) AS ips, {BYTES} AS bytes
 FROM (SELECT *, code // 100 AS status_class FROM timed)
 GROUP BY ROLLUP (log_date, server, status_class) HAVING count(*) > 0"""
 
@@ -52,8 +53,10 @@ def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENDPOINT_HEALTH_SQL = f"""{TERMS}
 SELECT route, method, count(*) AS requests, count(DISTINCT ip) AS ips,
-    count(*) FILTER (code // 100 = 2) AS status_2xx, count(*) FILTER (code // 100 = 3) AS status_3xx,
-    count(*) FILTER (code // 100 = 4) AS status_4xx, count(*) FILTER (code // 100 = 5) AS status_5xx,
+    count(*) FILTER (code // 100 = 2) AS status_2xx,
+    count(*) FILTER (code // 100 = 3) AS status_3xx,
+    count(*) FILTER (code // 100 = 4) AS status_4xx,
+    count(*) FILTER (code // 100 = 5) AS status_5xx,
     count(*) FILTER ({IS_ERROR}) / count(*) AS error_rate, {BYTES} AS bytes
 FROM routed GROUP BY route, method"""
 
@@ -88,7 +91,8 @@ billed AS (
     SELECT server, log_date, {BYTES} AS bytes
     FROM timed GROUP BY server, log_date, {floored("sec", 300)}
     QUALIFY row_number() OVER (PARTITION BY server, log_date ORDER BY bytes DESC) = 288 - 274 + 1)
-SELECT peaks.*, coalesce(bytes, 0) AS p95_bytes FROM peaks LEFT JOIN billed USING (server, log_date)"""
+SELECT peaks.*, coalesce(bytes, 0) AS p95_bytes
+FROM peaks LEFT JOIN billed USING (server, log_date)"""
 
 
 def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,8 @@ stories AS (
         '' ORDER BY sec, line_id) AS story
     FROM in_sessions GROUP BY ip, visit)
 SELECT log_date, count(*) AS sessions, count(*) FILTER (story LIKE '%v%') AS viewed,
-    count(*) FILTER (story LIKE '%v%a%') AS added, count(*) FILTER (story LIKE '%v%a%c%') AS checked_out,
+    count(*) FILTER (story LIKE '%v%a%') AS added,
+    count(*) FILTER (story LIKE '%v%a%c%') AS checked_out,
     count(*) FILTER (story LIKE '%v%a%c%p%') AS paid
 FROM stories GROUP BY log_date"""
 
@@ -64,7 +65,8 @@ def page_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PAGE_ENGAGEMENT_SQL = f"""{TERMS}
 SELECT path, count(*) AS views, count(DISTINCT ip) AS ips, count(*) FILTER (opens = 1) AS entrances,
-    count(*) FILTER (stay IS NULL) AS exits, count(*) FILTER (opens = 1 AND stay IS NULL) AS bounces,
+    count(*) FILTER (stay IS NULL) AS exits,
+    count(*) FILTER (opens = 1 AND stay IS NULL) AS bounces,
     avg(stay) AS mean_seconds
 FROM steps GROUP BY path"""
 

@@ -36,6 +36,11 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle has in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings inside a block. A stream that starts in the block keeps them.

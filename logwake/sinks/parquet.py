@@ -32,7 +32,8 @@ class ParquetStore(Store):
 
     def read_around(self, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
         time, length = self.table.time_column, self.table.period_seconds
-        edges = (period_number(shifted(time, by), length) for by in (-margin_seconds, margin_seconds))
+        margins = (-margin_seconds, margin_seconds)
+        edges = (period_number(shifted(time, margin), length) for margin in margins)
         near = rows.select(F.explode(F.sequence(*edges))).distinct().collect()
         stored = self._scan().where(F.col(PERIOD).isin([row[0] * length for row in near]))
         return stored.select(*self.table.schema.names)

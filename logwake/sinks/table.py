@@ -70,7 +70,7 @@ class Store(ABC):
 
     @abstractmethod
     def upsert(self, rows: DataFrame) -> bool:
-        """Replace the stored rows that have these keys and insert the others; say if there were any.
+        """Replace the stored rows with these keys and insert the others; say if there were any.
 
         ``rows`` holds each key once and may be read several times, so persist or materialize it.
         """
@@ -85,7 +85,8 @@ class Store(ABC):
         if first is None:
             return self.table.empty(self.spark)
         edges = (first - margin_seconds, last + margin_seconds + 1)
-        return self.read().where(F.col(time).between(*(F.timestamp_seconds(F.lit(e)) for e in edges)))
+        since, until = (F.timestamp_seconds(F.lit(edge)) for edge in edges)
+        return self.read().where(F.col(time).between(since, until))
 
     def reset(self) -> None:
         """Empty the table."""

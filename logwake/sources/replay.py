@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwake.session import temporary_settings
+from logwake.session import shuffle_partitions, temporary_settings
 from logwake.sinks import ParquetStore, Table
 from logwake.storage import Folder, new_folder
 
@@ -25,7 +25,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 # On a local disk, Spark's default way to write checkpoints starts several processes for each file.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
@@ -62,7 +63,8 @@ class Replay:
     def in_parts(self, parts: int) -> list[list[int]]:
         """The recorded batches in order, in at most this many deliveries, to catch up faster."""
         size = max(math.ceil(len(self.batch_numbers) / parts), 1)
-        return [self.batch_numbers[at : at + size] for at in range(0, len(self.batch_numbers), size)]
+        starts = range(0, len(self.batch_numbers), size)
+        return [self.batch_numbers[start : start + size] for start in starts]
 
     def play(self, job: StreamingJob, deliveries: Sequence[Sequence[int]]) -> None:
         """Start the job, run one micro-batch per delivery, and stop it. A later call resumes it.
@@ -96,8 +98,7 @@ class Replay:
         self._folder.move(name, f"inbox/{name}")
 
     def _settings(self) -> dict[str, str]:
-        most = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(self._bytes // _BYTES_PER_PARTITION + 2, most)
+        partitions = min(self._bytes // _BYTES_PER_PARTITION + 2, shuffle_partitions(self._spark))
         settings = {
             "spark.sql.shuffle.partitions": str(partitions),
             # Extra micro-batches between deliveries would move the watermark earlier than it did.

@@ -166,7 +166,7 @@ def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
 def undercounted_windows(
     lines: DataFrame, stored: DataFrame, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
-    """Compare a monitor's store with the complete feed: what it ``counted`` and what it ``dropped``."""
+    """Compare a monitor's store with the whole feed: what it ``counted`` and ``dropped``."""
     complete = count_per_window(error_events(lines), window_seconds)
     compared = complete.join(stored.withColumnRenamed("count", "counted"), list(WINDOW_KEY), "left")
     counted = F.zeroifnull("counted")

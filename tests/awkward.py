@@ -21,12 +21,19 @@ SHORT_PAUSES = [0, 0, 0, 0, 1, 1, 2, 9, 10, 59, 60, 61, 299, 300, 301]
 LONG_PAUSES = [899, 900, 901, 1799, 1800, 1801, 3600, 86399, 86400, 604800, 604801]
 CODES = [200] * 8 + [304, 404, 404, 500, 500, 0, 201, 299, 301, 401, 403, 503, 599, 600, 999]
 SIZES = [0, 1, 10, 10, 16383, 16384, 5_000_000_000, "-", "007", "9" * 20]
-PAGES = ["/", "/", "/basket", "/checkout", "/guide/1", "/guide/2", "/a/12/34", "/a/1b/", "?x=1", "7"]
-PRODUCTS = [f"/shop/{aisle}/{item}" for aisle in ("velo", "thé") for item in (1, "01", 2, 9, 10, 77)]
-OTHER_URLS = ["/static/a.css", "/api/stock/4", "/static", "/shop//5", "/shop/a/b/5", "/shop/a/5x", "*"]
+PAGES = "/ / /basket /checkout /guide/1 /guide/2 /a/12/34 /a/1b/ ?x=1 7".split()
+PRODUCTS = [
+    f"/shop/{aisle}/{item}" for aisle in ("velo", "thé") for item in (1, "01", 2, 9, 10, 77)
+]
+OTHER_URLS = "/static/a.css /api/stock/4 /static /shop//5 /shop/a/b/5 /shop/a/5x *".split()
+CAMPAIGNS = ["", "", "?campaign=a", "?campaign=b"]
+REFERRERS = ["", "-", "HTTP://WWW.Éx.org:80/a", "https://x.org?a", "http:///", "ftp://x"]
+BUILDS = ["1.0", "1.1", "2", None]
+VERDICTS = [True, False, None]
 QUERIES = [
     *("q=Red+Bike", "q=red%20%20bike+", "q=%C3%89t%C3%A9", "q=Été", "q=%2541", "q=a%2Bb", "q=%09"),
-    *("q=%", "q=%4", "q=%+1", "q=%zz", "q=%FF", "q=%EF%BF%BD", "q=", "q=+", "q=&q=b", "xq=a&q=b?q=c"),
+    *("q=%", "q=%4", "q=%+1", "q=%zz", "q=%FF", "q=%EF%BF%BD"),
+    *("q=", "q=+", "q=&q=b", "xq=a&q=b?q=c"),
     *("campaign=fall", "x=1&campaign=Fall&campaign=z", "campaign=", "xcampaign=y", "a=?campaign=n"),
 ]
 
@@ -45,11 +52,11 @@ def tables(seed: int) -> dict[str, list[tuple]]:
         "code_labels": [(200, " ok "), (404, None), (500, ""), (0, " ok "), (2**32 + 301, "huge")],
         "networks": _networks(),
         "releases": [
-            (number, rng.choice(["web1", "web2", "web9"]), time, rng.choice(["1.0", "1.1", "2", None]))
+            (number, rng.choice(["web1", "web2", "web9"]), time, rng.choice(BUILDS))
             for number, time in enumerate([None, *map(at, [0, 0, 0, 0.5, 60, 86400, 700_000] * 2)])
         ],
         "ip_verdicts": [
-            (number, ip, rng.choice([True, False, None]), datetime.date(2025, 11, rng.randint(15, 18)))
+            (number, ip, rng.choice(VERDICTS), datetime.date(2025, 11, rng.randint(15, 18)))
             for number, ip in enumerate([*IPS, *IPS, "unseen"])
         ],
     }
@@ -111,7 +118,7 @@ def _episode(
         elif kind == "shop":
             method, url = rng.choice(
                 [
-                    ("GET", rng.choice(PRODUCTS) + rng.choice(["", "", "?campaign=a", "?campaign=b"])),
+                    ("GET", rng.choice(PRODUCTS) + rng.choice(CAMPAIGNS)),
                     ("POST", "/basket/add?id=1"),
                     ("GET", "/checkout"),
                     ("POST", rng.choice(["/checkout/pay"] * 5 + ["/checkout/pay?campaign=last"])),
@@ -131,15 +138,19 @@ def _episode(
 def _damaged(rng: random.Random, value: str) -> str | None:
     if rng.random() > 0.12:
         return value
-    referrer = rng.choice(["", "-", "HTTP://WWW.Éx.org:80/a", "https://x.org?a", "http:///", "ftp://x"])
+    referrer = rng.choice(REFERRERS)
     return rng.choice(
         [
             *(None, "", " \t ", "junk", value[: rng.randrange(len(value))]),
             *(f" {value}", f"{value} ", f"{value}\t", value + value, f"[x] {value}"),
             *(value + line(5, 404), f"{value} {line(5, 500)}", value.replace(" HTTP", " x HTTP")),
             *(value.replace("GET", "get"), value.replace('" 404', '" 4040'), value.upper()),
-            *(value.replace("Oct", "Okt"), value.replace("/Oct/", "/Feb/"), value.replace("2025", "25")),
-            *(value.replace("+1800", "+1801"), value.replace(":00:", ":25:", 1), value.replace(" +", "")),
+            value.replace("Oct", "Okt"),
+            value.replace("/Oct/", "/Feb/"),
+            value.replace("2025", "25"),
+            value.replace("+1800", "+1801"),
+            value.replace(":00:", ":25:", 1),
+            value.replace(" +", ""),
             *(f'{value} "{referrer}" "{agent}"' for agent in ("", "bot 1.0", "é", 'a"b')),
         ]
     )
@@ -147,7 +158,11 @@ def _damaged(rng: random.Random, value: str) -> str | None:
 
 def _networks() -> list[tuple]:
     blocks = [
-        *("10.0.0.0/8", "10.1.0.0/16", "10.1.9.9/16", "10.1.7.128/25", "10.2.14.1/32", "128.0.0.0/01"),
-        *("010.3.0.0/16", "10.0.0.0/33", "10.0.0.0/008", "10.0.0.256/24", "10.0.0.1", "", None, "::/0"),
+        *("10.0.0.0/8", "10.1.0.0/16", "10.1.9.9/16", "10.1.7.128/25", "10.2.14.1/32"),
+        *("128.0.0.0/01", "010.3.0.0/16", "10.0.0.0/33", "10.0.0.0/008", "10.0.0.256/24"),
+        *("10.0.0.1", "", None, "::/0"),
+    ]
+    return [
+        (50 - index, cidr, None if index % 3 else f"owner {index}")
+        for index, cidr in enumerate(blocks)
     ]
-    return [(50 - index, cidr, None if index % 3 else f"owner {index}") for index, cidr in enumerate(blocks)]

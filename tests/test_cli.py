@@ -61,7 +61,21 @@ def test_imported_files_answer_named_queries(spark, run, tmp_path):
     run("import @logs @data")
     run("query daily_availability @data --output @answer")
     answer = spark.read.parquet(str(tmp_path / "answer"))
-    assert rows_of(answer.select("server", "requests", "failures")) == [("web1", 1, 1), ("web1", 2, 0)]
+    counts = answer.select("server", "requests", "failures")
+    assert rows_of(counts) == [("web1", 1, 1), ("web1", 2, 0)]
+
+
+def test_imported_files_can_be_replayed_as_a_feed(spark, run, tmp_path):
+    run("import @logs @data")
+    run("record-feed @data")
+    run("query stream_closed_windows @data --output @answer")
+    assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(0, 10, "404", 1)]
+
+
+def test_a_tcp_feed_is_not_resumed(run):
+    run("monitor @logs @out --drain --checkpoint @record")
+    with pytest.raises(ValueError, match="cannot be resumed"):
+        run("monitor tcp://feed.example:9000 @out --checkpoint @record")
 
 
 def test_a_job_that_needs_history_says_so(run):

@@ -51,7 +51,7 @@ CASES = {
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 TOKENS = st.text("ab/?=\"[]-.:%0é色\N{GRINNING FACE}", min_size=1, max_size=8)
 FRAGMENTS = st.sampled_from(
-    [PLAIN, PLAIN[:30], PLAIN[13:], f"[{STAMP}]", "[", "]", '] "', '" ', '" 500', " ", "-", "7", "é"]
+    [PLAIN, PLAIN[:30], PLAIN[13:], f"[{STAMP}]", "[", "]", '] "', '" ', '" 500', *" -7é"]
 )
 
 
@@ -104,7 +104,8 @@ def test_the_fast_readings_equal_the_plain_patterns(spark, values):
     ]
 
     loose = [re.search(grammar.STATUS_EVENT_PATTERN, value, re.ASCII) for value in values]
-    captured = lines.select("line_id", grammar.status_event_time_text(), grammar.status_event_code())
+    texts = [grammar.status_event_time_text(), grammar.status_event_code()]
+    captured = lines.select("line_id", *texts)
     assert rows_of(captured) == [
         (number, *(found.groups() if found else ("", ""))) for number, found in enumerate(loose)
     ]

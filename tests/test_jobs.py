@@ -133,7 +133,7 @@ def test_each_file_lands_once_even_across_a_stop(spark, tmp_path, target, stop_a
     assert first_files <= data_files(target)
 
 
-def test_new_counts_are_added_once_even_across_a_stop(spark, tmp_path, target, stop_after_next_write):
+def test_counts_are_added_once_even_across_a_stop(spark, tmp_path, target, stop_after_next_write):
     def run(number):
         lines = text.stream_files(spark, str(tmp_path / "in"))
         kept = incremental.update_status_report(lines, target, str(tmp_path / "record"), number)
@@ -171,7 +171,7 @@ def test_expiry_keeps_totals_across_a_stop_and_late_lines(spark, target, stop_af
 
 
 def test_expiry_refuses_a_table_whose_files_it_would_delete(spark, target):
-    spark.sql("CREATE TABLE managed (code int, log_date date) USING parquet PARTITIONED BY (log_date)")
+    spark.sql("CREATE TABLE managed (code int) USING parquet PARTITIONED BY (log_date date)")
     with pytest.raises(ValueError, match="not external"):
         retention.expire_dates(spark, "managed", target, SECOND)
 
@@ -195,7 +195,8 @@ def test_line_ids_rise_through_a_file_of_many_splits(spark, tmp_path):
     path = write_log(tmp_path / "web07-a.log", [f"{number:06d}" for number in range(3000)])
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
         rows = rows_of(text.read_log_files(spark, path).select("line_id", "server", "value"))
-    assert [(server, int(value)) for _, server, value in rows] == [("web07", n) for n in range(3000)]
+    found = [(server, int(value)) for _, server, value in rows]
+    assert found == [("web07", number) for number in range(3000)]
 
 
 def test_sketches_absorb_late_and_repeated_lines(spark, target):
@@ -207,6 +208,7 @@ def test_sketches_absorb_late_and_repeated_lines(spark, target):
 
 
 def test_a_long_release_history_gives_the_same_answer_without_a_broadcast(spark, awkward_dir):
-    requests, releases = log_requests(spark, awkward_dir), read_table(spark, awkward_dir, "releases")
+    requests = log_requests(spark, awkward_dir)
+    releases = read_table(spark, awkward_dir, "releases")
     shuffled = errors_by_release(requests, releases, max_broadcast=0)
     assert rows_of(shuffled) == rows_of(errors_by_release(requests, releases))

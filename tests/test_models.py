@@ -29,7 +29,8 @@ def area_under_roc(scores: pd.Series, positive: pd.Series) -> float:
 
 
 def before_cutoff(spark, data_dir):
-    return log_requests(spark, data_dir).where(utc_date("event_time") < F.lit(models.TRAINING_CUTOFF))
+    is_early = utc_date("event_time") < F.lit(models.TRAINING_CUTOFF)
+    return log_requests(spark, data_dir).where(is_early)
 
 
 def test_robots_are_recognised_without_looking_at_test_labels(spark, shop_dir):
@@ -42,7 +43,8 @@ def test_robots_are_recognised_without_looking_at_test_labels(spark, shop_dir):
     assert area_under_roc(held_out.bot_score, held_out.is_bot) >= 0.85
 
     is_test = F.col("ip").isin(list(held_out.ip))
-    flipped = read_table(spark, shop_dir, "ip_verdicts").withColumn("is_bot", F.col("is_bot") != is_test)
+    verdicts = read_table(spark, shop_dir, "ip_verdicts")
+    flipped = verdicts.withColumn("is_bot", F.col("is_bot") != is_test)
     again = bots.score_bots(log_requests(spark, shop_dir), flipped, models.VERDICT_CUTOFF)
     both = scores.merge(as_pandas(again.toArrow()), on="ip")
     assert np.allclose(both.bot_score_x, both.bot_score_y, rtol=0, atol=1e-9)
@@ -57,7 +59,8 @@ def test_scores_are_constant_without_both_classes(spark, verdict, score):
 
 
 def test_segments_are_tight_and_their_features_exact(spark, shop_dir):
-    found = as_pandas(models.client_segments(spark, shop_dir).toArrow()).set_index("ip").sort_index()
+    result = models.client_segments(spark, shop_dir)
+    found = as_pandas(result.toArrow()).set_index("ip").sort_index()
     truth = exact(
         shop_dir,
         """SELECT ip, count(*) AS requests, avg((code >= 400)::INT) AS failed_share,
@@ -72,7 +75,8 @@ def test_segments_are_tight_and_their_features_exact(spark, shop_dir):
     assert list(centres.index) == [0, 1, 2, 3, 4]
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == found.segment).mean() >= 0.9
-    assert distances[np.arange(len(found)), found.segment].sum() <= 0.5 * (points**2).to_numpy().sum()
+    within = distances[np.arange(len(found)), found.segment].sum()
+    assert within <= 0.5 * (points**2).to_numpy().sum()
 
 
 def test_equal_clients_share_a_segment(spark):
@@ -82,7 +86,10 @@ def test_equal_clients_share_a_segment(spark):
 
 def test_the_forecast_beats_a_flat_line_and_ignores_the_future(spark, shop_dir):
     found = as_pandas(models.traffic_forecast(spark, shop_dir).toArrow()).set_index("start_time")
-    hours = exact(shop_dir, "SELECT date_trunc('hour', event_time) AS hour, count(*) AS n FROM timed GROUP BY 1")
+    hours = exact(
+        shop_dir,
+        "SELECT date_trunc('hour', event_time) AS hour, count(*) AS n FROM timed GROUP BY 1",
+    )
     span = pd.date_range(models.TRAINING_CUTOFF - datetime.timedelta(14), periods=504, freq="h")
     counts = hours.set_index("hour").n.reindex(span, fill_value=0)
     found = found.sort_index()
@@ -107,7 +114,9 @@ def test_the_forecast_learns_a_weekly_rhythm_despite_a_wrong_clock(spark):
 
 
 def test_recommendations_beat_popularity_and_ignore_the_future(spark, shop_dir):
-    views = exact(shop_dir, f"SELECT DISTINCT ip, product, log_date < {CUTOFF} AS early FROM product_views")
+    views = exact(
+        shop_dir, f"SELECT DISTINCT ip, product, log_date < {CUTOFF} AS early FROM product_views"
+    )
     seen = views[views.early].groupby("ip")["product"].agg(set)
     later = views[~views.early].groupby("ip")["product"].agg(set)
     fame = views[views.early]["product"].value_counts()
@@ -125,7 +134,8 @@ def test_recommendations_beat_popularity_and_ignore_the_future(spark, shop_dir):
         popular_hits += bool(later.get(ip, set()) & set(unseen[:5]))
     assert hits >= 2 * popular_hits
 
-    blind = recommendations.recommend_products(before_cutoff(spark, shop_dir), models.TRAINING_CUTOFF)
+    past = before_cutoff(spark, shop_dir)
+    blind = recommendations.recommend_products(past, models.TRAINING_CUTOFF)
     assert rows_of(blind) == rows
 
 
@@ -184,7 +194,9 @@ def test_templates_fold_words_and_numbers_but_keep_real_pages(spark):
 
 def test_templates_cover_the_shop_in_few_rows(spark, shop_dir):
     found = as_pandas(models.url_templates(spark, shop_dir).toArrow())
-    truth = exact(shop_dir, "SELECT count(*) AS requests, count(DISTINCT path) AS paths FROM requests")
+    truth = exact(
+        shop_dir, "SELECT count(*) AS requests, count(DISTINCT path) AS paths FROM requests"
+    )
     assert (found.requests.sum(), found.paths.sum()) == (truth.requests[0], truth.paths[0])
     assert len(found) < 60
     expected = {"/", "/search", "/checkout/pay", "/shop/*", "/shop/*/:id", "/static/*.css"}

@@ -34,7 +34,11 @@ def events(spark: SparkSession) -> DataFrame:
     rows = [
         (
             rng.choice(["hot", "hot", "hot", "a", "b", None]),
-            at(rng.choice([0, 0, 3599, 3600, rng.randrange(-9000, 9000), rng.randrange(3500, 3700)])),
+            at(
+                rng.choice(
+                    [0, 0, 3599, 3600, rng.randrange(-9000, 9000), rng.randrange(3500, 3700)]
+                )
+            ),
             number,
             rng.choice([0, 1, 7, -3, 20_000, 10**12]),
         )
@@ -72,11 +76,20 @@ def test_running_aggregates_equal_a_window_over_the_whole_key(events, block_seco
     amount, rare = F.col("amount"), F.when(F.col("id") % 50 == 0, F.col("id"))
     block = block_seconds and period_number("event_time", block_seconds)
     running = with_running(
-        events, ["key"], ["event_time"], block, sums={"s": amount}, maxima={"m": rare}, totals={"t": amount}
+        events,
+        ["key"],
+        ["event_time"],
+        block,
+        sums={"s": amount},
+        maxima={"m": rare},
+        totals={"t": amount},
     )
     plain = Window.partitionBy("key").orderBy("event_time")
     expected = events.select(
-        "*", F.sum(amount).over(plain), F.max(rare).over(plain), F.sum(amount).over(Window.partitionBy("key"))
+        "*",
+        F.sum(amount).over(plain),
+        F.max(rare).over(plain),
+        F.sum(amount).over(Window.partitionBy("key")),
     )
     assert rows_of(running) == rows_of(expected)
 
@@ -173,7 +186,8 @@ def holds_in_order(text: str, pattern: str | tuple[str, ...]) -> bool:
 def test_shortening_sessions_keeps_every_sequence_count(spark):
     rng = random.Random(11)
     weights = [60, 30, 6, 2, 1]
-    texts = ["".join(rng.choices("abcde", weights, k=rng.choice([1, 4, 30, 120]))) for _ in range(99)]
+    lengths = [1, 4, 30, 120]
+    texts = ["".join(rng.choices("abcde", weights, k=rng.choice(lengths))) for _ in range(99)]
     texts.append("a" * 2000 + "zedcb")
     counts = {
         pattern: sum(holds_in_order(text, pattern) for text in texts)
@@ -182,7 +196,13 @@ def test_shortening_sessions_keeps_every_sequence_count(spark):
     }
     assert 7 in counts.values()
     found = frequent_sequences(
-        stories(spark, texts), ["key"], 60, sort_key(*ORDER), F.col("letter"), min_share=0.07, min_sessions=2
+        stories(spark, texts),
+        ["key"],
+        60,
+        sort_key(*ORDER),
+        F.col("letter"),
+        min_share=0.07,
+        min_sessions=2,
     )
     assert rows_of(found) == in_order((list(p), n) for p, n in counts.items() if n >= 7)
 
@@ -190,15 +210,17 @@ def test_shortening_sessions_keeps_every_sequence_count(spark):
 @pytest.mark.parametrize(("k", "min_shared", "block_items"), [(3, 2, 1500), (50, 1, 2)])
 def test_top_cooccurrences_equal_all_pairs(spark, k, min_shared, block_items):
     rng = random.Random(2)
-    items = [str(number) for number in range(40)] + ["é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
-    rows = [(member, item) for member in range(60) for item in rng.choices(items, k=rng.randint(1, 5))]
+    items = [*map(str, range(40)), "é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
+    rows = [
+        (member, item) for member in range(60) for item in rng.choices(items, k=rng.randint(1, 5))
+    ]
     rows += [(crawler, item) for crawler in (-1, -2) for item in items] + [(99, "alone")]
     members = collections.defaultdict(set)
     for member, item in rows:
         members[item].add(member)
     expected = []
     for item, own in members.items():
-        ranked = sorted((-len(own & theirs), other) for other, theirs in members.items() if other != item)
+        ranked = sorted((-len(own & members[other]), other) for other in members if other != item)
         expected += [
             (item, position, other, -minus, -minus / len(own | members[other]))
             for position, (minus, other) in enumerate(ranked[:k], start=1)
@@ -215,7 +237,8 @@ def test_page_rank_spreads_dead_ends_evenly(spark):
         stranded = (scores[2] + scores[4]) / 5
         inflow = [sum(scores[a] * s for (a, b), s in shares.items() if b == n) for n in range(5)]
         scores = [0.15 / 5 + 0.85 * (received + stranded) for received in inflow]
-    edges = frame(spark, [(*e, s) for e, s in shares.items()], "source bigint, target bigint, share double")
+    rows = [(*edge, share) for edge, share in shares.items()]
+    edges = frame(spark, rows, "source bigint, target bigint, share double")
     ranked = graphs.page_rank(spark.range(5).toDF("node"), edges, 7, 0.85)
     assert [score for _, score in rows_of(ranked)] == pytest.approx(scores, rel=1e-12)
 

@@ -22,7 +22,8 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
     def run(name: str, data_dir: str) -> pa.Table:
         return PLANS[name].run(spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (case["name"], case["data"]): pool.submit(

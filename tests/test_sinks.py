@@ -15,7 +15,10 @@ from tests.logs import at, data_files, frame, rows_of
 
 DAY = 86_400
 READINGS = Table(
-    "readings", "time timestamp, name string, value bigint", key=("time", "name"), time_column="time"
+    "readings",
+    "time timestamp, name string, value bigint",
+    key=("time", "name"),
+    time_column="time",
 )
 
 

@@ -77,14 +77,19 @@ def test_a_fresh_start_empties_the_store_unless_told_otherwise(spark, keep_store
     replay = scripted(spark, [line(0, 503), line(59, 503), line(1, 404), None, "junk"])
     store = replay.store(monitor.ERROR_WINDOWS)
     store.overwrite(frame(spark, [(at(-60), at(0), "503", 7)], store.table.columns))
-    job = partial(monitor.start_error_monitor, window_seconds=60, codes=[503], keep_store=keep_store)
+    job = partial(
+        monitor.start_error_monitor, window_seconds=60, codes=[503], keep_store=keep_store
+    )
     replay.play(job, replay.as_recorded())
     assert rows_of(store.read()) == [*older, (0, 60, "503", 2)]
 
 
 def test_late_events_join_and_then_withdraw_alerts_across_midnight(spark):
     replay = scripted(
-        spark, [line(-10, 500)] * 5 + [line(10, 500)] * 6, [line(0, 500)] * 5, [line(-290, 500)] * 60
+        spark,
+        [line(-10, 500)] * 5 + [line(10, 500)] * 6,
+        [line(0, 500)] * 5,
+        [line(-290, 500)] * 60,
     )
     assert after_each_batch(replay, alerts.start_spike_alerts, alerts.ALERTS) == [
         [("500", -10, 0, 5, 5, False), ("500", 10, 20, 6, 6, False)],
@@ -107,7 +112,8 @@ def test_no_spike_can_outlast_the_stretch_that_alerts_are_revised_in():
 def test_an_address_enters_the_top_list_with_its_earlier_requests(spark):
     replay = scripted(spark, [line(ip="a")] * 3 + [line(ip="b")] * 2, [line(299, ip="b")] * 2)
     job = partial(reports.start_top_ips, k=1, lateness_seconds=60)
-    assert after_each_batch(replay, job, reports.LIVE_TOP_IPS) == [[(0, 1, "a", 3)], [(0, 1, "b", 4)]]
+    lists = after_each_batch(replay, job, reports.LIVE_TOP_IPS)
+    assert lists == [[(0, 1, "a", 3)], [(0, 1, "b", 4)]]
 
 
 def test_a_late_request_joins_two_sessions(spark):
@@ -115,7 +121,8 @@ def test_a_late_request_joins_two_sessions(spark):
     sessions = []
     for delivery in replay.as_recorded():
         replay.play(partial(visitors.start_sessions, lateness_seconds=7200), [delivery])
-        sessions.append(rows_of(visitors.live_sessions(replay.store(visitors.SESSION_SLOTS).read())))
+        slots = replay.store(visitors.SESSION_SLOTS).read()
+        sessions.append(rows_of(visitors.live_sessions(slots)))
     assert sessions == [
         [("10.0.0.1", 0, 0, 1, 0, 10), ("10.0.0.1", 3600, 3600, 1, 1, 10)],
         [("10.0.0.1", 0, 3600, 3, 1, 30)],
@@ -126,7 +133,8 @@ def test_a_failed_payment_is_stored_at_once_and_recovered_under_a_tight_watermar
     def pay(second, code, ip="a"):
         return line(second, code, ip, "/checkout/pay", "POST")
 
-    replay = scripted(spark, [pay(299, 502), pay(598, 200, "b")], [pay(598, 200, "b")], [pay(599, 200)])
+    other = pay(598, 200, "b")
+    replay = scripted(spark, [pay(299, 502), other], [other], [pay(599, 200)])
     job = partial(visitors.start_failed_payments, lateness_seconds=0)
     assert after_each_batch(replay, job, visitors.FAILED_PAYMENTS) == [
         [("a", 299, None)],
