@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwake.functions.measures import is_failure
+from logwake.functions.measures import is_failure, sum_or_zero
+from logwake.operators.joins import MAX_BROADCAST_BYTES, total_bytes
 from logwake.operators.ordered import as_of_join
 from logwake.operators.parsing import timed
 
-# Up to this many release reports are broadcast, and each request is tested against its server's.
-MAX_BROADCAST_RELEASES = 2000
+# Up to this many releases per server, testing each request against all of them beats a shuffle.
+MAX_BROADCAST_RELEASES = 100
 
 
 def errors_by_release(
@@ -31,7 +32,7 @@ def errors_by_release(
         .groupBy("server", F.col("released_at").alias("event_time"))
         .agg(F.max_by("build", "release_id").alias("build"))
     )
-    if releases.count() <= max_broadcast:
+    if _is_short(releases, max_broadcast):
         attributed = _join_to_intervals(traffic, history)
     else:
         seconds = traffic.groupBy("server", "event_time").agg(*sums)
@@ -43,6 +44,15 @@ def errors_by_release(
     )
 
 
+def _is_short(releases: DataFrame, max_per_server: int) -> bool:
+    """Whether all reports together fit a broadcast and no server has too many."""
+    servers = releases.groupBy("server").agg(
+        F.count("*").alias("reports"), total_bytes(releases).alias("bytes")
+    )
+    most, size = servers.agg(F.zeroifnull(F.max("reports")), sum_or_zero("bytes")).first()
+    return most <= max_per_server and size <= MAX_BROADCAST_BYTES
+
+
 def _join_to_intervals(traffic: DataFrame, history: DataFrame) -> DataFrame:
     time = F.col("event_time")
     intervals = history.select(

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.functions.measures import is_error, sum_or_zero
@@ -43,8 +43,9 @@ def arrival_gaps(requests: DataFrame) -> DataFrame:
 def traffic_rollup(requests: DataFrame) -> DataFrame:
     """Requests, addresses and bytes by date, server and status class, with all subtotals.
 
-    ``level`` is the number of dimensions in use. The rollup runs on rows already summed per
-    address, so it multiplies those and not the log.
+    ``level`` is the number of dimensions in use. An address has at most one row per finest group.
+    In sorted order, a row is its first at every level beyond the dimensions that it shares with
+    the row before, so the exact numbers of addresses are plain sums.
     """
     dimensions = ["log_date", "server", "status_class"]
     classified = timed(requests).withColumns(
@@ -53,14 +54,20 @@ def traffic_rollup(requests: DataFrame) -> DataFrame:
     clients = classified.groupBy(*dimensions, "ip").agg(
         F.count("*").alias("requests"), F.sum("size").alias("bytes")
     )
+    in_order = Window.partitionBy("ip").orderBy(*dimensions)
+    changes = (
+        F.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), level)
+        for level, name in enumerate(["ip", *dimensions])
+    )
+    groups = clients.withColumn("new_from", F.coalesce(*changes)).rollup(*dimensions)
     level = len(dimensions) - F.bit_count(F.grouping_id())
-    totals = clients.rollup(*dimensions).agg(
+    firsts = F.array(*(F.count_if(F.col("new_from") <= n) for n in range(len(dimensions) + 1)))
+    return groups.agg(
         level.alias("level"),
         F.sum("requests").alias("requests"),
-        F.count_distinct("ip").alias("ips"),
+        F.get(firsts, level).alias("ips"),
         sum_or_zero("bytes").alias("bytes"),
-    )
-    return totals.select("level", *dimensions, "requests", "ips", "bytes")
+    ).select("level", *dimensions, "requests", "ips", "bytes")
 
 
 def traffic_per_minute(requests: DataFrame, average_minutes: int = 15) -> DataFrame:

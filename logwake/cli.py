@@ -2,11 +2,12 @@
 
 import argparse
 import datetime
-import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from logwake.analyses.clients import TOP_CLIENTS
 from logwake.analyses.windows import WINDOW_SECONDS
@@ -33,31 +34,39 @@ from logwake.streaming import alerts, archive, monitor, senders, visitors
 from logwake.streaming import reports as live_reports
 from logwake.streaming.writers import follow
 
-STREAMING_JOBS = {
-    "status-report": live_reports.start_status_report,
-    "combined-status": live_reports.start_combined_status,
-    "top-ips": live_reports.start_top_ips,
-    "error-rate": live_reports.start_sliding_error_rate,
-    "update-log": monitor.start_update_log,
-    "closed-windows": monitor.start_closed_windows,
-    "replay-guard": monitor.start_replay_guard,
-    "spike-alerts": alerts.start_spike_alerts,
-    "sessions": visitors.start_sessions,
-    "failed-payments": visitors.start_failed_payments,
-    "new-clients": visitors.start_new_clients,
-    "client-estimates": visitors.start_client_estimates,
-    "heartbeats": senders.start_heartbeats,
-    "archive": archive.start_archive,
-}
-
-# These need a message's id or time of arrival, so they watch Parquet files of deliveries.
-_JOBS_ON_DELIVERIES = ("replay-guard", "heartbeats", "archive")
-
 _SOURCE = "log files: a file, folder or glob"
 _FEED = "a folder to watch for log files, or tcp://host:port"
+_DELIVERIES = "a folder to watch for Parquet files in the layout of log_feed"
 _TARGET = "a folder, or mongodb://host:port/database"
 
 
+class Watcher(NamedTuple):
+    """A streaming job and what it takes besides its source, target and checkpoint."""
+
+    start: Callable[..., StreamingQuery]
+    lateness_seconds: int | None = None
+    needs_history: bool = False
+    needs_deliveries: bool = False
+
+
+WATCHERS = {
+    "status-report": Watcher(live_reports.start_status_report),
+    "combined-status": Watcher(live_reports.start_combined_status, needs_history=True),
+    "top-ips": Watcher(live_reports.start_top_ips, 2 * HOUR),
+    "error-rate": Watcher(live_reports.start_sliding_error_rate, 2 * HOUR),
+    "update-log": Watcher(monitor.start_update_log, monitor.LATENESS_SECONDS),
+    "closed-windows": Watcher(monitor.start_closed_windows, monitor.LATENESS_SECONDS),
+    "replay-guard": Watcher(monitor.start_replay_guard, 2 * HOUR, needs_deliveries=True),
+    "spike-alerts": Watcher(alerts.start_spike_alerts, 2 * HOUR),
+    "sessions": Watcher(visitors.start_sessions, 2 * HOUR),
+    "failed-payments": Watcher(visitors.start_failed_payments, 2 * HOUR),
+    "new-clients": Watcher(visitors.start_new_clients, needs_history=True),
+    "client-estimates": Watcher(visitors.start_client_estimates, 2 * HOUR),
+    "heartbeats": Watcher(senders.start_heartbeats, needs_deliveries=True),
+    "archive": Watcher(archive.start_archive, needs_deliveries=True),
+}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
     arguments = build_parser().parse_args(argv)
@@ -105,12 +114,7 @@ def build_parser() -> ArgumentParser:
             "--window-seconds", type=int, default=WINDOW_SECONDS, help="length of a window"
         )
 
-    watch = command("watch", _watch)
-    watch.add_argument("job", choices=STREAMING_JOBS)
-    watch.add_argument("source", help=_FEED)
-    watch.add_argument("target", help=_TARGET)
-    watch.add_argument("--history", help="log files, for combined-status and new-clients")
-    _add_stream_options(watch, 2 * HOUR)
+    _add_watchers(command("watch", _watch))
 
     command("land", _land, source=_SOURCE, target="a folder")
     for name, action in (("land-new", _land_new), ("update-status", _update_status)):
@@ -141,11 +145,24 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _add_stream_options(parser: ArgumentParser, lateness_seconds: int) -> None:
+def _add_watchers(parser: ArgumentParser) -> None:
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, watcher in WATCHERS.items():
+        purpose = watcher.start.__doc__.splitlines()[0].replace("`", "")
+        job = jobs.add_parser(name, help=purpose, formatter_class=parser.formatter_class)
+        job.add_argument("source", help=_DELIVERIES if watcher.needs_deliveries else _FEED)
+        job.add_argument("target", help=_TARGET)
+        if watcher.needs_history:
+            job.add_argument("--history", required=True, help=_SOURCE)
+        _add_stream_options(job, watcher.lateness_seconds)
+
+
+def _add_stream_options(parser: ArgumentParser, lateness: int | None) -> None:
     parser.add_argument("--checkpoint", help="folder to resume from; without it, start afresh")
-    parser.add_argument(
-        "--lateness-seconds", type=int, default=lateness_seconds, help="drop events later than this"
-    )
+    if lateness is not None:
+        parser.add_argument(
+            "--lateness-seconds", type=int, default=lateness, help="drop events later than this"
+        )
     parser.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
     parser.add_argument("--drain", action="store_true", help="stop when no input is left")
 
@@ -184,22 +201,15 @@ def _monitor(spark: SparkSession, arguments: Namespace) -> None:
 
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
     """Run one of the other streaming jobs on a live feed until stopped."""
-    job = STREAMING_JOBS[arguments.job]
-    accepted = inspect.signature(job).parameters
-    options = {}
-    if "lateness_seconds" in accepted:
+    watcher, options = WATCHERS[arguments.job], {}
+    if watcher.lateness_seconds is not None:
         options["lateness_seconds"] = arguments.lateness_seconds
-    if "history" in accepted:
-        if not arguments.history:
-            raise SystemExit(f"{arguments.job} needs --history.")
+    if watcher.needs_history:
         options["history"] = _requests(spark, arguments.history)
-
-    if arguments.job in _JOBS_ON_DELIVERIES:
-        lines = tables.stream_deliveries(spark, arguments.source, arguments.files_per_batch)
-    else:
-        lines = text.stream_lines(spark, arguments.source, arguments.files_per_batch)
+    open_feed = tables.stream_deliveries if watcher.needs_deliveries else text.stream_lines
+    lines = open_feed(spark, arguments.source, arguments.files_per_batch)
     checkpoint = arguments.checkpoint or new_folder(spark, "stream")
-    follow(job(lines, arguments.target, checkpoint, **options), arguments.drain)
+    follow(watcher.start(lines, arguments.target, checkpoint, **options), arguments.drain)
 
 
 def _backfill(spark: SparkSession, arguments: Namespace) -> None:

@@ -13,6 +13,9 @@ from logwake.storage import materialize
 # The score of every address when there is nothing to learn from.
 UNINFORMED_SCORE = 0.5
 
+# Later digits depend on the order in which tasks finish.
+_SCORE_DECIMALS = 6
+
 
 def latest_verdicts(verdicts: DataFrame) -> DataFrame:
     """Each address's most recent decided verdict: ``ip``, ``reviewed_on`` and ``is_bot``."""
@@ -51,4 +54,5 @@ def score_bots(requests: DataFrame, verdicts: DataFrame, test_from: datetime.dat
 
     # Scoring by the coefficients keeps the fitted model, which holds its session, out of the tasks.
     log_odds = weighted_sum(names, model.coefficients, model.intercept)
-    return clients.select("ip", "role", (1 / (1 + F.exp(-log_odds))).alias("bot_score"))
+    score = F.round(1 / (1 + F.exp(-log_odds)), _SCORE_DECIMALS)
+    return clients.select("ip", "role", score.alias("bot_score"))

@@ -17,8 +17,10 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logwake.operators.joins import broadcast_if_small, total_bytes
 from logwake.operators.ranking import top_per_group
-from logwake.storage import materialize
+from logwake.session import shuffle_partitions
+from logwake.storage import materialize, materialize_and_measure
 
 # Items per block on average; a tile's counter then takes about 18 MB.
 BLOCK_ITEMS = 1500
@@ -41,8 +43,7 @@ def top_cooccurrences(
     members of either). Ties go to the smaller ``other``.
     """
     memberships = materialize(memberships.select("member", "item").distinct())
-    items = _indexed_items(memberships, min_shared, block_items)
-    width = items.agg(F.zeroifnull(F.max("index")) + 1).first()[0]
+    items, width = _indexed_items(memberships, min_shared, block_items)
 
     def best_in_tile(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -57,10 +58,13 @@ def top_cooccurrences(
             yield _best_cells(counts.T, other_block, block, k, min_shared)
         yield _best_cells(counts, block, other_block, k, min_shared)
 
-    best = _tile_inputs(memberships, items).groupBy("block", "other_block")
+    # A tile's work far exceeds its bytes, so the number of tasks is not left to their size.
+    tile = ["block", "other_block"]
+    tasks = shuffle_partitions(memberships.sparkSession)
+    tiles = _tile_inputs(memberships, items).repartition(tasks, *tile).groupBy(*tile)
     others = items.select(*(F.col(name).alias(f"other_{name}") for name in items.columns))
     named = (
-        best.applyInArrow(best_in_tile, _BEST_SCHEMA)
+        tiles.applyInArrow(best_in_tile, _BEST_SCHEMA)
         .join(others, ["other_block", "other_index"])
         .withColumnRenamed("other_item", "other")
     )
@@ -71,19 +75,27 @@ def top_cooccurrences(
     )
 
 
-def _indexed_items(memberships: DataFrame, min_shared: int, block_items: int) -> DataFrame:
-    """The items with enough ``members``, each with a ``block`` and its sorted ``index`` in it."""
-    items = materialize(
-        memberships.groupBy("item")
-        .agg(F.count("*").alias("members"))
-        .where(F.col("members") >= min_shared)
+def _indexed_items(
+    memberships: DataFrame, min_shared: int, block_items: int
+) -> tuple[DataFrame, int]:
+    """The items with enough ``members``, each with a ``block`` and its sorted ``index`` in it.
+
+    Also returns the number of items in the fullest block.
+    """
+    counts = memberships.groupBy("item").agg(F.count("*").alias("members"))
+    items, measured = materialize_and_measure(
+        counts.where(F.col("members") >= min_shared), total=F.count("*")
     )
     # A small catalogue is still cut finely enough to give every core a few tiles.
     cores = memberships.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(items.count() / block_items), math.ceil(math.sqrt(4 * cores)))
-    index = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
+    blocks = max(math.ceil(measured.total / block_items), math.ceil(math.sqrt(4 * cores)))
     blocked = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-    return materialize(blocked.withColumn("index", index))
+    index = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
+    indexed = blocked.withColumn("index", index)
+    indexed, measured = materialize_and_measure(
+        indexed, width=F.zeroifnull(F.max("index")) + 1, bytes=total_bytes(indexed)
+    )
+    return broadcast_if_small(indexed, measured.bytes), measured.width
 
 
 def _tile_inputs(memberships: DataFrame, items: DataFrame) -> DataFrame:

@@ -141,7 +141,7 @@ def with_running(
     seeded = blocked.unionByName(seeds, allowMissingColumns=True)
     if by_range:
         # There are only as many blocks as tasks, so hashing would put several in one.
-        seeded = seeded.repartitionById(shuffle_partitions(rows.sparkSession), "_block")
+        seeded = seeded.repartitionById(max(blocked.rdd.getNumPartitions(), 1), "_block")
     return seeded.withColumns(running).where(~F.col("_seed")).drop("_block", "_seed")
 
 

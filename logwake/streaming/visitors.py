@@ -59,10 +59,10 @@ _KNOWN_CLIENTS = Table("known_clients", "ip string")
 def start_sessions(
     lines: DataFrame, target: str, checkpoint: str, *, lateness_seconds: int | None = None
 ) -> StreamingQuery:
-    """Upsert each address's activity per half hour; :func:`live_sessions` reads it as sessions.
+    """Upsert each address's activity per half hour, from which its sessions follow.
 
     A late request changes one slot, even when it joins two sessions, so nothing stored ever has
-    to be taken back, and sessions are visible while they are still open.
+    to be taken back. :func:`live_sessions` reads the slots as sessions, open ones included.
     """
     requests = with_lateness(timed(parse_requests(lines)), "event_time", lateness_seconds)
     slots = (

@@ -78,9 +78,10 @@ def test_a_tcp_feed_is_not_resumed(run):
         run("monitor tcp://feed.example:9000 @out --checkpoint @record")
 
 
-def test_a_job_that_needs_history_says_so(run):
-    with pytest.raises(SystemExit, match="needs --history"):
+def test_a_job_that_needs_history_says_so(run, capsys):
+    with pytest.raises(SystemExit):
         run("watch new-clients @logs @out")
+    assert "required: --history" in capsys.readouterr().err
 
 
 def test_listing_names_every_query_without_a_session(capsys):
