@@ -10,7 +10,7 @@ from logwake.operators.joins import as_lookup
 from logwake.operators.ordered import with_running
 from logwake.operators.parsing import timed
 from logwake.operators.ranking import top_per_group
-from logwake.storage import materialize
+from logwake.storage import materialize, materialize_and_measure
 
 # A minute is bad if it has this many failures and they are this percentage of its requests.
 MIN_FAILURES = 3
@@ -41,34 +41,41 @@ def incident_suspects(
 ) -> DataFrame:
     """For each incident, the server and the route in which its failures are most concentrated.
 
-    A suspect is the one whose share of the incident's failures most exceeds its share of the
-    requests, so a merely busy one is not blamed. Ties go to the smaller name.
+    A suspect is the one whose share of the incident's failures most exceeds its ``usual_share``
+    of all requests, so a merely busy one is not blamed. Traffic during the incident would be a
+    poor yardstick, because clients retry what fails. Ties go to the smaller name.
     """
-    totals = [F.count("*").alias("requests"), F.count_if(is_failure()).alias("failures")]
-    traffic = _by_minute(requests)
-    bad_minutes = _bad_minutes(traffic.groupBy("minute").agg(*totals), min_failures, min_percent)
     named = F.create_map(F.lit("server"), "server", F.lit("route"), route_of(path_of("url")))
-    candidates = materialize(
-        traffic.join(bad_minutes.select("minute", "incident"), "minute")
-        .select("incident", "minute", "code", F.explode(named).alias("kind", "suspect"))
-        .groupBy("incident", "kind", "suspect")
-        .agg(*totals, F.min("minute").alias("minute"))
+    by_server = F.col("kind") == "server"
+    counts, measured = materialize_and_measure(
+        _by_minute(requests)
+        .select("minute", "code", F.explode(named).alias("kind", "suspect"))
+        .groupBy("minute", "kind", "suspect")
+        .agg(F.count("*").alias("requests"), F.count_if(is_failure()).alias("failures")),
+        total=sum_if(by_server, "requests"),
     )
-    incidents = candidates.groupBy("incident", "kind").agg(
+    sums = {name: F.sum(name).alias(name) for name in ("requests", "failures")}
+    minutes = counts.where(by_server).groupBy("minute").agg(*sums.values())
+    bad_minutes = _bad_minutes(minutes, min_failures, min_percent)
+    incidents = bad_minutes.groupBy("incident").agg(
         F.timestamp_seconds(F.min("minute") * MINUTE).alias("start_time"),
-        F.sum("requests").alias("all_requests"),
         F.sum("failures").alias("all_failures"),
     )
-    shares = candidates.join(as_lookup(incidents), ["incident", "kind"]).select(
-        "start_time",
-        "kind",
-        "suspect",
-        "failures",
-        (F.col("failures") / F.col("all_failures")).alias("failure_share"),
-        (F.col("requests") / F.col("all_requests")).alias("request_share"),
+    usual = counts.groupBy("kind", "suspect").agg(
+        (F.sum("requests") / measured.total).alias("usual_share")
+    )
+    candidates = (
+        counts.where(F.col("failures") > 0)
+        .join(bad_minutes.select("minute", "incident"), "minute")
+        .groupBy("incident", "kind", "suspect")
+        .agg(sums["failures"])
+        .join(usual, ["kind", "suspect"])
+        .join(as_lookup(incidents), "incident")
+        .withColumn("failure_share", F.col("failures") / F.col("all_failures"))
+        .select("start_time", "kind", "suspect", "failures", "failure_share", "usual_share")
     )
-    excess = F.col("failure_share") - F.col("request_share")
-    suspects = top_per_group(shares, ["start_time", "kind"], [excess.desc(), "suspect"], 1)
+    excess = F.col("failure_share") - F.col("usual_share")
+    suspects = top_per_group(candidates, ["start_time", "kind"], [excess.desc(), "suspect"], 1)
     return suspects.drop("position")
 
 

@@ -51,16 +51,19 @@ def incident_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCIDENT_SUSPECTS_SQL = f"""{_INCIDENT_TERMS},
 named AS (
-    SELECT min(minute) OVER (PARTITION BY incident) AS since, hit,
-        unnest(['server', 'route']) AS kind, unnest([server, route]) AS suspect
-    FROM marked JOIN bad USING (minute)),
+    SELECT *,
+        count(*) OVER (PARTITION BY kind, suspect) / count(*) OVER (PARTITION BY kind) AS usual
+    FROM (
+        SELECT minute, hit, unnest(['server', 'route']) AS kind, unnest([server, route]) AS suspect
+        FROM marked)),
+dated AS (SELECT minute, min(minute) OVER (PARTITION BY incident) AS since FROM bad),
 shares AS (
-    SELECT {instant("since")} AS start_time, kind, suspect, count(hit) AS failures,
-        count(hit) / sum(count(hit)) OVER whole AS failure_share,
-        count(*) / sum(count(*)) OVER whole AS request_share
-    FROM named GROUP BY since, kind, suspect WINDOW whole AS (PARTITION BY since, kind))
+    SELECT {instant("since")} AS start_time, kind, suspect, count(*) AS failures,
+        count(*) / sum(count(*)) OVER (PARTITION BY since, kind) AS failure_share,
+        usual AS usual_share
+    FROM named JOIN dated USING (minute) WHERE hit IS NOT NULL GROUP BY since, kind, suspect, usual)
 FROM shares QUALIFY row_number() OVER (
-    PARTITION BY start_time, kind ORDER BY failure_share - request_share DESC, suspect) = 1"""
+    PARTITION BY start_time, kind ORDER BY failure_share - usual_share DESC, suspect) = 1"""
 
 
 def daily_availability(spark: SparkSession, data_dir: str) -> DataFrame:
