@@ -257,9 +257,12 @@ def _audience(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _import(spark: SparkSession, arguments: Namespace) -> None:
-    """Turn log files into the access_log table that the named queries read."""
+    """Store log files for the named queries: as lines, and parsed so that they need not parse."""
+    folder = arguments.data_dir
     lines = text.read_log_files(spark, arguments.source, arguments.server_pattern)
-    lines.write.parquet(tables.table_path(arguments.data_dir, "access_log"))
+    lines.write.parquet(tables.table_path(folder, "access_log"))
+    requests = parse_requests(tables.read_table(spark, folder, "access_log"))
+    requests.write.parquet(tables.table_path(folder, tables.PARSED_REQUESTS))
 
 
 def _record_feed(spark: SparkSession, arguments: Namespace) -> None:

@@ -25,8 +25,11 @@ from logwake.storage import materialize, materialize_and_measure
 # Items per block on average; a tile's counter then takes about 18 MB.
 BLOCK_ITEMS = 1500
 
-# Cell increments prepared at a time inside a task.
-_CHUNK_CELLS = 1 << 21
+# A member's blocks meet in bands of about this many, so a crawler's tiles come from many tasks.
+_BAND_BLOCKS = 16
+
+# A pair of lists with more cells than this is added row by row; smaller pairs are added together.
+_DENSE_CELLS = 512
 
 _BEST_SCHEMA = "block long, index long, other_block long, other_index long, shared long"
 
@@ -55,8 +58,8 @@ def top_cooccurrences(
         if block == other_block:
             np.fill_diagonal(counts, 0)
         else:
-            yield _best_cells(counts.T, other_block, block, k, min_shared)
-        yield _best_cells(counts, block, other_block, k, min_shared)
+            yield from _best_cells(counts.T, other_block, block, k, min_shared)
+        yield from _best_cells(counts, block, other_block, k, min_shared)
 
     # A tile's work far exceeds its bytes, so the number of tasks is not left to their size.
     tile = ["block", "other_block"]
@@ -100,52 +103,58 @@ def _indexed_items(
 
 def _tile_inputs(memberships: DataFrame, items: DataFrame) -> DataFrame:
     """Per member and tile on or above the diagonal, its ``indexes`` and ``other_indexes``."""
+    bands = F.ceil(F.count("*").over(Window.partitionBy("member")) / _BAND_BLOCKS)
     lists = materialize(
         memberships.join(items, "item")
         .groupBy("member", "block")
         .agg(F.collect_list("index").alias("indexes"))
+        .withColumn("bands", bands)
+        .repartition("member", "block")
     )
+    own, every = F.pmod("block", "bands"), F.explode(F.sequence(F.lit(0), F.col("bands") - 1))
+    copies = lists.select("member", "block", "indexes", own, every)
+    rows = copies.toDF("member", "block", "indexes", "band", "other_band")
+    columns = copies.toDF("member", "other_block", "other_indexes", "other_band", "band")
+
     block, other_block = F.col("block"), F.col("other_block")
     useful = (block < other_block) | ((block == other_block) & (F.size("indexes") > 1))
-    tiles = lists.join(lists.toDF("member", "other_block", "other_indexes"), "member")
-    return tiles.where(useful).drop("member")
+    meeting = ["member", "band", "other_band"]
+    return rows.join(columns, meeting).where(useful).drop(*meeting)
 
 
 def _add_outer_products(counts: np.ndarray, rows: pa.ListArray, columns: pa.ListArray) -> None:
     """For each pair of index lists, add 1 to every cell in those rows and columns."""
-    row_values, column_values = rows.flatten().to_numpy(), columns.flatten().to_numpy()
-    widths = columns.value_lengths().to_numpy().astype(np.int64)
-    owners = np.repeat(np.arange(len(rows)), rows.value_lengths().to_numpy())
-    column_starts = np.cumsum(widths) - widths
-    cells = np.cumsum(widths[owners])
-    cuts = np.flatnonzero(np.diff(cells // _CHUNK_CELLS)) + 1
-    for values, owner in zip(np.split(row_values, cuts), np.split(owners, cuts)):
-        lengths = widths[owner]
-        skips = np.repeat(column_starts[owner] - (np.cumsum(lengths) - lengths), lengths)
-        cell_columns = column_values[skips + np.arange(len(skips))]
-        cell_rows = np.repeat(values.astype(np.int64), lengths)
-        np.add.at(counts.reshape(-1), cell_rows * counts.shape[1] + cell_columns, 1)
+    heights, widths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
+    dense = heights.astype(np.int64) * widths > _DENSE_CELLS
+    for pair in np.flatnonzero(dense):
+        ones = np.bincount(columns[pair].values.to_numpy(), minlength=counts.shape[1])
+        counts[rows[pair].values.to_numpy()] += ones
+
+    sparse = np.flatnonzero(~dense)
+    owners = np.repeat(sparse, heights[sparse])
+    cell_rows = np.repeat(rows.take(sparse).flatten().to_numpy(), widths[owners])
+    np.add.at(counts, (cell_rows, columns.take(owners).flatten().to_numpy()), 1)
 
 
 def _best_cells(
     counts: np.ndarray, block: int, other_block: int, k: int, min_shared: int
-) -> pa.RecordBatch:
+) -> Iterator[pa.RecordBatch]:
     """Each row's ``k`` largest cells of at least ``min_shared``; ties go to the smaller column."""
     floor = max(min_shared, 1)
     rows = np.flatnonzero(counts.max(axis=1) >= floor)
-    width = counts.shape[1]
-    keep = min(k, width)
-    demerit = np.arange(width) - counts[rows] * width
-    columns = np.argpartition(demerit, keep - 1, axis=1)[:, :keep].ravel()
-    rows = np.repeat(rows, keep)
-    enough = counts[rows, columns] >= floor
-    rows, columns = rows[enough], columns[enough]
-    return pa.record_batch(
-        {
+    left, places = counts[rows], np.arange(len(rows))
+    for _ in range(k):
+        columns = left.argmax(axis=1)
+        shared = left[places, columns]
+        left[places, columns] = 0
+        cells = {
             "block": np.full(len(rows), block),
             "index": rows,
             "other_block": np.full(len(rows), other_block),
             "other_index": columns,
-            "shared": counts[rows, columns],
+            "shared": shared,
         }
-    )
+        enough = shared >= floor
+        if not enough.any():
+            return
+        yield pa.record_batch(cells).filter(enough)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logwake.operators.parsing import parse_requests
-from logwake.sources.tables import read_table
+from logwake.sources.tables import PARSED_REQUESTS, read_table, table_path
 from logwake.sources.text import write_lines
-from logwake.storage import new_folder
+from logwake.storage import Folder, new_folder
 
 
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,10 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid lines of all log files, parsed."""
+    """The valid lines of all log files, parsed now unless the folder holds them parsed already."""
+    parsed = table_path(data_dir, PARSED_REQUESTS)
+    if Folder(spark, parsed).exists("_SUCCESS"):
+        return spark.read.parquet(parsed)
     return parse_requests(log_lines(spark, data_dir))
 
 

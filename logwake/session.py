@@ -29,13 +29,21 @@ def build_session(name: str, overrides: Mapping[str, str] | None = None) -> Spar
     """Start or join a session. Master and resources are left to ``spark-submit``."""
     settings = {**_STARTUP_SETTINGS, **(overrides or {})}
     spark = SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     given = spark.sparkContext.getConf()
-    for setting, value in SQL_DEFAULTS.items():
+    for setting, value in defaults.items():
         if not given.contains(setting):
             spark.conf.set(setting, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle has in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,6 +14,9 @@ SCHEMAS = {
     "ip_verdicts": "verdict_id bigint, ip string, is_bot boolean, reviewed_on date",
 }
 
+# An optional table with the valid lines of access_log, already parsed.
+PARSED_REQUESTS = "parsed_requests"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table of the folder lies; a single file or a folder of files."""

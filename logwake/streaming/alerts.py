@@ -11,7 +11,7 @@ from logwake.operators.sessions import sessionize
 from logwake.sinks import Table, open_store
 from logwake.storage import cached
 from logwake.streaming.monitor import ERROR_WINDOWS, WINDOW_KEY, running_error_counts
-from logwake.streaming.writers import persisted, start_batches
+from logwake.streaming.writers import persisted, small_state, start_batches
 
 WATCHED_WINDOWS = Table(
     "alert_windows", ERROR_WINDOWS.columns, key=WINDOW_KEY, time_column="start_time"
@@ -71,7 +71,8 @@ def start_spike_alerts(
             alerts.upsert(revised)
 
     counts = running_error_counts(lines, WINDOW_SECONDS, lateness_seconds)
-    return start_batches(counts, checkpoint, revise)
+    with small_state(lines.sparkSession):
+        return start_batches(counts, checkpoint, revise)
 
 
 def standing_alerts(alerts: DataFrame) -> DataFrame:

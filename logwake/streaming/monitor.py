@@ -15,6 +15,7 @@ from logwake.sinks.console import print_rows
 from logwake.streaming.writers import (
     is_fresh,
     persisted,
+    small_state,
     start_appends,
     start_batches,
     start_upserts,
@@ -94,7 +95,8 @@ def start_error_monitor(
         if store.upsert(changes):
             print_rows(f"Error counts changed by batch {batch_id}", changes, ["start_time", "code"])
 
-    return start_batches(counts, checkpoint, publish)
+    with small_state(spark):
+        return start_batches(counts, checkpoint, publish)
 
 
 def start_update_log(
@@ -119,7 +121,8 @@ def start_update_log(
         log.replace_partitions(numbered.withColumn("position", position))
 
     counts = running_error_counts(lines, window_seconds, lateness_seconds)
-    return start_batches(counts, checkpoint, record)
+    with small_state(lines.sparkSession):
+        return start_batches(counts, checkpoint, record)
 
 
 def start_closed_windows(
@@ -132,7 +135,8 @@ def start_closed_windows(
 ) -> StreamingQuery:
     """Append each error window to a folder once, when it can no longer change."""
     counts = running_error_counts(lines, window_seconds, lateness_seconds)
-    return start_appends(counts, target, checkpoint, CLOSED_WINDOWS)
+    with small_state(lines.sparkSession):
+        return start_appends(counts, target, checkpoint, CLOSED_WINDOWS)
 
 
 def start_replay_guard(

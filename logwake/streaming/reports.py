@@ -15,6 +15,7 @@ from logwake.storage import cached
 from logwake.streaming.writers import (
     computed_once,
     persisted,
+    small_state,
     start_batches,
     start_upserts,
     with_lateness,
@@ -51,7 +52,8 @@ def start_status_report(lines: DataFrame, target: str, checkpoint: str) -> Strea
         store.overwrite(status.describe_counts(counts))
 
     counts = status.count_by_status(parse_requests(lines))
-    return start_batches(counts, checkpoint, publish, "complete")
+    with small_state(lines.sparkSession):
+        return start_batches(counts, checkpoint, publish, "complete")
 
 
 def start_combined_status(
@@ -67,7 +69,8 @@ def start_combined_status(
         store.overwrite(status.combine_counts(past, live))
 
     counts = status.count_by_status(parse_requests(lines))
-    return start_batches(counts, checkpoint, publish, "complete")
+    with small_state(lines.sparkSession):
+        return start_batches(counts, checkpoint, publish, "complete")
 
 
 def start_top_ips(
@@ -123,4 +126,5 @@ def start_sliding_error_rate(
     )
     rate = (F.col("errors") / F.col("events")).alias("error_rate")
     rates = counts.select(*window_bounds(), "events", "errors", rate)
-    return start_upserts(rates, target, checkpoint, ERROR_RATES)
+    with small_state(lines.sparkSession):
+        return start_upserts(rates, target, checkpoint, ERROR_RATES)

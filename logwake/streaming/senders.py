@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logwake.functions.times import MINUTE, seconds_between
 from logwake.sinks import Table, open_store
-from logwake.streaming.writers import start_batches
+from logwake.streaming.writers import small_state, start_batches
 
 HEARTBEATS = Table(
     "sender_heartbeats",
@@ -33,4 +33,5 @@ def start_heartbeats(
     servers = deliveries.groupBy("server").agg(
         F.count("*").alias("lines"), F.max("received_at").alias("last_heard")
     )
-    return start_batches(servers, checkpoint, publish, "complete")
+    with small_state(deliveries.sparkSession):
+        return start_batches(servers, checkpoint, publish, "complete")

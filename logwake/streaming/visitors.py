@@ -20,6 +20,7 @@ from logwake.storage import cached
 from logwake.streaming.writers import (
     computed_once,
     persisted,
+    small_state,
     start_batches,
     start_upserts,
     with_lateness,
@@ -154,4 +155,5 @@ def start_client_estimates(
         distinct_estimate(F.when(is_error(), F.col("ip"))).alias("ips_hit_estimate"),
     )
     estimates = minutes.withColumn("start_time", F.col("window.start"))
-    return start_upserts(estimates, target, checkpoint, CLIENT_ESTIMATES)
+    with small_state(lines.sparkSession):
+        return start_upserts(estimates, target, checkpoint, CLIENT_ESTIMATES)

@@ -1,15 +1,29 @@
 """The plumbing that all streaming jobs share."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logwake.session import shuffle_partitions, temporary_settings
 from logwake.sinks import ParquetStore, Table, open_store
 from logwake.storage import Folder, cached
 
 BatchHandler = Callable[[DataFrame, int], object]
 
+SMALL_STATE_PARTITIONS = 4
+
+
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Start a stream in this block if its number of keys does not grow with traffic.
+
+    Every state partition writes files in every micro-batch, even an empty one, and a cluster's
+    usual thousands would dwarf the work. Parsing and partial aggregation still use all cores.
+    """
+    partitions = min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS)
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
+
 
 def with_lateness(events: DataFrame, time: str, lateness_seconds: int | None) -> DataFrame:
     """Put a watermark on ``time``, unless any lateness is allowed."""

@@ -65,6 +65,12 @@ def test_imported_files_answer_named_queries(spark, run, tmp_path):
     assert rows_of(counts) == [("web1", 1, 1), ("web1", 2, 0)]
 
 
+def test_queries_on_imported_files_do_not_parse_again(spark, run, tmp_path, capsys):
+    run("import @logs @data")
+    all_plans()["count_by_status"].run(spark, str(tmp_path / "data")).explain()
+    assert "ReadSchema: struct<code:int>" in capsys.readouterr().out
+
+
 def test_imported_files_can_be_replayed_as_a_feed(spark, run, tmp_path):
     run("import @logs @data")
     run("record-feed @data")

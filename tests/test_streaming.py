@@ -1,14 +1,18 @@
 """Streaming jobs on scripted feeds: lateness, restarts and revisions."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
+from logwake.jobs.live import run_error_monitor
+from logwake.session import shuffle_partitions, temporary_settings
 from logwake.sources import text
 from logwake.sources.replay import Replay
 from logwake.sources.tables import SCHEMAS
-from logwake.streaming import alerts, monitor, reports, visitors
-from tests.logs import at, frame, line, requests_frame, rows_of
+from logwake.storage import shared_folder
+from logwake.streaming import alerts, monitor, reports, senders, visitors, writers
+from tests.logs import at, frame, line, requests_frame, rows_of, write_log
 
 # Seconds and statuses, one list per micro-batch.
 LATE_SCRIPT = [
@@ -168,6 +172,40 @@ def test_an_allowed_lateness_lets_jobs_forget(spark, job, table, column):
     assert rows_of(replay.store(table).read().select(column).distinct()) == [(1,)]
 
 
+def test_the_monitor_keeps_few_state_partitions_on_a_large_cluster(spark, tmp_path):
+    write_log(tmp_path / "in/one.log", [line(0, 404)])
+    source, target, checkpoint = (str(tmp_path / name) for name in ("in", "out", "record"))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        stored = run_error_monitor(spark, source, target, checkpoint, drain=True)
+        assert shuffle_partitions(spark) == 5000
+    assert rows_of(stored) == [(0, 10, "404", 1)]
+    state = spark.read.load(checkpoint, format="state-metadata")
+    assert rows_of(state.select("numPartitions")) == [(writers.SMALL_STATE_PARTITIONS,)]
+
+
+def test_a_restart_reuses_the_history_and_batches_leave_no_files_behind(spark):
+    old = line(ip="old")
+    replay = scripted(spark, [old, line(ip="new")], [line(5, 404, "new"), old])
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.iterdir())
+    for delivery, known in zip(replay.as_recorded(), ("old", "new")):
+        history = requests_frame(spark, [line(ip=known)])
+        replay.play(partial(visitors.start_new_clients, history=history), [delivery])
+    stored = replay.store(visitors.NEW_CLIENTS).read()
+    assert rows_of(stored.drop("noticed_on")) == [("new", 0, 5, 2, 1)]
+    assert set(shared.iterdir()) == before
+
+
+def test_a_sender_stalls_and_recovers(spark):
+    heard = [(0, 0, "a"), (0, 0, None), (1, 301, "a"), (2, 302, None)]
+    rows = [(msg, batch, at(second), name, None) for msg, (batch, second, name) in enumerate(heard)]
+    replay = Replay(frame(spark, rows, SCHEMAS["log_feed"]))
+    assert after_each_batch(replay, senders.start_heartbeats, senders.HEARTBEATS)[1:] == [
+        [(None, 1, 0, 301, True), ("a", 2, 301, 0, False)],
+        [(None, 2, 302, 0, False), ("a", 2, 301, 1, False)],
+    ]
+
+
 def test_a_replay_leaves_the_session_as_it_was(spark):
     before = spark.conf.getAll
     replay = scripted(spark, [line()])
