@@ -161,12 +161,16 @@ def cache_savings(requests: DataFrame, lifetimes: Sequence[int] = CACHE_LIFETIME
     fetches = timed(requests.where((F.col("method") == "GET") & (F.col("code") == 200)))
     sums = [F.sum(name).alias(name) for name in ("requests", "bytes")]
     start = period_start("event_time", math.gcd(*lifetimes)).alias("start_time")
+    period = period_number("start_time", F.col("lifetime_seconds"))
+    # No period crosses a cycle, so rows are multiplied by the lifetimes only after their shuffle.
     periods = (
         fetches.withColumns({"requests": F.lit(1), "bytes": F.zeroifnull("size")})
         .groupBy("url", start)
         .agg(*sums, F.max("bytes").alias("fetched"))
+        .withColumn("cycle", period_number("start_time", math.lcm(*lifetimes)))
+        .repartition("url", "cycle")
         .withColumn("lifetime_seconds", F.explode(F.lit(list(lifetimes))))
-        .groupBy("url", "lifetime_seconds", period_number("start_time", F.col("lifetime_seconds")))
+        .groupBy("url", "cycle", "lifetime_seconds", period)
         .agg(*sums, F.max("fetched").alias("fetched"))
     )
     hits = F.sum("requests") - F.count("*")

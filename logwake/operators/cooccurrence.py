@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from logwake.operators.joins import broadcast_if_small, total_bytes
@@ -22,7 +22,7 @@ from logwake.operators.ranking import top_per_group
 from logwake.session import shuffle_partitions
 from logwake.storage import materialize, materialize_and_measure
 
-# Items per block on average; a tile's counter then takes about 18 MB.
+# Items per block on average; a tile's counter then takes 2 to 18 MB.
 BLOCK_ITEMS = 1500
 
 # A member's blocks meet in bands of about this many, so a crawler's tiles come from many tasks.
@@ -46,13 +46,14 @@ def top_cooccurrences(
     members of either). Ties go to the smaller ``other``.
     """
     memberships = materialize(memberships.select("member", "item").distinct())
-    items, width = _indexed_items(memberships, min_shared, block_items)
+    items, measured = _indexed_items(memberships, min_shared, block_items)
+    width, counter_type = measured.width, np.min_scalar_type(measured.most_members)
 
     def best_in_tile(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
         block, other_block = (part.as_py() for part in key)
-        counts = np.zeros((width, width), dtype=np.int64)
+        counts = np.zeros((width, width), dtype=counter_type)
         for batch in batches:
             _add_outer_products(counts, batch["indexes"], batch["other_indexes"])
         if block == other_block:
@@ -80,10 +81,10 @@ def top_cooccurrences(
 
 def _indexed_items(
     memberships: DataFrame, min_shared: int, block_items: int
-) -> tuple[DataFrame, int]:
+) -> tuple[DataFrame, Row]:
     """The items with enough ``members``, each with a ``block`` and its sorted ``index`` in it.
 
-    Also returns the number of items in the fullest block.
+    Also returns the ``width`` of the fullest block and the ``most_members`` of any item.
     """
     counts = memberships.groupBy("item").agg(F.count("*").alias("members"))
     items, measured = materialize_and_measure(
@@ -96,9 +97,12 @@ def _indexed_items(
     index = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
     indexed = blocked.withColumn("index", index)
     indexed, measured = materialize_and_measure(
-        indexed, width=F.zeroifnull(F.max("index")) + 1, bytes=total_bytes(indexed)
+        indexed,
+        width=F.zeroifnull(F.max("index")) + 1,
+        most_members=F.zeroifnull(F.max("members")),
+        bytes=total_bytes(indexed),
     )
-    return broadcast_if_small(indexed, measured.bytes), measured.width
+    return broadcast_if_small(indexed, measured.bytes), measured
 
 
 def _tile_inputs(memberships: DataFrame, items: DataFrame) -> DataFrame:
@@ -127,7 +131,8 @@ def _add_outer_products(counts: np.ndarray, rows: pa.ListArray, columns: pa.List
     heights, widths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
     dense = heights.astype(np.int64) * widths > _DENSE_CELLS
     for pair in np.flatnonzero(dense):
-        ones = np.bincount(columns[pair].values.to_numpy(), minlength=counts.shape[1])
+        ones = np.zeros_like(counts[0])
+        ones[columns[pair].values.to_numpy()] = 1
         counts[rows[pair].values.to_numpy()] += ones
 
     sparse = np.flatnonzero(~dense)
@@ -145,7 +150,7 @@ def _best_cells(
     left, places = counts[rows], np.arange(len(rows))
     for _ in range(k):
         columns = left.argmax(axis=1)
-        shared = left[places, columns]
+        shared = left[places, columns].astype(np.int64)
         left[places, columns] = 0
         cells = {
             "block": np.full(len(rows), block),

@@ -5,13 +5,11 @@ ever built, so a node may have any degree. Each step is saved to shared storage,
 short and limits the cost of a lost executor to one step.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.functions.measures import sum_or_zero
-from logwake.operators.joins import broadcast_if_small, total_bytes
+from logwake.operators.joins import as_lookup, broadcast_if_small, total_bytes
 from logwake.storage import materialize, materialize_and_measure, materialize_as_table
 
 # Levels of a search are merged into one table whenever this many have piled up.
@@ -68,38 +66,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with its ``component``, named by one of its members.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020): every node merges into its neighbour with the smallest hash, which shrinks the graph by
-    a constant factor. Even a long chain takes only a logarithmic number of steps.
+    2020): every node merges into one of its neighbours, which shrinks the graph by a constant
+    factor, so even a long chain takes only a logarithmic number of steps. The neighbour with the
+    most links is preferred, so that a star of any size collapses at once; a hash decides ties.
     """
+    # Steps are saved as tables. A checkpoint would keep its size estimate, and these joins
+    # multiply estimates until their digits alone stall the planner.
     merges = []
-    links, size = _saved(_undirected(edges))
-    while size:
+    links = _undirected(edges)
+    while not links.isEmpty():
         ends = F.array("source", "target")
-        around = links.withColumn("node", F.explode(ends)).withColumn("near", F.explode(ends))
-        pick = F.min(F.struct(F.xxhash64("near", F.lit(len(merges))), "near"))["near"]
-        merges.append(_saved(around.groupBy("node").agg(pick.alias("component"))))
-        for end in ("source", "target"):
-            links = _renamed(links, end, merges[-1])
-        links, size = _saved(_undirected(links))
+        nears = links.withColumn("near", F.explode(ends))
+        degrees = as_lookup(nears.groupBy("near").count())
+        around = nears.join(degrees, "near").withColumn("node", F.explode(ends))
+        pick = F.max(F.struct("count", F.xxhash64("near", F.lit(len(merges))), "near"))["near"]
+        merge = materialize_as_table(around.groupBy("node").agg(pick.alias("component")))
+        merges.append(merge)
+        links = _undirected(_renamed(_renamed(links, "source", merge), "target", merge))
 
     if not merges:
         return links.toDF("node", "component")
     # Later steps are smaller, so the chain of merges is resolved from its end.
     resolved = merges.pop()
     while merges:
-        resolved = _saved(_renamed(merges.pop().rows, "component", resolved))
-    return resolved.rows
-
-
-class _Saved(NamedTuple):
-    rows: DataFrame
-    bytes: int
-
-
-def _saved(rows: DataFrame) -> _Saved:
-    """The rows on shared storage, and their size, which is 0 only if there are none."""
-    stored, measured = materialize_and_measure(rows, bytes=total_bytes(rows))
-    return _Saved(stored, measured.bytes)
+        resolved = _renamed(merges.pop(), "component", resolved)
+    return resolved
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -107,11 +98,10 @@ def _undirected(edges: DataFrame) -> DataFrame:
     ordered = edges.where(source != target).select(
         F.least(source, target).alias("source"), F.greatest(source, target).alias("target")
     )
-    return ordered.distinct()
+    return materialize_as_table(ordered.distinct())
 
 
-def _renamed(rows: DataFrame, column: str, merge: _Saved) -> DataFrame:
+def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in a column by what they were merged into, if anything."""
-    names = broadcast_if_small(merge.rows.toDF("_old", "_new"), merge.bytes)
-    joined = rows.join(names, F.col(column) == F.col("_old"), "left")
+    joined = rows.join(merge.toDF("_old", "_new"), F.col(column) == F.col("_old"), "left")
     return joined.withColumn(column, F.coalesce("_new", column)).drop("_old", "_new")

@@ -2,13 +2,14 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.analyses import clients, status, traffic, visits
-from logwake.operators import joins
+from logwake.operators import graphs, joins
 from logwake.operators.ordered import split_by_weight, with_running
 from logwake.plans.inputs import log_requests
 from logwake.session import temporary_settings
@@ -34,9 +35,9 @@ def skewed(spark):
         yield spark.range(ROWS, numPartitions=8).withColumn("key", key)
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 
@@ -108,3 +109,10 @@ def test_long_texts_count_towards_the_size_of_a_lookup(spark):
     assert texts.agg(joins.total_bytes(texts)).first()[0] > 2000
     with pytest.raises(TypeError, match="nested"):
         joins.total_bytes(texts.select(F.array("text")))
+
+
+def test_size_estimates_do_not_compound_over_the_steps_of_a_graph_search(spark):
+    chain = spark.range(60).select(F.col("id").alias("source"), (F.col("id") + 1).alias("target"))
+    plan = plan_of(graphs.connected_components(chain), "cost")
+    leaves = re.findall(r"(?:Relation|LogicalRDD) .*sizeInBytes=([^,)]+)", plan)
+    assert leaves and all(re.fullmatch(r"[\d.]+ (B|KiB)", size) for size in leaves)
