@@ -5,10 +5,10 @@ A segment is variable if many paths differ in that segment alone. Numbers are fo
 Folding one segment can make paths alike that differed in two, so it repeats until nothing changes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwake.functions.measures import is_error, leader
+from logwake.functions.measures import is_error, leader, sum_if
 from logwake.functions.urls import path_of, route_of
 from logwake.operators.joins import as_lookup
 from logwake.storage import materialize, materialize_as_table
@@ -40,8 +40,8 @@ def url_templates(requests: DataFrame, min_variants: int = MIN_VARIANTS) -> Data
 def with_template(paths: DataFrame, min_variants: int = MIN_VARIANTS) -> DataFrame:
     """Add a ``template`` to rows of ``path``, ``requests`` and whether the path ever ``works``.
 
-    Paths that never worked are compared only with each other, so a scanner's guesses cannot turn
-    a real page into a wildcard.
+    Paths that worked are compared only with each other, so a scanner's guesses cannot turn a real
+    page into a wildcard. The rest are compared with all, so a dead link joins its live siblings.
     """
     labelled = paths.withColumn("template", route_of("path"))
     while True:
@@ -66,7 +66,7 @@ def _foldable(templates: DataFrame, min_variants: int) -> DataFrame:
     hashes = F.transform(segments, lambda text, index: F.xxhash64(text, index))
     whole = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda left, right: left.bitwiseXOR(right))
     surroundings = F.col("whole").bitwiseXOR(F.xxhash64(segment, place))
-    context = ["surroundings", "place", "wildcard", "works"]
+    context = ["surroundings", "place", "wildcard"]
     slots = materialize(
         templates.withColumn("whole", whole)
         .select(
@@ -80,20 +80,21 @@ def _foldable(templates: DataFrame, min_variants: int) -> DataFrame:
         .withColumns({"surroundings": surroundings, "wildcard": wildcard})
     )
 
-    already_folded = F.max(segment == F.col("wildcard")) & (place > 0)
-    variable = (
-        slots.groupBy(*context)
-        .agg(
-            ((F.count("*") >= min_variants) | already_folded).alias("varies"),
-            F.sum("requests").alias("all_requests"),
-        )
-        .where("varies")
+    works, spelled_out = F.col("works"), segment != F.col("wildcard")
+
+    def varies(among: Column) -> Column:
+        already_folded = F.max(among & ~spelled_out) & (place > 0)
+        return (F.count_if(among) >= min_variants) | already_folded
+
+    contexts = slots.groupBy(*context).agg(
+        varies(F.lit(True)).alias("varies"),
+        varies(works).alias("varies_in_use"),
+        sum_if(works, "requests").alias("all_requests"),
     )
-    is_busy = F.col("requests") >= F.col("all_requests") * _SECTION_SHARE
-    is_section = (place == 1) & F.col("works") & is_busy
+    is_section = (place == 1) & (F.col("requests") >= F.col("all_requests") * _SECTION_SHARE)
     edits = (
-        slots.join(as_lookup(variable), context)
-        .where((segment != F.col("wildcard")) & ~is_section)
+        slots.join(as_lookup(contexts.where("varies")), context)
+        .where(spelled_out & (~works | (F.col("varies_in_use") & ~is_section)))
         .groupBy("owner", "works")
         .agg(F.map_from_entries(F.collect_list(F.struct(place, "wildcard"))).alias("edits"))
     )

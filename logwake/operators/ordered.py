@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logwake.functions.times import HOUR, period_number
 from logwake.session import shuffle_partitions
-from logwake.storage import materialize, materialize_and_measure
+from logwake.storage import materialize_and_measure
 
 # How many times longer than its look-back a block is; the inverse is the share of copied rows.
 _BLOCK_TO_REACH = 60
@@ -120,7 +120,9 @@ def with_running(
     if by_range:
         rows, block = rows.repartitionByRange(*keys, *order), F.spark_partition_id()
     inputs = {"_block": block, "_seed": F.lit(False), **sums, **maxima, **totals}
-    blocked = materialize(rows.withColumns(inputs))
+    blocked, measured = materialize_and_measure(
+        rows.withColumns(inputs), last_block=F.zeroifnull(F.max("_block"))
+    )
 
     # Each block starts with a seed row that stands for all the blocks before it.
     whole_key = Window.partitionBy(*keys)
@@ -141,7 +143,7 @@ def with_running(
     seeded = blocked.unionByName(seeds, allowMissingColumns=True)
     if by_range:
         # There are only as many blocks as tasks, so hashing would put several in one.
-        seeded = seeded.repartitionById(max(blocked.rdd.getNumPartitions(), 1), "_block")
+        seeded = seeded.repartitionById(measured.last_block + 1, "_block")
     return seeded.withColumns(running).where(~F.col("_seed")).drop("_block", "_seed")
 
 

@@ -14,7 +14,7 @@ from logwake.operators.parsing import error_events, timed
 from logwake.plans.inputs import feed_lines, log_as_text, log_lines, log_requests
 from logwake.plans.terms import BYTES, LABEL_OR_DEFAULT, TERMS, share
 from logwake.sinks import open_store
-from logwake.sources.tables import read_table
+from logwake.sources.tables import RAW_LINE_OPTIONS, read_table
 from logwake.storage import materialize, new_folder
 from logwake.streaming.monitor import ERROR_WINDOWS
 
@@ -138,7 +138,7 @@ def _run_on_schedule(
     waiting = lines
     for run, last_date in enumerate(RUN_DATES, start=1):
         shipped = F.col("shipped_on") <= F.lit(last_date)
-        waiting.where(shipped).write.parquet(inbox, mode="append")
+        waiting.where(shipped).write.options(**RAW_LINE_OPTIONS).parquet(inbox, mode="append")
         waiting = waiting.where(~shipped)
         result = job(spark.readStream.schema(lines.schema).parquet(inbox), target, checkpoint, run)
     return result

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logwake.session import shuffle_partitions, temporary_settings
 from logwake.sinks import ParquetStore, Table
+from logwake.sources.tables import RAW_LINE_OPTIONS
 from logwake.storage import Folder, new_folder
 
 # Starts a job, given its streaming input, its target and its checkpoint.
@@ -50,7 +51,7 @@ class Replay:
         self.checkpoint = f"{self._root}/checkpoint"
 
         by_batch = recording.withColumn("part", F.col("batch_no")).write.partitionBy("part")
-        by_batch.parquet(f"{self._root}/recorded")
+        by_batch.options(**RAW_LINE_OPTIONS).parquet(f"{self._root}/recorded")
         parts = (name for name in self._folder.entry_names("recorded") if name.startswith("part="))
         self.batch_numbers = sorted(int(name.removeprefix("part=")) for name in parts)
         self._bytes = self._folder.size_in_bytes("recorded")

@@ -17,6 +17,9 @@ SCHEMAS = {
 # An optional table with the valid lines of access_log, already parsed.
 PARSED_REQUESTS = "parsed_requests"
 
+# Raw lines are small on disk but costly to parse, so they get row groups that many tasks can share.
+RAW_LINE_OPTIONS = {"parquet.block.size": str(4 << 20)}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table of the folder lies; a single file or a folder of files."""

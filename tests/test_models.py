@@ -179,11 +179,12 @@ def test_templates_fold_words_and_numbers_but_keep_real_pages(spark):
         *("/help/returns", "/help/contact", "/" + "deep/" * 500),
     ]
     values = [line(url=url) for url in served] + [line(0, 404, url=f"/help/{w}") for w in words]
+    values.append(line(0, 404, url="/assets/deleted.css"))
     found = templates.url_templates(requests_frame(spark, values))
     assert dict(rows_of(found.select("template", "requests"))) == {
         **{f"/{word}": 1 for word in words},
         "/users/*/orders/:id": 10,
-        "/assets/*.css": 10,
+        "/assets/*.css": 11,
         "/docs/*/*": 100,
         "/help/returns": 1,
         "/help/contact": 1,
