@@ -5,6 +5,9 @@ ever built, so a node may have any degree. Each step is saved to shared storage,
 short and limits the cost of a lost executor to one step.
 """
 
+import itertools
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,8 @@ from logwake.functions.measures import sum_or_zero
 from logwake.operators.joins import as_lookup, broadcast_if_small, total_bytes
 from logwake.storage import materialize, materialize_and_measure, materialize_as_table
 
-# Levels of a search are merged into one table whenever this many have piled up.
-_MAX_LOOSE_LEVELS = 8
+# A search that is still going after this many steps is probably following chains.
+_PLAIN_STEPS = 8
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -42,24 +45,53 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 
 def shortest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each reachable ``node``, its ``depth`` from the starts and its least predecessor ``via``."""
+    """Each reachable ``node``, its ``depth`` from the starts and its least predecessor ``via``.
+
+    Every step follows the links of the nodes whose depth has just fallen. A crawler can leave a
+    chain of thousands of pages, so a long search gains shortcuts that double in length. Each
+    stands for a real walk and cannot undercut a true depth: they only save steps.
+    """
     edges = materialize(edges.select("source", "target"))
+    links = edges.withColumn("length", F.lit(1))
     no_node = F.lit(None).cast(starts.schema["node"].dataType).alias("via")
-    frontier = materialize_as_table(starts.select("node", F.lit(0).alias("depth"), no_node))
-    visited, depth = frontier, 0
-    while not frontier.isEmpty():
-        depth += 1
-        onward = edges.join(frontier, F.col("source") == F.col("node"))
-        frontier = materialize_as_table(
-            visited.union(onward.select("target", F.col("depth") + 1, "source"))
-            .groupBy("node")
-            .agg(F.min("depth").alias("depth"), F.min("via").alias("via"))
-            .where(F.col("depth") == depth)
+    reached = starts.select("node", F.lit(0).alias("depth"), no_node, F.lit(True).alias("fell"))
+    for step in itertools.count():
+        reached, measured = materialize_and_measure(
+            reached, bytes=total_bytes(reached, among=F.col("fell"))
         )
-        visited = visited.union(frontier)
-        if depth % _MAX_LOOSE_LEVELS == 0:
-            visited = materialize_as_table(visited.hint("rebalance"))
-    return visited
+        if not measured.bytes:
+            return reached.drop("fell")
+        if step == _PLAIN_STEPS:
+            shortcuts = _shortcuts(edges, reached)
+        if step >= _PLAIN_STEPS and (longer := next(shortcuts, None)) is not None:
+            links = links.unionByName(longer)
+        frontier = reached.where("fell").select(F.col("node").alias("source"), "depth")
+        onward = links.join(broadcast_if_small(frontier, measured.bytes), "source")
+        reached = _relaxed(reached, onward)
+
+
+def _relaxed(reached: DataFrame, onward: DataFrame) -> DataFrame:
+    """The best of what is known and what the followed links offer, and whether a depth ``fell``."""
+    depth, length = F.col("depth"), F.col("length")
+    offers = onward.select("target", depth + length, F.when(length == 1, F.col("source")))
+    known = reached.select("node", depth, "via", depth.alias("before"))
+    best = F.min(F.struct(depth, F.isnull("via"), "via"))
+    fell = F.coalesce(best["depth"] < F.min("before"), F.lit(True))
+    return (
+        known.union(offers.withColumn("before", F.lit(None)))
+        .groupBy("node")
+        .agg(best["depth"].alias("depth"), best["via"].alias("via"), fell.alias("fell"))
+    )
+
+
+def _shortcuts(edges: DataFrame, reached: DataFrame) -> Iterator[DataFrame]:
+    """Links of length 2, 4, 8 and so on to the unreached nodes, along one predecessor of each."""
+    parents = edges.groupBy("target").agg(F.min("source").alias("source"))
+    jumps = materialize_as_table(parents.join(reached, F.col("target") == F.col("node"), "anti"))
+    for doublings in range(1, jumps.count().bit_length()):
+        halves = jumps.toDF("target", "middle").join(jumps.toDF("middle", "source"), "middle")
+        jumps = materialize_as_table(halves.select("target", "source"))
+        yield jumps.withColumn("length", F.lit(2**doublings))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -17,15 +17,15 @@ SALTS = 1024
 _VALUE_BYTES = 24
 
 
-def total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: an upper bound on the memory that these rows of flat columns take."""
+def total_bytes(rows: DataFrame, among: Column | None = None) -> Column:
+    """Aggregate: an upper bound on the memory that rows of flat columns take, or some of them."""
     size = F.lit(_VALUE_BYTES * len(rows.columns))
     for field in rows.schema:
         if not isinstance(field.dataType, AtomicType):
             raise TypeError(f"Cannot bound the size of the nested column {field.name}.")
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.zeroifnull(F.octet_length(field.name))
-    return sum_or_zero(size)
+    return sum_or_zero(size if among is None else F.when(among, size))
 
 
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:

@@ -249,6 +249,23 @@ def test_shortest_paths_follow_a_long_chain_and_prefer_small_predecessors(spark)
     assert rows_of(found) == [(0, 0, None), *((n, n, n - 1) for n in range(1, 14)), (50, 1, 0)]
 
 
+def test_shortcuts_cross_long_chains_without_changing_any_depth(spark):
+    rng = random.Random(4)
+    names = rng.sample(range(10_000), 2000)
+    detours = [(100, 900), (20, 1500), (1499, 1501), (1700, 1650), (300, 299), (1999, 0)]
+    pairs = [*itertools.pairwise(names), *((names[a], names[b]) for a, b in detours)]
+    pairs += [(-1, -2), (-2, -1), (-2, names[1200])]
+    expected, level = {names[0]: (0, None)}, {names[0]}
+    while level:
+        onward = sorted((a, b) for a, b in pairs if a in level and b not in expected)
+        for source, target in onward:
+            expected.setdefault(target, (expected[source][0] + 1, source))
+        level = {target for _, target in onward}
+    start = frame(spark, [(names[0],)], "node bigint")
+    found = graphs.shortest_paths(start, edge_frame(spark, pairs))
+    assert rows_of(found) == sorted((node, *way) for node, way in expected.items())
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = list(range(300)), list(range(1000, 1200))
     pairs = [*itertools.pairwise(chain), *((star[0], n) for n in star), (7, 6), (5000, 5000)]
