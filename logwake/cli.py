@@ -125,6 +125,7 @@ def build_parser() -> ArgumentParser:
     expire.add_argument(
         "--before", type=datetime.date.fromisoformat, required=True, help="the first date to keep"
     )
+    expire.add_argument("--incremental", action="store_true", help="the table is from land-new")
     command("quarantine", _quarantine, source=_SOURCE, target=_TARGET)
     command("audience", _audience, source=_SOURCE, target=_TARGET)
 
@@ -237,9 +238,8 @@ def _update_status(spark: SparkSession, arguments: Namespace) -> None:
 
 def _expire(spark: SparkSession, arguments: Namespace) -> None:
     """Reduce the old dates of a landed table to daily totals."""
-    if not spark.catalog.tableExists(arguments.table):
-        landed = ParquetStore(spark, arguments.target, landing.REQUESTS)
-        retention.register_table(landed, arguments.table)
+    layout = incremental.LOADED_REQUESTS if arguments.incremental else landing.REQUESTS
+    retention.register_table(ParquetStore(spark, arguments.target, layout), arguments.table)
     for date in retention.expire_dates(spark, arguments.table, arguments.target, arguments.before):
         print(f"Dropped {date}; its folder can be reclaimed.")
 

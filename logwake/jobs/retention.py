@@ -7,7 +7,7 @@ folders of dropped dates, for instance with a lifecycle rule.
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwake.functions.measures import sum_or_zero
@@ -21,12 +21,14 @@ DAILY_TOTALS = Table(
 
 
 def register_table(store: ParquetStore, name: str) -> None:
-    """Make a landed folder known to the catalog as an external table, with all its partitions."""
+    """Make a landed folder known to the catalog as an external table, with all its partitions.
+
+    That includes expired dates whose folders were not reclaimed, so expire again afterwards.
+    """
     spark, table = store.spark, store.table
-    location = store.path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.columns}) USING parquet "
-        f"PARTITIONED BY ({', '.join(table.partitions)}) LOCATION '{location}'",
+        f"PARTITIONED BY ({', '.join(table.partitions)}) LOCATION {_quoted(store.path)}",
         args={"name": name},
     )
     spark.catalog.recoverPartitions(name)
@@ -44,14 +46,15 @@ def expire_dates(
     if spark.catalog.getTable(detail_table).tableType != "EXTERNAL":
         raise ValueError(f"{detail_table} is not external: dropping its dates would delete files.")
     expired = spark.table(detail_table).where(F.col("log_date") < F.lit(cutoff))
-    dates = sorted(row.log_date for row in expired.select("log_date").distinct().collect())
-    if not dates:
+    columns = [field.name for field in spark.catalog.listColumns(detail_table) if field.isPartition]
+    partitions = expired.select(*columns).distinct().collect()
+    if not partitions:
         return []
 
     ParquetStore(spark, target, DAILY_TOTALS).replace_partitions(_totals_by_generation(expired))
-    partitions = ", ".join(f"PARTITION (log_date = '{date.isoformat()}')" for date in dates)
-    spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP {partitions}", args={"name": detail_table})
-    return dates
+    clauses = ", ".join(map(_partition_clause, partitions))
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP {clauses}", args={"name": detail_table})
+    return sorted({partition.log_date for partition in partitions})
 
 
 def daily_totals(spark: SparkSession, detail_table: str, target: str) -> DataFrame:
@@ -78,3 +81,13 @@ def _totals_by_generation(expired: DataFrame) -> DataFrame:
         F.sum("bytes").alias("bytes"),
         F.xxhash64(oldest_file["file_name"]).alias("generation"),
     )
+
+
+def _partition_clause(partition: Row) -> str:
+    values = (f"`{name}` = {_quoted(str(value))}" for name, value in partition.asDict().items())
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _quoted(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

@@ -18,7 +18,8 @@ class ParquetStore(Store):
 
     Writes survive lost executors, since Spark publishes files only when the job commits. The
     commit itself is not atomic: keep to one writer, and rebuild the touched periods if the
-    application dies in the middle of one.
+    application dies in the middle of one. Rows stay on the executors throughout; only the names of
+    the touched partitions are collected.
     """
 
     def __init__(self, spark: SparkSession, target: str, table: Table):

@@ -3,6 +3,7 @@
 import pytest
 
 from logwake import cli
+from logwake.jobs.retention import daily_totals
 from logwake.plans.catalog import all_plans
 from tests.logs import at, line, rows_of, write_log, write_tables
 
@@ -51,6 +52,19 @@ def test_expiry_names_the_dropped_dates(spark, run, capsys):
     assert spark.table("landed_by_command").count() == 1
 
 
+def test_expiry_of_loaded_files_takes_in_late_lines_once(spark, run, tmp_path):
+    for number in (1, 2, 3):
+        run(f"land-new @logs @out --checkpoint @record --run {number}")
+        run("expire loaded_by_command @out --before 2025-10-28 --incremental")
+        write_log(tmp_path / "logs/web1-late.log", [line(2, 404)])
+    totals = daily_totals(spark, "loaded_by_command", str(tmp_path / "out"))
+    assert rows_of(totals.select("code", "tier", "requests")) == [
+        (200, "summary", 1),
+        (404, "summary", 2),
+        (500, "detail", 1),
+    ]
+
+
 def test_deliveries_can_be_archived(spark, run, tmp_path):
     write_tables(tmp_path, log_feed=[(1, 0, at(0), None, None)])
     run("watch archive @log_feed* @out --drain")

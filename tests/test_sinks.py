@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from logwake import storage
-from logwake.sinks import MongoStore, ParquetStore, Table, open_store
+from logwake.sinks import MongoStore, ParquetStore, Store, Table, open_store
 from logwake.sinks.console import print_rows
 from tests.logs import at, data_files, frame, rows_of
 
@@ -78,6 +78,12 @@ def test_reading_around_rows_skips_distant_periods(spark, store):
     assert rows_of(store.read_around(readings(spark))) == []
 
 
+def test_a_store_without_periods_reads_around_rows_by_their_times(spark, store):
+    around = Store.read_around(store, readings(spark, (15, "x", 0), (DAY - 5, "x", 0)), 5)
+    assert rows_of(around) == [(10, "a", 9), (DAY, "a", 9)]
+    assert rows_of(Store.read_around(store, readings(spark))) == []
+
+
 def test_tables_that_cannot_be_upserted_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="part of its key"):
         Table("t", READINGS.columns, key=("name",), time_column="time")
