@@ -64,7 +64,7 @@ def top_cooccurrences(
 
     # A tile's work far exceeds its bytes, so the number of tasks is not left to their size.
     tile = ["block", "other_block"]
-    tasks = shuffle_partitions(memberships.sparkSession)
+    tasks = min(shuffle_partitions(memberships.sparkSession), math.comb(measured.blocks + 1, 2))
     tiles = _tile_inputs(memberships, items).repartition(tasks, *tile).groupBy(*tile)
     others = items.select(*(F.col(name).alias(f"other_{name}") for name in items.columns))
     named = (
@@ -84,7 +84,7 @@ def _indexed_items(
 ) -> tuple[DataFrame, Row]:
     """The items with enough ``members``, each with a ``block`` and its sorted ``index`` in it.
 
-    Also returns the ``width`` of the fullest block and the ``most_members`` of any item.
+    Also returns the number of ``blocks``, their largest ``width`` and an item's ``most_members``.
     """
     counts = memberships.groupBy("item").agg(F.count("*").alias("members"))
     items, measured = materialize_and_measure(
@@ -98,6 +98,7 @@ def _indexed_items(
     indexed = blocked.withColumn("index", index)
     indexed, measured = materialize_and_measure(
         indexed,
+        blocks=F.zeroifnull(F.max("block")) + 1,
         width=F.zeroifnull(F.max("index")) + 1,
         most_members=F.zeroifnull(F.max("members")),
         bytes=total_bytes(indexed),

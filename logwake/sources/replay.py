@@ -18,6 +18,7 @@ StreamingJob = Callable[[DataFrame, str, str], StreamingQuery]
 # A stream pays for each state partition in every micro-batch and cannot merge them later, so a
 # replay takes one for this much of the recording, up to the session's own number.
 _BYTES_PER_PARTITION = 2 << 20
+_BATCH_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # State moves from the heap to RocksDB once a partition answers for more than this.
 _MAX_BYTES_ON_HEAP = 64 << 20
@@ -99,9 +100,12 @@ class Replay:
         self._folder.move(name, f"inbox/{name}")
 
     def _settings(self) -> dict[str, str]:
-        partitions = min(self._bytes // _BYTES_PER_PARTITION + 2, shuffle_partitions(self._spark))
+        most = shuffle_partitions(self._spark)
+        partitions = min(self._bytes // _BYTES_PER_PARTITION + 2, most)
         settings = {
             "spark.sql.shuffle.partitions": str(partitions),
+            # Batch work at a job's start, such as reading a history, may be far larger.
+            _BATCH_PARTITIONS: self._spark.conf.get(_BATCH_PARTITIONS, str(most)),
             # Extra micro-batches between deliveries would move the watermark earlier than it did.
             "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         }

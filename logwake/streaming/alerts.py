@@ -9,9 +9,8 @@ from logwake.analyses.windows import WINDOW_SECONDS
 from logwake.functions.times import HOUR, period_number, shifted
 from logwake.operators.sessions import sessionize
 from logwake.sinks import Table, open_store
-from logwake.storage import cached
 from logwake.streaming.monitor import ERROR_WINDOWS, WINDOW_KEY, running_error_counts
-from logwake.streaming.writers import persisted, small_state, start_batches
+from logwake.streaming.writers import persisted, small_state, start_batches, upsert_few
 
 WATCHED_WINDOWS = Table(
     "alert_windows", ERROR_WINDOWS.columns, key=WINDOW_KEY, time_column="start_time"
@@ -67,8 +66,7 @@ def start_spike_alerts(
             .agg(best)
             .select(*ALERTS.key, "best.*")
         )
-        with cached(revised):
-            alerts.upsert(revised)
+        upsert_few(alerts, revised)
 
     counts = running_error_counts(lines, WINDOW_SECONDS, lateness_seconds)
     with small_state(lines.sparkSession):

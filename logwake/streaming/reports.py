@@ -11,13 +11,13 @@ from logwake.functions.times import MINUTE
 from logwake.operators.parsing import parse_requests, timed, timed_status_events
 from logwake.operators.ranking import top_per_group
 from logwake.sinks import Table, open_store
-from logwake.storage import cached
 from logwake.streaming.writers import (
     computed_once,
     persisted,
     small_state,
     start_batches,
     start_upserts,
+    upsert_few,
     with_lateness,
 )
 
@@ -91,7 +91,8 @@ def start_top_ips(
 
     @persisted
     def rerank(changes: DataFrame, _: int) -> None:
-        listed = store.read_around(changes).join(changes, "start_time", "left_semi")
+        windows = changes.select("start_time").distinct()
+        listed = store.read_around(changes).join(windows, "start_time", "left_semi")
         contenders = (
             listed.drop("position")
             .unionByName(changes)
@@ -99,8 +100,7 @@ def start_top_ips(
             .agg(F.max("count").alias("count"))
         )
         lists = top_per_group(contenders, ["start_time"], clients.busiest_first(), k)
-        with cached(lists):
-            store.upsert(lists)
+        upsert_few(store, lists)
 
     requests = with_lateness(timed(parse_requests(lines)), "event_time", lateness_seconds)
     counts = requests.groupBy(F.window("event_time", f"{window_seconds} seconds"), "ip").count()

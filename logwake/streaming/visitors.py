@@ -13,6 +13,7 @@ from logwake.analyses.site import PAY, VISIT_GAP, is_call
 from logwake.analyses.visits import session_volume
 from logwake.functions.measures import is_error, is_failure
 from logwake.functions.times import HOUR, MINUTE, seconds_between, shifted
+from logwake.operators.joins import broadcast_if_small, total_bytes
 from logwake.operators.parsing import parse_requests, timed
 from logwake.operators.sessions import merge_slots, slot_aggregates
 from logwake.sinks import Table, open_store
@@ -120,16 +121,19 @@ def start_new_clients(
     """Upsert the running totals of the addresses that no request of ``history`` has.
 
     The history is compared with each micro-batch's changed addresses, not with its lines, so a
-    busy address is one row in that join. Rows are filed under the day on which the job first
-    noticed them, which unlike ``first_seen`` no late event can move.
+    busy address is one row in that join, and the history is only scanned unless they are very
+    many. Rows are filed under the day on which the job first noticed them, which unlike
+    ``first_seen`` no late event can move.
     """
     store = open_store(lines.sparkSession, target, NEW_CLIENTS)
     known = computed_once(history.select("ip").distinct(), checkpoint, _KNOWN_CLIENTS)
 
     @persisted
     def publish(changes: DataFrame, _: int) -> None:
-        returning = known.join(changes, "ip", "left_semi")
-        newcomers = changes.join(returning, "ip", "left_anti")
+        active = changes.select("ip")
+        size = active.agg(total_bytes(active)).first()[0]
+        returning = known.join(broadcast_if_small(active, size), "ip", "left_semi")
+        newcomers = changes.join(broadcast_if_small(returning, size), "ip", "left_anti")
         with cached(newcomers):
             store.upsert(newcomers)
 

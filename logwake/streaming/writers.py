@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logwake.session import shuffle_partitions, temporary_settings
-from logwake.sinks import ParquetStore, Table, open_store
+from logwake.sinks import ParquetStore, Store, Table, open_store
 from logwake.storage import Folder, cached
 
 BatchHandler = Callable[[DataFrame, int], object]
@@ -63,6 +63,13 @@ def persisted(handle: BatchHandler) -> BatchHandler:
     return handle_persisted
 
 
+def upsert_few(store: Store, rows: DataFrame) -> None:
+    """Upsert rows that are costly to compute and whose number does not grow with traffic."""
+    gathered = rows.repartition(1)
+    with cached(gathered):
+        store.upsert(gathered)
+
+
 def start_upserts(result: DataFrame, target: str, checkpoint: str, table: Table) -> StreamingQuery:
     """Keep a table equal to a running aggregate. Rows hold totals, so a retry changes nothing."""
     store = open_store(result.sparkSession, target, table)

@@ -183,6 +183,23 @@ def test_the_monitor_keeps_few_state_partitions_on_a_large_cluster(spark, tmp_pa
     assert rows_of(state.select("numPartitions")) == [(writers.SMALL_STATE_PARTITIONS,)]
 
 
+def test_a_replay_sizes_its_state_by_the_recording(spark):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        replay = scripted(spark, [line()])
+        replay.play(visitors.start_sessions, replay.as_recorded())
+    state = spark.read.load(replay.checkpoint, format="state-metadata")
+    assert rows_of(state.select("numPartitions")) == [(2,)]
+
+
+def test_a_large_recording_keeps_its_state_off_the_heap(spark, monkeypatch):
+    monkeypatch.setattr("logwake.sources.replay._MAX_BYTES_ON_HEAP", 0)
+    replay = scripted(spark, [line(0)], [line(5, 404)])
+    replay.play(visitors.start_sessions, replay.as_recorded())
+    sessions = visitors.live_sessions(replay.store(visitors.SESSION_SLOTS).read())
+    assert rows_of(sessions) == [("10.0.0.1", 0, 5, 2, 1, 20)]
+    assert "RocksDB" in Path(replay.checkpoint.removeprefix("file:"), "offsets/0").read_text()
+
+
 def test_a_restart_reuses_the_history_and_batches_leave_no_files_behind(spark):
     old = line(ip="old")
     replay = scripted(spark, [old, line(ip="new")], [line(5, 404, "new"), old])
