@@ -7,7 +7,7 @@ from logwake.functions import grammar
 from logwake.functions.measures import sum_if
 from logwake.functions.times import DAY, MINUTE, period_number, seconds_between
 from logwake.operators.ordered import with_running
-from logwake.operators.parsing import inspect_lines, status_events, timed
+from logwake.operators.parsing import inspect_lines, keep_known, status_events, timed
 from logwake.storage import materialize
 
 # A file is folded in three steps, each dropping this many low bits of the line id. No step puts
@@ -29,6 +29,22 @@ def with_rejection_reason(lines: DataFrame) -> DataFrame:
     return inspect_lines(lines).select(*lines.columns, reason.alias("reason"))
 
 
+def rejected_line_shapes(lines: DataFrame) -> DataFrame:
+    """Group the rejected lines by ``shape``, to tell a changed log format from random damage.
+
+    A shape keeps spaces, tabs, quotes and brackets and has an ``x`` for every other run of text.
+    A format shows as one frequent shape, often from few servers; damage scatters over many.
+    """
+    rejected = with_rejection_reason(lines).select("server", "shipped_on", "reason", "value")
+    shape = F.regexp_replace("value", r'[^ \t"\[\]]+', "x").alias("shape")
+    return keep_known(rejected, "reason", "reason").groupBy("reason", shape).agg(
+        F.count("*").alias("lines"),
+        F.count_distinct("server").alias("servers"),
+        F.min("shipped_on").alias("first_shipped_on"),
+        F.min("value").alias("example"),
+    )
+
+
 def grammar_disagreement(lines: DataFrame) -> DataFrame:
     """Per status: the lines that the strict reading counts, the loose one counts, and both do."""
     code = F.col("code")

@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +40,9 @@ _FEED = "a folder to watch for log files, or tcp://host:port"
 _DELIVERIES = "a folder to watch for Parquet files in the layout of log_feed"
 _TARGET = "a folder, or mongodb://host:port/database"
 
+# Errors that come from a mistyped argument and need no stack trace.
+_PATH_MISTAKES = ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS")
+
 
 class Watcher(NamedTuple):
     """A streaming job and what it takes besides its source, target and checkpoint."""
@@ -76,7 +80,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     with build_session(f"logwake {arguments.command}") as spark:
         spark.sparkContext.setLogLevel("WARN")
-        arguments.action(spark, arguments)
+        try:
+            arguments.action(spark, arguments)
+        except AnalysisException as error:
+            if error.getCondition() not in _PATH_MISTAKES:
+                raise
+            raise SystemExit(error.getMessage()) from error
 
 
 def build_parser() -> ArgumentParser:

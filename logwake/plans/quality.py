@@ -26,6 +26,18 @@ SELECT line_id, log_file,
 FROM events ANTI JOIN timed USING (line_id)"""
 
 
+def rejected_line_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines grouped by their punctuation, to spot formats that the parser lacks."""
+    return quality.rejected_line_shapes(log_lines(spark, data_dir))
+
+
+REJECTED_LINE_SHAPES_SQL = rf"""
+SELECT reason, regexp_replace(rejected.value, '[^ \t"\[\]]+', 'x', 'g') AS shape, count(*) AS lines,
+    count(DISTINCT server) AS servers, min(shipped_on) AS first_shipped_on,
+    min(rejected.value) AS example
+FROM ({QUARANTINE_LINES_SQL}) AS rejected JOIN access_log USING (line_id) GROUP BY ALL"""
+
+
 def grammar_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why batch and stream counts differ: the strict and the loose reading, status by status."""
     return quality.grammar_disagreement(log_lines(spark, data_dir))

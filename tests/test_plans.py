@@ -1,7 +1,9 @@
 """Every plan against its SQL, on realistic, awkward and empty tables."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
@@ -13,6 +15,7 @@ from tests.comparison import assert_same_table, connect
 PLANS = all_plans()
 EXACT = [name for name, plan in PLANS.items() if plan.sql]
 INEXACT = [name for name, plan in PLANS.items() if not plan.sql]
+GUIDE = (Path(__file__).parents[1] / "QUERIES.md").read_text(encoding="utf-8")
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +53,10 @@ def test_inexact_plan_copes_with_odd_and_missing_rows(results, name, data):
     has_rows = data != "empty_dir" or name == "traffic_forecast"
     assert (result.num_rows > 0) == has_rows
     assert not result.to_pandas().isna().any(axis=None)
+
+
+@pytest.mark.parametrize("data", ["empty_dir"])
+@pytest.mark.parametrize("name", PLANS)
+def test_the_guide_lists_each_plan_with_its_columns(results, name, data):
+    listed = re.findall(rf"^\| `{name}` \| .* \| (.*) \|$", GUIDE, re.MULTILINE)
+    assert listed == [", ".join(results[name, data].result().column_names)]
