@@ -14,7 +14,7 @@ from logwake.jobs.landing import REQUESTS, with_log_date
 from logwake.jobs.reports import STATUS_REPORT
 from logwake.operators.parsing import parse_requests
 from logwake.sinks import ParquetStore, Table
-from logwake.streaming.writers import run_available
+from logwake.streaming.writers import run_available, store_of_batches
 
 LOADED_REQUESTS = Table(
     "loaded_requests",
@@ -30,7 +30,7 @@ def land_new_files(lines: DataFrame, target: str, checkpoint: str, run: int) ->
 
     ``lines`` streams ``log_file`` and ``value``. Late lines join their own date's partition.
     """
-    store = ParquetStore(lines.sparkSession, target, LOADED_REQUESTS)
+    store = store_of_batches(lines.sparkSession, target, checkpoint, LOADED_REQUESTS)
 
     def land(requests: DataFrame, load: int) -> None:
         store.replace_partitions(requests.withColumns({"run": F.lit(run), "load": F.lit(load)}))
@@ -44,7 +44,7 @@ def update_status_report(lines: DataFrame, target: str, checkpoint: str, run: in
 
     Returns the reports of all runs so far.
     """
-    totals = ParquetStore(lines.sparkSession, target, STATUS_TOTALS)
+    totals = store_of_batches(lines.sparkSession, target, checkpoint, STATUS_TOTALS)
     reports = ParquetStore(lines.sparkSession, target, STATUS_REPORTS)
 
     def add_counts(requests: DataFrame, load: int) -> None:

@@ -26,7 +26,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     because of damping or a dead end, is spread evenly over all nodes.
     """
     nodes, measured = materialize_and_measure(nodes, size=F.count("*"))
-    edges, size = materialize(edges.select("source", "target", "share")), max(measured.size, 1)
+    size = max(measured.size, 1)
+    # With a target's edges side by side, their sum is all but complete before each shuffle.
+    edges = edges.select("source", "target", "share")
+    edges = materialize(edges.repartitionByRange("target", "source"))
     inflow = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0)
     score = F.lit(1 / size)
     for _ in range(iterations):

@@ -10,7 +10,7 @@ from logwake.analyses.windows import WINDOW_SECONDS, count_per_window
 from logwake.functions.measures import ERROR_CODES
 from logwake.functions.times import period_start, seconds_between, shifted
 from logwake.operators.parsing import error_events
-from logwake.sinks import ParquetStore, Table, open_store
+from logwake.sinks import Table, open_store
 from logwake.sinks.console import print_rows
 from logwake.streaming.writers import (
     is_fresh,
@@ -19,6 +19,7 @@ from logwake.streaming.writers import (
     start_appends,
     start_batches,
     start_upserts,
+    store_of_batches,
     with_lateness,
 )
 
@@ -38,6 +39,9 @@ UPDATE_LOG = Table(
     partitions=("batch_no",),
 )
 
+# Enough for a micro-batch that covers an hour. The store always gets every change.
+_MAX_PRINTED_CHANGES = 1000
+
 # Redeliveries of one message are first thinned out in this many groups.
 _REDELIVERY_GROUPS = 64
 
@@ -93,7 +97,8 @@ def start_error_monitor(
     @persisted
     def publish(changes: DataFrame, batch_id: int) -> None:
         if store.upsert(changes):
-            print_rows(f"Error counts changed by batch {batch_id}", changes, ["start_time", "code"])
+            title = f"Error counts changed by batch {batch_id}"
+            print_rows(title, changes, ["start_time", "code"], _MAX_PRINTED_CHANGES)
 
     with small_state(spark):
         return start_batches(counts, checkpoint, publish)
@@ -113,7 +118,7 @@ def start_update_log(
     ``batch_number`` turns Spark's batch id into the ``batch_no`` to record. A micro-batch changes
     at most two rows per window of the time it covers, so one task can number them.
     """
-    log = ParquetStore(lines.sparkSession, target, UPDATE_LOG)
+    log = store_of_batches(lines.sparkSession, target, checkpoint, UPDATE_LOG)
 
     def record(changes: DataFrame, batch_id: int) -> None:
         numbered = changes.withColumn("batch_no", F.lit(batch_number(batch_id)))

@@ -37,6 +37,23 @@ def is_fresh(spark: SparkSession, checkpoint: str) -> bool:
     return not Folder(spark, checkpoint).exists("offsets")
 
 
+def store_of_batches(
+    spark: SparkSession, target: str, checkpoint: str, table: Table
+) -> ParquetStore:
+    """Open a table that tells its writes apart by their batch ids.
+
+    A fresh checkpoint counts batches from 0 again, so on a used table they would be taken for
+    repeats and silently skipped or overwritten. That is refused.
+    """
+    store = ParquetStore(spark, target, table)
+    if is_fresh(spark, checkpoint) and not store.read().isEmpty():
+        raise ValueError(
+            f"{store.path} was written with another checkpoint. "
+            "Resume from that one, or choose a new target."
+        )
+    return store
+
+
 def computed_once(rows: DataFrame, checkpoint: str, table: Table) -> DataFrame:
     """Store a stream's fixed input with its checkpoint at the first start; restarts reuse it."""
     store = ParquetStore(rows.sparkSession, checkpoint, table)
@@ -78,8 +95,9 @@ def start_upserts(result: DataFrame, target: str, checkpoint: str, table: Table)
 
 def start_appends(result: DataFrame, target: str, checkpoint: str, table: Table) -> StreamingQuery:
     """Append final rows to a table in a folder, exactly once, through Spark's file sink."""
+    store = store_of_batches(result.sparkSession, target, checkpoint, table)
     return table.conform(result).writeStream.start(
-        f"{target.rstrip('/')}/{table.name}",
+        store.path,
         format="parquet",
         partitionBy=list(table.partitions),
         checkpointLocation=checkpoint,

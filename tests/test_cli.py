@@ -92,6 +92,20 @@ def test_imported_files_can_be_replayed_as_a_feed(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "answer"))) == [(0, 10, "404", 1)]
 
 
+@pytest.mark.parametrize(
+    "command",
+    [
+        "land-new @logs @out --run 1",
+        "update-status @logs @out --run 1",
+        "watch closed-windows @logs @out --drain",
+    ],
+)
+def test_a_used_target_is_not_continued_from_a_new_checkpoint(run, command):
+    run(f"{command} --checkpoint @record")
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run(f"{command} --checkpoint @other")
+
+
 def test_a_tcp_feed_is_not_resumed(run):
     run("monitor @logs @out --drain --checkpoint @record")
     with pytest.raises(ValueError, match="cannot be resumed"):

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
@@ -26,13 +27,10 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
         return PLANS[name].run(spark, data_dir).toArrow()
 
     selected = (item for item in request.session.items if item.module is request.module)
-    cases = [item.callspec.params for item in selected]
+    cases = dict.fromkeys(itemgetter("name", "data")(item.callspec.params) for item in selected)
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in cases
+        (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases
     }
     pool.shutdown(cancel_futures=True)
 
