@@ -100,11 +100,11 @@ def status_event_code() -> Column:
 def log_time(text: str, *, bracketed: bool = False) -> Column:
     """The instant that a text column names; null unless it is a real time in just the log's format.
 
-    The length test turns away signed or five-digit years, which Spark's parser would accept.
+    Spark's parser alone would also accept signed or five-digit years, and the year 0000.
     """
     layout = f"'['{TIME_FORMAT}']'" if bracketed else TIME_FORMAT
     length = _TIME_BYTES + 2 if bracketed else _TIME_BYTES
-    fits = F.expr(f"octet_length(`{text}`) = {length}")
+    fits = F.expr(f"octet_length(`{text}`) = {length} AND NOT contains(`{text}`, '/0000:')")
     return F.when(fits, F.try_to_timestamp(text, F.lit(layout)))
 
 

@@ -35,7 +35,7 @@ def share(part: str, whole: str) -> str:
 
 
 def _seconds(text: str) -> str:
-    return f"""CASE WHEN regexp_full_match({text}, '{_TIME}') THEN
+    return f"""CASE WHEN regexp_full_match({text}, '{_TIME}') AND {text}[8:11] <> '0000' THEN
         epoch(try_strptime({text}[1:20], '%d/%b/%Y:%H:%M:%S'))::BIGINT
         - ({text}[23:24]::INT * 3600 + {text}[25:26]::INT * 60) * if({text}[22] = '-', -1, 1) END"""
 

@@ -52,12 +52,13 @@ class ParquetStore(Store):
             raise ValueError(f"Upserts need {self.table.name} to have one partition column.")
         [partition] = self._partitions
         changes = self._laid_out(rows)
-        touched = [row[0] for row in changes.select(partition).distinct().collect()]
+        name = F.col(partition).cast("string")
+        touched = [row[0] for row in changes.select(name).distinct().collect()]
         if not touched:
             return False
         if None in touched:
             raise ValueError(f"Rows for {self.table.name} have a null {partition}.")
-        stored = self._scan().where(F.col(partition).isin(touched))
+        stored = self._scan().where(name.isin(touched))
         merged = without_keys_of(stored, changes, key).unionByName(changes)
         self._write(merged.hint("rebalance", partition), "dynamic")
         return True

@@ -39,6 +39,7 @@ CASES = {
     "no such day": (PLAIN.replace("27/Oct", "31/Nov"), (404, 12, None), None, "bad_time"),
     "hour 24": (PLAIN.replace(":10:", ":24:"), (404, 12, None), None, "bad_time"),
     "signed year": (PLAIN.replace("2025", "-2025"), (404, 12, None), None, "bad_time"),
+    "year zero": (PLAIN.replace("2025", "0000"), (404, 12, None), None, "bad_time"),
     "wide offset": (PLAIN.replace("+0000", "+1801"), (404, 12, None), None, "bad_time"),
     "upper month": (PLAIN.replace("Oct", "OCT"), (404, 12, 36_000), ("404", 36_000), None),
     "west": (PLAIN.replace("+0000", "-0500"), (404, 12, 54_000), ("404", 54_000), None),

@@ -207,6 +207,13 @@ def test_sketches_absorb_late_and_repeated_lines(spark, target):
     assert [row[1:] for row in estimates] == [(2, 2, 2), (1, 1, 3)]
 
 
+def test_sketches_are_stored_for_a_date_that_a_damaged_clock_wrote(spark, target):
+    for ip in "ab":
+        ancient = line(0, ip=ip).replace("/2025:", "/0025:")
+        audience.add_client_sketches(requests_frame(spark, [ancient]), target)
+    assert rows_of(audience.estimate_audience(spark, target)) == [(FIRST.replace(year=25), 2, 2, 2)]
+
+
 def test_a_long_release_history_gives_the_same_answer_without_a_broadcast(spark, awkward_dir):
     requests = log_requests(spark, awkward_dir)
     releases = read_table(spark, awkward_dir, "releases")

@@ -71,6 +71,15 @@ def test_upsert_rewrites_only_the_periods_that_it_touches(spark, store):
     assert next_day and data_files(store.path) & before == next_day
 
 
+def test_upsert_does_not_even_read_the_other_periods(spark, store):
+    next_day = Path(store.path, f"period_start={int(at(DAY).timestamp())}")
+    # A file that is damaged on purpose: reading it would fail.
+    (next_day / "damaged.parquet").write_text("not Parquet")
+    changes = readings(spark, (10, "a", 1))
+    store.upsert(changes)
+    assert rows_of(store.read_around(changes)) == [(0, None, 9), (0, "a", 9), (10, "a", 1)]
+
+
 def test_reading_around_rows_skips_distant_periods(spark, store):
     late = readings(spark, (2 * DAY - 1, "x", 0))
     assert rows_of(store.read_around(late)) == [(DAY, "a", 9)]
