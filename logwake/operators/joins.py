@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from logwake.functions.measures import sum_or_zero
 from logwake.storage import materialize_and_measure
@@ -18,16 +18,25 @@ _VALUE_BYTES = 24
 
 
 def total_bytes(rows: DataFrame, among: Column | None = None) -> Column:
-    """Aggregate: an upper bound on the memory that rows of flat columns take, or some of them."""
-    size = F.lit(_VALUE_BYTES * len(rows.columns))
-    for field in rows.schema:
-        if not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"Cannot bound the size of the nested column {field.name}.")
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
+    """Aggregate: an upper bound on the memory that the rows take, or some of them."""
+    size = sum(_bytes_of(F.col(f"`{field.name}`"), field.dataType) for field in rows.schema)
     return sum_or_zero(size if among is None else F.when(among, size))
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_VALUE_BYTES).cast("long")
+    if isinstance(kind, (StringType, BinaryType)):
+        return fixed + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, AtomicType):
+        return fixed
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), fixed)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, fixed, lambda size, x: size + _bytes_of(x, kind.elementType))
+        return F.coalesce(items, fixed)
+    raise TypeError(f"Cannot bound the size of a {kind.simpleString()}.")
+
+
 def broadcast_if_small(rows: DataFrame, size_in_bytes: int) -> DataFrame:
     """Mark the rows for a broadcast join if their measured size allows one."""
     return F.broadcast(rows) if size_in_bytes <= MAX_BROADCAST_BYTES else rows

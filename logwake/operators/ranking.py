@@ -1,4 +1,4 @@
-"""Top-k lists and exact percentiles."""
+"""Top-k lists, ranks and exact percentiles."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.operators.ordered import with_running
+from logwake.storage import materialize_as_table
 
 # A block of a histogram spans 2 to the power of this many consecutive values.
 _HISTOGRAM_BLOCK_BITS = 14
@@ -23,6 +24,21 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= k)
 
 
+def with_global_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows in ``rank`` from 1, without bringing them into one task.
+
+    Rows are numbered within ranges of the order, and each range is shifted by the sizes of those
+    before it. There is one size per task. ``rows`` is read twice, so pass a materialized frame.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    ranges = materialize_as_table(ranges.withColumns(places))
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    shift = F.sum("size").over(Window.orderBy("_range")) - F.col("last")
+    shifted = ranges.join(F.broadcast(sizes.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.withColumn("rank", F.col("_place") + F.col("_shift")).drop(*places, "_shift")
+
+
 def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],

@@ -12,10 +12,13 @@ from contextlib import contextmanager
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
-from logwake.session import is_local
+from logwake.session import is_local, temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Once a step is stored, its shuffle files only fill the executors' disks.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach. Only a local session may leave it unset."""
@@ -52,7 +55,8 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that joins are planned on the true size."""
     folder = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(folder)
+    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -86,6 +90,14 @@ class Folder:
     def create(self, name: str) -> None:
         self._files.mkdirs(self._child(name))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file. It is an error if one of that name exists."""
+        stream = self._files.create(self._child(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def entry_names(self, name: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
 

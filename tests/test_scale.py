@@ -107,8 +107,10 @@ def test_a_salted_join_spreads_a_hot_key(skewed):
 def test_long_texts_count_towards_the_size_of_a_lookup(spark):
     texts = frame(spark, [("é" * 1000,), (None,)], "text string")
     assert texts.agg(joins.total_bytes(texts)).first()[0] > 2000
-    with pytest.raises(TypeError, match="nested"):
-        joins.total_bytes(texts.select(F.array("text")))
+    nested = texts.select(F.array(F.struct("text"), F.struct("text")).alias("twice"))
+    assert nested.agg(joins.total_bytes(nested)).first()[0] > 4000
+    with pytest.raises(TypeError, match="map"):
+        joins.total_bytes(texts.select(F.create_map(F.lit(1), "text").alias("keyed")))
 
 
 def test_size_estimates_do_not_compound_over_the_steps_of_a_graph_search(spark):
