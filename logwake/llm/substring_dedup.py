@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.functions.measures import sum_or_zero
@@ -70,8 +70,8 @@ def repeated_passages(
     count = F.when(F.col("forks"), F.size("words") - min_words + 1).otherwise(1)
     stretches = stretches.withColumn("suffixes", count)
     # Subtrees are also kept well below a task's share, so that tasks come out even.
-    share = stretches.agg(sum_or_zero("suffixes")).first()[0] // shuffle_partitions(docs.sparkSession)
-    capacity = min(subtree_size, max(share // 2, 1000))
+    total = stretches.agg(sum_or_zero("suffixes")).first()[0]
+    capacity = min(subtree_size, max(total // (2 * shuffle_partitions(docs.sparkSession)), 1000))
 
     grouped, above = _group_by_prefix(stretches, min_words, capacity)
     kernel = partial(_maximal_repeats, min_words=min_words)
@@ -114,9 +114,15 @@ def _group_by_prefix(
         )
         if not measured.bytes:
             break
-    path = F.col(f"prefix_{min_words}").alias("path")
+    resumes = F.lit(False)
+    if measured.bytes:
+        # Such a node is not followed any deeper, so the suffix after it must carry the repeat on.
+        cut_off = broadcast_if_small(frequent, measured.bytes).toDF("before", "cut_off_id")
+        suffixes, resumes = suffixes.join(cut_off, "before", "left"), F.isnotnull("cut_off_id")
     grouped = suffixes.where(F.isnotnull("prefix")).select(
-        "prefix", path, "rest", "before", "stretch", "offset", "first_id", "copied"
+        F.col(f"prefix_{min_words}").alias("path"),
+        ((F.col("offset") == 0) | resumes).alias("opens"),
+        *("prefix", "rest", "before", "stretch", "offset", "first_id", "copied"),
     )
     above = suffixes.where(F.isnull("prefix")).select(
         "stretch", "offset", F.lit(min_words).alias("length"), "source_id"
@@ -125,14 +131,20 @@ def _group_by_prefix(
 
 
 def _suffixes(stretches: DataFrame, lengths: list[int]) -> DataFrame:
-    """Each suffix as its prefixes of the given lengths, the ``rest``, and the word ``before``."""
+    """Each suffix as its prefixes of the given lengths and the ``rest`` of its words.
+
+    ``before`` is the longest of those prefixes for the suffix that starts one word earlier.
+    """
+
+    def prefix(start: Column, length: int) -> Column:
+        return F.xxhash64(F.slice("words", start + 1, length))
+
     offset = F.col("offset")
-    prefixes = (F.xxhash64(F.slice("words", offset + 1, n)).alias(f"prefix_{n}") for n in lengths)
     offsets = F.explode(F.sequence(F.lit(0), F.col("suffixes") - 1))
     return stretches.withColumn("offset", offsets).select(
-        *prefixes,
+        *(prefix(offset, length).alias(f"prefix_{length}") for length in lengths),
         F.slice("words", offset + lengths[-1] + 1, F.size("words")).alias("rest"),
-        F.zeroifnull(F.get("words", offset - 1)).alias("before"),
+        prefix(F.greatest(offset - 1, F.lit(0)), lengths[-1]).alias("before"),
         *("stretch", "offset", "first_id", "copied"),
     )
 
@@ -140,18 +152,19 @@ def _suffixes(stretches: DataFrame, lengths: list[int]) -> DataFrame:
 def _maximal_repeats(leaves: pa.RecordBatch, min_words: int) -> Columns:
     """For each leaf, the deepest left-diverse node above it that an earlier document is under."""
     first_id, before, offset = (leaves[c].to_numpy() for c in ("first_id", "before", "offset"))
+    opens, copied = (leaves[c].to_numpy(zero_copy_only=False) for c in ("opens", "copied"))
     rest = Ragged.of_arrow(leaves["rest"])
     length, source_id = np.zeros(len(rest), np.int64), first_id.copy()
     for depth, nodes in _deep_nodes(leaves["path"].to_numpy(), rest, min_words):
         under, starts = nodes.values, nodes.offsets[:-1]
-        odd_one = (offset[under] == 0) | (before[under] != before[under[starts]][nodes.rows])
+        odd_one = opens[under] | (before[under] != before[under[starts]][nodes.rows])
         diverse = np.logical_or.reduceat(odd_one, starts)[nodes.rows]
         earliest = np.minimum.reduceat(first_id[under], starts)[nodes.rows]
         repeated = diverse & (earliest < first_id[under])
         length[under[repeated]], source_id[under[repeated]] = depth, earliest[repeated]
 
     # A leaf that stands for copies in several documents is a node too, as deep as it is long.
-    folded = np.flatnonzero(leaves["copied"].to_numpy(zero_copy_only=False) & (offset == 0))
+    folded = np.flatnonzero(copied & (offset == 0))
     branching = np.flatnonzero(length)
     both = np.concatenate([branching, folded])
     return {
@@ -192,8 +205,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> Columns:
             removed[start:end] = True
         if ranges:
             # A word takes the white space after it along.
-            stays = np.repeat(np.append(True, ~removed), np.diff(starts, prepend=0, append=len(text)))
-            text = content[stays].tobytes()
+            sizes = np.diff(starts, prepend=0, append=len(text))
+            text = content[np.repeat(np.append(True, ~removed), sizes)].tobytes()
         kept.append(text)
         n_words.append(len(starts))
         n_removed.append(np.count_nonzero(removed))
