@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logwake.llm import shingles
 from logwake.llm.chosen_path import grow_forest
-from logwake.llm.documents import ROW_KEY, keyed_texts, only_rows, without_rows
+from logwake.llm.documents import ROW_KEY, keyed_texts, only_rows
 from logwake.operators.graphs import connected_components
 from logwake.operators.joins import as_lookup
 from logwake.storage import materialize_as_table
@@ -79,13 +79,13 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of each component of :func:`near_duplicate_groups`, and all rows with a null id."""
     groups = materialize_as_table(groups)
-    kept = without_rows(docs, groups.where("NOT kept OR n_rows > 1"))
+    unwanted = as_lookup(groups.where("NOT kept OR n_rows > 1").select("doc_id"))
+    kept = docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")
     repeated = groups.where("kept AND n_rows > 1")
     if repeated.isEmpty():
         return kept
-    row = F.struct("*")
-    once = only_rows(docs, repeated).groupBy("doc_id").agg(F.min_by(row, F.to_json(row)).alias("row"))
-    return kept.union(once.select("row.*"))
+    first = F.min_by(F.struct("*"), F.to_json(F.struct("*"))).alias("row")
+    return kept.union(only_rows(docs, repeated).groupBy("doc_id").agg(first).select("row.*"))
 
 
 def _with_first_copy(summaries: DataFrame) -> DataFrame:

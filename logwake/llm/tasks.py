@@ -1,6 +1,7 @@
 """Runs NumPy and Arrow kernels inside Spark tasks, on pieces of bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from importlib import resources
@@ -57,6 +58,10 @@ def map_texts(
     that are neither ``consumed`` nor replaced pass through.
     """
     added = StructType.fromDDL(schema)
+    # Spark's Arrow functions cannot take names with dots or backticks.
+    odd_names = (name for name in rows.columns if not name.isidentifier())
+    stand_ins = {name: f"column_{uuid.uuid4().hex}" for name in odd_names}
+    rows = rows.withColumnsRenamed(stand_ins)
     gone = {name.lower() for name in [*consumed, *added.names]}
     carried = [field for field in rows.schema if field.name.lower() not in gone]
 
@@ -67,7 +72,8 @@ def map_texts(
             passed = passed.take(columns["row"]) if "row" in columns else passed
             yield {**columns, **dict(zip(passed.column_names, passed.columns))}
 
-    return map_batches(_with_readable_text(rows), run, StructType([*carried, *added]))
+    mapped = map_batches(_with_readable_text(rows), run, StructType([*carried, *added]))
+    return mapped.withColumnsRenamed({stand_in: name for name, stand_in in stand_ins.items()})
 
 
 def count_in_texts(
