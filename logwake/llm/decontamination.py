@@ -117,16 +117,17 @@ def benchmark_matches(
     items = items.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
     alignments = _alignments(hits.join(as_lookup(items), ["window", "templated"]))
 
-    tokens = F.flatten(F.collect_set("tokens.place"))
+    covered = F.size(F.array_distinct(F.flatten(F.collect_set("tokens.place"))))
     changed = F.size(F.filter("tokens", lambda token: token["asked"] != token["found"]))
     matched = F.col("matched_tokens")
+    of_best_reading = F.max_by("changed", F.struct(matched, -F.col("changed")))
     return (
         alignments.where(_consistent(F.col("tokens")))
         .groupBy(*ROW_KEY, "item_id", "templated", "n_tokens")
-        .agg(F.size(F.array_distinct(tokens)).alias("matched_tokens"), F.max(changed).alias("changed"))
+        .agg(covered.alias("matched_tokens"), F.max(changed).alias("changed"))
         .where((matched >= min_tokens) | (matched >= min_share * F.col("n_tokens")))
         .groupBy(*ROW_KEY, "item_id")
-        .agg(F.max(matched).alias("matched_tokens"), F.max("changed").alias("changed_slots"))
+        .agg(F.max(matched).alias("matched_tokens"), of_best_reading.alias("changed_slots"))
     )
 
 

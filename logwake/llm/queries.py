@@ -90,6 +90,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination_report(docs, items)
 
 
+VERBATIM_CONTAMINATION_SQL = """
+    SELECT doc_id,
+           EXISTS (FROM benchmark WHERE contains(documents.text, benchmark.text)) AS contaminated
+    FROM documents
+"""
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document goes among the training sequences."""
     docs = read_corpus_table(spark, data_dir, "documents")
