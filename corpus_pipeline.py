@@ -7,6 +7,7 @@ last keep the columns of the documents. Run it as ``python corpus_pipeline.py DA
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logwake.llm import decontamination, language, line_dedup, near_dedup, packing, queries
 from logwake.session import build_session
@@ -21,7 +22,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that an earlier document has, and drop documents that this leaves blank."""
     cut = line_dedup.remove_repeated_lines(docs, with_counts=False)
-    return cut.where(cut["text"].rlike(r"[^ \t-\r]"))
+    return cut.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
