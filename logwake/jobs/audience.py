@@ -12,6 +12,7 @@ CLIENT_SKETCHES = Table(
     "log_date date, sketch binary, month date",
     key=("month", "log_date"),
     partitions=("month",),
+    versioned=True,
 )
 
 

@@ -25,7 +25,7 @@ from logwake.sinks import Table
 from logwake.sources.replay import Replay, StreamingJob
 from logwake.sources.tables import read_table
 from logwake.storage import new_folder
-from logwake.streaming import alerts, archive, monitor, reports, senders, visitors
+from logwake.streaming import alerts, archive, monitor, newcomers, reports, senders, visitors
 
 # Micro-batches in which a job catches up with the whole recording.
 CATCH_UP_BATCHES = 3
@@ -154,7 +154,8 @@ FROM feed_errors GROUP BY ALL"""
 
 def stream_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of the raw feed, written across a stop and a restart."""
-    return _with_restart(spark, data_dir, archive.start_archive, archive.FEED_ARCHIVE)
+    stored = _with_restart(spark, data_dir, archive.start_archive, archive.FEED_ARCHIVE)
+    return stored.drop("deliveries")
 
 
 STREAM_LOG_LINES_SQL = """
@@ -257,8 +258,8 @@ GROUP BY ALL"""
 
 def stream_new_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses of the feed that the log files have never seen."""
-    job = partial(visitors.start_new_clients, history=log_requests(spark, data_dir))
-    return _catch_up(spark, data_dir, job, visitors.NEW_CLIENTS).drop("noticed_on")
+    job = partial(newcomers.start_new_clients, history=log_requests(spark, data_dir))
+    return _catch_up(spark, data_dir, job, newcomers.NEW_CLIENTS)
 
 
 STREAM_NEW_CLIENTS_SQL = f"""{TERMS}

@@ -20,6 +20,8 @@ _STARTUP_SETTINGS = {
     # Capturing call sites doubles the time that Python takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
+    # Spark frees each of its checkpoints once no frame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 _SETTINGS_LOCK = threading.RLock()

@@ -5,11 +5,24 @@ from pyspark.sql import SparkSession
 from logwake.sinks.mongodb import MongoStore, is_mongodb_uri
 from logwake.sinks.parquet import ParquetStore
 from logwake.sinks.table import Store, Table
+from logwake.sinks.versioned import VersionedStore
 
-__all__ = ["MongoStore", "ParquetStore", "Store", "Table", "open_store"]
+__all__ = [
+    "MongoStore",
+    "ParquetStore",
+    "Store",
+    "Table",
+    "VersionedStore",
+    "open_folder",
+    "open_store",
+]
 
 
 def open_store(spark: SparkSession, target: str, table: Table) -> Store:
     """The home of ``table`` in a target: a ``mongodb://host/database`` URI or else a folder."""
-    kind = MongoStore if is_mongodb_uri(target) else ParquetStore
-    return kind(spark, target, table)
+    return (MongoStore if is_mongodb_uri(target) else open_folder)(spark, target, table)
+
+
+def open_folder(spark: SparkSession, target: str, table: Table) -> ParquetStore | VersionedStore:
+    """The home of ``table`` in a folder."""
+    return (VersionedStore if table.versioned else ParquetStore)(spark, target, table)

@@ -13,3 +13,11 @@ def print_rows(
     """Print a title and the first rows in the given order, with cells in full."""
     print(title)
     rows.orderBy(*order).show(limit, truncate=False)
+
+
+def print_all(title: str, rows: DataFrame, width: int = 20) -> None:
+    """Print a title and every row as it comes, holding one partition at a time."""
+    print(title)
+    print(*(name.ljust(width) for name in rows.columns))
+    for row in rows.select(*(rows[name].cast("string") for name in rows.columns)).toLocalIterator():
+        print(*(str(cell).ljust(width) for cell in row))

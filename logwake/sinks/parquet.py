@@ -1,82 +1,64 @@
-"""Tables as plain Parquet folders."""
+"""Tables as plain Parquet folders, which any tool can read."""
+
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from logwake.functions.times import period_number, period_start, shifted
-from logwake.operators.joins import without_keys_of
 from logwake.sinks.table import Store, Table
 from logwake.storage import Folder
 
-# The partition column of a table divided by time: the period's start in seconds since the epoch.
-PERIOD = "period_start"
-
 
 class ParquetStore(Store):
-    """A table in ``<target>/<table name>``. Nothing else in the target is touched.
+    """A table in ``<target>/<table name>`` that is only written from its sources, never from itself.
 
-    Writes survive lost executors, since Spark publishes files only when the job commits. The
-    commit itself is not atomic: keep to one writer, and rebuild the touched periods if the
-    application dies in the middle of one. Rows stay on the executors throughout; only the names of
-    the touched partitions are collected.
+    Writes survive lost executors, since Spark publishes files only when the job commits. If the
+    application dies in the middle of a commit, running it again restores the table. Keep to one
+    writer.
     """
 
     def __init__(self, spark: SparkSession, target: str, table: Table):
         super().__init__(spark, table)
+        if table.versioned:
+            raise ValueError(f"{table.name} is versioned; open it with open_store.")
         self.path = f"{target.rstrip('/')}/{table.name}"
         self._folder = Folder(spark, self.path)
-        self._partitions = [PERIOD] if table.time_column else list(table.partitions)
+        # Beside the table, so that replacing it does not bring expired dates back.
+        self._horizons = Folder(spark, f"{self.path}_expired_before")
 
     def read(self) -> DataFrame:
-        return self._scan().select(*self.table.schema.names)
+        rows, horizon = self.files(), self.horizon()
+        if horizon:
+            date = F.col(self.table.partitions[0])
+            rows = rows.where((date >= F.lit(horizon)) | date.isNull())
+        return rows.select(*self.table.schema.names)
+
+    def files(self) -> DataFrame:
+        """All rows in the folder, with the expired ones that were not reclaimed yet."""
+        if not self._folder.exists():
+            return self.table.empty(self.spark)
+        return self.spark.read.schema(self.table.schema).parquet(self.path)
 
-    def read_around(self, rows: DataFrame, margin_seconds: int = 0) -> DataFrame:
-        time, length = self.table.time_column, self.table.period_seconds
-        margins = (-margin_seconds, margin_seconds)
-        edges = (period_number(shifted(time, margin), length) for margin in margins)
-        near = rows.select(F.explode(F.sequence(*edges))).distinct().collect()
-        stored = self._scan().where(F.col(PERIOD).isin([row[0] * length for row in near]))
-        return stored.select(*self.table.schema.names)
+    def horizon(self) -> datetime.date | None:
+        """The first date that has not expired, if any has."""
+        dates = self._horizons.entry_names(".") if self._horizons.exists() else []
+        return max(map(datetime.date.fromisoformat, dates), default=None)
+
+    def expire_before(self, date: datetime.date) -> None:
+        """Take earlier dates of the first partition column out of the table, at once and for good."""
+        self._horizons.create(date.isoformat())
 
     def overwrite(self, rows: DataFrame) -> None:
-        self._write(self._laid_out(rows), "static")
+        self._write(rows, "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that these rows fall in, and leave the others unwritten."""
-        self._write(self._laid_out(rows), "dynamic")
+        self._write(rows, "dynamic")
 
     def upsert(self, rows: DataFrame) -> bool:
-        key = self.table.required_key()
-        if len(self._partitions) != 1:
-            raise ValueError(f"Upserts need {self.table.name} to have one partition column.")
-        [partition] = self._partitions
-        changes = self._laid_out(rows)
-        name = F.col(partition).cast("string")
-        touched = [row[0] for row in changes.select(name).distinct().collect()]
-        if not touched:
-            return False
-        if None in touched:
-            raise ValueError(f"Rows for {self.table.name} have a null {partition}.")
-        stored = self._scan().where(name.isin(touched))
-        merged = without_keys_of(stored, changes, key).unionByName(changes)
-        self._write(merged.hint("rebalance", partition), "dynamic")
-        return True
-
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        table = self.table
-        rows = table.conform(rows)
-        if table.time_column is None:
-            return rows
-        start = period_start(table.time_column, table.period_seconds)
-        return rows.withColumn(PERIOD, F.unix_seconds(start))
-
-    def _scan(self) -> DataFrame:
-        if not self._folder.exists():
-            return self._laid_out(self.table.empty(self.spark))
-        period = [StructField(PERIOD, LongType())] if self.table.time_column else []
-        return self.spark.read.schema(StructType([*self.table.schema, *period])).parquet(self.path)
+        self.table.required_key()
+        raise ValueError(f"Upserts need {self.table.name} to be versioned.")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self._partitions).parquet(self.path)
+        writer = self.table.conform(rows).write.option("partitionOverwriteMode", overwrite_mode)
+        writer.parquet(self.path, "overwrite", list(self.table.partitions))

@@ -17,7 +17,7 @@ class Table:
 
     ``key`` identifies a row for upserts. On files, the table is divided either by its own
     ``partitions`` columns or into periods of the timestamp ``time_column``, which must be part of
-    the key, so that an upsert rewrites only the periods that it touches.
+    the key. A table that is revised in place must be ``versioned``, and has one division at most.
     """
 
     name: str
@@ -26,10 +26,13 @@ class Table:
     partitions: tuple[str, ...] = ()
     time_column: str | None = None
     period_seconds: int = DAY
+    versioned: bool = False
 
     def __post_init__(self) -> None:
         if self.time_column is not None and self.time_column not in self.key:
             raise ValueError(f"The time column of {self.name} must be part of its key.")
+        if self.versioned and len(self.partitions) > 1:
+            raise ValueError(f"The versioned table {self.name} can have one partition column only.")
 
     @cached_property
     def schema(self) -> StructType:

@@ -7,22 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwake.session import shuffle_partitions, temporary_settings
-from logwake.sinks import ParquetStore, Table
+from logwake.session import temporary_settings
+from logwake.sinks import Store, Table, open_folder
 from logwake.sources.tables import RAW_LINE_OPTIONS
 from logwake.storage import Folder, new_folder
 
 # Starts a job, given its streaming input, its target and its checkpoint.
 StreamingJob = Callable[[DataFrame, str, str], StreamingQuery]
 
-# A stream pays for each state partition in every micro-batch and cannot merge them later, so a
-# replay takes one for this much of the recording, up to the session's own number.
-_BYTES_PER_PARTITION = 2 << 20
-_BATCH_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-
-# State moves from the heap to RocksDB once a partition answers for more than this.
-_MAX_BYTES_ON_HEAP = 64 << 20
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Extra micro-batches between deliveries would move the watermark earlier than it did.
+_ONLY_DELIVERIES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
 # On a local disk, Spark's default way to write checkpoints starts several processes for each file.
 _LOCAL_DISK_SETTINGS = {
@@ -55,7 +49,6 @@ class Replay:
         by_batch.options(**RAW_LINE_OPTIONS).parquet(f"{self._root}/recorded")
         parts = (name for name in self._folder.entry_names("recorded") if name.startswith("part="))
         self.batch_numbers = sorted(int(name.removeprefix("part=")) for name in parts)
-        self._bytes = self._folder.size_in_bytes("recorded")
         self._folder.create("inbox")
 
     def as_recorded(self) -> list[list[int]]:
@@ -76,7 +69,8 @@ class Replay:
         """
         reader = self._spark.readStream.schema(self._no_rows.schema)
         lines = reader.parquet(f"{self._root}/inbox", recursiveFileLookup=True)
-        with temporary_settings(self._spark, self._settings()):
+        settings = _ONLY_DELIVERIES | (_LOCAL_DISK_SETTINGS if self._folder.is_local() else {})
+        with temporary_settings(self._spark, settings):
             query = job(lines, self.target, self.checkpoint)
         try:
             for numbers in deliveries:
@@ -85,9 +79,9 @@ class Replay:
         finally:
             query.stop()
 
-    def store(self, table: Table) -> ParquetStore:
+    def store(self, table: Table) -> Store:
         """A table in the job's target."""
-        return ParquetStore(self._spark, self.target, table)
+        return open_folder(self._spark, self.target, table)
 
     def _deliver(self, numbers: Sequence[int]) -> None:
         name = f"delivery-{self._delivered}"
@@ -98,17 +92,3 @@ class Replay:
         for number in numbers:
             self._folder.move(f"recorded/part={number}", f"{name}/batch{number}")
         self._folder.move(name, f"inbox/{name}")
-
-    def _settings(self) -> dict[str, str]:
-        most = shuffle_partitions(self._spark)
-        partitions = min(self._bytes // _BYTES_PER_PARTITION + 2, most)
-        settings = {
-            "spark.sql.shuffle.partitions": str(partitions),
-            # Batch work at a job's start, such as reading a history, may be far larger.
-            _BATCH_PARTITIONS: self._spark.conf.get(_BATCH_PARTITIONS, str(most)),
-            # Extra micro-batches between deliveries would move the watermark earlier than it did.
-            "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        }
-        if self._bytes / partitions > _MAX_BYTES_ON_HEAP:
-            settings["spark.sql.streaming.stateStore.providerClass"] = _ROCKSDB
-        return settings | _LOCAL_DISK_SETTINGS if self._folder.is_local() else settings

@@ -90,6 +90,14 @@ class Folder:
     def create(self, name: str) -> None:
         self._files.mkdirs(self._child(name))
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write(self, name: str, content: bytes) -> None:
         """Create a small file. It is an error if one of that name exists."""
         stream = self._files.create(self._child(name), False)
@@ -101,8 +109,10 @@ class Folder:
     def entry_names(self, name: str) -> list[str]:
         return [entry.getPath().getName() for entry in self._files.listStatus(self._child(name))]
 
-    def size_in_bytes(self, name: str) -> int:
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def depth(self) -> int:
+        """How many folders lead from the root to this one, or to the one that this file is in."""
+        depth = self._files.makeQualified(self._path).depth()
+        return depth - 1 if self._files.isFile(self._path) else depth
 
     def move(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._child(name), self._child(new_name)):

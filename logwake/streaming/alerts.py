@@ -13,7 +13,7 @@ from logwake.streaming.monitor import ERROR_WINDOWS, WINDOW_KEY, running_error_c
 from logwake.streaming.writers import persisted, small_state, start_batches, upsert_few
 
 WATCHED_WINDOWS = Table(
-    "alert_windows", ERROR_WINDOWS.columns, key=WINDOW_KEY, time_column="start_time"
+    "alert_windows", ERROR_WINDOWS.columns, key=WINDOW_KEY, time_column="start_time", versioned=True
 )
 ALERTS = Table(
     "spike_alerts",
@@ -21,6 +21,7 @@ ALERTS = Table(
     "withdrawn boolean",
     key=("code", "start_time"),
     time_column="start_time",
+    versioned=True,
 )
 
 # To go on, a spike must keep outgrowing its own baseline, and a 64-bit count runs out in under

@@ -1,19 +1,24 @@
 """Keep the raw feed, so that it can be replayed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwake.functions.times import utc_date
 from logwake.sinks import Table
 from logwake.sources.tables import SCHEMAS
-from logwake.streaming.writers import start_appends
+from logwake.streaming.writers import start_batches, store_of_batches
 
 FEED_ARCHIVE = Table(
-    "feed_archive", f"{SCHEMAS['log_feed']}, received_on date", partitions=("received_on",)
+    "feed_archive",
+    f"{SCHEMAS['log_feed']}, received_on date, deliveries bigint",
+    partitions=("received_on",),
+    versioned=True,
 )
 
 
 def start_archive(deliveries: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """Append every delivery, unparsed and exactly once, to a folder divided by day of arrival."""
-    dated = deliveries.withColumn("received_on", utc_date("received_at"))
-    return start_appends(dated, target, checkpoint, FEED_ARCHIVE)
+    archive = store_of_batches(deliveries.sparkSession, target, checkpoint, FEED_ARCHIVE)
+    dated = deliveries.withColumns({"received_on": utc_date("received_at"), "deliveries": F.lit(1)})
+    return start_batches(dated, checkpoint, archive.append)

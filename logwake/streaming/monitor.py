@@ -11,10 +11,12 @@ from logwake.functions.measures import ERROR_CODES
 from logwake.functions.times import period_start, seconds_between, shifted
 from logwake.operators.parsing import error_events
 from logwake.sinks import Table, open_store
-from logwake.sinks.console import print_rows
+from logwake.sinks.console import print_all
+from logwake.storage import cached
+from logwake.streaming.combining import combined_in_tasks
 from logwake.streaming.writers import (
     is_fresh,
-    persisted,
+    large_state,
     small_state,
     start_appends,
     start_batches,
@@ -31,6 +33,7 @@ ERROR_WINDOWS = Table(
     "start_time timestamp, end_time timestamp, code string, count bigint",
     key=WINDOW_KEY,
     time_column="start_time",
+    versioned=True,
 )
 CLOSED_WINDOWS = Table("closed_error_windows", ERROR_WINDOWS.columns, key=WINDOW_KEY)
 UPDATE_LOG = Table(
@@ -39,12 +42,6 @@ UPDATE_LOG = Table(
     partitions=("batch_no",),
 )
 
-# Enough for a micro-batch that covers an hour. The store always gets every change.
-_MAX_PRINTED_CHANGES = 1000
-
-# Redeliveries of one message are first thinned out in this many groups.
-_REDELIVERY_GROUPS = 64
-
 
 def running_error_counts(
     lines: DataFrame,
@@ -94,11 +91,12 @@ def start_error_monitor(
     if not keep_store and is_fresh(spark, checkpoint):
         store.reset()
 
-    @persisted
     def publish(changes: DataFrame, batch_id: int) -> None:
-        if store.upsert(changes):
-            title = f"Error counts changed by batch {batch_id}"
-            print_rows(title, changes, ["start_time", "code"], _MAX_PRINTED_CHANGES)
+        # There is one change per window and code at most, however heavy the traffic.
+        in_order = changes.coalesce(1).sortWithinPartitions("start_time", "code")
+        with cached(in_order):
+            if store.upsert(in_order):
+                print_all(f"Error counts changed by batch {batch_id}", in_order)
 
     with small_state(spark):
         return start_batches(counts, checkpoint, publish)
@@ -155,13 +153,13 @@ def start_replay_guard(
     """Upsert error counts in which each message, a ``msg_id`` with its line, counts once.
 
     Only errors are remembered, by a digest of the line. Spark removes duplicates after the
-    shuffle, so a salted first pass keeps a message that is stuck in a loop off a single task.
+    shuffle, so a first pass in each task keeps a message that is stuck in a loop off a single one.
     """
     messages = lines.select("msg_id", F.unhex(F.sha2("value", 256)).alias("digest"), "value")
-    events = with_lateness(error_events(messages), "timestamp", lateness_seconds)
-    salted = events.withColumn("salt", F.spark_partition_id() % _REDELIVERY_GROUPS)
-    once = salted.dropDuplicates().drop("salt").dropDuplicates()
-    return start_upserts(count_per_window(once, window_seconds), target, checkpoint, ERROR_WINDOWS)
+    events = with_lateness(combined_in_tasks(error_events(messages)), "timestamp", lateness_seconds)
+    counts = count_per_window(events.dropDuplicates(), window_seconds)
+    with large_state(lines.sparkSession):
+        return start_upserts(counts, target, checkpoint, ERROR_WINDOWS)
 
 
 def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:

@@ -13,6 +13,7 @@ from logwake.operators.ranking import top_per_group
 from logwake.sinks import Table, open_store
 from logwake.streaming.writers import (
     computed_once,
+    large_state,
     persisted,
     small_state,
     start_batches,
@@ -34,12 +35,14 @@ LIVE_TOP_IPS = Table(
     "start_time timestamp, position int, ip string, count bigint",
     key=("start_time", "position"),
     time_column="start_time",
+    versioned=True,
 )
 ERROR_RATES = Table(
     "error_rates",
     "start_time timestamp, end_time timestamp, events bigint, errors bigint, error_rate double",
     key=("start_time", "end_time"),
     time_column="start_time",
+    versioned=True,
 )
 _HISTORY_COUNTS = Table("history_counts", "code int, count bigint")
 
@@ -61,7 +64,7 @@ def start_combined_status(
 ) -> StreamingQuery:
     """Serve one report over ``history``, requests that are counted once, and the live feed."""
     store = open_store(lines.sparkSession, target, COMBINED_STATUS)
-    past = computed_once(status.count_by_status(history), checkpoint, _HISTORY_COUNTS)
+    past = computed_once(status.count_by_status(history), checkpoint, _HISTORY_COUNTS).read()
     if store.read().isEmpty():
         store.overwrite(status.combine_counts(past, past.limit(0)))
 
@@ -105,7 +108,8 @@ def start_top_ips(
     requests = with_lateness(timed(parse_requests(lines)), "event_time", lateness_seconds)
     counts = requests.groupBy(F.window("event_time", f"{window_seconds} seconds"), "ip").count()
     totals = counts.select(F.col("window.start").alias("start_time"), "ip", "count")
-    return start_batches(totals, checkpoint, rerank)
+    with large_state(lines.sparkSession):
+        return start_batches(totals, checkpoint, rerank)
 
 
 def start_sliding_error_rate(

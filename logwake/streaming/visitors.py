@@ -1,4 +1,4 @@
-"""Follow visitors on the live feed: sessions, payments, newcomers and head counts.
+"""Follow visitors on the live feed: sessions, payments and head counts.
 
 All state is kept in streaming aggregations. They combine rows before the shuffle and hold a
 bounded value per key, so a busy address costs no more state than a quiet one.
@@ -13,19 +13,10 @@ from logwake.analyses.site import PAY, VISIT_GAP, is_call
 from logwake.analyses.visits import session_volume
 from logwake.functions.measures import is_error, is_failure
 from logwake.functions.times import HOUR, MINUTE, seconds_between, shifted
-from logwake.operators.joins import broadcast_if_small, total_bytes
 from logwake.operators.parsing import parse_requests, timed
 from logwake.operators.sessions import merge_slots, slot_aggregates
-from logwake.sinks import Table, open_store
-from logwake.storage import cached
-from logwake.streaming.writers import (
-    computed_once,
-    persisted,
-    small_state,
-    start_batches,
-    start_upserts,
-    with_lateness,
-)
+from logwake.sinks import Table
+from logwake.streaming.writers import large_state, small_state, start_upserts, with_lateness
 
 SESSION_SLOTS = Table(
     "session_slots",
@@ -34,6 +25,7 @@ SESSION_SLOTS = Table(
     key=("ip", "slot_start"),
     time_column="slot_start",
     period_seconds=HOUR,
+    versioned=True,
 )
 FAILED_PAYMENTS = Table(
     "failed_payments",
@@ -41,21 +33,15 @@ FAILED_PAYMENTS = Table(
     key=("ip", "failed_at"),
     time_column="failed_at",
     period_seconds=HOUR,
-)
-NEW_CLIENTS = Table(
-    "new_clients",
-    "ip string, first_seen timestamp, last_seen timestamp, requests bigint, errors bigint, "
-    "noticed_on date",
-    key=("ip",),
-    partitions=("noticed_on",),
+    versioned=True,
 )
 CLIENT_ESTIMATES = Table(
     "client_estimates",
     "start_time timestamp, requests bigint, ips_estimate bigint, ips_hit_estimate bigint",
     key=("start_time",),
     time_column="start_time",
+    versioned=True,
 )
-_KNOWN_CLIENTS = Table("known_clients", "ip string")
 
 
 def start_sessions(
@@ -72,7 +58,8 @@ def start_sessions(
         .agg(*slot_aggregates(session_volume()))
         .withColumn("slot_start", F.col("window.start"))
     )
-    return start_upserts(slots, target, checkpoint, SESSION_SLOTS)
+    with large_state(lines.sparkSession):
+        return start_upserts(slots, target, checkpoint, SESSION_SLOTS)
 
 
 def live_sessions(slots: DataFrame) -> DataFrame:
@@ -112,40 +99,8 @@ def start_failed_payments(
     outcomes = windows.withColumn("failed_at", F.explode("failures")).select(
         "ip", "failed_at", F.array_min(in_time).alias("recovered_at")
     )
-    return start_upserts(outcomes, target, checkpoint, FAILED_PAYMENTS)
-
-
-def start_new_clients(
-    lines: DataFrame, target: str, checkpoint: str, *, history: DataFrame
-) -> StreamingQuery:
-    """Upsert the running totals of the addresses that no request of ``history`` has.
-
-    The history is compared with each micro-batch's changed addresses, not with its lines, so a
-    busy address is one row in that join, and the history is only scanned unless they are very
-    many. Rows are filed under the day on which the job first noticed them, which unlike
-    ``first_seen`` no late event can move.
-    """
-    store = open_store(lines.sparkSession, target, NEW_CLIENTS)
-    known = computed_once(history.select("ip").distinct(), checkpoint, _KNOWN_CLIENTS)
-
-    @persisted
-    def publish(changes: DataFrame, _: int) -> None:
-        active = changes.select("ip")
-        size = active.agg(total_bytes(active)).first()[0]
-        returning = known.join(broadcast_if_small(active, size), "ip", "left_semi")
-        newcomers = changes.join(broadcast_if_small(returning, size), "ip", "left_anti")
-        with cached(newcomers):
-            store.upsert(newcomers)
-
-    requests = timed(parse_requests(lines)).withColumn("today", F.current_date())
-    totals = requests.groupBy("ip").agg(
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
-        F.count("*").alias("requests"),
-        F.count_if(is_error()).alias("errors"),
-        F.min("today").alias("noticed_on"),
-    )
-    return start_batches(totals, checkpoint, publish)
+    with large_state(lines.sparkSession):
+        return start_upserts(outcomes, target, checkpoint, FAILED_PAYMENTS)
 
 
 def start_client_estimates(

@@ -7,13 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logwake.session import shuffle_partitions, temporary_settings
-from logwake.sinks import ParquetStore, Store, Table, open_store
+from logwake.sinks import ParquetStore, Store, Table, VersionedStore, open_folder, open_store
 from logwake.storage import Folder, cached
 
 BatchHandler = Callable[[DataFrame, int], object]
 
 SMALL_STATE_PARTITIONS = 4
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def small_state(spark: SparkSession) -> AbstractContextManager[None]:
     """Start a stream in this block if its number of keys does not grow with traffic.
@@ -25,6 +32,14 @@ def small_state(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)})
 
 
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Start a stream in this block if it has a key per address or message.
+
+    Its state then lives in RocksDB, off the heap, and a checkpoint holds only what changed.
+    """
+    return temporary_settings(spark, _STATE_ON_DISK)
+
+
 def with_lateness(events: DataFrame, time: str, lateness_seconds: int | None) -> DataFrame:
     """Put a watermark on ``time``, unless any lateness is allowed."""
     if lateness_seconds is None:
@@ -39,13 +54,13 @@ def is_fresh(spark: SparkSession, checkpoint: str) -> bool:
 
 def store_of_batches(
     spark: SparkSession, target: str, checkpoint: str, table: Table
-) -> ParquetStore:
+) -> ParquetStore | VersionedStore:
     """Open a table that tells its writes apart by their batch ids.
 
     A fresh checkpoint counts batches from 0 again, so on a used table they would be taken for
     repeats and silently skipped or overwritten. That is refused.
     """
-    store = ParquetStore(spark, target, table)
+    store = open_folder(spark, target, table)
     if is_fresh(spark, checkpoint) and not store.read().isEmpty():
         raise ValueError(
             f"{store.path} was written with another checkpoint. "
@@ -54,12 +69,12 @@ def store_of_batches(
     return store
 
 
-def computed_once(rows: DataFrame, checkpoint: str, table: Table) -> DataFrame:
+def computed_once(rows: DataFrame, checkpoint: str, table: Table) -> ParquetStore:
     """Store a stream's fixed input with its checkpoint at the first start; restarts reuse it."""
     store = ParquetStore(rows.sparkSession, checkpoint, table)
     if is_fresh(rows.sparkSession, checkpoint):
         store.overwrite(rows)
-    return store.read()
+    return store
 
 
 def start_batches(

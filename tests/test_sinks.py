@@ -4,12 +4,14 @@ import json
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from logwake import storage
-from logwake.sinks import MongoStore, ParquetStore, Store, Table, open_store
+from logwake.sinks import MongoStore, ParquetStore, Store, Table, VersionedStore, open_store
 from logwake.sinks.console import print_rows
 from tests.logs import at, data_files, frame, rows_of
 
@@ -19,7 +21,9 @@ READINGS = Table(
     "time timestamp, name string, value bigint",
     key=("time", "name"),
     time_column="time",
+    versioned=True,
 )
+PLAIN_READINGS = Table("plain_readings", READINGS.columns)
 
 
 def readings(spark, *rows):
@@ -28,18 +32,22 @@ def readings(spark, *rows):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    filled = ParquetStore(spark, str(tmp_path), READINGS)
+    filled = VersionedStore(spark, str(tmp_path), READINGS)
     filled.overwrite(readings(spark, (0, "a", 9), (0, None, 9), (10, "a", 9), (DAY, "a", 9)))
     return filled
 
 
-def test_an_unwritten_store_is_empty_and_has_its_schema(spark, tmp_path):
-    stored = ParquetStore(spark, str(tmp_path), READINGS).read()
+@pytest.mark.parametrize("table", [READINGS, PLAIN_READINGS])
+def test_an_unwritten_store_is_empty_and_has_its_schema(spark, tmp_path, table):
+    stored = open_store(spark, str(tmp_path), table).read()
     assert stored.dtypes == [("time", "timestamp"), ("name", "string"), ("value", "bigint")]
     assert rows_of(stored) == []
 
 
-def test_overwrite_and_reset_touch_only_their_own_table(spark, store, tmp_path):
+@pytest.mark.parametrize("table", [READINGS, PLAIN_READINGS])
+def test_overwrite_and_reset_touch_only_their_own_table(spark, tmp_path, table):
+    store = open_store(spark, str(tmp_path), table)
+    store.overwrite(readings(spark, (0, "a", 9), (DAY, "a", 9)))
     neighbour = tmp_path / "notes.txt"
     neighbour.write_text("keep me")
     store.overwrite(readings(spark, (5, "b", 1)).select("value", "name", "time"))
@@ -61,18 +69,62 @@ def test_upsert_replaces_by_key_and_can_be_repeated(spark, store):
         ]
 
 
-def test_upsert_rewrites_only_the_periods_that_it_touches(spark, store):
+def test_an_upsert_writes_only_its_changes(spark, store):
+    store.overwrite(readings(spark, *((0, str(name), 9) for name in range(5000))))
     before = data_files(store.path)
     assert not store.upsert(readings(spark))
     assert data_files(store.path) == before
 
-    store.upsert(readings(spark, (0, "a", 1)))
-    next_day = {file for file in before if str(int(at(DAY).timestamp())) in file.parent.name}
-    assert next_day and data_files(store.path) & before == next_day
+    store.upsert(readings(spark, (0, "7", 1)))
+    after = data_files(store.path)
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 1
+    assert rows_of(store.read().groupBy("value").count()) == [(1, 1), (9, 4999)]
+
+
+@pytest.mark.parametrize("step", ["entry_names", "write", "move"])
+def test_a_failure_while_publishing_loses_nothing(spark, store, tmp_path, monkeypatch, step):
+    def fail(*_):
+        raise OSError("failed on purpose")
+
+    before = rows_of(store.read())
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(storage.Folder, step, fail)
+        store.upsert(readings(spark, (0, "a", 1), (5, "lost", 1)))
+    reopened = VersionedStore(spark, str(tmp_path), READINGS)
+    assert rows_of(reopened.read()) == before
+    reopened.upsert(readings(spark, (0, "a", 2)))
+    assert rows_of(store.read()) == [(0, None, 9), (0, "a", 2), *before[2:]]
+
+
+def test_many_upserts_are_merged_and_what_they_supersede_is_named(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("logwake.sinks.versioned.MERGE_FANOUT", 3)
+    monkeypatch.setattr("logwake.sinks.versioned._VERSIONS_PER_LISTING", 4)
+    store, expected = VersionedStore(spark, str(tmp_path), READINGS), {}
+    for value in range(11):
+        expected[str(value % 5)] = value
+        store.upsert(readings(spark, (0, str(value % 5), value)))
+    reopened = VersionedStore(spark, str(tmp_path), READINGS).read()
+    assert rows_of(reopened.drop("time")) == sorted(expected.items())
+
+    in_use = {Path(urlsplit(file).path).parent for file in reopened.inputFiles()}
+    assert len(in_use) == 3
+    on_disk = {file.parent for file in data_files(store.path)}
+    assert set(map(Path, store.superseded())) == on_disk - in_use
+
+
+def test_a_batch_is_appended_once(spark, tmp_path):
+    table = Table("log", READINGS.columns, partitions=("name",), versioned=True)
+    for batch in (0, 0, 1, 0, 1):
+        rows = readings(spark, (0, None, batch), (0, "a/b*", batch))
+        VersionedStore(spark, str(tmp_path), table).append(rows, batch)
+    store = VersionedStore(spark, str(tmp_path), table)
+    for name in (None, "a/b*"):
+        assert rows_of(store.read_partitions([name])) == [(0, name, 0), (0, name, 1)]
 
 
 def test_upsert_does_not_even_read_the_other_periods(spark, store):
-    next_day = Path(store.path, f"period_start={int(at(DAY).timestamp())}")
+    [next_day] = Path(store.path).glob(f"*/period_start={int(at(DAY).timestamp())}")
     # A file that is damaged on purpose: reading it would fail.
     (next_day / "damaged.parquet").write_text("not Parquet")
     changes = readings(spark, (10, "a", 1))

@@ -11,7 +11,7 @@ from logwake.sources import text
 from logwake.sources.replay import Replay
 from logwake.sources.tables import SCHEMAS
 from logwake.storage import shared_folder
-from logwake.streaming import alerts, monitor, reports, senders, visitors, writers
+from logwake.streaming import alerts, monitor, newcomers, reports, senders, visitors, writers
 from tests.logs import at, frame, line, requests_frame, rows_of, write_log
 
 # Seconds and statuses, one list per micro-batch.
@@ -183,21 +183,25 @@ def test_the_monitor_keeps_few_state_partitions_on_a_large_cluster(spark, tmp_pa
     assert rows_of(state.select("numPartitions")) == [(writers.SMALL_STATE_PARTITIONS,)]
 
 
-def test_a_replay_sizes_its_state_by_the_recording(spark):
-    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
-        replay = scripted(spark, [line()])
-        replay.play(visitors.start_sessions, replay.as_recorded())
-    state = spark.read.load(replay.checkpoint, format="state-metadata")
-    assert rows_of(state.select("numPartitions")) == [(2,)]
+def test_the_monitor_prints_every_change_of_a_large_batch(spark, capsys):
+    replay = scripted(spark, [line(10 * window, 404) for window in reversed(range(1500))])
+    replay.play(monitor.start_error_monitor, replay.as_recorded())
+    printed = [row for row in capsys.readouterr().out.splitlines() if " 404 " in row]
+    assert len(printed) == 1500 and printed == sorted(printed)
 
 
-def test_a_large_recording_keeps_its_state_off_the_heap(spark, monkeypatch):
-    monkeypatch.setattr("logwake.sources.replay._MAX_BYTES_ON_HEAP", 0)
+def test_state_per_address_is_off_the_heap_both_replayed_and_deployed(spark, tmp_path):
     replay = scripted(spark, [line(0)], [line(5, 404)])
     replay.play(visitors.start_sessions, replay.as_recorded())
     sessions = visitors.live_sessions(replay.store(visitors.SESSION_SLOTS).read())
     assert rows_of(sessions) == [("10.0.0.1", 0, 5, 2, 1, 20)]
-    assert "RocksDB" in Path(replay.checkpoint.removeprefix("file:"), "offsets/0").read_text()
+
+    write_log(tmp_path / "in/one.log", [line(0)])
+    source, target, checkpoint = (str(tmp_path / name) for name in ("in", "out", "record"))
+    deployed = visitors.start_sessions(text.stream_files(spark, source), target, checkpoint)
+    writers.follow(deployed, drain=True)
+    for record in (replay.checkpoint.removeprefix("file:"), checkpoint):
+        assert "RocksDB" in Path(record, "offsets/0").read_text()
 
 
 def test_a_restart_reuses_the_history_and_batches_leave_no_files_behind(spark):
@@ -207,12 +211,33 @@ def test_a_restart_reuses_the_history_and_batches_leave_no_files_behind(spark):
     before = set(shared.iterdir())
     for delivery, known in zip(replay.as_recorded(), ("old", "new")):
         history = requests_frame(spark, [line(ip=known)])
-        replay.play(partial(visitors.start_new_clients, history=history), [delivery])
-    stored = replay.store(visitors.NEW_CLIENTS).read()
-    assert rows_of(stored.drop("noticed_on")) == [("new", 0, 5, 2, 1)]
+        replay.play(partial(newcomers.start_new_clients, history=history), [delivery])
+    stored = replay.store(newcomers.NEW_CLIENTS).read()
+    assert rows_of(stored) == [("new", 0, 5, 2, 1)]
     assert set(shared.iterdir()) == before
 
 
+def test_the_history_is_read_once_and_known_addresses_hold_no_totals(spark):
+    replay = scripted(spark, [line(ip="new")], [line(5, ip="old"), line(-9, 500, "new")])
+    history = requests_frame(spark, [line(ip="old"), line(ip="gone")])
+    started = []
+
+    def job(*arguments):
+        started.append(newcomers.start_new_clients(*arguments, history=history))
+        return started[0]
+
+    replay.play(job, replay.as_recorded())
+    sources = [source for batch in started[0].recentProgress for source in batch.sources]
+    assert sum(each.numInputRows for each in sources if "known" in each.description) == 2
+    state = spark.read.load(replay.checkpoint, format="statestore")
+    assert rows_of(state.select("key.ip", "value.groupState.requests")) == [
+        ("gone", None),
+        ("new", 2),
+        ("old", None),
+    ]
+    assert rows_of(replay.store(newcomers.NEW_CLIENTS).read()) == [("new", -9, 0, 2, 1)]
+
+
 def test_a_sender_stalls_and_recovers(spark):
     heard = [(0, 0, "a"), (0, 0, None), (1, 301, "a"), (2, 302, None)]
     rows = [(msg, batch, at(second), name, None) for msg, (batch, second, name) in enumerate(heard)]
