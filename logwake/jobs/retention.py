@@ -1,93 +1,87 @@
 """A retention limit for landed requests: old dates shrink to daily totals.
 
-The detail table is an external table in Spark's catalog. Expiring a date drops its partition there,
-which rewrites nothing and is atomic for readers. The job deletes no files: their owner reclaims the
-folders of dropped dates, for instance with a lifecycle rule.
+One durable date, the table's *horizon*, tells the two tiers apart. It moves only forwards and only
+after the totals are stored, so no date is ever in both tiers or in neither. The job deletes no
+files: their owner reclaims the folders before the horizon, for instance with a lifecycle rule.
 """
 
 import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.functions.measures import sum_or_zero
-from logwake.sinks import ParquetStore, Table
+from logwake.sinks import ParquetStore, Table, VersionedStore
 
-DAILY_TOTALS = Table(
-    "daily_totals",
-    "code int, requests bigint, bytes bigint, log_date date, generation bigint",
-    partitions=("log_date", "generation"),
-)
+_TOTALS = "log_date date, load bigint, code int, requests bigint, bytes bigint, landed_at bigint"
 
 
-def register_table(store: ParquetStore, name: str) -> None:
-    """Make a landed folder known to the catalog as an external table, with all its partitions.
+def expire_dates(detail: ParquetStore, cutoff: datetime.date) -> list[str]:
+    """Store totals for the dates before ``cutoff``, then remove those dates. Returns the summed ones.
 
-    That includes expired dates whose folders were not reclaimed, so expire again afterwards.
+    Totals are kept for each date and load, and replace earlier totals of the same. Landing a date
+    again therefore changes nothing, while late lines, which come in a new load, are added by the
+    next run.
     """
-    spark, table = store.spark, store.table
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.columns}) USING parquet "
-        f"PARTITIONED BY ({', '.join(table.partitions)}) LOCATION {_quoted(store.path)}",
-        args={"name": name},
-    )
-    spark.catalog.recoverPartitions(name)
-
-
-def expire_dates(
-    spark: SparkSession, detail_table: str, target: str, cutoff: datetime.date
-) -> list[datetime.date]:
-    """Store totals for the dates before ``cutoff`` in ``target``, then drop those dates.
-
-    Returns the dropped dates. Totals are filed under a *generation*, named after the date's oldest
-    file. A run repeated after a stop finds the same file and replaces its own totals, while late
-    lines that bring a dropped date back start a new generation and add to them.
-    """
-    if spark.catalog.getTable(detail_table).tableType != "EXTERNAL":
-        raise ValueError(f"{detail_table} is not external: dropping its dates would delete files.")
-    expired = spark.table(detail_table).where(F.col("log_date") < F.lit(cutoff))
-    columns = [field.name for field in spark.catalog.listColumns(detail_table) if field.isPartition]
-    partitions = expired.select(*columns).distinct().collect()
-    if not partitions:
-        return []
-
-    ParquetStore(spark, target, DAILY_TOTALS).replace_partitions(_totals_by_generation(expired))
-    clauses = ", ".join(map(_partition_clause, partitions))
-    spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP {clauses}", args={"name": detail_table})
-    return sorted({partition.log_date for partition in partitions})
-
-
-def daily_totals(spark: SparkSession, detail_table: str, target: str) -> DataFrame:
+    summary = _summary_of(detail)
+    horizon = max(cutoff, detail.horizon() or cutoff)
+    dates = []
+    if detail.files().inputFiles():
+        expired = detail.files().where(F.col("log_date") < F.lit(horizon))
+        dates = summary.partitions_of(_not_summed_yet(expired, summary, detail.horizon()))
+    if dates:
+        totals = _totals(expired.where(F.col("log_date").cast("string").isin(dates)))
+        # Loads whose files are gone keep the totals that they have.
+        both = totals.withColumn("fresh", F.lit(True)).unionByName(
+            summary.read_partitions(dates).withColumn("fresh", F.lit(False))
+        )
+        newest = F.max("fresh").over(Window.partitionBy("log_date", "load"))
+        summary.replace_partitions(both.withColumn("newest", newest).where("fresh = newest"))
+    detail.expire_before(horizon)
+    return sorted(dates)
+
+
+def daily_totals(detail: ParquetStore) -> DataFrame:
     """Requests and bytes per date and status from both tables, with the ``tier`` they are in."""
-    summary = ParquetStore(spark, target, DAILY_TOTALS).read()
+    summary = _summary_of(detail).read().where(F.col("log_date") < F.lit(detail.horizon()))
     tiers = summary.select("log_date", "code", F.lit("summary").alias("tier"), "requests", "bytes")
-    detail = spark.table(detail_table).select("log_date", "code", F.lit("detail"), F.lit(1), "size")
     return (
-        tiers.union(detail)
+        tiers.union(detail.read().select("log_date", "code", F.lit("detail"), F.lit(1), "size"))
         .groupBy("log_date", "code", "tier")
         .agg(F.sum("requests").alias("requests"), sum_or_zero("bytes").alias("bytes"))
     )
 
 
-def _totals_by_generation(expired: DataFrame) -> DataFrame:
-    origin = [F.col("_metadata.file_modification_time"), F.col("_metadata.file_name")]
-    rows = expired.select("log_date", "code", "size", F.struct(*origin).alias("file"))
-    files = rows.groupBy("log_date", "code", "file").agg(
-        F.count("*").alias("requests"), sum_or_zero("size").alias("bytes")
-    )
-    oldest_file = F.min(F.min("file")).over(Window.partitionBy("log_date"))
-    return files.groupBy("log_date", "code").agg(
-        F.sum("requests").alias("requests"),
-        F.sum("bytes").alias("bytes"),
-        F.xxhash64(oldest_file["file_name"]).alias("generation"),
-    )
+def summary_table(detail: Table) -> Table:
+    """The table beside a landed one that keeps the totals of its expired dates."""
+    return Table(f"{detail.name}_daily_totals", _TOTALS, partitions=("log_date",), versioned=True)
+
+
+def _summary_of(detail: ParquetStore) -> VersionedStore:
+    return VersionedStore(detail.spark, detail.path.rpartition("/")[0], summary_table(detail.table))
 
 
-def _partition_clause(partition: Row) -> str:
-    values = (f"`{name}` = {_quoted(str(value))}" for name, value in partition.asDict().items())
-    return f"PARTITION ({', '.join(values)})"
+def _landed_at() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
 
 
-def _quoted(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+def _not_summed_yet(
+    expired: DataFrame, summary: VersionedStore, horizon: datetime.date | None
+) -> DataFrame:
+    """The dates that expire now and those of files that came since; Spark opens no other files."""
+    done = F.col("log_date") < F.lit(horizon)
+    newest = summary.read().where(done).agg(F.max("landed_at")).first()[0]
+    if newest is None:
+        return expired
+    late = expired.where(done & (_landed_at() > newest))
+    return expired.where(~done).select("log_date").union(late.select("log_date"))
+
+
+def _totals(requests: DataFrame) -> DataFrame:
+    load = F.col("load") if "load" in requests.columns else F.lit(0).cast("bigint")
+    rows = requests.select("log_date", load.alias("load"), "code", "size", _landed_at().alias("at"))
+    return rows.groupBy("log_date", "load", "code").agg(
+        F.count("*").alias("requests"),
+        sum_or_zero("size").alias("bytes"),
+        F.max("at").alias("landed_at"),
+    )
