@@ -116,5 +116,7 @@ SELECT line_id AS msg_id, floor(sent / 900)::INT AS batch_no, {instant("sent")}
     server, value
 FROM (
     SELECT *, coalesce(
-        max(sec) OVER (PARTITION BY log_file ORDER BY line_id), epoch(shipped_on)::BIGINT) AS sent
-    FROM events)"""
+        max(due) OVER (PARTITION BY log_file ORDER BY line_id),
+        arg_min(due, line_id) FILTER (due IS NOT NULL) OVER (PARTITION BY log_file),
+        epoch(shipped_on)::BIGINT) AS sent
+    FROM (SELECT *, if(sec < epoch(shipped_on) + 86400, sec, NULL) AS due FROM events))"""

@@ -1,33 +1,69 @@
 """Turn log files into a recorded feed, so that streaming jobs can be tried on past traffic."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.functions import grammar
-from logwake.functions.times import DAY, MINUTE, period_number
+from logwake.functions.times import DAY, MINUTE, period_number, utc_date
+from logwake.operators.joins import as_lookup
 from logwake.operators.ordered import with_running
+from logwake.storage import materialize
 
 BATCH_SECONDS = 15 * MINUTE
 
+# A block of a file spans 2 to the power of this many line ids.
+_BLOCK_BITS = 16
+
 
 def paced_feed(lines: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """The rows of ``log_feed`` that sending every file of ``access_log`` in real time would give.
 
     A file is sent in order, and each line waits until its own time has come. So a line arrives at
     the latest time seen in its file so far: one that is out of order is late by just that much,
-    and one without a time follows its predecessor. Lines ahead of a file's first readable time
-    arrive when the file was shipped.
+    and one without a time follows its predecessor. A time after the day of shipping comes from a
+    wrong clock and counts as none. Lines ahead of a file's first time arrive with it, and a file
+    without any arrives when it was shipped.
+
+    What each block inherits is worked out from the times alone, so the text is shuffled once.
     """
-    stamped = lines.withColumn("time_text", grammar.status_event_time_text())
-    sent = with_running(
-        stamped, ["log_file"], ["line_id"], maxima={"sent_at": grammar.log_time("time_text")}
+    stamped = lines.withColumn("time", grammar.status_event_time_text())
+    stamped = stamped.withColumn("time", grammar.log_time("time")).withColumns(
+        {
+            "time": F.when(utc_date("time") <= F.col("shipped_on"), F.col("time")),
+            "block": F.shiftright("line_id", _BLOCK_BITS),
+        }
     )
+    seeded = stamped.unionByName(_clocks_at_block_starts(stamped), allowMissingColumns=True)
+    sent_at = F.max("time").over(Window.partitionBy("log_file", "block").orderBy("line_id"))
     shipped_at = F.timestamp_seconds(F.unix_date("shipped_on").cast("bigint") * DAY)
-    received_at = F.coalesce("sent_at", shipped_at)
-    return sent.select(
+    sent = seeded.withColumn("received_at", F.coalesce(sent_at, shipped_at))
+    return sent.where(F.isnotnull("line_id")).select(
         F.col("line_id").alias("msg_id"),
-        period_number(received_at, batch_seconds).cast("int").alias("batch_no"),
-        received_at.alias("received_at"),
+        period_number("received_at", batch_seconds).cast("int").alias("batch_no"),
+        "received_at",
         "server",
         "value",
     )
+
+
+def _clocks_at_block_starts(stamped: DataFrame) -> DataFrame:
+    """Per block: the latest ``time`` of the blocks before it, or else the first of its file."""
+    first_line = F.when(F.isnotnull("time"), F.col("line_id"))
+    blocks = materialize(
+        stamped.groupBy("log_file", "block").agg(
+            F.max("time").alias("latest"),
+            F.min_by("time", first_line).alias("opening"),
+            F.min(first_line).alias("line_id"),
+        )
+    )
+    openings = blocks.groupBy("log_file").agg(F.min_by("opening", "line_id").alias("opening"))
+    ends = F.posexplode(F.array(F.lit(None), "latest")).alias("end", "time")
+    clocks = with_running(
+        blocks.select("log_file", "block", ends),
+        ["log_file"],
+        ["block", "end"],
+        F.shiftright("block", 24),
+        maxima={"clock": F.col("time")},
+    )
+    starts = clocks.where("end = 0").join(as_lookup(openings), "log_file")
+    return starts.select("log_file", "block", F.coalesce("clock", "opening").alias("time"))

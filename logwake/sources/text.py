@@ -1,16 +1,18 @@
 """Raw log lines from files or a TCP feed, always in a column named ``value``."""
 
+import re
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.functions.times import utc_date
+from logwake.storage import Folder
 
 SOCKET_SCHEME = "tcp"
 
-# By default, web07-2025-10-20.log was written by web07.
-SERVER_PATTERN = r"^([^-.]*)"
+# By default, web07-2025-10-20.log and web07/access.log were both written by web07.
+SERVER_PATTERN = r"^([^/]*(?=/)|[^-.]*)"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -23,15 +25,13 @@ def read_log_files(
 ) -> DataFrame:
     """Lines with their origin, in the layout of the ``access_log`` table.
 
-    The server is the first group of ``server_pattern`` in the file's name, and a file counts as
-    shipped when it was last modified. Spark reads the splits of a file in order, so ``line_id``
-    rises through each file.
+    A file is named by its path below the source, and the server is the first group of
+    ``server_pattern`` in that. A file counts as shipped when it was last modified. Spark reads the
+    splits of a file in order, so ``line_id`` rises through each file.
     """
-    name = F.col("_metadata.file_name")
     return read_lines(spark, path).select(
         F.monotonically_increasing_id().alias("line_id"),
-        name.alias("log_file"),
-        F.regexp_extract(name, server_pattern, 1).alias("server"),
+        *_origin(spark, path, server_pattern),
         utc_date("_metadata.file_modification_time").alias("shipped_on"),
         "value",
     )
@@ -52,10 +52,15 @@ def watch_options(files_per_batch: int | None = None) -> dict[str, str]:
     return {"recursiveFileLookup": "true", "maxFileAge": "36500d", **limit}
 
 
-def stream_files(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files as they appear under a folder, with the file's name as ``log_file``."""
+def stream_files(
+    spark: SparkSession,
+    path: str,
+    files_per_batch: int | None = None,
+    server_pattern: str = SERVER_PATTERN,
+) -> DataFrame:
+    """The lines of files as they appear under a folder, with their ``log_file`` and ``server``."""
     lines = spark.readStream.load(path, format="text", **watch_options(files_per_batch))
-    return lines.select(F.col("_metadata.file_name").alias("log_file"), "value")
+    return lines.select(*_origin(spark, path, server_pattern), "value")
 
 
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
@@ -80,3 +85,12 @@ def stream_lines(spark: SparkSession, source: str, files_per_batch: int | None =
     if not address.hostname or not address.port:
         raise ValueError(f"Expected {SOCKET_SCHEME}://host:port, got {source!r}.")
     return stream_socket(spark, address.hostname, address.port)
+
+
+def _origin(spark: SparkSession, source: str, server_pattern: str) -> tuple[Column, Column]:
+    """A row's file, relative to the source's last folder ahead of any wildcard, and its server."""
+    root = re.sub(r"[^/]*[*?\[{].*", "", source) or "."
+    leading = rf"^[^:]*:(?://[^/]*)?(?:/[^/]+){{{Folder(spark, root).depth()}}}/"
+    encoded = F.regexp_replace("_metadata.file_path", leading, "")
+    name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return name.alias("log_file"), F.regexp_extract(name, server_pattern, 1).alias("server")

@@ -6,15 +6,16 @@ from logwake.analyses import incidents, reliability, security, traffic
 from logwake.operators.parsing import parse_requests
 from logwake.sources.pacing import paced_feed
 from logwake.sources.tables import SCHEMAS
-from tests.logs import ORIGIN, frame, line, requests_frame, rows_of
+from tests.logs import ORIGIN, at, frame, line, requests_frame, rows_of
 
 HOUR = 3600
 
 
 def log_of(spark, **servers):
-    """One log file per server, shipped at the origin."""
+    """One log file per server, shipped on the day after the origin."""
     values = [(server, value) for server, lines in servers.items() for value in lines]
-    rows = [(n, f"{name}.log", name, ORIGIN.date(), text) for n, (name, text) in enumerate(values)]
+    shipped = at(24 * HOUR).date()
+    rows = [(n, f"{name}.log", name, shipped, text) for n, (name, text) in enumerate(values)]
     return frame(spark, rows, SCHEMAS["access_log"])
 
 
@@ -22,10 +23,18 @@ def test_a_paced_line_waits_for_its_time_and_never_overtakes(spark):
     lines = log_of(spark, web1=["junk", line(899), line(905), line(890), None], web2=[line(10)])
     first_batch = int(ORIGIN.timestamp()) // 900
     feed = paced_feed(lines).selectExpr("msg_id", f"batch_no - {first_batch}", "received_at")
-    expected = [(0, 0), (0, 899), (1, 905), (1, 905), (1, 905), (0, 10)]
+    expected = [(0, 899), (0, 899), (1, 905), (1, 905), (1, 905), (0, 10)]
     assert [row[1:] for row in rows_of(feed)] == expected
 
 
+@pytest.mark.parametrize("id_step", [1, 40_000, 2**45])
+def test_a_line_from_the_future_delays_nothing_however_ids_are_spread(spark, id_step):
+    future = line(10 * 365 * 24 * HOUR)
+    lines = log_of(spark, web1=["junk", future, line(9), future, line(5), line(20)], web2=["junk"])
+    feed = paced_feed(lines.withColumn("line_id", lines.line_id * id_step))
+    assert [row[2] for row in rows_of(feed)] == [9, 9, 9, 9, 9, 20, 24 * HOUR]
+
+
 def test_an_incident_is_blamed_on_what_is_usually_quiet(spark):
     busy = [line(-HOUR)] * 92 + [line(0, 500)] * 3 + [line(60, 500)] * 2
     quiet = [line(61, 503, url=f"/order/{number}") for number in range(3)]

@@ -5,7 +5,7 @@ import gzip
 
 import pytest
 
-from logwake.analyses import status
+from logwake.analyses import quality, status
 from logwake.analyses.releases import errors_by_release
 from logwake.jobs import audience, incremental, landing, reports, retention
 from logwake.jobs.backfill import backfill_error_windows
@@ -148,32 +148,46 @@ def test_counts_are_added_once_even_across_a_stop(spark, tmp_path, target, stop_
     assert run(3) == [(1, 200, 1), (1, 404, 1), (2, 200, 2), (2, 404, 1), (3, 200, 2), (3, 404, 1)]
 
 
-def test_expiry_keeps_totals_across_a_stop_and_late_lines(spark, target, stop_after_next_write):
-    def totals():
-        return rows_of(retention.daily_totals(spark, "detail", target))
-
-    store = landing.land_requests(requests_frame(spark, [line(0), line(1), line(DAY)]), target)
-    retention.register_table(store, "detail")
-    files = data_files(store.path)
-
-    with stop_after_next_write():
-        retention.expire_dates(spark, "detail", target, SECOND)
-    assert spark.table("detail").count() == 3
-    assert retention.expire_dates(spark, "detail", target, SECOND) == [FIRST]
-    assert retention.expire_dates(spark, "detail", target, SECOND) == []
-    assert totals() == [(FIRST, 200, "summary", 2, 20), (SECOND, 200, "detail", 1, 10)]
-    assert data_files(store.path) == files
-
-    store.replace_partitions(landing.with_log_date(requests_frame(spark, [line(2)])))
-    retention.register_table(store, "detail")
-    assert retention.expire_dates(spark, "detail", target, THIRD) == [FIRST, SECOND]
-    assert totals() == [(FIRST, 200, "summary", 3, 30), (SECOND, 200, "summary", 1, 10)]
-
-
-def test_expiry_refuses_a_table_whose_files_it_would_delete(spark, target):
-    spark.sql("CREATE TABLE managed (code int) USING parquet PARTITIONED BY (log_date date)")
-    with pytest.raises(ValueError, match="not external"):
-        retention.expire_dates(spark, "managed", target, SECOND)
+def test_expiry_keeps_totals_across_a_stop_and_a_second_landing(spark, target, monkeypatch):
+    def land():
+        return landing.land_requests(requests_frame(spark, [line(0), line(1), line(DAY)]), target)
+
+    detail = land()
+    files = data_files(detail.path)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(ParquetStore, "expire_before", lambda *_: 1 / 0)
+        retention.expire_dates(detail, SECOND)
+    assert [row[2:4] for row in rows_of(retention.daily_totals(detail))] == [("detail", 2), ("detail", 1)]
+
+    assert retention.expire_dates(detail, SECOND) == [str(FIRST)]
+    assert retention.expire_dates(detail, SECOND) == []
+    assert data_files(detail.path) == files
+    elsewhere = ParquetStore(spark.newSession(), target, landing.REQUESTS)
+    assert rows_of(elsewhere.read().select("log_date")) == [(SECOND,)]
+
+    expected = [(FIRST, 200, "summary", 2, 20), (SECOND, 200, "detail", 1, 10)]
+    assert rows_of(retention.daily_totals(land())) == expected
+    retention.expire_dates(detail, SECOND)
+    assert rows_of(retention.daily_totals(detail)) == expected
+
+
+def test_an_earlier_cutoff_brings_no_date_back_and_untimed_requests_stay(spark, target):
+    values = [line(0), line(DAY), line(0).replace("Oct", "Okt")]
+    detail = landing.land_requests(requests_frame(spark, values), target)
+    for cutoff in (SECOND, THIRD, FIRST):
+        retention.expire_dates(detail, cutoff)
+    tiers = retention.daily_totals(detail).select("log_date", "tier", "requests")
+    assert rows_of(tiers) == [(None, "detail", 1), (FIRST, "summary", 1), (SECOND, "summary", 1)]
+
+
+@pytest.mark.parametrize("source", ["logs", "logs/", "logs/*/access.log"])
+def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path, source):
+    for server in ("web1", "web 2+é%"):
+        write_log(tmp_path / "logs" / server / "access.log", [line(0)])
+    lines = text.read_log_files(spark, f"{tmp_path}/{source}")
+    assert rows_of(lines.select("server")) == [("web 2+é%",), ("web1",)]
+    audit = quality.log_file_audit(lines).select("log_file", "repeats")
+    assert rows_of(audit) == [("web 2+é%/access.log", 0), ("web1/access.log", 0)]
 
 
 def test_backfill_replaces_counts_even_by_smaller_ones(spark, target):
