@@ -8,75 +8,99 @@ from pyspark.sql import functions as F
 
 from logwake.functions.times import HOUR, period_number
 from logwake.operators.parsing import timed
+from logwake.storage import materialize
 
 DAY_HOURS = 24
-WEEK_HOURS = 7 * DAY_HOURS
+WEEK_DAYS = 7
+WEEK_HOURS = WEEK_DAYS * DAY_HOURS
 
-# Leading days that together hold less than this share of the history come from before logging
-# began, or from wrong clocks, and say nothing about the level of traffic.
-_WARM_UP_SHARE = 0.005
+# A day with a share of the usual traffic is believed by that share to this power, so that the
+# stray lines of a wrong clock weigh next to nothing.
+_DOUBT = 5
 
 
 def traffic_forecast(
-    requests: DataFrame,
-    cutoff: datetime.date,
-    horizon_hours: int = WEEK_HOURS,
-    history_weeks: int = 8,
+    requests: DataFrame, cutoff: datetime.date, horizon_hours: int = WEEK_HOURS
 ) -> DataFrame:
     """The ``actual`` and ``forecast`` requests of each hour from midnight UTC of ``cutoff`` on.
 
-    A forecast is the level of its weekday times the share of its hour in the day. Levels are means
-    in which each week counts twice as much as the one before. Shares are medians over days, so
-    that one burst does not repeat forever, smoothed over neighbouring hours.
+    A forecast is the level of its weekday times the share of its hour in the day, both learned
+    from all earlier requests. Levels are means in which a week counts less the older it is. Shares
+    are medians over days, so that one burst does not repeat forever, smoothed over neighbouring
+    hours.
 
-    The log is reduced to hourly counts in one pass. All later steps work on one row per hour of
-    history and horizon, about 1,500 with the defaults.
+    The log is reduced to hourly counts in one pass. All later steps work on those, so their size
+    depends on the calendar and not on the traffic.
     """
     origin = calendar.timegm(cutoff.timetuple()) // HOUR
-    hour, actual = F.col("hour"), F.col("actual")
-    first, end = -history_weeks * WEEK_HOURS, horizon_hours + DAY_HOURS
-    counts = (
-        timed(requests)
-        .groupBy((period_number("event_time", HOUR) - origin).alias("hour"))
-        .agg(F.count("*").alias("actual"))
-        .where(hour.between(first, end))
-    )
-    grid = requests.sparkSession.range(first, end, numPartitions=1).toDF("hour")
-    series = grid.join(F.broadcast(counts), "hour", "left").fillna(0)
-
-    predicted = _with_level(_with_hour_share(_with_known_days(series)))
-    return predicted.where(hour.between(0, horizon_hours - 1)).select(
-        F.timestamp_seconds((hour + origin) * HOUR).alias("start_time"),
-        actual,
-        (F.col("level") * F.col("hour_share")).alias("forecast"),
+    hour = F.col("hour")
+    counts = timed(requests).groupBy((period_number("event_time", HOUR) - origin).alias("hour"))
+    counts = materialize(counts.agg(F.count("*").alias("actual")))
+    days = _past_days(counts.where(hour < 0))
+    places = {"weekday": F.floor(hour / DAY_HOURS) % WEEK_DAYS, "clock": hour % DAY_HOURS}
+    return (
+        requests.sparkSession.range(horizon_hours, numPartitions=1)
+        .toDF("hour")
+        .withColumns(places)
+        .join(F.broadcast(counts.where(hour.between(0, horizon_hours))), "hour", "left")
+        .join(F.broadcast(_levels(days)), "weekday", "left")
+        .join(F.broadcast(_hour_shares(days)), "clock", "left")
+        .select(
+            F.timestamp_seconds((hour + origin) * HOUR).alias("start_time"),
+            F.zeroifnull("actual").alias("actual"),
+            F.zeroifnull(F.col("level") * F.col("share")).alias("forecast"),
+        )
     )
 
 
-def _with_known_days(series: DataFrame) -> DataFrame:
-    """Add ``day`` and, on the days to learn from, ``day_total``."""
-    past = F.sum(F.when(F.col("hour") < 0, F.col("actual")))
-    warmed_up = past.over(Window.orderBy("day")) > past.over(Window.partitionBy()) * _WARM_UP_SHARE
-    return series.withColumn("day", F.floor(F.col("hour") / DAY_HOURS)).withColumn(
-        "day_total", F.when(warmed_up, past.over(Window.partitionBy("day")))
+def _past_days(counts: DataFrame) -> DataFrame:
+    """Each ``day`` with traffic: its ``total``, its counts ``by_clock`` hour, and its ``belief``."""
+    hours = F.collect_list(F.struct(F.pmod("hour", F.lit(DAY_HOURS)), "actual"))
+    days = counts.groupBy(F.floor(F.col("hour") / DAY_HOURS).alias("day")).agg(
+        F.sum("actual").alias("total"), F.map_from_entries(hours).alias("by_clock")
     )
+    usual = F.percentile("total", 0.5, F.col("total")).over(Window.partitionBy())
+    return days.withColumn("belief", F.least(F.col("total") / usual, F.lit(1.0)) ** _DOUBT)
 
 
-def _with_hour_share(series: DataFrame) -> DataFrame:
-    """Add the ``hour_share`` of each hour of the day; flat if the history shows no rhythm."""
-    same_hour = Window.partitionBy(F.pmod("hour", F.lit(DAY_HOURS)))
-    nearby = Window.orderBy("hour").rowsBetween(-1, 1)
-    typical = F.zeroifnull(F.percentile(F.try_divide("actual", "day_total"), 0.5).over(same_hour))
-    smooth = (F.sum("typical").over(nearby) + F.col("typical")) / 4
-    whole_day = F.avg("typical").over(Window.partitionBy()) * DAY_HOURS
-    share = F.coalesce(F.try_divide(smooth, whole_day), F.lit(1 / DAY_HOURS))
-    return series.withColumn("typical", typical).withColumn("hour_share", share)
-
+def _levels(days: DataFrame) -> DataFrame:
+    """Each weekday's ``level``; one that was never seen gets the level of all days.
 
-def _with_level(series: DataFrame) -> DataFrame:
-    """Add each weekday's ``level``; one that was never seen gets the level of all days."""
-    weight = F.when(F.isnotnull("day_total"), F.pow(F.lit(2), F.floor(F.col("day") / 7)))
+    Silent days count as zero, unless a whole week is silent, which means that logs are missing.
+    """
+    day, in_order = F.col("day"), Window.orderBy("day")
+    gap = F.zeroifnull(F.lead(day).over(in_order)) - day
+    spans = days.select(
+        "*",
+        F.when(gap <= WEEK_DAYS, gap).otherwise(1).alias("span"),
+        F.least("belief", F.lead("belief").over(in_order)).alias("gap_belief"),
+    )
+    step = F.col("step")
+    belief = F.when(step == 0, F.col("belief")).otherwise(F.col("gap_belief"))
+    weighted = spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
+        F.pmod(day + step, F.lit(WEEK_DAYS)).alias("own_weekday"),
+        F.when(step == 0, F.col("total")).otherwise(0).alias("total"),
+        (belief / F.floor((day + step) / WEEK_DAYS) ** 2).alias("weight"),
+        F.explode(F.sequence(F.lit(0), F.lit(WEEK_DAYS - 1))).alias("weekday"),
+    )
+    same_weekday = F.when(F.col("own_weekday") == F.col("weekday"), F.col("weight"))
     means = (
-        F.try_divide(F.sum(weight * F.col("day_total")).over(days), F.sum(weight).over(days))
-        for days in (Window.partitionBy(F.pmod("day", F.lit(7))), Window.partitionBy())
+        F.try_divide(F.sum(weight * F.col("total")), F.sum(weight))
+        for weight in (same_weekday, F.col("weight"))
     )
-    return series.withColumn("level", F.coalesce(*means, F.lit(0.0)))
+    return weighted.groupBy("weekday").agg(F.coalesce(*means).alias("level"))
+
+
+def _hour_shares(days: DataFrame) -> DataFrame:
+    """The ``share`` of each ``clock`` hour in a day; flat if the history shows no rhythm."""
+    clock = F.col("clock")
+    hours = days.withColumn("clock", F.explode(F.sequence(F.lit(0), F.lit(DAY_HOURS - 1))))
+    share = F.zeroifnull(F.col("by_clock")[clock]) / F.col("total")
+    typical = F.percentile(share, 0.5, F.ceil(100 * F.col("belief") ** (1 / _DOUBT)))
+    hours = hours.groupBy("clock").agg(typical.alias("typical"))
+    whole_day = Window.partitionBy()
+    profile = F.map_from_entries(F.collect_list(F.struct("clock", "typical")).over(whole_day))
+    smooth = sum(F.col("profile")[F.pmod(clock + step, F.lit(DAY_HOURS))] for step in (-1, 0, 0, 1))
+    share = F.try_divide(smooth / 4, F.sum("typical").over(whole_day))
+    hours = hours.withColumn("profile", profile)
+    return hours.select("clock", F.coalesce(share, F.lit(1 / DAY_HOURS)).alias("share"))

@@ -113,6 +113,24 @@ def test_the_forecast_learns_a_weekly_rhythm_despite_a_wrong_clock(spark):
     assert [row[2] for row in rows_of(predicted)] == pytest.approx(expected)
 
 
+def test_old_history_shapes_the_forecast(spark):
+    def predicted(values):
+        rows = rows_of(forecast.traffic_forecast(requests_frame(spark, values), ORIGIN.date()))
+        return [row[2] for row in rows]
+
+    old = [line(day * DAY + hour * 3600) for day in range(-80, -58) for hour in range(24)] * 3
+    recent = [line(day * DAY + hour * 3600) for day in range(-7, 0) for hour in range(24)] * 2
+    assert predicted(old) == pytest.approx([3] * 168)
+    assert all(2.1 < hour < 2.5 for hour in predicted(old + recent))
+
+
+def test_a_weekday_that_is_always_silent_is_forecast_as_silent(spark):
+    values = [line(day * DAY) for day in range(-14, 0) if day % 7 != 6]
+    predicted = rows_of(forecast.traffic_forecast(requests_frame(spark, values), ORIGIN.date()))
+    days = [sum(row[2] for row in predicted[hour : hour + 24]) for hour in range(0, 168, 24)]
+    assert days == pytest.approx([1] * 6 + [0])
+
+
 def test_recommendations_beat_popularity_and_ignore_the_future(spark, shop_dir):
     views = exact(
         shop_dir, f"SELECT DISTINCT ip, product, log_date < {CUTOFF} AS early FROM product_views"
