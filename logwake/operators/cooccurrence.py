@@ -1,44 +1,29 @@
-"""Exact top-k co-occurrence, as a tiled product of sparse matrices.
+"""Exact top-k co-occurrence, in work that a few crawlers do not make quadratic.
 
-Joining a member's items with each other costs the square of their number in shuffled rows, and a
-crawler holds the whole catalogue. Here the items are hashed into blocks, and a *tile* is a pair of
-blocks. A member sends each tile two short lists of indexes. The tile's task streams those lists
-into a counter of fixed size and returns only the best ``k`` per item, so pairs of items exist
-only as cells of that counter. No member or item is capped or left out.
+A member with the whole catalogue relates every item to every other. Such *heavy* members are not
+counted pair by pair: each is a bit in a mask on its items. Pairs that share an ordinary member are
+counted in tiles, with the common bits added. All other pairs score by their masks alone, so the
+first few items of each mask can stand for the rest. No member or item is capped or left out.
 """
 
-import math
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwake.operators.joins import broadcast_if_small, total_bytes
+from logwake.functions.measures import sum_or_zero
+from logwake.operators import tiles
+from logwake.operators.joins import as_lookup
 from logwake.operators.ranking import top_per_group
-from logwake.session import shuffle_partitions
-from logwake.storage import materialize, materialize_and_measure
-
-# Items per block on average; a tile's counter then takes 2 to 18 MB.
-BLOCK_ITEMS = 1500
-
-# A member's blocks meet in bands of about this many, so a crawler's tiles come from many tasks.
-_BAND_BLOCKS = 16
-
-# A pair of lists with more cells than this is added row by row; smaller pairs are added together.
-_DENSE_CELLS = 512
+from logwake.storage import materialize
 
-_BEST_SCHEMA = "block long, index long, other_block long, other_index long, shared long"
+# The numbers of heavy members that are considered. A mask has room for the last.
+_HEAVY_CHOICES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 48, 63)
 
-# Tasks get this module's code with their closure, so executors need not have the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A member with fewer items than fill this many blocks is cheap enough to count in tiles.
+_HEAVY_BLOCKS = 2
 
 
 def top_cooccurrences(
-    memberships: DataFrame, k: int, min_shared: int = 1, block_items: int = BLOCK_ITEMS
+    memberships: DataFrame, k: int, min_shared: int = 1, block_items: int = tiles.BLOCK_ITEMS
 ) -> DataFrame:
     """For rows of ``member`` and ``item``: each item's ``k`` others with the most shared members.
 
@@ -46,121 +31,65 @@ def top_cooccurrences(
     members of either). Ties go to the smaller ``other``.
     """
     memberships = materialize(memberships.select("member", "item").distinct())
-    items, measured = _indexed_items(memberships, min_shared, block_items)
-    width, counter_type = measured.width, np.min_scalar_type(measured.most_members)
-
-    def best_in_tile(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        block, other_block = (part.as_py() for part in key)
-        counts = np.zeros((width, width), dtype=counter_type)
-        for batch in batches:
-            _add_outer_products(counts, batch["indexes"], batch["other_indexes"])
-        if block == other_block:
-            np.fill_diagonal(counts, 0)
-        else:
-            yield from _best_cells(counts.T, other_block, block, k, min_shared)
-        yield from _best_cells(counts, block, other_block, k, min_shared)
-
-    # A tile's work far exceeds its bytes, so the number of tasks is not left to their size.
-    tile = ["block", "other_block"]
-    tasks = min(shuffle_partitions(memberships.sparkSession), math.comb(measured.blocks + 1, 2))
-    tiles = _tile_inputs(memberships, items).repartition(tasks, *tile).groupBy(*tile)
-    others = items.select(*(F.col(name).alias(f"other_{name}") for name in items.columns))
-    named = (
-        tiles.applyInArrow(best_in_tile, _BEST_SCHEMA)
-        .join(others, ["other_block", "other_index"])
-        .withColumnRenamed("other_item", "other")
-    )
-    top = top_per_group(named, ["block", "index"], [F.desc("shared"), "other"], k)
+    heavy = _heavy_members(memberships, k, _HEAVY_BLOCKS * block_items)
+    items = materialize(_items(memberships, heavy).where(F.col("members") >= min_shared))
+    is_heavy = F.col("member").isin(heavy)
+    pairs = tiles.best_pairs(memberships.where(~is_heavy), items, k, min_shared, block_items)
+    if heavy:
+        leaders = materialize(top_per_group(items.where("mask != 0"), ["mask"], ["item"], k + 1))
+        unmasked = leaders.withColumn("mask", F.lit(0))
+        among = tiles.best_pairs(memberships.where(is_heavy), unmasked, k, min_shared, block_items)
+        pairs = _best(pairs, k).drop("position").union(_by_mask(items, leaders, _best(among, k)))
+        pairs = pairs.groupBy("item", "other").agg(F.max("shared").alias("shared"))
+
+    sizes = as_lookup(items.select("item", "members"))
     either = F.col("members") + F.col("other_members") - F.col("shared")
-    return top.join(items, ["block", "index"]).select(
-        "item", "position", "other", "shared", (F.col("shared") / either).alias("overlap")
+    return (
+        _best(pairs.where(F.col("shared") >= min_shared), k)
+        .join(sizes, "item")
+        .join(sizes.toDF("other", "other_members"), "other")
+        .select("item", "position", "other", "shared", (F.col("shared") / either).alias("overlap"))
     )
 
 
-def _indexed_items(
-    memberships: DataFrame, min_shared: int, block_items: int
-) -> tuple[DataFrame, Row]:
-    """The items with enough ``members``, each with a ``block`` and its sorted ``index`` in it.
+def _heavy_members(memberships: DataFrame, k: int, least_items: int) -> list:
+    """So many of the largest members that the fewest pairs are left to count.
 
-    Also returns the number of ``blocks``, their largest ``width`` and an item's ``most_members``.
+    Each further one splits the masks, which lets more items lead one.
     """
-    counts = memberships.groupBy("item").agg(F.count("*").alias("members"))
-    items, measured = materialize_and_measure(
-        counts.where(F.col("members") >= min_shared), total=F.count("*")
-    )
-    # A small catalogue is still cut finely enough to give every core a few tiles.
-    cores = memberships.sparkSession.sparkContext.defaultParallelism
-    blocks = max(math.ceil(measured.total / block_items), math.ceil(math.sqrt(4 * cores)))
-    blocked = items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
-    index = F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1
-    indexed = blocked.withColumn("index", index)
-    indexed, measured = materialize_and_measure(
-        indexed,
-        blocks=F.zeroifnull(F.max("block")) + 1,
-        width=F.zeroifnull(F.max("index")) + 1,
-        most_members=F.zeroifnull(F.max("members")),
-        bytes=total_bytes(indexed),
-    )
-    return broadcast_if_small(indexed, measured.bytes), measured
-
-
-def _tile_inputs(memberships: DataFrame, items: DataFrame) -> DataFrame:
-    """Per member and tile on or above the diagonal, its ``indexes`` and ``other_indexes``."""
-    bands = F.ceil(F.count("*").over(Window.partitionBy("member")) / _BAND_BLOCKS)
-    lists = materialize(
-        memberships.join(items, "item")
-        .groupBy("member", "block")
-        .agg(F.collect_list("index").alias("indexes"))
-        .withColumn("bands", bands)
-        .repartition("member", "block")
-    )
-    own, every = F.pmod("block", "bands"), F.explode(F.sequence(F.lit(0), F.col("bands") - 1))
-    copies = lists.select("member", "block", "indexes", own, every)
-    rows = copies.toDF("member", "block", "indexes", "band", "other_band")
-    columns = copies.toDF("member", "other_block", "other_indexes", "other_band", "band")
-
-    block, other_block = F.col("block"), F.col("other_block")
-    useful = (block < other_block) | ((block == other_block) & (F.size("indexes") > 1))
-    meeting = ["member", "band", "other_band"]
-    return rows.join(columns, meeting).where(useful).drop(*meeting)
-
-
-def _add_outer_products(counts: np.ndarray, rows: pa.ListArray, columns: pa.ListArray) -> None:
-    """For each pair of index lists, add 1 to every cell in those rows and columns."""
-    heights, widths = rows.value_lengths().to_numpy(), columns.value_lengths().to_numpy()
-    dense = heights.astype(np.int64) * widths > _DENSE_CELLS
-    for pair in np.flatnonzero(dense):
-        ones = np.zeros_like(counts[0])
-        ones[columns[pair].values.to_numpy()] = 1
-        counts[rows[pair].values.to_numpy()] += ones
-
-    sparse = np.flatnonzero(~dense)
-    owners = np.repeat(sparse, heights[sparse])
-    cell_rows = np.repeat(rows.take(sparse).flatten().to_numpy(), widths[owners])
-    np.add.at(counts, (cell_rows, columns.take(owners).flatten().to_numpy()), 1)
-
-
-def _best_cells(
-    counts: np.ndarray, block: int, other_block: int, k: int, min_shared: int
-) -> Iterator[pa.RecordBatch]:
-    """Each row's ``k`` largest cells of at least ``min_shared``; ties go to the smaller column."""
-    floor = max(min_shared, 1)
-    rows = np.flatnonzero(counts.max(axis=1) >= floor)
-    left, places = counts[rows], np.arange(len(rows))
-    for _ in range(k):
-        columns = left.argmax(axis=1)
-        shared = left[places, columns].astype(np.int64)
-        left[places, columns] = 0
-        cells = {
-            "block": np.full(len(rows), block),
-            "index": rows,
-            "other_block": np.full(len(rows), other_block),
-            "other_index": columns,
-            "shared": shared,
-        }
-        enough = shared >= floor
-        if not enough.any():
-            return
-        yield pa.record_batch(cells).filter(enough)
+    sizes = memberships.groupBy("member").count().where(F.col("count") > least_items)
+    largest = sizes.orderBy(F.desc("count"), "member").take(_HEAVY_CHOICES[-1])
+    if not largest:
+        return []
+    members, counts = map(list, zip(*largest))
+    choices = sorted({min(choice, len(members)) for choice in _HEAVY_CHOICES})
+    masks = (F.approx_count_distinct(F.col("mask").bitwiseAND(2**n - 1)) for n in choices)
+    work = {
+        n: sum(min(c, found * (k + 1)) ** 2 for c in counts[:n]) + sum(c**2 for c in counts[n:])
+        for n, found in zip(choices, _items(memberships, members).agg(*masks).first())
+    }
+    return members[: min(work, key=work.get)]
+
+
+def _items(memberships: DataFrame, heavy: list) -> DataFrame:
+    """Each item's number of ``members``, and the ``mask`` of the heavy ones among them."""
+    mask = sum_or_zero(_bit(heavy)).alias("mask")
+    return memberships.groupBy("item").agg(F.count("*").alias("members"), mask)
+
+
+def _bit(heavy: list) -> Column:
+    bits = (F.when(F.col("member") == member, 1 << place) for place, member in enumerate(heavy))
+    return F.coalesce(*bits, F.lit(0))
+
+
+def _by_mask(items: DataFrame, leaders: DataFrame, among: DataFrame) -> DataFrame:
+    """For every item: the first item with its mask, and the best partners of that one."""
+    firsts = leaders.where("position = 1").select("item", "mask")
+    partners = firsts.join(among, "item").select("mask", "other", "shared")
+    partners = partners.union(firsts.select("mask", "item", F.bit_count("mask")))
+    offered = items.join(as_lookup(partners), "mask")
+    return offered.where("item != other").select("item", "other", "shared")
+
+
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], k)

@@ -7,6 +7,7 @@ short and limits the cost of a lost executor to one step.
 
 import itertools
 from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from logwake.storage import materialize, materialize_and_measure, materialize_as
 # A search that is still going after this many steps is probably following chains.
 _PLAIN_STEPS = 8
 
+# The findings of so many steps are stored as one, which keeps the plans of a long search short.
+_STEPS_PER_FOLD = 12
+
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each node after a fixed number of iterations from a uniform start.
@@ -48,53 +52,74 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 
 def shortest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each reachable ``node``, its ``depth`` from the starts and its least predecessor ``via``.
+    """Each reachable ``node``, its ``depth`` from the starts and its least predecessor ``via``."""
+    edges = materialize(edges.select("source", "target"))
+    found = reduce(DataFrame.union, search_steps(starts, edges))
+    depths = as_lookup(found.groupBy("node").agg(F.min("depth").alias("depth")))
+    arrivals = edges.join(depths.toDF("source", "before"), "source")
+    arrivals = arrivals.groupBy("target", F.col("before") + 1).agg(F.min("source"))
+    return depths.join(arrivals.toDF("node", "depth", "via"), ["node", "depth"], "left")
+
+
+def search_steps(starts: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
+    """The starts, and then step by step the nodes whose ``depth`` has fallen. Only these are stored.
 
-    Every step follows the links of the nodes whose depth has just fallen. A crawler can leave a
-    chain of thousands of pages, so a long search gains shortcuts that double in length. Each
-    stands for a real walk and cannot undercut a true depth: they only save steps.
+    A crawler can leave a chain of thousands of pages, so a long search gains shortcuts that double
+    in length. Each stands for a real walk and cannot undercut a true depth: they only save steps.
     """
-    edges = materialize(edges.select("source", "target"))
     links = edges.withColumn("length", F.lit(1))
-    no_node = F.lit(None).cast(starts.schema["node"].dataType).alias("via")
-    reached = starts.select("node", F.lit(0).alias("depth"), no_node, F.lit(True).alias("fell"))
+    fallen, steps = starts.select("node", F.lit(0).alias("depth")), []
     for step in itertools.count():
-        reached, measured = materialize_and_measure(
-            reached, bytes=total_bytes(reached, among=F.col("fell"))
-        )
+        fallen, measured = materialize_and_measure(fallen, bytes=total_bytes(fallen))
+        yield fallen
         if not measured.bytes:
-            return reached.drop("fell")
+            return
+        steps.append(fallen)
+        known = reduce(DataFrame.union, steps)
+        if len(steps) == _STEPS_PER_FOLD:
+            steps = [known := materialize(known.groupBy("node").agg(F.min("depth").alias("depth")))]
         if step == _PLAIN_STEPS:
-            shortcuts = _shortcuts(edges, reached)
+            shortcuts = _shortcuts(edges, known)
         if step >= _PLAIN_STEPS and (longer := next(shortcuts, None)) is not None:
             links = links.unionByName(longer)
-        frontier = reached.where("fell").select(F.col("node").alias("source"), "depth")
-        onward = links.join(broadcast_if_small(frontier, measured.bytes), "source")
-        reached = _relaxed(reached, onward)
-
-
-def _relaxed(reached: DataFrame, onward: DataFrame) -> DataFrame:
-    """The best of what is known and what the followed links offer, and whether a depth ``fell``."""
-    depth, length = F.col("depth"), F.col("length")
-    offers = onward.select("target", depth + length, F.when(length == 1, F.col("source")))
-    known = reached.select("node", depth, "via", depth.alias("before"))
-    best = F.min(F.struct(depth, F.isnull("via"), "via"))
-    fell = F.coalesce(best["depth"] < F.min("before"), F.lit(True))
-    return (
-        known.union(offers.withColumn("before", F.lit(None)))
-        .groupBy("node")
-        .agg(best["depth"].alias("depth"), best["via"].alias("via"), fell.alias("fell"))
-    )
+        frontier = broadcast_if_small(fallen.toDF("source", "depth"), measured.bytes)
+        offers = links.join(frontier, "source").groupBy("target")
+        offers = offers.agg(F.min(F.col("depth") + F.col("length")).alias("offer"))
+        no_better = (F.col("target") == F.col("node")) & (F.col("offer") >= F.col("depth"))
+        fallen = offers.join(known, no_better, "left_anti").toDF("node", "depth")
 
 
 def _shortcuts(edges: DataFrame, reached: DataFrame) -> Iterator[DataFrame]:
-    """Links of length 2, 4, 8 and so on to the unreached nodes, along one predecessor of each."""
-    parents = edges.groupBy("target").agg(F.min("source").alias("source"))
-    jumps = materialize_as_table(parents.join(reached, F.col("target") == F.col("node"), "anti"))
+    """Links of length 2, 4, 8 and so on to the unreached nodes, along two ways into each.
+
+    A walk never steps straight back, so on a chain with links in both directions it keeps going.
+    """
+    ahead = edges.join(reached, F.col("target") == F.col("node"), "left_anti")
+    # A page that is only entered from the one that it leads back to is no way in.
+    through = _with_way_in(ahead, _two_ways_in(ahead)).where("NOT before <=> target")
+    ways = _two_ways_in(through)
+    steps = ways.select(F.explode(F.array_distinct(F.array("one", "other"))), "source")
+    steps = _with_way_in(steps.toDF("source", "target"), ways)
+    # A jump leads from the end of the ``first`` link to the end of the ``last``.
+    last, first = F.array("source", "target"), F.array("before", "source")
+    jumps = materialize_as_table(steps.select(last.alias("last"), first.alias("first")))
     for doublings in range(1, jumps.count().bit_length()):
-        halves = jumps.toDF("target", "middle").join(jumps.toDF("middle", "source"), "middle")
-        jumps = materialize_as_table(halves.select("target", "source"))
-        yield jumps.withColumn("length", F.lit(2**doublings))
+        halves = jumps.toDF("last", "middle").join(jumps.toDF("middle", "first"), "middle")
+        jumps = materialize_as_table(halves.select("last", "first"))
+        ends = F.col("first")[1].alias("source"), F.col("last")[1].alias("target")
+        yield jumps.select(*ends, F.lit(2**doublings).alias("length"))
+
+
+def _two_ways_in(edges: DataFrame) -> DataFrame:
+    """Each node, as the ``source`` of further links, with ``one`` predecessor and an ``other``."""
+    ways = edges.groupBy("target").agg(F.min("source"), F.max("source"))
+    return as_lookup(ways.toDF("source", "one", "other"))
+
+
+def _with_way_in(edges: DataFrame, ways: DataFrame) -> DataFrame:
+    """Add a node ``before`` each link's source, other than its target if there is a choice."""
+    before = F.when(F.col("one") != F.col("target"), F.col("one")).otherwise(F.col("other"))
+    return edges.join(ways, "source", "left").select("source", "target", before.alias("before"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -53,13 +53,6 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, measured.bytes)
 
 
-def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key no row of ``others`` has. Unlike in a plain join, null equals null."""
-    twins = others.selectExpr(*(f"`{key}` AS `_other_{key}`" for key in keys))
-    same = " AND ".join(f"`{key}` <=> `_other_{key}`" for key in keys)
-    return rows.join(twins, F.expr(same), "left_anti")
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logwake.functions.times import period_number
-from logwake.operators import graphs
+from logwake.operators import graphs, tiles
 from logwake.operators.cooccurrence import top_cooccurrences
 from logwake.operators.funnels import session_funnel
-from logwake.operators.joins import salted_join, without_keys_of
+from logwake.operators.joins import salted_join
 from logwake.operators.ordered import (
     as_of_join,
     sort_key,
@@ -20,7 +20,7 @@ from logwake.operators.ordered import (
     with_running,
     with_trailing_sums,
 )
-from logwake.operators.ranking import exact_percentiles
+from logwake.operators.ranking import exact_percentiles, with_global_rank
 from logwake.operators.sequences import frequent_sequences
 from logwake.operators.sessions import sessionize
 from tests.logs import at, frame, in_order, rows_of
@@ -147,10 +147,10 @@ def test_a_salted_join_equals_a_plain_one(spark, events, how):
     assert rows_of(salted) == rows_of(events.join(lookup, "key", how))
 
 
-def test_a_null_key_removes_its_like(spark, events):
-    others = frame(spark, [(None,), ("hot",), ("a",)], "key string")
-    kept = without_keys_of(events, others, ["key"]).select("key").distinct()
-    assert rows_of(kept) == [("b",), ("single",)]
+def test_a_global_rank_equals_one_window_over_all_rows(events):
+    order = [F.desc("key"), *ORDER]
+    expected = events.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    assert rows_of(with_global_rank(events, order)) == rows_of(expected)
 
 
 @pytest.mark.parametrize("gap", [1, 60, 1800])
@@ -207,7 +207,7 @@ def test_shortening_sessions_keeps_every_sequence_count(spark):
     assert rows_of(found) == in_order((list(p), n) for p, n in counts.items() if n >= 7)
 
 
-@pytest.mark.parametrize(("k", "min_shared", "block_items"), [(3, 2, 1500), (50, 1, 2)])
+@pytest.mark.parametrize(("k", "min_shared", "block_items"), [(3, 2, 1500), (50, 1, 2), (2, 2, 1), (2, 1, 8)])
 def test_top_cooccurrences_equal_all_pairs(spark, k, min_shared, block_items):
     rng = random.Random(2)
     items = [*map(str, range(40)), "é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]
@@ -215,6 +215,7 @@ def test_top_cooccurrences_equal_all_pairs(spark, k, min_shared, block_items):
         (member, item) for member in range(60) for item in rng.choices(items, k=rng.randint(1, 5))
     ]
     rows += [(crawler, item) for crawler in (-1, -2) for item in items] + [(99, "alone")]
+    rows += [(-3, item) for item in items[10:35]] + [(member, "late") for member in (-3, 5, 6)]
     members = collections.defaultdict(set)
     for member, item in rows:
         members[item].add(member)
@@ -230,6 +231,28 @@ def test_top_cooccurrences_equal_all_pairs(spark, k, min_shared, block_items):
     assert rows_of(top_cooccurrences(memberships, k, min_shared, block_items)) == in_order(expected)
 
 
+@pytest.mark.parametrize("catalogue", [4000, 8000])
+def test_crawlers_add_no_pairs_to_count_however_large_the_catalogue(spark, monkeypatch, catalogue):
+    cells, tile_inputs = [], tiles._tile_inputs
+
+    def measured_inputs(*arguments):
+        inputs = tile_inputs(*arguments)
+        cells.append(inputs.agg(F.sum(F.size("entries") * F.size("other_entries"))).first()[0])
+        return inputs
+
+    monkeypatch.setattr(tiles, "_tile_inputs", measured_inputs)
+    viewers = F.explode(F.array(F.lit(-1), F.lit(-2), F.floor(F.col("id") / 2)))
+    memberships = spark.range(catalogue).select(viewers, "id").toDF("member", "item")
+    found = top_cooccurrences(memberships, 3, 2).select("item", "position", "other", "shared")
+    expected = [
+        (item, position, other, 3 if position == 1 else 2)
+        for item in range(catalogue)
+        for position, other in enumerate([item ^ 1, *((2, 3) if item < 2 else (0, 1))], start=1)
+    ]
+    assert rows_of(found) == expected
+    assert sum(cells) < 2 * catalogue
+
+
 def test_page_rank_spreads_dead_ends_evenly(spark):
     shares = {(0, 1): 0.75, (0, 2): 0.25, (1, 0): 1.0, (3, 2): 1.0}
     scores = [0.2] * 5
@@ -266,6 +289,18 @@ def test_shortcuts_cross_long_chains_without_changing_any_depth(spark):
     assert rows_of(found) == sorted((node, *way) for node, way in expected.items())
 
 
+def test_chains_with_links_in_both_directions_take_logarithmically_many_steps(spark):
+    shuffled = random.Random(5).sample(range(3000, 4000), 1000)
+    chains = [[0, *names] for names in (range(1, 1001), range(2999, 1999, -1), shuffled)]
+    pairs = [pair for chain in chains for pair in itertools.pairwise(chain)]
+    pairs += [(page, -page) for page in shuffled]
+    edges = edge_frame(spark, [*pairs, *((target, source) for source, target in pairs)])
+    steps = list(itertools.islice(graphs.search_steps(spark.range(1).toDF("node"), edges), 40))
+    assert len(steps) <= 25
+    depths = dict(row for step in steps for row in rows_of(step))
+    assert all(depths[page] == depth for chain in chains for depth, page in enumerate(chain))
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain, star = list(range(300)), list(range(1000, 1200))
     pairs = [*itertools.pairwise(chain), *((star[0], n) for n in star), (7, 6), (5000, 5000)]
