@@ -70,7 +70,8 @@ def log_file_audit(lines: DataFrame) -> DataFrame:
     """Per ``log_file``: its lines, requests, untimed requests, repeats, and steps back in time.
 
     A file is never put in order as a whole. Each line starts as a *stretch* of its own, and
-    neighbouring stretches are folded into longer ones until one is left.
+    neighbouring stretches are folded into longer ones until one is left. Repeats are told by a
+    cryptographic digest, so no text is shuffled.
     """
     time = F.col("event_time")
     stretches = inspect_lines(lines).select(
@@ -86,8 +87,9 @@ def log_file_audit(lines: DataFrame) -> DataFrame:
         stretches = _fold(stretches.withColumn("parent", F.shiftright("place", bits)))
     files = _fold(stretches.withColumn("parent", F.lit(0)))
 
-    repeats = (F.count("value") - F.count_distinct("value")).alias("repeats")
-    return files.join(lines.groupBy("log_file").agg(repeats), "log_file").select(
+    digests = lines.select("log_file", F.unhex(F.sha2("value", 224)).alias("digest"))
+    repeats = (F.count("digest") - F.count_distinct("digest")).alias("repeats")
+    return files.join(digests.groupBy("log_file").agg(repeats), "log_file").select(
         "log_file",
         "lines",
         "requests",

@@ -8,9 +8,11 @@ from logwake.functions.measures import is_error, leader
 from logwake.functions.times import HOUR, period_number, utc_date
 from logwake.functions.urls import path_of
 from logwake.operators.funnels import session_funnel
+from logwake.operators.joins import broadcast_if_small, total_bytes
 from logwake.operators.ordered import sort_key
 from logwake.operators.parsing import timed
-from logwake.operators.sessions import Measures, sessionize
+from logwake.operators.sessions import Measures, merge_slots, sessionize, slot_aggregates, slot_of
+from logwake.storage import materialize_and_measure
 
 
 def session_volume() -> Measures:
@@ -24,10 +26,43 @@ def session_volume() -> Measures:
 
 def client_sessions(requests: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
     """One row per session, with its volume and the paths at which it began and ended."""
-    step = F.struct("event_time", "line_id", path_of("url").alias("path"))
-    measures = {**session_volume(), "entry_path": (F.min, step), "exit_path": (F.max, step)}
-    sessions = sessionize(timed(requests), ["ip"], gap_seconds, measures)
-    return sessions.withColumns({end: F.col(end)["path"] for end in ("entry_path", "exit_path")})
+    parts, is_path = slots_and_paths(requests, gap_seconds), F.isnotnull("path")
+    parts, measured = materialize_and_measure(parts, bytes=total_bytes(parts, among=is_path))
+    paths = parts.where(is_path).select(F.array(*_digest("entry")), "path")
+    paths = broadcast_if_small(paths, measured.bytes)
+
+    ends = {
+        end: (pick, F.struct("first_time", F.array(*_digest(end)).alias("digest")))
+        for end, pick in (("entry", F.min), ("exit", F.max))
+    }
+    slots = parts.where(~is_path).withColumns({end: value for end, (_, value) in ends.items()})
+    sessions = merge_slots(slots, ["ip"], gap_seconds, {**session_volume(), **ends})
+    for end in ends:
+        named = paths.toDF("digest", f"{end}_path")
+        sessions = sessions.join(named, F.col(end)["digest"] == F.col("digest")).drop(end, "digest")
+    return sessions
+
+
+def slots_and_paths(requests: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:
+    """In one pass: each address's slots, with digests of their end paths, and each distinct path.
+
+    Spark can keep a digest of fixed width in a hash table. To keep the path itself, it would have
+    to sort the whole log.
+    """
+    place = sort_key("event_time", "line_id")
+    digests = (
+        pick(F.xxhash64(F.lit(half), "page"), place).alias(name)
+        for end, pick in (("entry", F.min_by), ("exit", F.max_by))
+        for half, name in enumerate(_digest(end))
+    )
+    rows = timed(requests).select("*", slot_of(gap_seconds), path_of("url").alias("path"))
+    groups = rows.withColumn("page", F.col("path"))
+    groups = groups.groupingSets([["ip", "slot"], ["path"]], "ip", "slot", "path")
+    return groups.agg(*slot_aggregates(session_volume()), *digests)
+
+
+def _digest(end: str) -> tuple[str, str]:
+    return f"{end}_high", f"{end}_low"
 
 
 def concurrent_sessions(requests: DataFrame, gap_seconds: int = VISIT_GAP) -> DataFrame:

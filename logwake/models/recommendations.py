@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from logwake.analyses.site import product_views
 from logwake.functions.measures import leader
 from logwake.functions.times import utc_date
+from logwake.operators.joins import as_lookup
 from logwake.operators.ordered import with_running
 from logwake.operators.ranking import top_per_group
 from logwake.storage import materialize
 
+# Nearly every address wants the first ranks, and only a crawler goes beyond this one.
+_HEAD_RANKS = 1000
+
 
 def recommend_products(requests: DataFrame, cutoff: datetime.date, k: int = 5) -> DataFrame:
     """For each address with a view before ``cutoff``, its ``k`` best products not viewed by then.
@@ -36,7 +40,7 @@ def recommend_products(requests: DataFrame, cutoff: datetime.date, k: int = 5) -
         .groupBy("product")
         .agg(leader("aisle", "weight").alias("aisle"), F.sum("weight").alias("popularity"))
     )
-    seen = interests.drop("aisle").join(products.select("product", "aisle"), "product")
+    seen = interests.drop("aisle").join(as_lookup(products.select("product", "aisle")), "product")
 
     by_taste = _best_of_ranking(seen, products, ["aisle"], k)
     by_fame = _best_of_ranking(interests, products, [], k).withColumn("taste", F.lit(0))
@@ -69,6 +73,11 @@ def _best_of_ranking(
         F.sum("weight").alias("taste"), (F.count("*") + k).alias("depth")
     )
     wanted = visits.withColumn("rank", F.explode(F.sequence(F.lit(1), "depth")))
-    return wanted.join(ranking, [*shelf, "rank"]).select(
-        "ip", "product", "popularity", "taste", "mass"
-    )
+    return join_ranks(wanted, ranking, shelf).select("ip", "product", "popularity", "taste", "mass")
+
+
+def join_ranks(wanted: DataFrame, ranking: DataFrame, shelf: Sequence[str]) -> DataFrame:
+    """Join on shelf and ``rank``. The hot head is a small lookup; only the tail is shuffled."""
+    ranking, keys, in_head = materialize(ranking), [*shelf, "rank"], F.col("rank") <= _HEAD_RANKS
+    head = wanted.where(in_head).join(as_lookup(ranking.where(in_head)), keys)
+    return head.union(wanted.where(~in_head).join(ranking.where(~in_head).hint("merge"), keys))

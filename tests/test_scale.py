@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwake.analyses import clients, status, traffic, visits
+from logwake.analyses import clients, quality, status, traffic, visits
+from logwake.models import recommendations
 from logwake.operators import graphs, joins
 from logwake.operators.ordered import split_by_weight, with_running
-from logwake.plans.inputs import log_requests
+from logwake.plans.inputs import log_lines, log_requests
 from logwake.session import temporary_settings
+from logwake.sources.pacing import paced_feed
 from tests.logs import frame, rows_of
 
 ROWS = 90_000
@@ -41,6 +43,10 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffles_of_text(result: DataFrame) -> int:
+    return len(re.findall(r"\) Exchange\nInput .*\bvalue#", plan_of(result, "formatted")))
+
+
 def largest_task_share(result: DataFrame) -> float:
     tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pandas()
     return tasks.value_counts(normalize=True).max()
@@ -61,7 +67,7 @@ def test_top_addresses_are_found_without_a_full_sort(spark, shop_dir):
 
 @pytest.mark.parametrize(
     "analysis",
-    [clients.active_clients, traffic.arrival_gaps, traffic.traffic_rollup, visits.client_sessions],
+    [clients.active_clients, traffic.arrival_gaps, traffic.traffic_rollup, visits.slots_and_paths],
 )
 def test_a_line_is_matched_and_timed_once_and_combined_before_any_shuffle(
     spark, shop_dir, analysis
@@ -71,6 +77,22 @@ def test_a_line_is_matched_and_timed_once_and_combined_before_any_shuffle(
     assert "Aggregate" in plan.rpartition("Exchange")[2]
 
 
+def test_sessions_are_found_without_sorting_the_log(spark, shop_dir):
+    assert "Sort" not in plan_of(visits.slots_and_paths(log_requests(spark, shop_dir)))
+
+
+def test_the_audit_shuffles_no_text_and_pacing_shuffles_it_once(spark, shop_dir):
+    assert shuffles_of_text(quality.log_file_audit(log_lines(spark, shop_dir))) == 0
+    assert shuffles_of_text(paced_feed(log_lines(spark, shop_dir))) == 1
+
+
+def test_the_ranks_that_every_address_wants_do_not_pile_up(spark, skewed):
+    wanted = skewed.select("id", (F.col("key") + 1).alias("rank"))
+    joined = recommendations.join_ranks(wanted, spark.range(1, 6000).toDF("rank"), [])
+    assert largest_task_share(joined) < 1 / 8
+    assert joined.count() == ROWS
+
+
 def test_a_running_sum_spreads_a_hot_key(skewed):
     running = with_running(skewed, ["key"], ["id"], sums={"so_far": F.lit(1)})
     assert largest_task_share(running) < 1 / 4
