@@ -12,6 +12,7 @@ HOME = "/"
 SEARCH = "/search"
 SIGN_IN = "/account/signin"
 ADD_TO_BASKET = "/basket/add"
+BASKET_ITEM_PREFIX = "/api/basket/"
 CHECKOUT = "/checkout"
 PAY = "/checkout/pay"
 ASSET_PREFIXES = ("/static/", "/api/")

@@ -13,25 +13,28 @@ from pyspark.sql.streaming import StreamingQuery
 from logwake.analyses.clients import TOP_CLIENTS
 from logwake.analyses.windows import WINDOW_SECONDS
 from logwake.functions.measures import ERROR_CODES
-from logwake.functions.times import HOUR
 from logwake.jobs import (
     audience,
     backfill,
+    compaction,
     incremental,
     landing,
     live,
+    mart,
+    masking,
     quarantine,
     reports,
     retention,
+    robots,
 )
 from logwake.operators.parsing import parse_requests
 from logwake.plans.catalog import all_plans
 from logwake.session import build_session
-from logwake.sinks import ParquetStore
+from logwake.sinks import ParquetStore, VersionedStore
 from logwake.sinks.console import DEFAULT_ROWS, print_rows
 from logwake.sources import pacing, tables, text
 from logwake.storage import new_folder
-from logwake.streaming import alerts, archive, monitor, senders, visitors
+from logwake.streaming import alerts, archive, monitor, newcomers, senders, visitors
 from logwake.streaming import reports as live_reports
 from logwake.streaming.writers import follow
 
@@ -48,6 +51,7 @@ class Watcher(NamedTuple):
     """A streaming job and what it takes besides its source, target and checkpoint."""
 
     start: Callable[..., StreamingQuery]
+    takes_lateness: bool = False
     lateness_seconds: int | None = None
     needs_history: bool = False
     needs_deliveries: bool = False
@@ -56,20 +60,45 @@ class Watcher(NamedTuple):
 WATCHERS = {
     "status-report": Watcher(live_reports.start_status_report),
     "combined-status": Watcher(live_reports.start_combined_status, needs_history=True),
-    "top-ips": Watcher(live_reports.start_top_ips, 2 * HOUR),
-    "error-rate": Watcher(live_reports.start_sliding_error_rate, 2 * HOUR),
-    "update-log": Watcher(monitor.start_update_log, monitor.LATENESS_SECONDS),
-    "closed-windows": Watcher(monitor.start_closed_windows, monitor.LATENESS_SECONDS),
-    "replay-guard": Watcher(monitor.start_replay_guard, 2 * HOUR, needs_deliveries=True),
-    "spike-alerts": Watcher(alerts.start_spike_alerts, 2 * HOUR),
-    "sessions": Watcher(visitors.start_sessions, 2 * HOUR),
-    "failed-payments": Watcher(visitors.start_failed_payments, 2 * HOUR),
-    "new-clients": Watcher(visitors.start_new_clients, needs_history=True),
-    "client-estimates": Watcher(visitors.start_client_estimates, 2 * HOUR),
+    "top-ips": Watcher(live_reports.start_top_ips, takes_lateness=True),
+    "error-rate": Watcher(live_reports.start_sliding_error_rate, takes_lateness=True),
+    "update-log": Watcher(monitor.start_update_log, True, monitor.LATENESS_SECONDS),
+    "closed-windows": Watcher(monitor.start_closed_windows, True, monitor.LATENESS_SECONDS),
+    "replay-guard": Watcher(monitor.start_replay_guard, True, needs_deliveries=True),
+    "spike-alerts": Watcher(alerts.start_spike_alerts, takes_lateness=True),
+    "sessions": Watcher(visitors.start_sessions, takes_lateness=True),
+    "failed-payments": Watcher(visitors.start_failed_payments, takes_lateness=True),
+    "new-clients": Watcher(newcomers.start_new_clients, needs_history=True),
+    "client-estimates": Watcher(visitors.start_client_estimates, takes_lateness=True),
     "heartbeats": Watcher(senders.start_heartbeats, needs_deliveries=True),
     "archive": Watcher(archive.start_archive, needs_deliveries=True),
 }
 
+# The tables that are revised in place, and that other tools should read from an export.
+VERSIONED_TABLES = {
+    table.name: table
+    for table in (
+        monitor.ERROR_WINDOWS,
+        live_reports.LIVE_TOP_IPS,
+        live_reports.ERROR_RATES,
+        alerts.WATCHED_WINDOWS,
+        alerts.ALERTS,
+        visitors.SESSION_SLOTS,
+        visitors.FAILED_PAYMENTS,
+        visitors.CLIENT_ESTIMATES,
+        newcomers.NEW_CLIENTS,
+        archive.FEED_ARCHIVE,
+        audience.CLIENT_SKETCHES,
+        mart.CLIENTS,
+        mart.PAGES,
+        mart.FACTS,
+        robots.MAIN,
+        robots.SIDE,
+        retention.summary_table(landing.REQUESTS),
+        retention.summary_table(incremental.LOADED_REQUESTS),
+    )
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command in a session of its own."""
@@ -114,7 +143,8 @@ def build_parser() -> ArgumentParser:
         ranking.add_argument("-k", type=int, default=TOP_CLIENTS, help="addresses to list")
 
     errors = command("monitor", _monitor, source=_FEED, target=_TARGET)
-    _add_stream_options(errors, monitor.LATENESS_SECONDS)
+    _add_stream_options(errors)
+    _add_lateness(errors, monitor.LATENESS_SECONDS)
     errors.add_argument("--codes", type=int, nargs="+", default=ERROR_CODES, help="codes to count")
     errors.add_argument("--keep-store", action="store_true", help="keep it on a fresh start too")
     recount = command("backfill", _backfill, source=_SOURCE, target=_TARGET)
@@ -126,21 +156,35 @@ def build_parser() -> ArgumentParser:
     _add_watchers(command("watch", _watch))
 
     command("land", _land, source=_SOURCE, target="a folder")
-    for name, action in (("land-new", _land_new), ("update-status", _update_status)):
+    loads = {"land-new": _land_new, "update-status": _update_status, "load-mart": _load_mart}
+    for name, action in loads.items():
         scheduled = command(name, action, source="a folder of log files", target="a folder")
         scheduled.add_argument("--checkpoint", required=True, help="the record of handled files")
         scheduled.add_argument("--run", type=int, required=True, help="the number of this run")
-    expire = command("expire", _expire, table="a name in the catalog", target="the target of land")
+    expire = command("expire", _expire, target="the target of land")
     expire.add_argument(
         "--before", type=datetime.date.fromisoformat, required=True, help="the first date to keep"
     )
     expire.add_argument("--incremental", action="store_true", help="the table is from land-new")
     command("quarantine", _quarantine, source=_SOURCE, target=_TARGET)
     command("audience", _audience, source=_SOURCE, target=_TARGET)
+    command("mask", _mask, source=_SOURCE, target="a folder")
+    compact = command("compact", _compact, target="the target of watch archive")
+    compact.add_argument(
+        "--before", type=datetime.date.fromisoformat, required=True, help="the first open day"
+    )
+    aside = command("set-aside", _set_aside, verdicts="a Parquet table", target="a folder")
+    aside.add_argument("--start-from", help=f"first fill the main table afresh from {_SOURCE}")
+
+    export = command("export", _export, target="a folder")
+    unused = command("superseded", _superseded, target="a folder")
+    for stored in (export, unused):
+        stored.add_argument("table", choices=VERSIONED_TABLES, metavar="table", help="%(choices)s")
+    export.add_argument("output", help="a new Parquet folder")
 
     load = command("import", _import, source=_SOURCE, data_dir="a folder without an access_log yet")
     load.add_argument(
-        "--server-pattern", default=text.SERVER_PATTERN, help="finds the server in a file's name"
+        "--server-pattern", default=text.SERVER_PATTERN, help="finds the server in a file's path"
     )
     record = command("record-feed", _record_feed, data_dir="a folder without a log_feed yet")
     record.add_argument(
@@ -164,15 +208,21 @@ def _add_watchers(parser: ArgumentParser) -> None:
         job.add_argument("target", help=_TARGET)
         if watcher.needs_history:
             job.add_argument("--history", required=True, help=_SOURCE)
-        _add_stream_options(job, watcher.lateness_seconds)
+        _add_stream_options(job)
+        if watcher.takes_lateness:
+            _add_lateness(job, watcher.lateness_seconds)
+
 
+def _add_lateness(parser: ArgumentParser, default: int | None) -> None:
+    def seconds(text: str) -> int | None:
+        return None if text.lower() == "none" else int(text)
 
-def _add_stream_options(parser: ArgumentParser, lateness: int | None) -> None:
+    meaning = "drop events later than this and forget their state; with none, all events count"
+    parser.add_argument("--lateness-seconds", type=seconds, default=default, help=meaning)
+
+
+def _add_stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", help="folder to resume from; without it, start afresh")
-    if lateness is not None:
-        parser.add_argument(
-            "--lateness-seconds", type=int, default=lateness, help="drop events later than this"
-        )
     parser.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
     parser.add_argument("--drain", action="store_true", help="stop when no input is left")
 
@@ -212,7 +262,7 @@ def _monitor(spark: SparkSession, arguments: Namespace) -> None:
 def _watch(spark: SparkSession, arguments: Namespace) -> None:
     """Run one of the other streaming jobs on a live feed until stopped."""
     watcher, options = WATCHERS[arguments.job], {}
-    if watcher.lateness_seconds is not None:
+    if watcher.takes_lateness:
         options["lateness_seconds"] = arguments.lateness_seconds
     if watcher.needs_history:
         options["history"] = _requests(spark, arguments.history)
@@ -245,14 +295,53 @@ def _update_status(spark: SparkSession, arguments: Namespace) -> None:
     incremental.update_status_report(lines, arguments.target, arguments.checkpoint, arguments.run)
 
 
+def _load_mart(spark: SparkSession, arguments: Namespace) -> None:
+    """Add the files that arrived since the last run to the fact, client and page tables."""
+    lines = text.stream_files(spark, arguments.source)
+    mart.load_mart(lines, arguments.target, arguments.checkpoint, arguments.run)
+
+
 def _expire(spark: SparkSession, arguments: Namespace) -> None:
     """Reduce the old dates of a landed table to daily totals."""
     layout = incremental.LOADED_REQUESTS if arguments.incremental else landing.REQUESTS
-    retention.register_table(ParquetStore(spark, arguments.target, layout), arguments.table)
-    for date in retention.expire_dates(spark, arguments.table, arguments.target, arguments.before):
+    detail = ParquetStore(spark, arguments.target, layout)
+    for date in retention.expire_dates(detail, arguments.before):
         print(f"Dropped {date}; its folder can be reclaimed.")
 
 
+def _mask(spark: SparkSession, arguments: Namespace) -> None:
+    """Write a copy of log files without full addresses, accounts, ids and query strings."""
+    masking.export_masked_logs(text.read_log_files(spark, arguments.source), arguments.target)
+
+
+def _compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Fold the finished days of the feed archive into few files with one row per message."""
+    for day in compaction.compact_archive(spark, arguments.target, arguments.before):
+        print(f"Compacted {day}.")
+
+
+def _set_aside(spark: SparkSession, arguments: Namespace) -> None:
+    """Move robots' requests to a side table, and those of acquitted addresses back."""
+    if arguments.start_from:
+        lines = text.read_log_files(spark, arguments.start_from)
+        robots.fill_main_table(parse_requests(lines), arguments.target)
+    moves = robots.apply_verdicts(spark.read.parquet(arguments.verdicts), arguments.target)
+    print_rows("Requests by date", moves, [moves.log_date.desc()])
+
+
+def _export(spark: SparkSession, arguments: Namespace) -> None:
+    """Write the current rows of a table that is revised in place as plain Parquet."""
+    store = VersionedStore(spark, arguments.target, VERSIONED_TABLES[arguments.table])
+    store.read().write.parquet(arguments.output)
+
+
+def _superseded(spark: SparkSession, arguments: Namespace) -> None:
+    """List the folders of such a table that hold no current row and can be reclaimed."""
+    store = VersionedStore(spark, arguments.target, VERSIONED_TABLES[arguments.table])
+    for path in store.superseded():
+        print(path)
+
+
 def _quarantine(spark: SparkSession, arguments: Namespace) -> None:
     """Store every line that the reports drop or cannot place in time, with the reason."""
     quarantine.quarantine_lines(text.read_log_files(spark, arguments.source), arguments.target)
@@ -266,12 +355,9 @@ def _audience(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _import(spark: SparkSession, arguments: Namespace) -> None:
-    """Store log files for the named queries: as lines, and parsed so that they need not parse."""
-    folder = arguments.data_dir
+    """Store log files as the table of lines that the named queries read."""
     lines = text.read_log_files(spark, arguments.source, arguments.server_pattern)
-    lines.write.parquet(tables.table_path(folder, "access_log"))
-    requests = parse_requests(tables.read_table(spark, folder, "access_log"))
-    requests.write.parquet(tables.table_path(folder, tables.PARSED_REQUESTS))
+    lines.write.parquet(tables.table_path(arguments.data_dir, "access_log"))
 
 
 def _record_feed(spark: SparkSession, arguments: Namespace) -> None:

@@ -18,6 +18,12 @@ def ipv4_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_ADDRESS}\z"), number)
 
 
+def shortened_address(text: Column) -> Column:
+    """An IPv4 address with 0 as its last number; 0.0.0.0 for any other client."""
+    network = F.concat(F.substring_index(text, ".", 3), F.lit(".0"))
+    return F.when(text.rlike(rf"\A{_ADDRESS}\z"), network).otherwise("0.0.0.0")
+
+
 def is_ipv4_block(cidr: Column) -> Column:
     """Whether the text is an IPv4 address, a slash and a prefix length of at most 32."""
     return cidr.rlike(rf"\A{_ADDRESS}/{_PREFIX_LENGTH}\z")

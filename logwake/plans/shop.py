@@ -1,11 +1,11 @@
-"""Searches, products, campaigns and referrers."""
+"""Searches, products, baskets, campaigns and referrers."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwake.analyses import shop
+from logwake.analyses import baskets, shop
 from logwake.operators.parsing import parse_combined_requests
 from logwake.plans.inputs import log_lines, log_requests
-from logwake.plans.terms import REQUEST, TERMS
+from logwake.plans.terms import IS_FAILURE, REQUEST, TERMS
 
 _TO_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
 
@@ -95,3 +95,30 @@ credited AS (
 SELECT campaign, count(*) - count(buyer) AS touches, count(buyer) AS purchases,
     count(DISTINCT buyer) AS buyers
 FROM (FROM credited UNION ALL SELECT campaign, NULL FROM touched) GROUP BY campaign"""
+
+
+def basket_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is bought, removed or abandoned once it is in the basket."""
+    return baskets.basket_outcomes(log_requests(spark, data_dir))
+
+
+BASKET_OUTCOMES_SQL = rf"""{TERMS},
+adds AS (
+    SELECT *, [p[4:] FOR p IN pieces IF starts_with(p, 'id=')][1] AS product FROM in_sessions
+    WHERE method = 'POST' AND path = '/basket/add' AND code // 100 = 2
+        AND regexp_full_match(product, '\d+')),
+sequels AS (
+    SELECT a.line_id, a.product, [b.sec, b.line_id] AS place, b.{IS_FAILURE} AS failure, CASE
+        WHEN b.method = 'POST' AND b.path = '/checkout/pay' AND b.code = 200 THEN 'bought'
+        WHEN b.method = 'DELETE' AND b.path = '/api/basket/' || a.product AND b.code // 100 = 2
+            THEN 'removed' END AS outcome
+    FROM adds AS a LEFT JOIN in_sessions AS b
+        ON a.ip = b.ip AND a.visit = b.visit AND (b.sec, b.line_id) > (a.sec, a.line_id))
+SELECT product, count(*) AS adds, count(*) FILTER (fate = 'bought') AS bought,
+    count(*) FILTER (fate = 'removed') AS removed, count(*) FILTER (fate IS NULL) AS abandoned,
+    count(*) FILTER (fate IS NULL AND failed) AS abandoned_after_failure
+FROM (
+    SELECT product, arg_min(outcome, place) FILTER (outcome IS NOT NULL) AS fate,
+        bool_or(failure) AS failed
+    FROM sequels GROUP BY line_id, product)
+GROUP BY product"""

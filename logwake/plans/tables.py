@@ -1,21 +1,22 @@
 """The jobs that maintain stored tables, each run on a new target and read back from it."""
 
 import datetime
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logwake.analyses.windows import count_per_window
-from logwake.jobs import incremental, landing, retention
+from logwake.jobs import compaction, incremental, landing, mart, masking, retention, robots
 from logwake.jobs.backfill import backfill_error_windows
 from logwake.operators.parsing import error_events, timed
 from logwake.plans.inputs import feed_lines, log_as_text, log_lines, log_requests
 from logwake.plans.terms import BYTES, LABEL_OR_DEFAULT, TERMS, share
 from logwake.sinks import open_store
+from logwake.sources.replay import Replay
 from logwake.sources.tables import RAW_LINE_OPTIONS, read_table
-from logwake.storage import materialize, new_folder
+from logwake.storage import new_folder
+from logwake.streaming.archive import FEED_ARCHIVE, start_archive
 from logwake.streaming.monitor import ERROR_WINDOWS
 
 # The last shipping date that each scheduled run sees.
@@ -24,6 +25,12 @@ RUN_DATES = (datetime.date(2025, 10, 27), datetime.date(2025, 11, 3), datetime.d
 # The first date whose single requests are kept.
 RETENTION_CUTOFF = datetime.date(2025, 11, 3)
 
+# The first day on which the archive still receives deliveries.
+FIRST_OPEN_DAY = datetime.date(2025, 11, 11)
+
+# Each run that sets robots aside sees the verdicts before its date.
+VERDICT_CUTOFFS = (datetime.date(2025, 11, 15), datetime.date.max)
+
 _RUNS = ", ".join(f"({run}, DATE '{date}')" for run, date in enumerate(RUN_DATES, start=1))
 
 
@@ -65,14 +72,9 @@ FROM requests JOIN runs ON shipped_on <= up_to GROUP BY run, code"""
 
 def expire_landed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the timed requests, expire the old dates, and give the daily totals of both tiers."""
-    target, table = new_folder(spark, "landed"), f"requests_{uuid.uuid4().hex}"
-    detail = landing.land_requests(timed(log_requests(spark, data_dir)), target)
-    retention.register_table(detail, table)
-    try:
-        retention.expire_dates(spark, table, target, RETENTION_CUTOFF)
-        return materialize(retention.daily_totals(spark, table, target))
-    finally:
-        spark.sql(f"DROP TABLE {table}")
+    detail = landing.land_requests(timed(log_requests(spark, data_dir)), new_folder(spark, "landed"))
+    retention.expire_dates(detail, RETENTION_CUTOFF)
+    return retention.daily_totals(detail)
 
 
 EXPIRE_LANDED_LOGS_SQL = f"""{TERMS}
@@ -81,6 +83,77 @@ SELECT log_date, code, if(log_date < DATE '{RETENTION_CUTOFF}', 'summary', 'deta
 FROM timed GROUP BY ALL"""
 
 
+def load_dashboard_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the files into a star schema in scheduled runs as they ship, and sum up each page."""
+    return _run_on_schedule(log_lines(spark, data_dir), mart.load_mart)
+
+
+LOAD_DASHBOARD_MART_SQL = f"""{TERMS}, runs(run, up_to) AS (VALUES {_RUNS})
+SELECT path, row_number() OVER (ORDER BY min(run), path) AS page_key, route, min(run) AS first_run,
+    count(*) AS requests, count(DISTINCT ip) AS clients, {BYTES} AS bytes
+FROM routed ASOF JOIN runs ON shipped_on <= up_to GROUP BY path, route"""
+
+
+def set_aside_robot_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the early verdicts and then all to the landed requests, and count what each run moved."""
+    target, verdicts = new_folder(spark, "robots"), read_table(spark, data_dir, "ip_verdicts")
+    robots.fill_main_table(log_requests(spark, data_dir), target)
+    first, second = (
+        robots.apply_verdicts(verdicts.where(F.col("reviewed_on") < F.lit(cutoff)), target)
+        for cutoff in VERDICT_CUTOFFS
+    )
+    return first.select(F.lit(1).alias("run"), "*").union(second.select(F.lit(2), "*"))
+
+
+SET_ASIDE_ROBOT_TRAFFIC_SQL = f"""{TERMS},
+rulings AS (
+    SELECT ip, last(is_bot ORDER BY reviewed_on, verdict_id) AS final,
+        last(is_bot ORDER BY reviewed_on, verdict_id)
+            FILTER (reviewed_on < DATE '{VERDICT_CUTOFFS[0]}') AS early
+    FROM ip_verdicts WHERE is_bot IS NOT NULL GROUP BY ip)
+SELECT run, log_date, count(*) FILTER (NOT aside) AS kept, count(*) FILTER (aside) AS set_aside,
+    count(*) FILTER (aside AND NOT was) AS moved_out, count(*) FILTER (was AND NOT aside) AS moved_back
+FROM (
+    SELECT run, log_date, if(run = 1, early, final) IS TRUE AS aside, run = 2 AND early IS TRUE AS was
+    FROM requests LEFT JOIN rulings USING (ip), (VALUES (1), (2)) AS runs(run))
+GROUP BY run, log_date"""
+
+
+def compact_feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the feed batch by batch, compact the finished days, and read the archive back."""
+    replay = Replay(feed_lines(spark, data_dir))
+    replay.play(start_archive, replay.as_recorded())
+    compaction.compact_archive(spark, replay.target, FIRST_OPEN_DAY)
+    return replay.store(FEED_ARCHIVE).read()
+
+
+COMPACT_FEED_ARCHIVE_SQL = f"""
+WITH archive AS (
+    SELECT msg_id, batch_no, make_timestamp(epoch_us(received_at)) AS received_at, server, value,
+        make_timestamp(epoch_us(received_at))::DATE AS received_on
+    FROM log_feed)
+SELECT *, 1::BIGINT AS deliveries FROM archive WHERE received_on >= DATE '{FIRST_OPEN_DAY}'
+UNION ALL
+SELECT *, count(*) OVER message FROM archive WHERE received_on < DATE '{FIRST_OPEN_DAY}'
+WINDOW message AS (PARTITION BY received_on, msg_id, value)
+QUALIFY row_number() OVER (message ORDER BY received_at, batch_no, server NULLS FIRST) = 1"""
+
+
+def export_masked_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of a copy of the log files that identifies no person."""
+    return masking.export_masked_logs(log_lines(spark, data_dir), new_folder(spark, "export")).lines
+
+
+EXPORT_MASKED_LOGS_SQL = rf"""{TERMS}
+SELECT line_id, log_file, concat_ws(' ',
+    if(regexp_full_match(ip, '\d{{1,3}}(\.\d{{1,3}}){{3}}')
+            AND list_max([TRY_CAST(part AS INT) FOR part IN string_split(ip, '.')]) <= 255,
+        regexp_replace(ip, '\d+$', '0'), '0.0.0.0'),
+    '- -', if(sec IS NULL, '[-]', "timestamp"), '"' || method, if(route = '', '-', route),
+    protocol || '"', digits, regexp_extract(value, '[^ ]+$')) AS value
+FROM routed"""
+
+
 def error_windows_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's store after a recount from the log files has replaced its stale windows."""
     return backfill_error_windows(log_lines(spark, data_dir), _stale_target(spark, data_dir))

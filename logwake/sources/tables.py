@@ -14,9 +14,6 @@ SCHEMAS = {
     "ip_verdicts": "verdict_id bigint, ip string, is_bot boolean, reviewed_on date",
 }
 
-# An optional table with the valid lines of access_log, already parsed.
-PARSED_REQUESTS = "parsed_requests"
-
 # Raw lines are small on disk but costly to parse, so they get row groups that many tasks can share.
 RAW_LINE_OPTIONS = {"parquet.block.size": str(4 << 20)}
 

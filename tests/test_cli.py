@@ -3,9 +3,12 @@
 import pytest
 
 from logwake import cli
+from logwake.jobs.incremental import LOADED_REQUESTS
+from logwake.jobs.landing import REQUESTS
 from logwake.jobs.retention import daily_totals
 from logwake.plans.catalog import all_plans
-from tests.logs import at, line, rows_of, write_log, write_tables
+from logwake.sinks import ParquetStore, open_store
+from tests.logs import ORIGIN, at, line, rows_of, write_log, write_tables
 
 
 @pytest.fixture
@@ -36,6 +39,7 @@ def run(spark, tmp_path):
         ("land @logs @out", "requests", 3),
         ("land-new @logs @out --checkpoint @record --run 1", "loaded_requests", 3),
         ("update-status @logs @out --checkpoint @record --run 1", "status_reports", 3),
+        ("load-mart @logs @out --checkpoint @record --run 1", "mart_facts", 3),
         ("quarantine @logs @out", "quarantine", 1),
         ("audience @logs @out", "client_sketches", 2),
     ],
@@ -45,19 +49,19 @@ def test_a_command_stores_its_table(spark, run, tmp_path, command, table, rows):
     assert spark.read.parquet(str(tmp_path / "out" / table)).count() == rows
 
 
-def test_expiry_names_the_dropped_dates(spark, run, capsys):
+def test_expiry_names_the_dropped_dates(spark, run, tmp_path, capsys):
     run("land @logs @out")
-    run("expire landed_by_command @out --before 2025-10-28")
+    run("expire @out --before 2025-10-28")
     assert "Dropped 2025-10-27" in capsys.readouterr().out
-    assert spark.table("landed_by_command").count() == 1
+    assert ParquetStore(spark, str(tmp_path / "out"), REQUESTS).read().count() == 1
 
 
 def test_expiry_of_loaded_files_takes_in_late_lines_once(spark, run, tmp_path):
     for number in (1, 2, 3):
         run(f"land-new @logs @out --checkpoint @record --run {number}")
-        run("expire loaded_by_command @out --before 2025-10-28 --incremental")
+        run("expire @out --before 2025-10-28 --incremental")
         write_log(tmp_path / "logs/web1-late.log", [line(2, 404)])
-    totals = daily_totals(spark, "loaded_by_command", str(tmp_path / "out"))
+    totals = daily_totals(ParquetStore(spark, str(tmp_path / "out"), LOADED_REQUESTS))
     assert rows_of(totals.select("code", "tier", "requests")) == [
         (200, "summary", 1),
         (404, "summary", 2),
@@ -65,10 +69,52 @@ def test_expiry_of_loaded_files_takes_in_late_lines_once(spark, run, tmp_path):
     ]
 
 
-def test_deliveries_can_be_archived(spark, run, tmp_path):
+def test_deliveries_can_be_archived_compacted_and_exported(spark, run, tmp_path, capsys):
     write_tables(tmp_path, log_feed=[(1, 0, at(0), None, None)])
     run("watch archive @log_feed* @out --drain")
-    assert spark.read.parquet(str(tmp_path / "out/feed_archive")).count() == 1
+    run("compact @out --before 2026-01-01")
+    run("export @out feed_archive @plain")
+    assert spark.read.parquet(str(tmp_path / "plain")).count() == 1
+    run("superseded @out feed_archive")
+    assert capsys.readouterr().out.count("/received_on=2025-10-27") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        ("top-ips", "live_top_ips", 2),
+        ("error-rate", "error_rates", 12),
+        ("replay-guard", "stream_errors", 2),
+        ("spike-alerts", "alert_windows", 2),
+        ("sessions", "session_slots", 2),
+        ("failed-payments", "failed_payments", 2),
+        ("client-estimates", "client_estimates", 2),
+        ("client-estimates --lateness-seconds 7200", "client_estimates", 1),
+    ],
+)
+def test_a_line_that_is_a_day_late_counts_unless_a_limit_is_set(
+    spark, run, tmp_path, job, table, rows
+):
+    for number, second in enumerate((86_400, 0)):
+        value = line(second, 500, url="/checkout/pay", method="POST")
+        write_log(tmp_path / f"feed/{number}/web1.log", [value])
+        write_tables(tmp_path / f"feed/{number}", log_feed=[(number, 0, at(0), None, value)])
+        files = "log_feed.parquet" if job == "replay-guard" else "web1.log"
+        run(f"watch {job} @feed/*/{files} @out --drain --checkpoint @record")
+    assert open_store(spark, str(tmp_path / "out"), cli.VERSIONED_TABLES[table]).read().count() == rows
+
+
+def test_a_default_limit_on_lateness_can_be_lifted():
+    words = "monitor in out --lateness-seconds none".split()
+    assert cli.build_parser().parse_args(words).lateness_seconds is None
+
+
+def test_logs_can_be_masked_and_robots_set_aside(run, tmp_path, capsys):
+    run("mask @logs @out")
+    assert "written: 3, withheld: 1" in capsys.readouterr().out
+    write_tables(tmp_path, ip_verdicts=[(1, "b", True, ORIGIN.date())])
+    run("set-aside @ip_verdicts.parquet @out --start-from @logs")
+    assert "|2025-10-27|1   |1        |1        |0" in capsys.readouterr().out
 
 
 def test_imported_files_answer_named_queries(spark, run, tmp_path):
@@ -79,10 +125,11 @@ def test_imported_files_answer_named_queries(spark, run, tmp_path):
     assert rows_of(counts) == [("web1", 1, 1), ("web1", 2, 0)]
 
 
-def test_queries_on_imported_files_do_not_parse_again(spark, run, tmp_path, capsys):
+def test_queries_see_lines_that_were_added_after_an_import(spark, run, tmp_path):
     run("import @logs @data")
-    all_plans()["count_by_status"].run(spark, str(tmp_path / "data")).explain()
-    assert "ReadSchema: struct<code:int>" in capsys.readouterr().out
+    table = str(tmp_path / "data/access_log.parquet")
+    spark.read.parquet(table).write.parquet(table, mode="append")
+    assert rows_of(all_plans()["total_requests"].run(spark, str(tmp_path / "data"))) == [(6,)]
 
 
 def test_imported_files_can_be_replayed_as_a_feed(spark, run, tmp_path):
