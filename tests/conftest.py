@@ -32,7 +32,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """Three weeks of logs of a web shop, with its feed and lookup tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
