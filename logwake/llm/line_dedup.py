@@ -20,6 +20,7 @@ from xxhash import xxh3_128_digest
 from logwake.llm.arrays import Ragged
 from logwake.llm.documents import ROW_KEY, keyed_texts, with_findings
 from logwake.llm.tasks import Columns, map_texts
+from logwake.operators.joins import as_lookup
 from logwake.session import shuffle_partitions, temporary_settings
 from logwake.storage import Folder, materialize_as_table, new_folder
 
@@ -27,6 +28,7 @@ from logwake.storage import Folder, materialize_as_table, new_folder
 _TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 _RUN_NAME = re.compile(r"level(\d+)-batches(\d+)to(\d+)-buckets(\d+)-[0-9a-f]+")
+_RUN_SCHEMA = "key binary, doc_id long"
 _COMPLETE = "_COMPLETE"
 
 
@@ -83,7 +85,9 @@ class LineIndex:
         if self._buckets != shuffle_partitions(self._spark):
             keys = keys.repartition(self._buckets, "key")
         for run in self.runs():
-            keys = keys.join(self._read(run).select("key").hint("merge"), "key", "left_anti")
+            # Spark would move a plain anti-join ahead of the aggregate, which folds hot lines.
+            seen = self._read(run).select("key", F.lit(True).alias("seen")).hint("merge")
+            keys = keys.join(seen, "key", "left").where(F.isnull("seen")).drop("seen")
         return keys
 
     def runs(self) -> list[Run]:
@@ -99,7 +103,8 @@ class LineIndex:
             newest = self.runs()[-self._fanout :]
             if len(newest) < self._fanout or newest[0].level != newest[-1].level:
                 return
-            keys = reduce(DataFrame.union, map(self._read, newest))
+            folders = (f"{self._path}/{run.name}" for run in newest)
+            keys = self._spark.read.schema(_RUN_SCHEMA).parquet(*folders)
             self._write(keys, newest[0].level + 1, newest[0].first_batch, newest[-1].last_batch)
 
     def _complete_runs(self) -> list[Run]:
@@ -113,9 +118,10 @@ class LineIndex:
     def _write(self, keys: DataFrame, level: int, first: int, last: int) -> Run:
         attempt = uuid.uuid4().hex
         name = f"level{level}-batches{first}to{last}-buckets{self._buckets}-{attempt}"
-        writer = keys.repartition(self._buckets, "key").write.bucketBy(self._buckets, "key")
+        writer = keys.repartition(self._buckets, "key").write.option("path", f"{self._path}/{name}")
+        writer = writer.bucketBy(self._buckets, "key").sortBy("key")
         with temporary_settings(self._spark, _TRUST_SORTED_BUCKETS):
-            writer.sortBy("key").saveAsTable(f"run_{attempt}", "parquet", path=f"{self._path}/{name}")
+            writer.saveAsTable(f"run_{attempt}", "parquet")
         self._spark.sql(f"DROP TABLE run_{attempt}")
         self._folder.write(f"{name}/{_COMPLETE}", b"")
         return Run(name, level, first, last, self._buckets)
@@ -125,7 +131,7 @@ class LineIndex:
         table = f"run_{uuid.uuid4().hex}"
         location = re.sub(r"['\\]", r"\\\g<0>", f"{self._path}/{run.name}")
         self._spark.sql(
-            f"CREATE TABLE {table} (key binary, doc_id long) USING parquet CLUSTERED BY (key) "
+            f"CREATE TABLE {table} ({_RUN_SCHEMA}) USING parquet CLUSTERED BY (key) "
             f"SORTED BY (key) INTO {run.buckets} BUCKETS LOCATION '{location}'"
         )
         try:
@@ -187,8 +193,8 @@ def _without_lines(
     # One struct is the join key, so that a frequent line is spread by document.
     claim = F.struct("key", "doc_id").alias("claim")
     lost = lines.select(claim, "text_key", "line").join(owners.select(claim), "claim", "left_anti")
-    lost = lost.withColumn("doc_id", F.col("claim.doc_id"))
-    joined, name = with_findings(docs, lost.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("all")))
+    lost = lost.withColumn("doc_id", F.col("claim.doc_id")).groupBy(*ROW_KEY)
+    joined, name = with_findings(docs, as_lookup(lost.agg(F.collect_set("line").alias("all"))))
 
     text, dropped = F.coalesce("text", F.lit("")), F.col(name)["all"]
     result = {"text": F.when(F.isnull(name), text).otherwise(_drop_lines(text, dropped))}
