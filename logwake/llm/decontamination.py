@@ -77,7 +77,7 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, **settings: floa
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         (F.max("changed_slots") > 0).alias("reparameterised"),
     )
-    joined, name = with_findings(docs.select("doc_id", "text"), found)
+    joined, name = with_findings(docs.select("doc_id", "text"), as_lookup(found))
     return joined.select(
         "doc_id",
         F.isnotnull(name).alias("contaminated"),

@@ -19,20 +19,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> tuple[DataFrame, str]:
     """Join one row of findings per ``ROW_KEY`` as a struct, and give that column's unique name."""
     name = f"findings_{uuid.uuid4().hex}"
-    packed = as_lookup(findings).select(F.struct("*").alias(name))
     found = F.col(name)
     same = F.col("doc_id").eqNullSafe(found["doc_id"]) & (text_key() == found["text_key"])
-    return docs.join(packed, same, how), name
+    return docs.join(findings.select(F.struct("*").alias(name)), same, how), name
 
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``ROW_KEY`` is not among the unwanted."""
-    return with_findings(docs, unwanted.select(*ROW_KEY).distinct(), "left_anti")[0]
+    return with_findings(docs, as_lookup(unwanted.select(*ROW_KEY).distinct()), "left_anti")[0]
 
 
 def only_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``ROW_KEY`` is among the wanted."""
-    return with_findings(docs, wanted.select(*ROW_KEY).distinct(), "left_semi")[0]
+    return with_findings(docs, as_lookup(wanted.select(*ROW_KEY).distinct()), "left_semi")[0]
 
 
 def text_key() -> Column:

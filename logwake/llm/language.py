@@ -82,7 +82,8 @@ def keep_identified(docs: DataFrame, **settings: object) -> DataFrame:
     """The documents that :func:`identify_languages` keeps, with ``lang`` set to its finding."""
     verdicts = identify_languages(document_evidence(docs), **settings)
     news = verdicts.where("NOT kept OR NOT language <=> declared").groupBy(*ROW_KEY)
-    joined, name = with_findings(docs, news.agg(F.max(F.struct("kept", "language")).alias("best")))
+    news = news.agg(F.max(F.struct("kept", "language")).alias("best"))
+    joined, name = with_findings(docs, as_lookup(news))
     verdict = F.col(name)["best"]
     language = F.coalesce(verdict["language"], _tag(F.col("lang")))
     return joined.where(F.isnull(name) | verdict["kept"]).withColumn("lang", language).drop(name)

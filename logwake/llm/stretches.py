@@ -18,7 +18,6 @@ from logwake.llm.arrays import Fingerprints, Ragged, run_starts, sliding_minimum
 from logwake.llm.documents import ROW_KEY, keyed_texts, with_findings
 from logwake.llm.tasks import Columns, map_texts
 from logwake.llm.words import split_words
-from logwake.operators.joins import as_lookup
 from logwake.storage import materialize_as_table
 
 
@@ -40,13 +39,15 @@ def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
         .where("shared")
         .drop("shared")
     )
-    return materialize_as_table(stretches.join(as_lookup(anchors), "anchor").drop("anchor"))
+    # Between two stored tables, adaptive execution can split an anchor that is everywhere.
+    shared = stretches.join(materialize_as_table(anchors), "anchor")
+    return materialize_as_table(shared.drop("anchor"))
 
 
 def distinct_stretches(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Each stretch once, with its hashed ``words`` and the ``first_id`` of a document that has it.
 
-    It is ``copied`` if later documents have it too.
+    It is ``copied`` if later documents have it too. It comes again only if a whole row does.
     """
     distinct = occurrences.groupBy("stretch", "size", "forks").agg(
         F.min(F.struct(*ROW_KEY, "start")).alias("first"),
@@ -55,13 +56,14 @@ def distinct_stretches(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     wanted = distinct.groupBy("first.doc_id", "first.text_key").agg(
         F.collect_list(F.struct("stretch", "first.start", "size", "forks", "copied")).alias("all")
     )
-    holders, name = with_findings(docs.select("doc_id", "text"), wanted, "inner")
+    texts = docs.select("doc_id", "text")
+    holders, name = with_findings(texts, materialize_as_table(wanted), "inner")
     holders = holders.select(
         F.col(name)["doc_id"].alias("first_id"), F.col(name)["all"].alias("wanted"), "text"
     )
     schema = "stretch long, forks boolean, copied boolean, words array<long>"
     spelled = map_texts(holders, _spell_out, schema, consumed=["text", "wanted"])
-    return materialize_as_table(spelled.distinct())
+    return materialize_as_table(spelled)
 
 
 def _cut_up(chunk: pa.RecordBatch, window: int) -> Columns:

@@ -25,7 +25,7 @@ from logwake.llm.documents import ROW_KEY, with_findings
 from logwake.llm.stretches import distinct_stretches, shared_stretches
 from logwake.llm.tasks import Columns, map_groups, map_texts
 from logwake.llm.words import WHITESPACE
-from logwake.operators.joins import as_lookup, broadcast_if_small, total_bytes
+from logwake.operators.joins import broadcast_if_small, total_bytes
 from logwake.session import shuffle_partitions
 from logwake.storage import materialize_and_measure, materialize_as_table
 
@@ -46,7 +46,7 @@ def remove_repeated_passages(
     """
     spans = F.collect_set(F.array("start", "end")).alias("spans")
     found = repeated_passages(docs, min_words, subtree_size).groupBy(*ROW_KEY).agg(spans)
-    joined, name = with_findings(docs, found)
+    joined, name = with_findings(docs, materialize_as_table(found))
     return map_texts(
         joined.withColumn(name, F.col(name)["spans"]),
         lambda chunk: _cut(chunk["text"], chunk[name]),
@@ -80,7 +80,7 @@ def repeated_passages(
     start = F.col("start") + F.col("offset")
     return (
         occurrences.select(*ROW_KEY, "stretch", "start")
-        .join(as_lookup(repeats), "stretch")
+        .join(repeats, "stretch")
         .where(F.col("source_id") < F.col("doc_id"))
         .select(*ROW_KEY, start.alias("start"), (start + F.col("length")).alias("end"), "source_id")
     )
