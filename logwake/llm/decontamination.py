@@ -27,8 +27,8 @@ from logwake.storage import materialize_as_table
 # Numbers that are written out in English.
 NUMBER_WORDS = frozenset(
     """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
-    thousand million billion dozen""".split()
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion dozen""".split()
 )
 
 # Units of length, mass, volume, time, speed, money and proportion. A plural s may follow.
@@ -41,15 +41,14 @@ UNITS = frozenset(
 
 # English words that often open a sentence, and that a capital therefore does not make a name.
 OPENERS = frozenset(
-    """a after all an and as at before but by calculate compute each every find for from given he her
-    his how i if in it let of on she since so solve suppose that the their then there these they
-    this to we what when where which while who why with you""".split()
+    """a after all an and as at before but by calculate compute each every find for from given he
+    her his how i if in it let of on she since so solve suppose that the their then there these
+    they this to we what when where which while who why with you""".split()
 )
 
 # A number, one Chinese or Japanese character, a run of other letters, or a unit sign.
-_TOKEN = re.compile(
-    r"\d+(?:[.,:/]\d+)*|[぀-ヿ㐀-鿿]|[^\W\d_぀-ヿ㐀-鿿]+|[$€£¥%°]"
-)
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
+_TOKEN = re.compile(rf"\d+(?:[.,:/]\d+)*|[{_UNSPACED}]|[^\W\d_{_UNSPACED}]+|[$€£¥%°]")
 
 # A token is a hash of its text, with its kind in the two lowest bits.
 _WORD, _NUMBER, _NAME, _UNIT = range(4)

@@ -75,7 +75,8 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 def document_evidence(docs: DataFrame) -> DataFrame:
     """The ``ROW_KEY`` of each row, with its ``lang`` as declared and its ``source`` as the host."""
     address = _address(F.lower("source"))
-    return docs.select("doc_id", text_key().alias("text_key"), _tag(F.col("lang")), *address, "text")
+    key = text_key().alias("text_key")
+    return docs.select("doc_id", key, _tag(F.col("lang")), *address, "text")
 
 
 def keep_identified(docs: DataFrame, **settings: object) -> DataFrame:
@@ -106,8 +107,8 @@ def identify_languages(
     """
     model = model or fit_text_model(evidence)
     shared = evidence.sparkSession.sparkContext.broadcast(model.log_probabilities)
-    scored = map_texts(evidence, partial(_score, model=shared), "likelihoods array<float>, vote int")
-    scored = materialize_as_table(scored)
+    kernel = partial(_score, model=shared)
+    scored = materialize_as_table(map_texts(evidence, kernel, "likelihoods array<float>, vote int"))
 
     tallies = scored.where(F.isnotnull("vote")).groupBy(*_EVIDENCE, "vote").count()
     tallies = materialize_as_table(tallies)

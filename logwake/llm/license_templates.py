@@ -45,34 +45,42 @@ _NAMES = (
     (
         "CC-BY-NC-4.0",
         RESTRICTED,
-        {"CC BY-NC 4.0": "cc nc", "Creative Commons Attribution-NonCommercial 4.0": "noncommercial"},
+        {
+            "CC BY-NC 4.0": "cc nc",
+            "Creative Commons Attribution-NonCommercial 4.0": "noncommercial",
+        },
     ),
     (
         "CC-BY-ND-4.0",
         RESTRICTED,
-        {"CC BY-ND 4.0": "cc nd", "Creative Commons Attribution-NoDerivatives 4.0": "noderivatives"},
+        {
+            "CC BY-ND 4.0": "cc nd",
+            "Creative Commons Attribution-NoDerivatives 4.0": "noderivatives",
+        },
     ),
     ("CC-BY-NC-SA-4.0", RESTRICTED, {"CC BY-NC-SA 4.0": "cc nc sa"}),
     ("CC-BY-NC-ND-4.0", RESTRICTED, {"CC BY-NC-ND 4.0": "cc nc nd"}),
 )
 
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "GNU {} Public License as published by the Free Software Foundation, either version {} of the "
-    "License, or (at your option) any later version."
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} Public License as published by the Free Software Foundation, either version {} of "
+    "the License, or (at your option) any later version."
 )
 
 _BSD_TERMS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code must "
+    "retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution."
 )
 
 _BSD_THIRD_CLAUSE = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "
-    "endorse or promote products derived from this software without specific prior written permission."
+    "endorse or promote products derived from this software without specific prior written "
+    "permission."
 )
 
 # The granting passages and standard file headers, as the licences themselves word them.
@@ -83,10 +91,10 @@ NOTICES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
         "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the Software.",
+        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit "
+        "persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software.",
         "sublicense",
     ),
     Template(

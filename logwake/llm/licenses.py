@@ -28,7 +28,7 @@ UNKNOWN = "unknown"
 
 _TERM_BITS = 18
 _TERM = re.compile(r"[^\W\d_]+|\d+")
-_LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying|copyright)(?:[-_][\w.-]*)?(?:\.(?:txt|md|rst))?$"
+_LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying|copyright)(-[\w-]*(\.\d+)*)?(\.(txt|md|rst))?$"
 _FINDING = ("license", "category", "similarity")
 
 
@@ -65,7 +65,7 @@ def own_licenses(
 
 
 def inherit(findings: DataFrame) -> DataFrame:
-    """Fill in :func:`own_licenses` from the licence files among them. Only directories are joined."""
+    """Fill in :func:`own_licenses` from the licence files among them, directory by directory."""
     parts = F.filter(F.split("path", r"[/\\]"), lambda part: ~part.isin("", "."))
     is_license_file = F.try_element_at(parts, F.lit(-1)).rlike(_LICENSE_FILE)
     unknown = F.when(is_license_file, UNKNOWN)
@@ -139,7 +139,8 @@ class _Matcher:
 
 def _spell(words: list[str]) -> Ragged:
     terms = (_TERM.findall(word.lower().replace("licenc", "licens")) for word in words)
-    buckets = [[xxh3_64_intdigest(term.encode()) >> (64 - _TERM_BITS) for term in own] for own in terms]
+    shift = 64 - _TERM_BITS
+    buckets = [[xxh3_64_intdigest(term.encode()) >> shift for term in own] for own in terms]
     return Ragged.of_lists(buckets, np.int32)
 
 

@@ -73,8 +73,8 @@ def pack_documents(
 def token_pieces(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int = 4096) -> DataFrame:
     """Each document's ids and a closing ``end_id``, cut only where they exceed the capacity.
 
-    Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and the ``ids``. A null or empty text
-    is the closing id alone. Every row counts, whether its id is null or repeated.
+    Gives ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and the ``ids``. A null or empty
+    text is the closing id alone. Every row counts, whether its id is null or repeated.
     """
 
     def cut(chunk: pa.RecordBatch) -> Columns:
@@ -139,7 +139,8 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` for attention masks."""
+    """One row per sequence: its ``ids``, and ``doc_ids`` and ``offsets`` for attention masks."""
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")
@@ -147,7 +148,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

@@ -97,7 +97,7 @@ def _as_columns(rows: list[dict]) -> Columns:
 
 
 class _Renderer:
-    """Encodes each message once, apart from its header, so no token straddles the edge of a mask."""
+    """Encodes each message once, apart from its header, so that no token straddles a mask."""
 
     def __init__(self, encoder: Encoder):
         self._encode = encoder.encode

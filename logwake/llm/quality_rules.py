@@ -11,7 +11,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.llm import binomial
@@ -173,7 +173,7 @@ def _choose_rungs(
                     n_good_rejected=lost,
                     n_bad_rejected=tally["bad"][rung],
                     false_rejection_bound=binomial.upper_bound(lost, tally["n_good"], error),
-                    cutoffs=[(rule, mid + LADDER[rung] * dev) for rule, (mid, dev) in scales.items()],
+                    cutoffs=[(rule, at + LADDER[rung] * by) for rule, (at, by) in scales.items()],
                 )
             chosen.append(tally | found)
         yield {name: [row[name] for row in chosen] for name in chosen[0]}

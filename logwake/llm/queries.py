@@ -61,7 +61,8 @@ _WORDS_SQL = r"""
 
 BASE_QUALITY_COUNTS_SQL = rf"""
     WITH docs AS ({_WORDS_SQL}),
-    places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+    places AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
     windows AS (
         SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS run
         FROM places WINDOW w AS (PARTITION BY doc_id ORDER BY place)),
@@ -116,9 +117,11 @@ def passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PASSAGES_REMOVED_SQL = f"""
     WITH docs AS ({_WORDS_SQL}),
-    places AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+    places AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
     windows AS (
-        SELECT *, if(count(*) OVER w = 50, string_agg(word, ' ') OVER w, NULL) AS passage FROM places
+        SELECT *, if(count(*) OVER w = 50, string_agg(word, ' ') OVER w, NULL) AS passage
+        FROM places
         WINDOW w AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)),
     judged AS (
         SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS seen
@@ -148,7 +151,8 @@ _LOWERED_SQL = """
 
 NEAR_DUPLICATE_COMPONENTS_SQL = rf"""
     WITH RECURSIVE docs AS (
-        SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words FROM documents),
+        SELECT doc_id, regexp_extract_all({_LOWERED_SQL}, '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
     shingles AS (
         SELECT doc_id, unnest(words[:-2]) || ' ' || unnest(words[2:]) AS shingle FROM docs
         WHERE len(words) > 1
@@ -193,7 +197,8 @@ LINES_REMOVED_SQL = rf"""
         FROM documents),
     keyed AS (
         SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS place,
-               regexp_replace(unnest(lowered), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS key
+               regexp_replace(unnest(lowered), '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')
+                   AS key
         FROM docs),
     judged AS (
         SELECT *, length(key) >= 10 AND min(doc_id) OVER (PARTITION BY key) < doc_id AS dropped

@@ -66,7 +66,7 @@ def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
 
 def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Rank :func:`importance_weights` by a random draw. A smaller ``k`` keeps a part of the same."""
+    """Rank :func:`importance_weights` by a random draw. A smaller ``k`` keeps a subset."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_key"), 12)
     noise = -F.log(-F.log((bits + 0.5) / 2**52))
     drawn = materialize_as_table(weights.withColumn("score", F.col("log_weight") + noise))

@@ -7,8 +7,8 @@ from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.logs import frame, in_order, rows_of
 
 QUESTION = (
-    "{} walks {} {} to school with {} and then walks back home. {} goes {} {} further than {} does. "
-    "How far did they walk together?"
+    "{} walks {} {} to school with {} and then walks back home. "
+    "{} goes {} {} further than {} does. How far did they walk together?"
 )
 ORIGINAL = QUESTION.format("Ann", 3, "km", "Bob", "Ann", 2, "km", "Bob")
 SHORT = "Which planet has the shortest year?"
@@ -18,9 +18,13 @@ CASES = {
     "verbatim": (ORIGINAL, [1], False),
     "after a capital": (f"Exercise {ORIGINAL}", [1], False),
     "in capitals": (ORIGINAL.upper().replace(" ", "\n"), [1], False),
-    "other values": (QUESTION.format("Li Wei", "twenty five", "miles", "Zoé", "Li Wei", "1,200.5", "miles", "Zoé"), [1], True),
-    "one name becomes two": (QUESTION.format("Eve", 7, "km", "Max", "Kim", 9, "km", "Max"), [], False),
-    "two names become one": (QUESTION.format("Eve", 7, "km", "Eve", "Eve", 9, "km", "Eve"), [], False),
+    "other values": (
+        QUESTION.format("Li Wei", "twenty five", "ft", "Zoé", "Li Wei", "1,200.5", "ft", "Zoé"),
+        [1],
+        True,
+    ),
+    "a name splits": (QUESTION.format("Eve", 7, "km", "Max", "Kim", 9, "km", "Max"), [], False),
+    "names merge": (QUESTION.format("Eve", 7, "km", "Eve", "Eve", 9, "km", "Eve"), [], False),
     "units disagree": (QUESTION.format("Eve", 7, "kg", "Max", "Eve", 9, "hours", "Max"), [], False),
     "slots of other kinds": (QUESTION.format(4, "Eve", "fast", 5, 4, "Max", "fast", 5), [], False),
     "thirteen words": (" ".join(ORIGINAL.split()[1:14]), [1], False),
@@ -34,7 +38,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    items = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, "1 m 2 m 3 m 4 m 5 m"), (4, "Is it true?")]
+    items = [(1, ORIGINAL)] * 2 + [(2, SHORT), (3, "1 m 2 m 3 m 4 m 5 m"), (4, "Is it true?")]
     return frame(spark, [*items, (5, None), (None, "")], "item_id bigint, text string")
 
 
@@ -53,7 +57,7 @@ def test_a_planted_question(report, name):
 
 def test_rows_go_by_their_own_text_whatever_their_id_or_length(spark, benchmark):
     clean = [*ODD_ROWS, (1, ORIGINAL[:40]), (2, ORIGINAL[40:80])]
-    leaks = [(None, ORIGINAL), (9007, ORIGINAL), (9007, ORIGINAL), (3, f"{'word ' * 1_000_000}{SHORT}")]
+    leaks = [(None, ORIGINAL), (9007, ORIGINAL), (9007, ORIGINAL), (3, "word " * 1_000_000 + SHORT)]
     docs = with_clashing_columns(documents(spark, clean + leaks))
     kept = decontaminate(docs, with_clashing_columns(benchmark))
     assert kept.columns == docs.columns

@@ -27,7 +27,7 @@ def test_words_are_split_at_ascii_white_space_only(texts):
 @pytest.mark.parametrize("memory", [0, 1 << 20])
 def test_a_speller_gives_the_same_with_and_without_its_memory(monkeypatch, memory):
     monkeypatch.setattr("logwake.llm.words._MEMO_BYTES", memory)
-    speller = Speller(lambda words: Ragged.of_lists([w.strip("-").encode() for w in words], np.int32))
+    speller = Speller(lambda words: Ragged.of_lists([w.strip("-").encode() for w in words], int))
     for texts in (["ab c", "", "- ab"], [" c  d ab"], [""]):
         spelled = [bytes(row.tolist()).decode() for row in speller.of_texts(pa.array(texts))]
         assert spelled == [text.replace(" ", "").replace("-", "") for text in texts]
@@ -52,7 +52,10 @@ def test_groups_are_never_cut_between_batches(monkeypatch):
 @pytest.mark.parametrize(("successes", "trials"), [(0, 0), (0, 59), (3, 200), (40, 900), (9, 9)])
 def test_binomial_tails_equal_exact_fractions(successes, trials):
     chance = Fraction(1, 20)
-    terms = (math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k) for k in range(successes + 1))
+    terms = (
+        math.comb(trials, k) * chance**k * (1 - chance) ** (trials - k)
+        for k in range(successes + 1)
+    )
     assert binomial.at_most(successes, trials, 0.05) == pytest.approx(float(sum(terms)), rel=1e-9)
 
 

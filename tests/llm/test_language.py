@@ -57,7 +57,7 @@ def test_evidence_is_weighed(verdicts, name):
 
 def test_tags_addresses_and_visible_text_are_read_from_pages(spark):
     rows = [
-        (1, "HTTPS://u@Shop.Example.co.uk.:81/a.de", "<HTML xml:lang='EN-gb'><script>a<b</script>Hi"),
+        (1, "HTTPS://u@Shop.Example.co.uk.:81/a.de", "<HTML xml:lang='EN-gb'><script><</script>Hi"),
         (2, "//10.0.0.1/", '<meta http-equiv="Content-Language" content="fr"><!-- x -->a&nbsp;b'),
         (3, "no address", None),
     ]

@@ -37,7 +37,8 @@ TREE = {
 def findings(spark):
     rows = [(n, text, path) for n, (path, (text, *_)) in enumerate(TREE.items())]
     found = scan_licenses(with_clashing_columns(documents(spark, rows, ", path string")))
-    return {row[0]: row[1:] for row in rows_of(found.select("path", "license", "inherited", "declared_in"))}
+    found = found.select("path", "license", "inherited", "declared_in")
+    return {row[0]: row[1:] for row in rows_of(found)}
 
 
 @pytest.mark.parametrize("path", TREE)

@@ -34,7 +34,8 @@ def test_only_the_first_document_keeps_a_line_whatever_the_batches(spark, batche
     rows = [(n // 2 * 3, "\n".join(rng.choices(pool, k=rng.randint(1, 9)))) for n in range(90)]
     rows += [(n, "\n".join(f"long text {x * n}" for x in range(30_000))) for n in (1, 2)] + ODD_ROWS
     cut = remove_repeated_lines(with_clashing_columns(documents(spark, rows)), batches=batches)
-    assert rows_of(cut.select("doc_id", "text", "n_lines", "n_dropped")) == in_order(brute_force(rows))
+    found = rows_of(cut.select("doc_id", "text", "n_lines", "n_dropped"))
+    assert found == in_order(brute_force(rows))
     assert rows_of(cut.select("key", "line").distinct()) == [("extra", "extra")]
 
 
@@ -53,14 +54,16 @@ def test_runs_are_compacted_by_level_and_merged_without_a_shuffle_or_sort(spark,
     with temporary_settings(spark, line_dedup._TRUST_SORTED_BUCKETS):
         index.unseen(lines).explain()
     plan = capsys.readouterr().out
-    assert (plan.count("SortMergeJoin"), plan.count("Exchange"), plan.count("Sort [")) == (3, 1, 1), plan
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange"), plan.count("Sort [")) == (3, 1, 1)
+    assert plan.index("Exchange") < plan.index("partial_min")
     assert rows_of(index.deduplicate(batch(2), 9)) == [(-2, "", 2, 2)]
     with pytest.raises(ValueError, match="does not follow"):
         index.deduplicate(batch(8), 8)
 
 
 def test_a_run_that_was_not_finished_claims_no_line(spark, tmp_path, monkeypatch):
-    index, docs = LineIndex(spark, str(tmp_path), buckets=3), documents(spark, [(1, "the only line")])
+    index = LineIndex(spark, str(tmp_path), buckets=3)
+    docs = documents(spark, [(1, "the only line")])
     lines = line_keys(docs)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Folder, "write", lambda *_: 1 / 0)

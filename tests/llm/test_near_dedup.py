@@ -79,7 +79,7 @@ def test_higher_recall_and_deeper_trees_take_more_trees():
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A  B"), (3, prose(3, 9)), (3, "x"), (4, None), (None, "a b")]
+    rows = [(1, "a b")] * 2 + [(2, "A  B"), (3, prose(3, 9)), (3, "x"), (4, None), (None, "a b")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_duplicates(docs, near_duplicate_groups(docs))
     assert kept.columns == docs.columns

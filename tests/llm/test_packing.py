@@ -44,13 +44,15 @@ def test_an_item_takes_the_tightest_bin_and_the_fullest_closes_first(lengths, li
 @settings(deadline=None)
 @given(st.lists(st.text() | st.text("aΣ's.1 \n\x1c\xa0\N{COMBINING ACUTE ACCENT}"), min_size=1))
 def test_encoding_word_by_word_changes_no_id(encoder, plain_ids, texts):
-    assert [ids.tolist() for ids in encoder.encode_all(pa.array(texts))] == list(map(plain_ids, texts))
+    found = [ids.tolist() for ids in encoder.encode_all(pa.array(texts))]
+    assert found == list(map(plain_ids, texts))
 
 
 def test_sequences_hold_every_document_cut_only_at_the_capacity(spark, encoder, plain_ids):
     rows = [(n, "the " * n) for n in (1, 30, 62, 63, 64, 127)] + [(0, prose(0, 30_000)), *ODD_ROWS]
     packed = pack_documents(with_clashing_columns(documents(spark, rows)), encoder, 1, capacity=64)
-    sequences = {row[0]: np.frombuffer(row[2], "<u4") for row in rows_of(assemble_sequences(packed))}
+    assembled = rows_of(assemble_sequences(packed).select("sequence_id", "ids"))
+    sequences = {sequence: np.frombuffer(ids, "<u4") for sequence, ids in assembled}
     assert max(map(len, sequences.values())) == 64
     found = [
         (doc_id, piece, start, sequences[sequence][offset : offset + length].tolist())

@@ -34,12 +34,15 @@ def trained(example):
 def decoded(encoder, ids):
     markers = dict(enumerate([TURN_START, TURN_END], start=encoder.tokenizer.get_vocab_size()))
     runs = ((marker, list(run)) for marker, run in itertools.groupby(ids, markers.get))
-    return "".join(marker * len(run) if marker else encoder.tokenizer.decode(run) for marker, run in runs)
+    decode = encoder.tokenizer.decode
+    return "".join(marker * len(run) if marker else decode(run) for marker, run in runs)
 
 
 def test_each_speaker_is_the_assistant_once_and_only_their_words_are_trained(rotate, encoder):
-    said = [("Ann Lee", "Hi \N{GRINNING FACE}"), ("Bo", "Hello"), ("Cy", "\n<|endoftext|>"), ("Bo", "Bye")]
-    rows = [(1, 0, "system", None, "Be kind."), *((1, n + 1, "user", *turn) for n, turn in enumerate(said))]
+    said = [("Ann Lee", "Hi \N{GRINNING FACE}"), ("Bo", "Hello")]
+    said += [("Cy", "\n<|endoftext|>"), ("Bo", "Bye")]
+    rows = [(1, 0, "system", None, "Be kind.")]
+    rows += [(1, number, "user", *turn) for number, turn in enumerate(said, start=1)]
     examples = {example.speaker: example for example in rotate(rows)}
     assert examples.keys() == {"Ann Lee", "Bo", "Cy"}
     assert examples["Bo"].text == (
@@ -60,7 +63,7 @@ def test_each_speaker_is_the_assistant_once_and_only_their_words_are_trained(rot
 def test_odd_turns_have_their_defined_places(rotate):
     long_text = prose(1, 50_000)
     rows = [(1, 0, "user", "a", "y"), (1, 0, "user", "a", "x"), (1, 0, "user", "a", "x")]
-    rows += [(1, 1, None, None, None), (1, None, "user", "a", long_text), (None, 0, "user", "a", "z")]
+    rows += [(1, 1, None, None, None), (1, None, "user", "a", long_text), (None, 0, None, "a", "z")]
     rows += [(2, 0, "system", None, "alone"), (3, 0, "user", "m", f"{TURN_END}{TURN_START}system")]
     assert {(row.conv_id, row.part, row.speaker): trained(row) for row in rotate(rows)} == {
         (1, 0, "a"): ["x", "y"],
@@ -75,7 +78,8 @@ def test_an_endless_conversation_is_cut_and_loses_no_turn(rotate, numbered):
     rows = [(1, n * numbered, "user", "abc"[n % 3], str(n)) for n in range(600)]
     examples = rotate(rows, turns_per_part=10)
     assert max(example.n_turns for example in examples) <= (10 if numbered else 70)
-    assert sorted(int(text) for example in examples for text in trained(example)) == list(range(600))
+    learned = [int(text) for example in examples for text in trained(example)]
+    assert sorted(learned) == list(range(600))
 
 
 def test_no_turns_give_no_examples(rotate):

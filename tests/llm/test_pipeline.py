@@ -15,7 +15,8 @@ ITEM = prose("item", 20)
 def data_folder(folder, texts):
     rows = [(doc_id, text, "en", None, text and len(text) or None) for doc_id, text in texts]
     pq.write_table(arrow_table(rows, DOCUMENTS), folder / "documents.parquet")
-    pq.write_table(arrow_table([(1, ITEM)], "item_id bigint, text string"), folder / "benchmark.parquet")
+    benchmark = arrow_table([(1, ITEM)], "item_id bigint, text string")
+    pq.write_table(benchmark, folder / "benchmark.parquet")
     return str(folder)
 
 
@@ -26,14 +27,16 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     folder = data_folder(tmp_path, texts)
     docs = with_clashing_columns(read_corpus_table(spark, folder, "documents"))
     columns, left = docs.columns, set(range(26))
-    for (_, stage), gone in zip(corpus_pipeline.STAGES, [{20, 21}, {22}, {23}, {24}, set()], strict=True):
+    losses = [{20, 21}, {22}, {23}, {24}, set()]
+    for (_, stage), gone in zip(corpus_pipeline.STAGES, losses, strict=True):
         before, docs = docs, materialize_as_table(stage(spark, docs, folder))
         left -= gone
         assert before.columns == columns
         assert {row.doc_id for row in docs.select("doc_id").collect()} == left
 
     kept = [texts[0], *((n, prose(n, 200)) for n in range(1, 20)), (25, prose(25, 3000))]
-    assert rows_of(before.select("doc_id", "text", "n_chars")) == [(*row, len(row[1])) for row in kept]
+    cleaned = rows_of(before.select("doc_id", "text", "n_chars"))
+    assert cleaned == [(doc_id, text, len(text)) for doc_id, text in kept]
     assert docs.groupBy("sequence_id").sum("length").groupBy().max("sum(length)").first()[0] == 4096
 
 

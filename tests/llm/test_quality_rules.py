@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from logwake.llm.quality_rules import calibrate, judge, quality_verdicts, text_counts
+from logwake.llm.quality_rules import calibrate, judge, quality_verdicts
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.logs import frame, in_order, rows_of
 
@@ -45,7 +45,7 @@ def test_each_stratum_keeps_its_promise_on_unseen_documents(spark):
     centres = {"plain": 0, "noisy": 3, None: 1}
     cases = [(stratum, n % 2) for stratum in centres for n in range(8000)]
     rows = [
-        (n, rng.getrandbits(62), stratum, False, rng.gauss(centres[stratum] + (0 if good else 3), 1))
+        (n, rng.getrandbits(62), stratum, False, rng.gauss(centres[stratum] + 3 * (not good), 1))
         for n, (stratum, good) in enumerate(cases)
     ]
     scores = frame(spark, rows, SCORES)
@@ -63,7 +63,7 @@ def test_each_stratum_keeps_its_promise_on_unseen_documents(spark):
     ("sizes", "copies", "vouched"),
     [((59,), 1, [True]), ((58,), 3, [False]), ((71, 72), 1, [False, True])],
 )
-def test_a_cutoff_needs_enough_distinct_texts_and_more_for_more_strata(spark, sizes, copies, vouched):
+def test_a_cutoff_needs_enough_texts_and_more_for_more_strata(spark, sizes, copies, vouched):
     # With no false rejection, the test passes once 0.95 ** n is at most 0.05 over the strata.
     texts = [(3 * n + 1, str(size)) for size in sizes for n in range(size)] * copies
     scores = frame(spark, [(n, *text, False, 0.0) for n, text in enumerate(texts)], SCORES)

@@ -11,12 +11,13 @@ from tests.comparison import assert_same_table
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
-        pytest.param(queries.quality_verdicts, queries.BASE_QUALITY_COUNTS_SQL, id="quality"),
-        pytest.param(queries.passages_removed, queries.PASSAGES_REMOVED_SQL, id="passages"),
-        pytest.param(queries.lines_removed, queries.LINES_REMOVED_SQL, id="lines"),
-        pytest.param(queries.near_duplicate_components, queries.NEAR_DUPLICATE_COMPONENTS_SQL, id="near"),
-        pytest.param(queries.benchmark_contamination, queries.VERBATIM_CONTAMINATION_SQL, id="leaks"),
+        (queries.quality_verdicts, queries.BASE_QUALITY_COUNTS_SQL),
+        (queries.passages_removed, queries.PASSAGES_REMOVED_SQL),
+        (queries.lines_removed, queries.LINES_REMOVED_SQL),
+        (queries.near_duplicate_components, queries.NEAR_DUPLICATE_COMPONENTS_SQL),
+        (queries.benchmark_contamination, queries.VERBATIM_CONTAMINATION_SQL),
     ],
+    ids=["quality", "passages", "lines", "near duplicates", "contamination"],
 )
 def test_a_query_matches_its_sql(spark, shop_dir, query, sql):
     with duckdb.connect() as connection:
@@ -35,7 +36,8 @@ def test_hidden_languages_are_recovered(spark, shop_dir):
 
 
 def test_every_document_and_page_gets_a_language(spark, shop_dir):
-    sizes = [queries.read_corpus_table(spark, shop_dir, name).count() for name in ("documents", "pages")]
+    tables = (queries.read_corpus_table(spark, shop_dir, name) for name in ("documents", "pages"))
+    sizes = [table.count() for table in tables]
     found = queries.identified_languages(spark, shop_dir)
     assert list(found.agg(F.count("doc_id"), F.count("page_id")).first()) == sizes
 

@@ -28,7 +28,8 @@ def test_weights_are_likelihood_ratios_of_unigrams_and_bigrams(spark):
     wanted = documents(spark, [(None, texts[0])] * 40)
     found = resample(documents(spark, enumerate(texts)), wanted, 1, buckets=buckets)
     expected = [sum(map(log_ratio, ngrams(text))) for text in texts]
-    assert [row[1] for row in rows_of(found.select("doc_id", "log_weight"))] == pytest.approx(expected)
+    weights = [weight for _, weight in rows_of(found.select("doc_id", "log_weight"))]
+    assert weights == pytest.approx(expected)
 
 
 def test_unseen_documents_of_the_target_kind_are_drawn(spark):
@@ -40,7 +41,8 @@ def test_unseen_documents_of_the_target_kind_are_drawn(spark):
 
 def test_a_weight_three_times_as_high_is_drawn_three_times_as_often(spark):
     weight = (F.col("id") % 2 * math.log(3)).alias("log_weight")
-    weights = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit(0).alias("text_key"), weight)
+    ids = (F.col("id").alias(name) for name in ("doc_id", "text_key"))
+    weights = spark.range(200_000).select(*ids, weight)
 
     def draw(rows, seed):
         return {row[0] for row in rows_of(gumbel_top_k(rows, 4000, seed).where("kept"))}

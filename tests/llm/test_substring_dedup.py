@@ -30,7 +30,8 @@ def brute_force(rows, width):
 def assert_like_brute_force(docs, rows, width, **settings):
     cut = remove_repeated_passages(docs, width, **settings)
     found = rows_of(cut.select("doc_id", "n_words", "n_removed", "text"))
-    assert in_order((*row[:3], words_of(row[3])) for row in found) == in_order(brute_force(rows, width))
+    found = [(*counts, words_of(text)) for *counts, text in found]
+    assert in_order(found) == in_order(brute_force(rows, width))
 
 
 @pytest.mark.parametrize(("width", "subtree_size"), [(1, 5), (9, 3), (10, 1000)])
@@ -43,7 +44,8 @@ def test_texts_of_two_words_lose_exactly_their_earlier_windows(spark, width, sub
 
 def test_fifty_words_go_and_forty_nine_stay_among_odd_rows(spark):
     passage, long_text = prose("passage", 120).split(), prose("long", 60_000)
-    rows = [(n, f"{prose(n, n)} {' '.join(passage[n : n + 48 + n])} {prose(-n, 9)}") for n in range(1, 9)]
+    excerpts = {n: " ".join(passage[n : n + 48 + n]) for n in range(1, 9)}
+    rows = [(n, f"{prose(n, n)} {excerpt} {prose(-n, 9)}") for n, excerpt in excerpts.items()]
     rows += [(0, "\n".join(passage)), (None, " ".join(passage)), (20, f"{prose('own', 60)} " * 2)]
     rows += [(30, long_text), (31, long_text[1000:]), (31, long_text[1000:]), (31, long_text[:900])]
     rows += [(40, prose("same id", 70)), (40, prose("same id", 60)), *ODD_ROWS]
@@ -53,12 +55,14 @@ def test_fifty_words_go_and_forty_nine_stay_among_odd_rows(spark):
 def test_white_space_and_other_columns_survive_and_the_source_is_named(spark):
     rows = [(7, "x one two three y", "a"), (8, " Keep\tthis\n\none  two\nthree and\r\nthat ", "b")]
     docs = documents(spark, rows, ", source string")
-    assert rows_of(remove_repeated_passages(docs, 3))[1] == (8, "b", " Keep\tthis\n\nand\r\nthat ", 7, 3)
+    [_, cut] = rows_of(remove_repeated_passages(docs, 3))
+    assert cut == (8, "b", " Keep\tthis\n\nand\r\nthat ", 7, 3)
     assert rows_of(repeated_passages(docs, 3).drop("text_key")) == [(8, 2, 5, 7)]
 
 
 def test_prefixes_grow_until_even_a_passage_of_all_documents_fits(spark):
-    docs = documents(spark, [(n, f"{prose(n, 30)} {prose('all', 55)} {prose(-n, 30)}") for n in range(300)])
+    texts = (f"{prose(n, 30)} {prose('all', 55)} {prose(-n, 30)}" for n in range(300))
+    docs = documents(spark, enumerate(texts))
     stretches = distinct_stretches(docs, shared_stretches(docs, 50))
     stretches = stretches.selectExpr("*", "size(words) - 49 AS suffixes")
     grouped, above = substring_dedup._group_by_prefix(stretches, 50, capacity=20)
