@@ -22,7 +22,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the lines that an earlier document has, and drop documents that this leaves blank."""
     cut = line_dedup.remove_repeated_lines(docs, with_counts=False)
-    return cut.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast("long"))
+    filled = cut.where(F.col("text").rlike(r"\S"))
+    return filled.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item, as it is or with other values."""
-    return decontamination.decontaminate(docs, queries.read_corpus_table(spark, sf_dir, "benchmark"))
+    benchmark = queries.read_corpus_table(spark, sf_dir, "benchmark")
+    return decontamination.decontaminate(docs, benchmark)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
