@@ -1,7 +1,7 @@
 """A star schema for dashboards: facts, with clients and pages under keys that never change.
 
 Each load of new files adds one partition to each table. Its keys follow from the earlier loads and
-its own values alone, so a load that is repeated after a stop writes the same rows in the same place.
+its own values alone, so a load that is repeated after a stop replaces its rows by the same ones.
 """
 
 from typing import NamedTuple
@@ -66,7 +66,8 @@ def check_keys(facts: DataFrame, target: str) -> None:
     """Raise an error unless every key of the facts is in its table exactly once."""
     for table, _, key in _DIMENSIONS:
         stored = VersionedStore(facts.sparkSession, target, table).read()
-        both = facts.select(key, F.lit(False).alias("stored")).union(stored.select(key, F.lit(True)))
+        used = facts.select(key, F.lit(False).alias("stored"))
+        both = used.union(stored.select(key, F.lit(True)))
         faulty = ~F.bool_and("stored") & (F.count_if("stored") != 1)
         if wrong := both.groupBy(key).agg(faulty.alias("faulty")).where("faulty").take(1):
             raise ValueError(f"The {key} {wrong[0][key]} is not in {table.name} exactly once.")
@@ -88,7 +89,7 @@ def page_summary(spark: SparkSession, target: str) -> DataFrame:
 def _extend(
     dimension: Dimension, requests: DataFrame, target: str, load: int, run: int
 ) -> DataFrame:
-    """Number the new values in sorted order after the old ones. Gives the keys that the load needs."""
+    """Number the new values in sorted order after the old. Gives all keys that the load needs."""
     table, value, key = dimension
     store = VersionedStore(requests.sparkSession, target, table)
     earlier = store.read().where(F.col("load") < load).select(value, key)

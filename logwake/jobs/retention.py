@@ -17,7 +17,7 @@ _TOTALS = "log_date date, load bigint, code int, requests bigint, bytes bigint,
 
 
 def expire_dates(detail: ParquetStore, cutoff: datetime.date) -> list[str]:
-    """Store totals for the dates before ``cutoff``, then remove those dates. Returns the summed ones.
+    """Store totals for the dates before ``cutoff``, then remove them. Returns the dates summed.
 
     Totals are kept for each date and load, and replace earlier totals of the same. Landing a date
     again therefore changes nothing, while late lines, which come in a new load, are added by the

@@ -33,7 +33,8 @@ def fill_main_table(requests: DataFrame, target: str) -> None:
 def robot_addresses(verdicts: DataFrame) -> DataFrame:
     """Each ``ip`` whose latest decided verdict says that it is a robot."""
     latest = F.max(F.struct("reviewed_on", "verdict_id", "is_bot"))["is_bot"].alias("is_bot")
-    return verdicts.where(F.isnotnull("is_bot")).groupBy("ip").agg(latest).where("is_bot").select("ip")
+    rulings = verdicts.where(F.isnotnull("is_bot")).groupBy("ip").agg(latest)
+    return rulings.where("is_bot").select("ip")
 
 
 def apply_verdicts(verdicts: DataFrame, target: str) -> DataFrame:

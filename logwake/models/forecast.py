@@ -54,7 +54,7 @@ def traffic_forecast(
 
 
 def _past_days(counts: DataFrame) -> DataFrame:
-    """Each ``day`` with traffic: its ``total``, its counts ``by_clock`` hour, and its ``belief``."""
+    """Each ``day`` with traffic: its ``total``, its counts ``by_clock``, and its ``belief``."""
     hours = F.collect_list(F.struct(F.pmod("hour", F.lit(DAY_HOURS)), "actual"))
     days = counts.groupBy(F.floor(F.col("hour") / DAY_HOURS).alias("day")).agg(
         F.sum("actual").alias("total"), F.map_from_entries(hours).alias("by_clock")

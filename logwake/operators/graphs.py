@@ -62,7 +62,7 @@ def shortest_paths(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def search_steps(starts: DataFrame, edges: DataFrame) -> Iterator[DataFrame]:
-    """The starts, and then step by step the nodes whose ``depth`` has fallen. Only these are stored.
+    """The starts, and then for each step only the nodes whose ``depth`` has fallen.
 
     A crawler can leave a chain of thousands of pages, so a long search gains shortcuts that double
     in length. Each stands for a real walk and cannot undercut a true depth: they only save steps.

@@ -72,7 +72,8 @@ FROM requests JOIN runs ON shipped_on <= up_to GROUP BY run, code"""
 
 def expire_landed_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the timed requests, expire the old dates, and give the daily totals of both tiers."""
-    detail = landing.land_requests(timed(log_requests(spark, data_dir)), new_folder(spark, "landed"))
+    target = new_folder(spark, "landed")
+    detail = landing.land_requests(timed(log_requests(spark, data_dir)), target)
     retention.expire_dates(detail, RETENTION_CUTOFF)
     return retention.daily_totals(detail)
 
@@ -95,7 +96,7 @@ FROM routed ASOF JOIN runs ON shipped_on <= up_to GROUP BY path, route"""
 
 
 def set_aside_robot_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the early verdicts and then all to the landed requests, and count what each run moved."""
+    """Apply the early verdicts and then all to landed requests, and count what each run moved."""
     target, verdicts = new_folder(spark, "robots"), read_table(spark, data_dir, "ip_verdicts")
     robots.fill_main_table(log_requests(spark, data_dir), target)
     first, second = (
@@ -112,9 +113,11 @@ rulings AS (
             FILTER (reviewed_on < DATE '{VERDICT_CUTOFFS[0]}') AS early
     FROM ip_verdicts WHERE is_bot IS NOT NULL GROUP BY ip)
 SELECT run, log_date, count(*) FILTER (NOT aside) AS kept, count(*) FILTER (aside) AS set_aside,
-    count(*) FILTER (aside AND NOT was) AS moved_out, count(*) FILTER (was AND NOT aside) AS moved_back
+    count(*) FILTER (aside AND NOT was) AS moved_out,
+    count(*) FILTER (was AND NOT aside) AS moved_back
 FROM (
-    SELECT run, log_date, if(run = 1, early, final) IS TRUE AS aside, run = 2 AND early IS TRUE AS was
+    SELECT run, log_date, if(run = 1, early, final) IS TRUE AS aside,
+        run = 2 AND early IS TRUE AS was
     FROM requests LEFT JOIN rulings USING (ip), (VALUES (1), (2)) AS runs(run))
 GROUP BY run, log_date"""
 

@@ -10,7 +10,7 @@ from logwake.storage import Folder
 
 
 class ParquetStore(Store):
-    """A table in ``<target>/<table name>`` that is only written from its sources, never from itself.
+    """A table in ``<target>/<table name>`` that is written from its sources, never from itself.
 
     Writes survive lost executors, since Spark publishes files only when the job commits. If the
     application dies in the middle of a commit, running it again restores the table. Keep to one
@@ -45,7 +45,7 @@ class ParquetStore(Store):
         return max(map(datetime.date.fromisoformat, dates), default=None)
 
     def expire_before(self, date: datetime.date) -> None:
-        """Take earlier dates of the first partition column out of the table, at once and for good."""
+        """Take earlier dates of the first partition column out, at once and for good."""
         self._horizons.create(date.isoformat())
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -115,7 +115,7 @@ class VersionedStore(Store):
         return sorted({folder for layout in on_disk for folder in self._folders(layout)} - in_use)
 
     def _merged(self, layout: Layout, level: int = 0) -> Layout:
-        """Merge writes of like size, so that a row is rewritten only a logarithmic number of times."""
+        """Merge writes of like size, so that rewrites of a row grow only with the logarithm."""
         due = {
             name: writes[-MERGE_FANOUT:]
             for name, writes in layout.items()

@@ -21,10 +21,11 @@ def pay(second, ip="10.0.0.1", code=200):
 def answer(spark, tmp_path):
     """The rows of a query, for the lines of the servers web1 and web2 and any other tables."""
 
-    def run(name, web1=(), web2=(), **tables):
+    def run(query, web1=(), web2=(), **tables):
         values = [("web1", value) for value in web1] + [("web2", value) for value in web2]
-        log = [(n, f"{server}.log", server, day(30), text) for n, (server, text) in enumerate(values)]
-        return rows_of(all_plans()[name].run(spark, write_tables(tmp_path, access_log=log, **tables)))
+        log = [(n, f"{name}.log", name, day(30), text) for n, (name, text) in enumerate(values)]
+        folder = write_tables(tmp_path, access_log=log, **tables)
+        return rows_of(all_plans()[query].run(spark, folder))
 
     return run
 
@@ -123,12 +124,15 @@ def test_only_page_views_keep_a_visit_going(answer):
     views = [(0, "/a"), (1800, "/b"), (2500, "/static/x"), (3601, "/a")]
     values = [line(second, url=url) for second, url in views]
     values += [line(0, ip="b", url="/a"), line(0, 304, "b", "/b")]
-    assert answer("page_engagement", values) == [("/a", 3, 2, 3, 1, 1, 900), ("/b", 2, 2, 0, 2, 0, None)]
+    assert answer("page_engagement", values) == [
+        ("/a", 3, 2, 3, 1, 1, 900),
+        ("/b", 2, 2, 0, 2, 0, None),
+    ]
 
 
 def test_a_touch_earns_purchases_from_its_own_second_for_a_week(answer):
     touches = [line(0, url=f"/?campaign={name}") for name in ("lost", "won", "")]
-    purchases = [pay(second) for second in (-1, 0, WEEK, WEEK + 1)] + [pay(5, "b"), pay(5, code=500)]
+    purchases = [*map(pay, (-1, 0, WEEK, WEEK + 1)), pay(5, "b"), pay(5, code=500)]
     assert answer("campaign_attribution", purchases + touches) == [
         (None, 0, 3, 2),
         ("lost", 1, 0, 0),

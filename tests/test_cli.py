@@ -101,7 +101,8 @@ def test_a_line_that_is_a_day_late_counts_unless_a_limit_is_set(
         write_tables(tmp_path / f"feed/{number}", log_feed=[(number, 0, at(0), None, value)])
         files = "log_feed.parquet" if job == "replay-guard" else "web1.log"
         run(f"watch {job} @feed/*/{files} @out --drain --checkpoint @record")
-    assert open_store(spark, str(tmp_path / "out"), cli.VERSIONED_TABLES[table]).read().count() == rows
+    store = open_store(spark, str(tmp_path / "out"), cli.VERSIONED_TABLES[table])
+    assert store.read().count() == rows
 
 
 def test_a_default_limit_on_lateness_can_be_lifted():

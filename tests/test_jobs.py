@@ -157,7 +157,8 @@ def test_expiry_keeps_totals_across_a_stop_and_a_second_landing(spark, target, m
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(ParquetStore, "expire_before", lambda *_: 1 / 0)
         retention.expire_dates(detail, SECOND)
-    assert [row[2:4] for row in rows_of(retention.daily_totals(detail))] == [("detail", 2), ("detail", 1)]
+    tiers = retention.daily_totals(detail).select("tier", "requests")
+    assert rows_of(tiers) == [("detail", 1), ("detail", 2)]
 
     assert retention.expire_dates(detail, SECOND) == [str(FIRST)]
     assert retention.expire_dates(detail, SECOND) == []

@@ -207,7 +207,9 @@ def test_shortening_sessions_keeps_every_sequence_count(spark):
     assert rows_of(found) == in_order((list(p), n) for p, n in counts.items() if n >= 7)
 
 
-@pytest.mark.parametrize(("k", "min_shared", "block_items"), [(3, 2, 1500), (50, 1, 2), (2, 2, 1), (2, 1, 8)])
+@pytest.mark.parametrize(
+    ("k", "min_shared", "block_items"), [(3, 2, 1500), (50, 1, 2), (2, 2, 1), (2, 1, 8)]
+)
 def test_top_cooccurrences_equal_all_pairs(spark, k, min_shared, block_items):
     rng = random.Random(2)
     items = [*map(str, range(40)), "é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}"]

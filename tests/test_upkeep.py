@@ -55,8 +55,9 @@ def archive(spark, tmp_path):
     return store
 
 
-def test_compaction_folds_closed_days_once_and_leaves_open_ones(spark, archive, tmp_path, stopped_after):
-    before, open_files = rows_of(archive.read()), archive.read_partitions([str(SECOND)]).inputFiles()
+def test_compaction_folds_only_closed_days_and_only_once(spark, archive, tmp_path, stopped_after):
+    before = rows_of(archive.read())
+    open_files = archive.read_partitions([str(SECOND)]).inputFiles()
     with stopped_after(0):
         compaction.compact_archive(spark, str(tmp_path), SECOND)
     assert rows_of(archive.read()) == before
@@ -73,16 +74,18 @@ def test_compaction_folds_closed_days_once_and_leaves_open_ones(spark, archive,
     assert data_files(tmp_path) == files
 
 
-def test_a_compaction_that_would_lose_a_delivery_takes_no_effect(spark, archive, tmp_path, monkeypatch):
+def test_a_compaction_that_loses_a_delivery_takes_no_effect(spark, archive, tmp_path, monkeypatch):
     before, write = rows_of(archive.read()), VersionedStore._write
-    monkeypatch.setattr(VersionedStore, "_write", lambda store, rows, level: write(store, rows.limit(1), level))
+    monkeypatch.setattr(
+        VersionedStore, "_write", lambda store, rows, level: write(store, rows.limit(1), level)
+    )
     with pytest.raises(ValueError, match="would change the deliveries"):
         compaction.compact_archive(spark, str(tmp_path), SECOND)
     assert rows_of(archive.read()) == before
 
 
 @pytest.mark.parametrize("changes", [1, 2, 3])
-def test_a_stop_while_moving_robots_neither_loses_nor_doubles(spark, tmp_path, stopped_after, changes):
+def test_a_stop_in_mid_move_loses_and_doubles_no_request(spark, tmp_path, stopped_after, changes):
     def apply(*rows):
         return rows_of(robots.apply_verdicts(frame(spark, rows, SCHEMAS["ip_verdicts"]), target))
 
@@ -133,7 +136,8 @@ def test_masking_removes_what_identifies_and_keeps_the_rest_as_written(spark):
         None,
     ]
     rows = [(number, "a.log", value) for number, value in enumerate(values)]
-    masked = masking.masked_lines(frame(spark, rows, "line_id bigint, log_file string, value string"))
+    lines = frame(spark, rows, "line_id bigint, log_file string, value string")
+    masked = masking.masked_lines(lines)
     assert [row[2] for row in rows_of(masked)] == [
         line(ip="010.2.3.0", url="/u/:id/x1", code=0, size="9" * 20),
         line(ip="0.0.0.0", url="-"),
@@ -142,7 +146,7 @@ def test_masking_removes_what_identifies_and_keeps_the_rest_as_written(spark):
     assert rows_of(masking.masked_lines(masked)) == rows_of(masked)
 
 
-def test_a_masked_copy_keeps_files_order_and_report_and_is_written_once(spark, awkward_dir, tmp_path):
+def test_a_masked_copy_keeps_order_and_report_and_is_written_once(spark, awkward_dir, tmp_path):
     lines = log_lines(spark, awkward_dir)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         copy = masking.export_masked_logs(lines, str(tmp_path))
