@@ -26,8 +26,8 @@ _NAMES = (
     ("BSD-3-Clause", PERMISSIVE, {"BSD 3-Clause License": "bsd 3"}),
     ("Apache-2.0", PERMISSIVE, {"Apache License, Version 2.0": "apache 2"}),
     ("MPL-2.0", COPYLEFT, {"Mozilla Public License, Version 2.0": "mozilla 2"}),
-    ("GPL-2.0", COPYLEFT, {"GNU General Public License, version 2": "gnu 2"}),
-    ("GPL-3.0", COPYLEFT, {"GNU General Public License, version 3": "gnu 3"}),
+    ("GPL-2.0", COPYLEFT, {"GNU General Public License, version 2": "gnu general 2"}),
+    ("GPL-3.0", COPYLEFT, {"GNU General Public License, version 3": "gnu general 3"}),
     ("LGPL-2.1", COPYLEFT, {"GNU Lesser General Public License, version 2.1": "lesser 2"}),
     ("LGPL-3.0", COPYLEFT, {"GNU Lesser General Public License, version 3": "lesser 3"}),
     ("AGPL-3.0", COPYLEFT, {"GNU Affero General Public License, version 3": "affero"}),
@@ -83,6 +83,12 @@ _BSD_THIRD_CLAUSE = (
     "permission."
 )
 
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express '
+    "or implied warranties, including, but not limited to, the implied warranties of "
+    "merchantability and fitness for a particular purpose are disclaimed."
+)
+
 # The granting passages and standard file headers, as the licences themselves word them.
 NOTICES = (
     Template(
@@ -105,8 +111,19 @@ NOTICES = (
         "permission notice appear in all copies.",
         "fee",
     ),
-    Template("BSD-2-Clause", PERMISSIVE, _BSD_TERMS, "permitted retain reproduce"),
-    Template("BSD-3-Clause", PERMISSIVE, f"{_BSD_TERMS} {_BSD_THIRD_CLAUSE}", "retain endorse"),
+    Template("BSD-2-Clause", PERMISSIVE, f"{_BSD_TERMS} {_BSD_DISCLAIMER}", "retain reproduce"),
+    Template(
+        "BSD-3-Clause",
+        PERMISSIVE,
+        f"{_BSD_TERMS} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}",
+        "retain endorse",
+    ),
+    Template(
+        "Apache-2.0",
+        PERMISSIVE,
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+        "apache 2004",
+    ),
     Template(
         "Apache-2.0",
         PERMISSIVE,
@@ -121,10 +138,19 @@ NOTICES = (
         "copy of the MPL was not distributed with this file, You can obtain one at",
         "mozilla",
     ),
-    Template("GPL-2.0", COPYLEFT, _GNU_NOTICE.format("General", 2), "gnu 2"),
-    Template("GPL-3.0", COPYLEFT, _GNU_NOTICE.format("General", 3), "gnu 3"),
+    Template("GPL-2.0", COPYLEFT, _GNU_NOTICE.format("General", 2), "gnu general 2"),
+    Template("GPL-3.0", COPYLEFT, _GNU_NOTICE.format("General", 3), "gnu general 3"),
     Template("LGPL-2.1", COPYLEFT, _GNU_NOTICE.format("Lesser General", 2.1), "lesser 2"),
     Template("LGPL-3.0", COPYLEFT, _GNU_NOTICE.format("Lesser General", 3), "lesser 3"),
+    Template(
+        "LGPL-3.0",
+        COPYLEFT,
+        "This version of the GNU Lesser General Public License incorporates the terms and "
+        "conditions of version 3 of the GNU General Public License, supplemented by the additional "
+        "permissions listed below.",
+        "lesser incorporates",
+    ),
+    Template("CC0-1.0", PUBLIC_DOMAIN, "Creative Commons CC0 1.0 Universal", "cc 0 universal"),
     Template("AGPL-3.0", COPYLEFT, _GNU_NOTICE.format("Affero General", 3), "affero"),
     Template(
         "Unlicense",
