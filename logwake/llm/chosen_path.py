@@ -66,7 +66,8 @@ def grow_forest(
         stuck = F.lit(depth == max_depth)
         if depth >= shed_depth:
             stuck |= _mean_similarity() >= threshold**2
-        level, open_members, crowd_members = _sort_out(_children(members, threshold), leaf_size, stuck)
+        members = _children(members, threshold)
+        level, open_members, crowd_members = _sort_out(members, leaf_size, stuck)
         levels.append(level)
         crowded += crowd_members
         if not open_members:

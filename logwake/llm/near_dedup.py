@@ -7,11 +7,11 @@ the pairs of a group, and no task holds more than a few hundred sets.
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwake.llm import shingles
-from logwake.llm.chosen_path import grow_forest
+from logwake.llm import crowds, shingles
+from logwake.llm.chosen_path import Forest, grow_forest
 from logwake.llm.documents import ROW_KEY, keyed_texts, only_rows
 from logwake.operators.graphs import connected_components
 from logwake.operators.joins import as_lookup
@@ -42,31 +42,17 @@ def near_duplicate_groups(
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1).")
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
     summaries = materialize_as_table(shingles.summarize_sets(texts, shingle_words))
-    documents = _with_first_copy(summaries)
-    firsts = documents.where("doc_id = first_id AND n_shingles > 0").select(*ROW_KEY)
-    summaries = materialize_as_table(summaries.join(firsts, ROW_KEY, "left_semi").distinct())
-
-    forest = grow_forest(summaries, threshold, recall, leaf_size, max_depth)
-    suspects = partial(shingles.suspect_groups, summaries=summaries, threshold=threshold)
-    crowds, nodes = forest.crowds, forest.leaves
-    if crowds is not None:
-        nodes = nodes.union(_around_centres(crowds, leaf_size))
-    groups = materialize_as_table(suspects(nodes.withColumn("component", F.col("doc_id"))))
-
-    needed = groups.select("doc_id")
-    needed = needed if crowds is None else needed.union(crowds.select("doc_id"))
-    needed = only_rows(docs.select("doc_id", "text"), firsts.join(needed, "doc_id", "left_semi"))
-    sets = materialize_as_table(shingles.full_sets(needed.distinct(), shingle_words))
-    components = _components(shingles.confirmed_links(groups, sets, threshold))
-    if crowds is not None:
-        groups = materialize_as_table(suspects(_outsider_tiles(crowds, components, leaf_size)))
-        if not groups.isEmpty():
-            links = shingles.confirmed_links(groups, sets, threshold)
-            components = _components(links.union(components))
-
-    component_id = F.coalesce("component", "first_id")
-    components = as_lookup(components.withColumnRenamed("doc_id", "first_id"))
-    return documents.join(components, "first_id", "left").select(
+    summaries, texts = _one_row_per_id(summaries, texts.drop("text_key"))
+    first = F.min(F.struct(*ROW_KEY, "n_shingles", "signature", "sketch")).alias("first")
+    distinct = summaries.where("n_shingles > 0").groupBy("set_key").agg(first)
+    distinct = materialize_as_table(distinct.select("set_key", "first.*"))
+
+    forest = grow_forest(distinct, threshold, recall, leaf_size, max_depth)
+    components = _connect(forest, distinct, texts, shingle_words, threshold, leaf_size)
+    names = distinct.join(components, "doc_id", "left")
+    names = names.select("set_key", F.coalesce("component", "doc_id").alias("component"))
+    component_id = F.coalesce("component", "doc_id")
+    return summaries.join(names, "set_key", "left").select(
         "doc_id",
         "n_shingles",
         component_id.alias("component_id"),
@@ -88,65 +74,46 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     return kept.union(only_rows(docs, repeated).groupBy("doc_id").agg(first).select("row.*"))
 
 
-def _with_first_copy(summaries: DataFrame) -> DataFrame:
-    """One row per id, with the ``first_id`` that has the same set, unless that is empty."""
-    fullest = F.max(F.struct("n_shingles", "set_key", "text_key")).alias("fullest")
-    documents = summaries.groupBy("doc_id").agg(fullest, F.count("*").alias("n_rows"))
-    documents = documents.select("doc_id", "n_rows", "fullest.*")
-    firsts = documents.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id"), F.count("*"))
-    firsts = firsts.toDF("set_key", "first_id", "copies").where("copies > 1").drop("copies")
-    documents = documents.join(as_lookup(firsts), "set_key", "left").drop("set_key")
-    return materialize_as_table(documents.withColumn("first_id", F.coalesce("first_id", "doc_id")))
+def _one_row_per_id(summaries: DataFrame, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fullest summary of each id with its ``n_rows``, and the texts without repeated rows."""
+    rows, ids = summaries.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return summaries.withColumn("n_rows", F.lit(1).cast("long")), texts
+    fullest = F.max(F.struct("n_shingles", "set_key", "text_key", "signature", "sketch"))
+    chosen = summaries.groupBy("doc_id").agg(fullest.alias("row"), F.count("*").alias("n_rows"))
+    return materialize_as_table(chosen.select("doc_id", "n_rows", "row.*")), texts.distinct()
 
 
-def _components(links: DataFrame) -> DataFrame:
+def _connect(
+    forest: Forest,
+    summaries: DataFrame,
+    texts: DataFrame,
+    shingle_words: int,
+    threshold: float,
+    leaf_size: int,
+) -> DataFrame:
     """Each linked ``doc_id`` with the smallest id of its ``component``."""
-    found = materialize_as_table(connected_components(links))
-    names = as_lookup(found.groupBy("component").agg(F.min("node").alias("name")))
-    return found.join(names, "component").select("node", "name").toDF("doc_id", "component")
-
-
-def _around_centres(crowds: DataFrame, leaf_size: int) -> DataFrame:
-    """Small nodes in which every member of a crowd meets the most central one.
-
-    A crowd is usually one text in countless variants, which this connects in linear work. The
-    more documents share a member's paths, the more central it is.
-    """
-    centrality = crowds.groupBy("doc_id").agg(F.sum("load").alias("centrality"))
-    best = F.max(F.struct("centrality", "doc_id", "load")).alias("centre")
-    centres = as_lookup(crowds.join(centrality, "doc_id").groupBy("node").agg(best))
-    chosen = crowds.join(centres, "node").groupBy("doc_id").agg(F.max("centre").alias("centre"))
-    blocks = _blocks(F.col("centre.load"), leaf_size)
-    node = F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), blocks))
-    both = F.explode(F.array("doc_id", "centre.doc_id"))
-    return chosen.select(node, both).toDF("node", "doc_id").distinct()
-
-
-def _outsider_tiles(crowds: DataFrame, components: DataFrame, leaf_size: int) -> DataFrame:
-    """Small nodes in which each member outside a crowd's largest component meets all the others.
-
-    They cover every pair of the crowd that is not connected yet, so no link of a crowd is lost.
-    """
-    members = crowds.join(components, "doc_id", "left")
-    members = materialize_as_table(members.withColumn("component", F.coalesce("component", "doc_id")))
-    shares = members.groupBy("node", "component").agg(F.sum("weight").alias("share"))
-    split = shares.groupBy("node").agg(
-        F.max(F.struct("share", "component"))["component"].alias("largest"),
-        (F.sum("share") - F.max("share")).alias("outside"),
-    )
-    members = members.join(as_lookup(split.where("outside > 0")), "node")
-    across, down = _blocks(F.col("load"), leaf_size), _blocks(F.col("outside"), leaf_size)
+    suspects = partial(shingles.suspect_groups, summaries=summaries, threshold=threshold)
+    nodes, crowded = forest.leaves, None
+    if forest.crowds is not None:
+        crowded = crowds.by_centre(forest.crowds)
+        nodes = nodes.union(crowds.around_centres(crowded, leaf_size))
+    groups = suspects(nodes.withColumn("component", F.col("doc_id")))
 
-    def dealt(rows: DataFrame, blocks: Column, copies: Column) -> DataFrame:
-        rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
-        return rows.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    needed = groups.select("doc_id")
+    needed = needed if crowded is None else needed.union(crowded.select("doc_id"))
+    needed = only_rows(texts, summaries.join(needed, "doc_id", "left_semi"))
+    sets = materialize_as_table(shingles.full_sets(needed, shingle_words))
+    components = _components(shingles.confirmed_links(groups, sets, threshold))
 
-    columns = dealt(members, across, down).withColumn("node", F.xxhash64("node", "block", "copy"))
-    rows = dealt(members.where("component != largest"), down, across)
-    rows = rows.withColumn("node", F.xxhash64("node", "copy", "block"))
-    return columns.union(rows).select("node", "doc_id", "component").distinct()
+    tiles = None if crowded is None else crowds.outsider_tiles(crowded, components, leaf_size)
+    if tiles is None:
+        return components
+    return _components(shingles.confirmed_links(suspects(tiles), sets, threshold).union(components))
 
 
-def _blocks(load: Column, leaf_size: int) -> Column:
-    """Into how many blocks a load is dealt, so that two blocks make a small node."""
-    return F.ceil(2 * load / leaf_size)
+def _components(links: DataFrame) -> DataFrame:
+    found = connected_components(links)
+    names = as_lookup(found.groupBy("component").agg(F.min("node").alias("name")))
+    named = found.join(names, "component").select("node", "name")
+    return as_lookup(named.toDF("doc_id", "component"))

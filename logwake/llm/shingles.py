@@ -15,6 +15,7 @@ from logwake.llm import binomial
 from logwake.llm.arrays import Fingerprints, Ragged, run_starts, scramble
 from logwake.llm.tasks import Columns, map_groups, map_texts
 from logwake.llm.words import split_words
+from logwake.storage import materialize_as_table
 
 SIGNATURE_SIZE = 128
 
@@ -56,11 +57,12 @@ def suspect_groups(members: DataFrame, summaries: DataFrame, threshold: float) -
     sketches = members.join(summaries.select("doc_id", "n_shingles", "sketch"), "doc_id")
     kernel = partial(_compare_sketches, least=_exact(threshold), most_differing=most_differing)
     groups = map_groups(sketches, "node", ["n_shingles", "doc_id"], kernel, "ids array<long>")
-    return groups.distinct().select(F.xxhash64("ids"), F.explode("ids")).toDF("group", "doc_id")
+    groups = groups.distinct().select(F.xxhash64("ids"), F.explode("ids"))
+    return materialize_as_table(groups.toDF("group", "doc_id"))
 
 
 def confirmed_links(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Pairs whose full sets reach the threshold: enough of them to connect all that do in a group."""
+    """Each member with the first one of its group that links between full sets connect it to."""
     kernel = partial(_compare_sets, least=_exact(threshold))
     members = groups.join(sets, "doc_id")
     return map_groups(members, "group", ["doc_id"], kernel, "source long, target long")
@@ -141,32 +143,33 @@ def _unite(root: np.ndarray, these: np.ndarray, those: np.ndarray) -> None:
 
 def _compare_sets(members: pa.RecordBatch, least: Fraction) -> Columns:
     ids = members["doc_id"].to_numpy()
-    sources, targets = [], []
-    for start, end in pairwise([*np.flatnonzero(run_starts(members["group"].to_numpy())), len(ids)]):
-        for source, target in _spanning_links(Ragged.of_arrow(members["shingles"][start:end]), least):
-            sources.append(ids[start + source])
-            targets.append(ids[start + target])
-    return {"source": sources, "target": targets}
+    starts = np.flatnonzero(run_starts(members["group"].to_numpy()))
+    firsts = np.concatenate(
+        [
+            start + _first_connected(Ragged.of_arrow(members["shingles"][start:end]), least)
+            for start, end in pairwise([*starts, len(ids)])
+        ]
+    )
+    linked = ids[firsts] != ids
+    return {"source": ids[firsts][linked], "target": ids[linked]}
 
 
-def _spanning_links(sets: Ragged, least: Fraction) -> list[tuple[int, int]]:
+def _first_connected(sets: Ragged, least: Fraction) -> np.ndarray:
     """A graph search in which each set is compared with all that have not been reached yet."""
     encoded = pa.array(sets.values).dictionary_encode()
     sets = sets.holding(encoded.indices.to_numpy())
-    rows = list(sets)
-    links, frontier = [], []
-    waiting, others = np.arange(len(sets)), sets
-    while len(waiting) + len(frontier) > 1 and len(waiting):
+    rows, firsts = list(sets), np.arange(len(sets))
+    waiting, others, frontier = firsts.copy(), sets, []
+    while len(waiting):
         source = frontier.pop() if frontier else waiting[0]
         held = np.zeros(len(encoded.dictionary), bool)
         held[rows[source]] = True
         common = others.holding(held[others.values]).sums()
         union = others.lengths + len(rows[source]) - common
         linked = common * least.denominator >= union * least.numerator
-        reached = [target for target in waiting[linked] if target != source]
-        links += [(source, target) for target in reached]
-        frontier += reached
         if linked.any():
+            firsts[waiting[linked]] = firsts[source]
+            frontier += waiting[linked & (waiting != source)].tolist()
             waiting = waiting[~linked]
             others = sets.take(waiting)
-    return links
+    return firsts
