@@ -103,7 +103,8 @@ def identify_languages(
     as all are by default. ``text_language`` is what the text alone suggests, and null without a
     letter. Evidence that is null is left out, and ties go to the language that is declared more
     often. ``strength`` is how many rows a prior is worth against those of the next level. Without
-    a model, one is fitted to the rows themselves; if none declares a language, none is kept.
+    a model, one is fitted to the rows themselves. If none declares a language, all are "und", and
+    only those without a letter are rejected.
     """
     model = model or fit_text_model(evidence)
     shared = evidence.sparkSession.sparkContext.broadcast(model.log_probabilities)
@@ -132,7 +133,8 @@ def identify_languages(
         F.get(names, F.array_position("scores", best).cast("int") - 1).alias("language"),
         (1 / total).alias("confidence"),
     )
-    wanted = F.col("language").isin(list(model.languages[:-1] if accepted is None else accepted))
+    known = model.languages[:-1] or [UNDETERMINED]
+    wanted = F.col("language").isin(list(known if accepted is None else accepted))
     certain = F.isnotnull("text_language") & (F.col("confidence") >= min_confidence)
     return verdicts.withColumn("kept", wanted & certain)
 

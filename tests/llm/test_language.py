@@ -3,7 +3,7 @@
 import pytest
 
 from logwake.llm import language
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.logs import frame, rows_of
 
 PAGES = "page_id bigint, url string, html string"
@@ -82,6 +82,7 @@ def test_documents_get_their_language_corrected_and_blank_ones_go(spark):
 
 
 @pytest.mark.parametrize("rows", [[], [(*row, None, None) for row in ODD_ROWS]])
-def test_without_a_declared_language_none_is_identified(spark, rows):
+def test_without_a_declared_language_only_blank_texts_are_rejected(spark, rows):
     found = language.identify_languages(language.document_evidence(documents(spark, rows, MORE)))
-    assert rows_of(found.select("language", "kept")) == [("und", False)] * len(rows)
+    expected = sorted(("und", bool(words_of(text))) for _, text, *_ in rows)
+    assert rows_of(found.select("language", "kept")) == expected
