@@ -2,6 +2,7 @@
 
 import os
 from functools import lru_cache
+from itertools import accumulate
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 from logwake.llm.arrays import Ragged
 from logwake.llm.words import Speller
 
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 200
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -53,13 +54,15 @@ class Encoder:
         return Ragged.of_lists([self.encode(text) for text in texts.to_pylist()], np.uint32)
 
     def _encode_words(self, words: list[str]) -> Ragged:
-        ids, lengths = [], []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        """Encode the words as short texts, and tell by its offset which word a token is from."""
+        tokenizer, ids, token_starts = self.tokenizer, [], []
+        word_starts = list(accumulate((len(word) + 1 for word in words), initial=0))
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            text, shift = " ".join(words[first : first + _WORDS_PER_CALL]), word_starts[first]
+            encoded = tokenizer.encode(text, add_special_tokens=False)
             ids += encoded.ids
-            lengths += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
-        return Ragged.of_lengths(np.array(ids, np.uint32), lengths)
+            token_starts += [shift + start for start, _ in encoded.offsets]
+        return Ragged(np.array(ids, np.uint32), np.searchsorted(token_starts, word_starts))
 
 
 @lru_cache(maxsize=1)

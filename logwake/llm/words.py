@@ -14,7 +14,7 @@ from logwake.llm.arrays import Ragged
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -57,9 +57,10 @@ class Speller:
     def of_vocabulary(self, vocabulary: pa.Array) -> Ragged:
         """One row for each of some distinct words."""
         memo = _memo(self._identity)
-        if memo.words is None or memo.size_in_bytes() > _MEMO_BYTES:
+        if memo.words is None:
             memo.words, memo.spellings = vocabulary[:0], self._spell([])
-        places = pc.index_in(vocabulary, memo.words).fill_null(-1).to_numpy().copy()
+        memo.make_room()
+        places = memo.find(vocabulary)
         new = np.flatnonzero(places < 0)
         places[new] = len(memo.words) + np.arange(len(new))
         new_words = vocabulary.take(new)
@@ -73,19 +74,38 @@ class Speller:
         return Ragged(spelled.values, spelled.offsets[words.codes.offsets])
 
 
-@dataclass
 class _Memo:
-    words: pa.Array | None = None
-    spellings: Ragged | None = None
-
-    def size_in_bytes(self) -> int:
-        return self.words.nbytes + self.spellings.values.nbytes + self.spellings.offsets.nbytes
+    """Words with their spellings, and the turn in which each was last asked for."""
+
+    def __init__(self):
+        self.words: pa.Array | None = None
+        self.spellings: Ragged | None = None
+        self._last_asked, self._turn = np.zeros(0, np.int32), 0
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The place of each of some distinct words, or -1. Only the smaller side is hashed."""
+        asked = pc.index_in(self.words, words).fill_null(-1).to_numpy()
+        hits = np.flatnonzero(asked >= 0)
+        self._turn += 1
+        self._last_asked[hits] = self._turn
+        places = np.full(len(words), -1)
+        places[asked[hits]] = hits
+        return places
 
     def add(self, words: pa.Array, spellings: Ragged) -> None:
         known = self.spellings
         values = np.concatenate([known.values, spellings.values])
         offsets = np.concatenate([known.offsets, known.offsets[-1] + spellings.offsets[1:]])
         self.words, self.spellings = pa.concat_arrays([self.words, words]), Ragged(values, offsets)
+        self._last_asked = np.append(self._last_asked, np.full(len(words), self._turn, np.int32))
+
+    def make_room(self) -> None:
+        """When full, forget the half that has been idle longest."""
+        parts = (self.words, self.spellings.values, self.spellings.offsets, self._last_asked)
+        if len(self.words) and sum(part.nbytes for part in parts) > _MEMO_BYTES:
+            kept = np.flatnonzero(self._last_asked > np.median(self._last_asked))
+            self.words, self.spellings = self.words.take(kept), self.spellings.take(kept)
+            self._last_asked = self._last_asked[kept]
 
 
 @lru_cache(maxsize=1)
