@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.functions.measures import sum_or_zero
-from logwake.operators.joins import as_lookup, broadcast_if_small, total_bytes
+from logwake.operators.joins import as_lookup, as_table_lookup, broadcast_if_small, total_bytes
 from logwake.storage import materialize, materialize_and_measure, materialize_as_table
 
 # A search that is still going after this many steps is probably following chains.
@@ -140,7 +140,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         degrees = as_lookup(nears.groupBy("near").count())
         around = nears.join(degrees, "near").withColumn("node", F.explode(ends))
         pick = F.max(F.struct("count", F.xxhash64("near", F.lit(len(merges))), "near"))["near"]
-        merge = materialize_as_table(around.groupBy("node").agg(pick.alias("component")))
+        merge = as_table_lookup(around.groupBy("node").agg(pick.alias("component")))
         merges.append(merge)
         links = _undirected(_renamed(_renamed(links, "source", merge), "target", merge))
 

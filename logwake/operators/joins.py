@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from logwake.functions.measures import sum_or_zero
-from logwake.storage import materialize_and_measure
+from logwake.storage import materialize_and_measure, materialize_as_table
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -53,6 +53,13 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, measured.bytes)
 
 
+def as_table_lookup(rows: DataFrame) -> DataFrame:
+    """Like :func:`as_lookup`, but stored as a table, for loops in which estimates compound."""
+    size = Observation()
+    stored = materialize_as_table(rows.observe(size, total_bytes(rows).alias("bytes")))
+    return broadcast_if_small(stored, size.get["bytes"])
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

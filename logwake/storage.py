@@ -16,7 +16,6 @@ from logwake.session import is_local, temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Once a step is stored, its shuffle files only fill the executors' disks.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -55,11 +54,19 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
 def materialize_as_table(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but as Parquet, so that joins are planned on the true size."""
     folder = new_folder(rows.sparkSession, "stage")
-    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder)
+    rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def store_step(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize_as_table`, and free the step's shuffle files as soon as it is stored.
+
+    A long job then needs local disk for its largest step only. Threads take turns in this.
+    """
+    with temporary_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return materialize_as_table(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep the rows on the executors inside a block, for loops that must leave nothing behind.
