@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from logwake.functions.measures import sum_or_zero
 from logwake.llm.shingles import SIGNATURE_SIZE
 from logwake.operators.joins import broadcast_if_small, total_bytes
-from logwake.storage import materialize_and_measure, materialize_as_table
+from logwake.storage import materialize_and_measure, store_step
 
 # A set counts as one more member of its node for every so many shingles, which bounds memory.
 _SHINGLES_PER_MEMBER = 8192
@@ -79,7 +79,7 @@ def grow_forest(
     crowds = ends.where(F.col("state") == _CROWD).drop("state")
     return Forest(
         leaves=ends.where(F.col("state") == _LEAF).select("node", "doc_id"),
-        crowds=materialize_as_table(crowds) if crowded else None,
+        crowds=store_step(crowds) if crowded else None,
     )
 
 
@@ -108,7 +108,7 @@ def _sort_out(members: DataFrame, leaf_size: int, stuck: Column) -> tuple[DataFr
     )
     level = members.select("node", "doc_id", "weight")
     level = level.join(broadcast_if_small(nodes, measured.bytes), "node")
-    return materialize_as_table(level), measured.open, measured.crowded
+    return store_step(level), measured.open, measured.crowded
 
 
 def _mean_similarity(places: int = 24) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwake.operators.joins import as_lookup
-from logwake.storage import materialize_as_table
+from logwake.storage import store_step
 
 
 def by_centre(crowds: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def by_centre(crowds: DataFrame) -> DataFrame:
     centre = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre")
     centres = as_lookup(crowds.join(centrality, "doc_id").groupBy("node").agg(centre))
     members = crowds.join(centres, "node").select("centre", "doc_id", "weight").distinct()
-    members = materialize_as_table(members)
+    members = store_step(members)
     loads = as_lookup(members.groupBy("centre").agg(F.sum("weight").alias("load")))
     return members.join(loads, "centre")
 

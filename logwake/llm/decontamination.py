@@ -22,7 +22,7 @@ from logwake.llm.documents import ROW_KEY, keyed_texts, with_findings, without_r
 from logwake.llm.tasks import Columns, map_texts
 from logwake.llm.words import Speller
 from logwake.operators.joins import as_lookup
-from logwake.storage import materialize_as_table
+from logwake.storage import store_step
 
 # Numbers that are written out in English.
 NUMBER_WORDS = frozenset(
@@ -107,7 +107,7 @@ def benchmark_matches(
     speller = Speller(_spell)
     item_windows = partial(_item_windows, speller=speller, widths=range(shortest_item, window + 1))
     items = map_texts(benchmark.select("item_id", "text").distinct(), item_windows, _WINDOW_SCHEMA)
-    items = materialize_as_table(items)
+    items = store_step(items)
     widths = items.agg(F.collect_set(F.size("slots"))).first()[0] or [window]
     marked = docs.sparkSession.sparkContext.broadcast(_bitmap(items))
 

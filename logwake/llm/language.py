@@ -27,7 +27,7 @@ from logwake.llm.documents import ROW_KEY, text_key, with_findings
 from logwake.llm.tasks import Columns, count_in_texts, map_texts
 from logwake.llm.words import split_words
 from logwake.operators.joins import as_lookup
-from logwake.storage import materialize_as_table
+from logwake.storage import store_step
 
 # The tag for text that fits no known language better than random bytes would.
 UNDETERMINED = "und"
@@ -109,10 +109,10 @@ def identify_languages(
     model = model or fit_text_model(evidence)
     shared = evidence.sparkSession.sparkContext.broadcast(model.log_probabilities)
     kernel = partial(_score, model=shared)
-    scored = materialize_as_table(map_texts(evidence, kernel, "likelihoods array<float>, vote int"))
+    scored = store_step(map_texts(evidence, kernel, "likelihoods array<float>, vote int"))
 
     tallies = scored.where(F.isnotnull("vote")).groupBy(*_EVIDENCE, "vote").count()
-    tallies = materialize_as_table(tallies)
+    tallies = store_step(tallies)
     fused = scored
     for key in _EVIDENCE:
         fused = fused.join(as_lookup(_votes_by(tallies, key)), key, "left")

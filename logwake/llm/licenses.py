@@ -21,7 +21,7 @@ from logwake.llm.license_templates import RESERVED, TEMPLATES, Template
 from logwake.llm.tasks import Columns, count_in_texts, map_texts
 from logwake.llm.words import Speller
 from logwake.operators.joins import as_lookup
-from logwake.storage import materialize_as_table
+from logwake.storage import store_step
 
 # What a licence file declares if its text is like no template.
 UNKNOWN = "unknown"
@@ -43,7 +43,7 @@ def scan_licenses(
     that matches nothing declares "unknown" and still hides those further up. With neither notice
     nor licence file, all is null. A file with a null path inherits nothing and passes nothing on.
     """
-    return inherit(materialize_as_table(own_licenses(files, templates, min_similarity)))
+    return inherit(store_step(own_licenses(files, templates, min_similarity)))
 
 
 def own_licenses(

@@ -22,7 +22,7 @@ from logwake.llm.documents import ROW_KEY, keyed_texts, with_findings
 from logwake.llm.tasks import Columns, map_texts
 from logwake.operators.joins import as_lookup
 from logwake.session import shuffle_partitions, temporary_settings
-from logwake.storage import Folder, materialize_as_table, new_folder
+from logwake.storage import Folder, new_folder, store_step
 
 # Lets a join rely on the order within each bucket instead of sorting a run again.
 _TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
@@ -65,7 +65,7 @@ class LineIndex:
 
         Batch numbers must rise. A number that was added before gives the same result again.
         """
-        lines = materialize_as_table(line_keys(docs, min_chars))
+        lines = store_step(line_keys(docs, min_chars))
         return _without_lines(docs, lines, self.add(lines, batch))
 
     def add(self, lines: DataFrame, batch: int) -> DataFrame:
@@ -156,7 +156,7 @@ def remove_repeated_lines(
     row with a null id neither loses a line nor claims one.
     """
     spark = docs.sparkSession
-    lines = materialize_as_table(line_keys(docs, min_chars))
+    lines = store_step(line_keys(docs, min_chars))
     shares = [batch / batches for batch in range(batches)]
     starts = sorted(set(lines.agg(F.percentile_approx("doc_id", shares, 1000)).first()[0] or [0]))
     index = LineIndex(spark, new_folder(spark, "line-index"), fanout)

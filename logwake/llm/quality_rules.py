@@ -19,7 +19,7 @@ from logwake.llm.arrays import Fingerprints, Ragged, scramble
 from logwake.llm.tasks import Batches, Columns, map_batches, map_texts
 from logwake.llm.words import split_words
 from logwake.operators.joins import as_lookup
-from logwake.storage import materialize_as_table
+from logwake.storage import store_step
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -64,7 +64,7 @@ def quality_verdicts(
     rules: Mapping[str, str] = RULES,
 ) -> DataFrame:
     """Measure every row, calibrate the rules on the labelled ones, and judge them all."""
-    counts = materialize_as_table(text_counts(docs, stratum))
+    counts = store_step(text_counts(docs, stratum))
     return judge(counts, calibrate(counts, labels, max_false_rejection, confidence, rules), rules)
 
 
@@ -107,7 +107,7 @@ def calibrate(
     scores = [F.expr(score).cast("double").alias(rule) for rule, score in rules.items()]
     verdicts = labels.where(F.isnotnull("quality")).groupBy("doc_id")
     verdicts = verdicts.agg((F.max("quality") > 0).alias("good"))
-    examples = materialize_as_table(
+    examples = store_step(
         counts.where("NOT base_failed")
         .select("doc_id", "stratum", "text_key", *scores)
         .join(verdicts, "doc_id")
@@ -116,7 +116,7 @@ def calibrate(
     )
     in_holdout = F.pmod("text_key", F.lit(3)) > 0
     scales = _scales(examples.where(~in_holdout & F.col("good")), list(rules))
-    tallies = materialize_as_table(_rejections(examples.where(in_holdout), scales))
+    tallies = store_step(_rejections(examples.where(in_holdout), scales))
     error = (1 - confidence) / max(tallies.count(), 1)
     choose = partial(_choose_rungs, scales=scales, risk=max_false_rejection, error=error)
     return map_batches(tallies, choose, _CALIBRATION_SCHEMA)

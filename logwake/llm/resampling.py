@@ -22,7 +22,7 @@ from logwake.llm.documents import keyed_texts
 from logwake.llm.tasks import Columns, count_in_texts, map_texts
 from logwake.llm.words import Speller
 from logwake.operators.ranking import with_global_rank
-from logwake.storage import materialize_as_table
+from logwake.storage import store_step
 
 # Letters and digits, or the punctuation between them.
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -69,7 +69,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Rank :func:`importance_weights` by a random draw. A smaller ``k`` keeps a subset."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_key"), 12)
     noise = -F.log(-F.log((bits + 0.5) / 2**52))
-    drawn = materialize_as_table(weights.withColumn("score", F.col("log_weight") + noise))
+    drawn = store_step(weights.withColumn("score", F.col("log_weight") + noise))
     ranked = with_global_rank(drawn, [F.desc_nulls_last("score"), "doc_id", "text_key"])
     kept = (F.col("rank") <= k) & F.isnotnull("score")
     return ranked.withColumn("kept", kept).drop("text_key")

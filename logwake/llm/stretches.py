@@ -18,7 +18,7 @@ from logwake.llm.arrays import Fingerprints, Ragged, run_starts, sliding_minimum
 from logwake.llm.documents import ROW_KEY, keyed_texts, with_findings
 from logwake.llm.tasks import Columns, map_texts
 from logwake.llm.words import split_words
-from logwake.storage import materialize_as_table
+from logwake.storage import store_step
 
 
 def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
@@ -29,7 +29,7 @@ def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
     """
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
     schema = "anchor long, stretch long, start int, size int"
-    stretches = materialize_as_table(map_texts(texts, partial(_cut_up, window=window), schema))
+    stretches = store_step(map_texts(texts, partial(_cut_up, window=window), schema))
     anchors = (
         stretches.groupBy("anchor")
         .agg(
@@ -40,8 +40,8 @@ def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
         .drop("shared")
     )
     # Between two stored tables, adaptive execution can split an anchor that is everywhere.
-    shared = stretches.join(materialize_as_table(anchors), "anchor")
-    return materialize_as_table(shared.drop("anchor"))
+    shared = stretches.join(store_step(anchors), "anchor")
+    return store_step(shared.drop("anchor"))
 
 
 def distinct_stretches(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
@@ -57,13 +57,13 @@ def distinct_stretches(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
         F.collect_list(F.struct("stretch", "first.start", "size", "forks", "copied")).alias("all")
     )
     texts = docs.select("doc_id", "text")
-    holders, name = with_findings(texts, materialize_as_table(wanted), "inner")
+    holders, name = with_findings(texts, store_step(wanted), "inner")
     holders = holders.select(
         F.col(name)["doc_id"].alias("first_id"), F.col(name)["all"].alias("wanted"), "text"
     )
     schema = "stretch long, forks boolean, copied boolean, words array<long>"
     spelled = map_texts(holders, _spell_out, schema, consumed=["text", "wanted"])
-    return materialize_as_table(spelled)
+    return store_step(spelled)
 
 
 def _cut_up(chunk: pa.RecordBatch, window: int) -> Columns:

@@ -27,7 +27,7 @@ from logwake.llm.tasks import Columns, map_groups, map_texts
 from logwake.llm.words import WHITESPACE
 from logwake.operators.joins import broadcast_if_small, total_bytes
 from logwake.session import shuffle_partitions
-from logwake.storage import materialize_and_measure, materialize_as_table
+from logwake.storage import materialize_and_measure, store_step
 
 _REPEAT_SCHEMA = "stretch long, offset int, length int, source_id long"
 _IS_WORD_BYTE = ~np.isin(np.arange(256), list(WHITESPACE.encode()))
@@ -46,7 +46,7 @@ def remove_repeated_passages(
     """
     spans = F.collect_set(F.array("start", "end")).alias("spans")
     found = repeated_passages(docs, min_words, subtree_size).groupBy(*ROW_KEY).agg(spans)
-    joined, name = with_findings(docs, materialize_as_table(found))
+    joined, name = with_findings(docs, store_step(found))
     return map_texts(
         joined.withColumn(name, F.col(name)["spans"]),
         lambda chunk: _cut(chunk["text"], chunk[name]),
@@ -76,7 +76,7 @@ def repeated_passages(
     grouped, above = _group_by_prefix(stretches, min_words, capacity)
     kernel = partial(_maximal_repeats, min_words=min_words)
     below = map_groups(grouped, "prefix", ["path", "rest"], kernel, _REPEAT_SCHEMA)
-    repeats = materialize_as_table(below.unionByName(above))
+    repeats = store_step(below.unionByName(above))
     start = F.col("start") + F.col("offset")
     return (
         occurrences.select(*ROW_KEY, "stretch", "start")
