@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logwake.llm import decontamination, language, line_dedup, near_dedup, packing, queries
 from logwake.session import build_session
-from logwake.storage import materialize_as_table
+from logwake.storage import store_step
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
     docs = queries.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+        docs = store_step(stage(spark, docs, sf_dir))
     return docs
 
 
