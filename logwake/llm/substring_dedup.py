@@ -40,9 +40,10 @@ def remove_repeated_passages(
 
     A passage has at least ``min_words`` words and is judged on the input, so it goes even if its
     earlier holder loses it as well. Repeats within one document stay. Every row is returned, with
-    its ``text`` cut, and with ``n_words`` (before) and ``n_removed``. The white space between the
-    words that stay is unchanged; a null text becomes empty. Rows that share an id do not count
-    against each other, and a row with a null id neither loses a passage nor claims one.
+    its ``text`` cut, ``n_words`` (before), ``n_removed``, and the ``removed_spans``, each from its
+    first word up to its end. The white space between the words that stay is unchanged; a null text
+    becomes empty. Rows that share an id do not count against each other, and a row with a null id
+    neither loses a passage nor claims one.
     """
     spans = F.collect_set(F.array("start", "end")).alias("spans")
     found = repeated_passages(docs, min_words, subtree_size).groupBy(*ROW_KEY).agg(spans)
@@ -50,7 +51,7 @@ def remove_repeated_passages(
     return map_texts(
         joined.withColumn(name, F.col(name)["spans"]),
         lambda chunk: _cut(chunk["text"], chunk[name]),
-        "text string, n_words long, n_removed long",
+        "text string, n_words long, n_removed long, removed_spans array<array<long>>",
         consumed=[name],
     )
 
@@ -196,18 +197,20 @@ def _deep_nodes(path: np.ndarray, rest: Ragged, min_words: int) -> Iterator[tupl
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> Columns:
-    kept, n_words, n_removed = [], [], []
-    for text, ranges in zip(texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist()):
-        content = np.frombuffer(text, np.uint8)
-        starts = np.flatnonzero(np.diff(_IS_WORD_BYTE[content], prepend=False))[::2]
-        removed = np.zeros(len(starts), bool)
-        for start, end in ranges or ():
-            removed[start:end] = True
-        if ranges:
-            # A word takes the white space after it along.
-            sizes = np.diff(starts, prepend=0, append=len(text))
-            text = content[np.repeat(np.append(True, ~removed), sizes)].tobytes()
-        kept.append(text)
-        n_words.append(len(starts))
-        n_removed.append(np.count_nonzero(removed))
-    return {"text": kept, "n_words": n_words, "n_removed": n_removed}
+    rows = map(_cut_one, texts.cast(pa.large_binary()).to_pylist(), spans.to_pylist())
+    return dict(zip(("text", "n_words", "n_removed", "removed_spans"), map(list, zip(*rows))))
+
+
+def _cut_one(text: bytes, spans: list[list[int]] | None) -> tuple[bytes, int, int, list]:
+    content = np.frombuffer(text, np.uint8)
+    starts = np.flatnonzero(np.diff(_IS_WORD_BYTE[content], prepend=False))[::2]
+    if not spans:
+        return text, len(starts), 0, []
+    removed = np.zeros(len(starts), bool)
+    for start, end in spans:
+        removed[start:end] = True
+    # A word takes the white space after it along.
+    sizes = np.diff(starts, prepend=0, append=len(text))
+    kept = content[np.repeat(np.append(True, ~removed), sizes)].tobytes()
+    edges = np.flatnonzero(np.diff(removed, prepend=False, append=False))
+    return kept, len(starts), np.count_nonzero(removed), edges.reshape(-1, 2).tolist()

@@ -56,7 +56,7 @@ def test_white_space_and_other_columns_survive_and_the_source_is_named(spark):
     rows = [(7, "x one two three y", "a"), (8, " Keep\tthis\n\none  two\nthree and\r\nthat ", "b")]
     docs = documents(spark, rows, ", source string")
     [_, cut] = rows_of(remove_repeated_passages(docs, 3))
-    assert cut == (8, "b", " Keep\tthis\n\nand\r\nthat ", 7, 3)
+    assert cut == (8, "b", " Keep\tthis\n\nand\r\nthat ", 7, 3, [[2, 5]])
     assert rows_of(repeated_passages(docs, 3).drop("text_key")) == [(8, 2, 5, 7)]
 
 
