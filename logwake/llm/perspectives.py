@@ -67,11 +67,12 @@ def rotate_perspectives(
 
     shares = F.ceil(F.count("*") / (4 * turns_per_part)).alias("shares")
     crowded = messages.groupBy("key").agg(shares).where("shares > 1")
+    share = F.pmod(F.xxhash64("message"), "shares")
     dialogues = (
         messages.join(as_lookup(crowded), "key", "left")
-        .groupBy("key", F.pmod(F.xxhash64("message"), "shares"))
+        .groupBy(F.col("key").withField("share", share).alias("key"))
         .agg(F.sort_array(F.collect_set("message")).alias("messages"))
-        .select("key.*", "messages")
+        .select("key.conv_id", "key.part", "messages")
     )
     schema = StructType([dialogues.schema["conv_id"], *StructType.fromDDL(_EXAMPLE_SCHEMA)])
     return map_batches(dialogues, partial(_render_all, encoder=encoder), schema)

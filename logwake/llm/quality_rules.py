@@ -63,9 +63,10 @@ def quality_verdicts(
     confidence: float = 0.95,
     rules: Mapping[str, str] = RULES,
 ) -> DataFrame:
-    """Measure every row, calibrate the rules on the labelled ones, and judge them all."""
+    """Measure every row, calibrate the rules on the labelled ones, and apply them to all."""
     counts = store_step(text_counts(docs, stratum))
-    return judge(counts, calibrate(counts, labels, max_false_rejection, confidence, rules), rules)
+    calibration = calibrate(counts, labels, max_false_rejection, confidence, rules)
+    return apply_cutoffs(counts, calibration, rules)
 
 
 def text_counts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
@@ -122,7 +123,9 @@ def calibrate(
     return map_batches(tallies, choose, _CALIBRATION_SCHEMA)
 
 
-def judge(counts: DataFrame, calibration: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
+def apply_cutoffs(
+    counts: DataFrame, calibration: DataFrame, rules: Mapping[str, str] = RULES
+) -> DataFrame:
     """The counts with the ``failed_rules``, and ``kept`` where neither they nor the base object.
 
     In a stratum without cutoffs only the base applies.

@@ -1,6 +1,7 @@
 """Runs NumPy and Arrow kernels inside Spark tasks, on pieces of bounded size."""
 
 import io
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -27,13 +28,15 @@ CHUNK_BYTES = 4 << 20
 
 _GROUP_BATCH_ROWS = 50_000
 _ARCHIVE = "logwake.zip"
+_SHIPPING = threading.Lock()
 
 
 def map_batches(
     rows: DataFrame, kernel: Callable[[Batches], Iterator[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Like ``mapInArrow``, for a kernel that yields its columns by name in any array form."""
-    _ship_library(rows.sparkSession)
+    with _SHIPPING:
+        _ship_library(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from logwake.llm.quality_rules import calibrate, judge, quality_verdicts
+from logwake.llm.quality_rules import apply_cutoffs, calibrate, quality_verdicts
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns, words_of
 from tests.logs import frame, in_order, rows_of
 
@@ -53,7 +53,7 @@ def test_each_stratum_keeps_its_promise_on_unseen_documents(spark):
     calibration = calibrate(scores, labels, 0.05, rules=RULE)
     assert all(bound <= 0.05 for [bound] in rows_of(calibration.select("false_rejection_bound")))
 
-    unseen = judge(scores, calibration, RULE).where("doc_id % 4 >= 2")
+    unseen = apply_cutoffs(scores, calibration, RULE).where("doc_id % 4 >= 2")
     shares = unseen.selectExpr("stratum", "doc_id % 2 AS good", "int(NOT kept) AS lost")
     for _, good, rejected in rows_of(shares.groupBy("stratum", "good").avg("lost")):
         assert rejected <= 0.05 if good else rejected >= 0.45

@@ -5,9 +5,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from logwake.llm import language, queries
+from logwake.operators import joins
+from logwake.session import temporary_settings
 from tests.comparison import assert_same_table
 
 
+@pytest.fixture(params=[joins.MAX_BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
+def with_and_without_broadcasts(request, spark, monkeypatch):
+    """On a large corpus no lookup is small enough to broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", request.param)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(request.param)}):
+        yield
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -19,6 +29,7 @@ from tests.comparison import assert_same_table
     ],
     ids=["quality", "passages", "lines", "near duplicates", "contamination"],
 )
+@pytest.mark.usefixtures("with_and_without_broadcasts")
 def test_a_query_matches_its_sql(spark, shop_dir, query, sql):
     with duckdb.connect() as connection:
         for name in ("documents", "benchmark"):
