@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage reads what the one before it stored, so a failure costs one stage at most. All but the
-last keep the columns of the documents. Run it as ``python corpus_pipeline.py DATA_DIR TARGET``.
+Each stage reads what the one before it stored, so a lost executor repeats no earlier stage. All but
+the last keep the columns of the documents. Run it as ``python corpus_pipeline.py DATA_DIR TARGET``.
 """
 
 import argparse
