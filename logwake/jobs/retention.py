@@ -23,12 +23,11 @@ def expire_dates(detail: ParquetStore, cutoff: datetime.date) -> list[str]:
     again therefore changes nothing, while late lines, which come in a new load, are added by the
     next run.
     """
-    summary = _summary_of(detail)
-    horizon = max(cutoff, detail.horizon() or cutoff)
-    dates = []
-    if detail.files().inputFiles():
-        expired = detail.files().where(F.col("log_date") < F.lit(horizon))
-        dates = summary.partitions_of(_not_summed_yet(expired, summary, detail.horizon()))
+    if not detail.exists():
+        raise ValueError(f"No requests were landed in {detail.path}.")
+    summary, horizon = _summary_of(detail), max(cutoff, detail.horizon() or cutoff)
+    expired = detail.files().where(F.col("log_date") < F.lit(horizon))
+    dates = summary.partitions_of(_not_summed_yet(expired, summary, detail.horizon()))
     if dates:
         totals = _totals(expired.where(F.col("log_date").cast("string").isin(dates)))
         # Loads whose files are gone keep the totals that they have.

@@ -33,9 +33,13 @@ class ParquetStore(Store):
             rows = rows.where((date >= F.lit(horizon)) | date.isNull())
         return rows.select(*self.table.schema.names)
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return self._folder.exists()
+
     def files(self) -> DataFrame:
         """All rows in the folder, with the expired ones that were not reclaimed yet."""
-        if not self._folder.exists():
+        if not self.exists():
             return self.table.empty(self.spark)
         return self.spark.read.schema(self.table.schema).parquet(self.path)
 

@@ -93,10 +93,9 @@ class VersionedStore(Store):
         self._publish({name: [] for name in self._layout(set(emptied))} | written)
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add a batch of rows, unless it or a later one was added before."""
+        """Add a batch of rows, numbered from 0, unless it or a later one was added before."""
         layout = self._layout()
-        if self._version == 0 or batch > self._batch:
-            added = self._write(rows, 0)
+        if batch > self._batch and (added := self._write(rows, 0)):
             self._publish({name: layout.get(name, []) + added[name] for name in added}, batch=batch)
 
     def upsert(self, rows: DataFrame) -> bool:

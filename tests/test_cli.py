@@ -8,7 +8,7 @@ from logwake.jobs.landing import REQUESTS
 from logwake.jobs.retention import daily_totals
 from logwake.plans.catalog import all_plans
 from logwake.sinks import ParquetStore, open_store
-from tests.logs import ORIGIN, at, line, rows_of, write_log, write_tables
+from tests.logs import ORIGIN, at, data_files, line, rows_of, write_log, write_tables
 
 
 @pytest.fixture
@@ -56,10 +56,14 @@ def test_expiry_names_the_dropped_dates(spark, run, tmp_path, capsys):
     assert ParquetStore(spark, str(tmp_path / "out"), REQUESTS).read().count() == 1
 
 
-def test_expiry_of_loaded_files_takes_in_late_lines_once(spark, run, tmp_path):
+@pytest.mark.parametrize("reclaimed", [False, True])
+def test_expiry_of_loaded_files_takes_in_late_lines_once(spark, run, tmp_path, reclaimed):
     for number in (1, 2, 3):
         run(f"land-new @logs @out --checkpoint @record --run {number}")
         run("expire @out --before 2025-10-28 --incremental")
+        for file in data_files(tmp_path / "out/loaded_requests/log_date=2025-10-27"):
+            if reclaimed:
+                file.unlink()
         write_log(tmp_path / "logs/web1-late.log", [line(2, 404)])
     totals = daily_totals(ParquetStore(spark, str(tmp_path / "out"), LOADED_REQUESTS))
     assert rows_of(totals.select("code", "tier", "requests")) == [

@@ -181,6 +181,11 @@ def test_an_earlier_cutoff_brings_no_date_back_and_untimed_requests_stay(spark,
     assert rows_of(tiers) == [(None, "detail", 1), (FIRST, "summary", 1), (SECOND, "summary", 1)]
 
 
+def test_expiry_refuses_a_target_without_landed_requests(spark, target):
+    with pytest.raises(ValueError, match="No requests"):
+        retention.expire_dates(ParquetStore(spark, target, landing.REQUESTS), SECOND)
+
+
 @pytest.mark.parametrize("source", ["logs", "logs/", "logs/*/access.log"])
 def test_files_of_one_name_in_different_folders_stay_apart(spark, tmp_path, source):
     for server in ("web1", "web 2+é%"):
