@@ -7,7 +7,7 @@ the pairs of a group, and no task holds more than a few hundred sets.
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwake.llm import crowds, shingles
@@ -15,7 +15,7 @@ from logwake.llm.chosen_path import Forest, grow_forest
 from logwake.llm.documents import ROW_KEY, keyed_texts, only_rows
 from logwake.operators.graphs import connected_components
 from logwake.operators.joins import as_lookup
-from logwake.storage import materialize_as_table
+from logwake.storage import store_step
 
 
 def near_duplicate_groups(
@@ -41,11 +41,11 @@ def near_duplicate_groups(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must lie in (0, 1] and the recall in (0, 1).")
     texts = keyed_texts(docs).where(F.isnotnull("doc_id"))
-    summaries = materialize_as_table(shingles.summarize_sets(texts, shingle_words))
+    summaries = store_step(shingles.summarize_sets(texts, shingle_words))
     summaries, texts = _one_row_per_id(summaries, texts.drop("text_key"))
     first = F.min(F.struct(*ROW_KEY, "n_shingles", "signature", "sketch")).alias("first")
     distinct = summaries.where("n_shingles > 0").groupBy("set_key").agg(first)
-    distinct = materialize_as_table(distinct.select("set_key", "first.*"))
+    distinct = store_step(distinct.select("set_key", "first.*"))
 
     forest = grow_forest(distinct, threshold, recall, leaf_size, max_depth)
     components = _connect(forest, distinct, texts, shingle_words, threshold, leaf_size)
@@ -64,7 +64,7 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of each component of :func:`near_duplicate_groups`, and all rows with a null id."""
-    groups = materialize_as_table(groups)
+    groups = store_step(groups)
     unwanted = as_lookup(groups.where("NOT kept OR n_rows > 1").select("doc_id"))
     kept = docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")
     repeated = groups.where("kept AND n_rows > 1")
@@ -81,7 +81,7 @@ def _one_row_per_id(summaries: DataFrame, texts: DataFrame) -> tuple[DataFrame,
         return summaries.withColumn("n_rows", F.lit(1).cast("long")), texts
     fullest = F.max(F.struct("n_shingles", "set_key", "text_key", "signature", "sketch"))
     chosen = summaries.groupBy("doc_id").agg(fullest.alias("row"), F.count("*").alias("n_rows"))
-    return materialize_as_table(chosen.select("doc_id", "n_rows", "row.*")), texts.distinct()
+    return store_step(chosen.select("doc_id", "n_rows", "row.*")), texts.distinct()
 
 
 def _connect(
@@ -103,13 +103,29 @@ def _connect(
     needed = groups.select("doc_id")
     needed = needed if crowded is None else needed.union(crowded.select("doc_id"))
     needed = only_rows(texts, summaries.join(needed, "doc_id", "left_semi"))
-    sets = materialize_as_table(shingles.full_sets(needed, shingle_words))
-    components = _components(shingles.confirmed_links(groups, sets, threshold))
+    sets = store_step(shingles.full_sets(needed, shingle_words))
+    confirmed = partial(shingles.confirmed_links, sets=sets, threshold=threshold)
 
+    # The trees mostly find parts of the same groups, which the largest groups settle.
+    components = _components(confirmed(_largest_groups(groups)))
+    rest = _unsettled_groups(groups, components)
     tiles = None if crowded is None else crowds.outsider_tiles(crowded, components, leaf_size)
-    if tiles is None:
-        return components
-    return _components(shingles.confirmed_links(suspects(tiles), sets, threshold).union(components))
+    rest = rest if tiles is None else rest.union(suspects(tiles))
+    return _components(confirmed(rest).union(components))
+
+
+def _largest_groups(groups: DataFrame) -> DataFrame:
+    """The groups that are the largest one of some member."""
+    largest = groups.groupBy("doc_id").agg(F.max(F.struct("size", "group")).alias("largest"))
+    return groups.join(as_lookup(largest.select("largest.group")), "group", "left_semi")
+
+
+def _unsettled_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The groups whose members are not all in one component yet."""
+    component, members = F.coalesce("component", "doc_id"), Window.partitionBy("group")
+    mixed = F.min(component).over(members) < F.max(component).over(members)
+    labelled = groups.join(components, "doc_id", "left").withColumn("mixed", mixed)
+    return labelled.where("mixed").select(groups.columns)
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from logwake.llm import binomial
 from logwake.llm.arrays import Fingerprints, Ragged, run_starts, scramble
 from logwake.llm.tasks import Columns, map_groups, map_texts
 from logwake.llm.words import split_words
-from logwake.storage import materialize_as_table
+from logwake.storage import store_step
 
 SIGNATURE_SIZE = 128
 
@@ -57,8 +57,8 @@ def suspect_groups(members: DataFrame, summaries: DataFrame, threshold: float) -
     sketches = members.join(summaries.select("doc_id", "n_shingles", "sketch"), "doc_id")
     kernel = partial(_compare_sketches, least=_exact(threshold), most_differing=most_differing)
     groups = map_groups(sketches, "node", ["n_shingles", "doc_id"], kernel, "ids array<long>")
-    groups = groups.distinct().select(F.xxhash64("ids"), F.explode("ids"))
-    return materialize_as_table(groups.toDF("group", "doc_id"))
+    groups = groups.distinct().select(F.xxhash64("ids"), F.size("ids"), F.explode("ids"))
+    return store_step(groups.toDF("group", "size", "doc_id"))
 
 
 def confirmed_links(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
