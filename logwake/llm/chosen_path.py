@@ -18,7 +18,6 @@ from logwake.llm.shingles import SIGNATURE_SIZE
 from logwake.operators.joins import broadcast_if_small, total_bytes
 from logwake.storage import materialize_and_measure, store_step
 
-# A set counts as one more member of its node for every so many shingles, which bounds memory.
 _SHINGLES_PER_MEMBER = 8192
 
 # Mostly unrelated documents are taken to be at most this similar.
@@ -32,12 +31,17 @@ _LEAF, _CROWD, _OPEN = range(3)
 class Forest:
     """Where the paths end, as rows of ``node`` and ``doc_id``. Nodes of one member are left out.
 
-    ``leaves`` are small. ``crowds``, if there are any, are large nodes that branching cannot thin
-    out; their rows also have the member's ``weight`` and the node's total ``load``.
+    ``leaves`` are small. ``crowds`` are large nodes that branching cannot thin out; their rows
+    also have the member's ``weight`` and the node's total ``load``.
     """
 
     leaves: DataFrame
-    crowds: DataFrame | None
+    crowds: DataFrame
+
+
+def weight() -> Column:
+    """For how many members of a node a set counts, so that small nodes fit in memory."""
+    return F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER).alias("weight")
 
 
 def trees_for_recall(threshold: float, recall: float, depth: int) -> int:
@@ -54,32 +58,29 @@ def grow_forest(
     summaries: DataFrame, threshold: float, recall: float, leaf_size: int, max_depth: int
 ) -> Forest:
     """Grow all trees together, one level at a time, branching only the nodes that are too large."""
-    weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER).alias("weight")
-    sets = summaries.select("doc_id", weight, "signature")
+    sets = summaries.select("doc_id", weight(), "signature")
     trees = trees_for_recall(threshold, recall, max_depth)
     members = sets.withColumn("node", F.explode(F.sequence(F.lit(1), F.lit(trees))))
     # A crowd is only set aside at a depth by which it has shed the unrelated documents.
     shed_depth = math.log(max(sets.count() / leaf_size, 1), 1 / _BACKGROUND_SIMILARITY)
 
-    levels, crowded = [], 0
+    levels = []
     for depth in range(1, max_depth + 1):
         stuck = F.lit(depth == max_depth)
         if depth >= shed_depth:
             stuck |= _mean_similarity() >= threshold**2
         members = _children(members, threshold)
-        level, open_members, crowd_members = _sort_out(members, leaf_size, stuck)
+        level, open_members = _sort_out(members, leaf_size, stuck)
         levels.append(level)
-        crowded += crowd_members
         if not open_members:
             break
         still_open = level.where(F.col("state") == _OPEN).select("node", "doc_id")
         members = sets.join(broadcast_if_small(still_open, open_members * _MEMBER_BYTES), "doc_id")
 
     ends = reduce(DataFrame.union, levels)
-    crowds = ends.where(F.col("state") == _CROWD).drop("state")
     return Forest(
         leaves=ends.where(F.col("state") == _LEAF).select("node", "doc_id"),
-        crowds=store_step(crowds) if crowded else None,
+        crowds=ends.where(F.col("state") == _CROWD).select("node", "doc_id", "weight", "load"),
     )
 
 
@@ -91,8 +92,8 @@ def _children(members: DataFrame, threshold: float) -> DataFrame:
     return members.withColumn("choice", F.explode(choices)).withColumn("node", child)
 
 
-def _sort_out(members: DataFrame, leaf_size: int, stuck: Column) -> tuple[DataFrame, int, int]:
-    """The members with their node's ``state``, and how many are in open nodes and in crowds."""
+def _sort_out(members: DataFrame, leaf_size: int, stuck: Column) -> tuple[DataFrame, int]:
+    """The members with their node's ``state``, and the load of the nodes that are still open."""
     load = F.sum("weight")
     state = F.when(load <= leaf_size, _LEAF).when(stuck, _CROWD).otherwise(_OPEN)
     nodes = (
@@ -104,11 +105,10 @@ def _sort_out(members: DataFrame, leaf_size: int, stuck: Column) -> tuple[DataFr
         nodes,
         bytes=total_bytes(nodes),
         open=sum_or_zero(F.when(F.col("state") == _OPEN, F.col("load"))),
-        crowded=sum_or_zero(F.when(F.col("state") == _CROWD, F.col("load"))),
     )
     level = members.select("node", "doc_id", "weight")
     level = level.join(broadcast_if_small(nodes, measured.bytes), "node")
-    return store_step(level), measured.open, measured.crowded
+    return store_step(level), measured.open
 
 
 def _mean_similarity(places: int = 24) -> Column:

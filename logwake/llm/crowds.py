@@ -1,7 +1,8 @@
-"""Cuts the large nodes that branching cannot thin out into small ones, without losing a link.
+"""Cuts crowds of similar sets, which branching cannot thin out, into small groups.
 
 A crowd is usually one text in countless variants. Comparing each with the most central one connects
-them in linear work. Only the members that this leaves outside then have to meet all the others.
+them in linear work. Only the members that this leaves outside then have to meet all the others,
+so no link is lost.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ def by_centre(crowds: DataFrame) -> DataFrame:
 
     The more documents share a member's paths, the more central it is.
     """
+    crowds = store_step(crowds)
     centrality = as_lookup(crowds.groupBy("doc_id").agg(F.sum("load").alias("centrality")))
     centre = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre")
     centres = as_lookup(crowds.join(centrality, "doc_id").groupBy("node").agg(centre))
@@ -26,10 +28,10 @@ def by_centre(crowds: DataFrame) -> DataFrame:
 
 
 def around_centres(crowds: DataFrame, leaf_size: int) -> DataFrame:
-    """Small nodes in which every member of a crowd meets its centre."""
-    node = F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), _blocks("load", leaf_size)))
+    """Small groups in which every member of a crowd meets its centre."""
+    group = F.xxhash64("centre", F.pmod(F.xxhash64("doc_id"), _blocks("load", leaf_size)))
     both = F.explode(F.array("doc_id", "centre"))
-    return crowds.select(node, both).toDF("node", "doc_id").distinct()
+    return crowds.select(group, both).toDF("group", "doc_id").distinct()
 
 
 def outsider_tiles(crowds: DataFrame, components: DataFrame, leaf_size: int) -> DataFrame | None:

@@ -7,16 +7,19 @@ the pairs of a group, and no task holds more than a few hundred sets.
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwake.llm import crowds, shingles
-from logwake.llm.chosen_path import Forest, grow_forest
+from logwake.llm.chosen_path import Forest, grow_forest, weight
 from logwake.llm.documents import ROW_KEY, keyed_texts, only_rows
 from logwake.operators.graphs import connected_components
 from logwake.operators.joins import as_lookup
 from logwake.storage import store_step
 
+# Every tree finds another part of a larger group of suspects, so those are united as crowds.
+_SMALL_GROUP = 4
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -94,38 +97,21 @@ def _connect(
 ) -> DataFrame:
     """Each linked ``doc_id`` with the smallest id of its ``component``."""
     suspects = partial(shingles.suspect_groups, summaries=summaries, threshold=threshold)
-    nodes, crowded = forest.leaves, None
-    if forest.crowds is not None:
-        crowded = crowds.by_centre(forest.crowds)
-        nodes = nodes.union(crowds.around_centres(crowded, leaf_size))
-    groups = suspects(nodes.withColumn("component", F.col("doc_id")))
-
-    needed = groups.select("doc_id")
-    needed = needed if crowded is None else needed.union(crowded.select("doc_id"))
+    groups = suspects(forest.leaves.withColumn("component", F.col("doc_id")))
+    large = groups.where(F.col("size") > _SMALL_GROUP).select("group", "doc_id", weight(), "size")
+    crowded = crowds.by_centre(forest.crowds.union(large))
+    groups = groups.where(F.col("size") <= _SMALL_GROUP).select("group", "doc_id")
+
+    needed = groups.select("doc_id").union(crowded.select("doc_id"))
     needed = only_rows(texts, summaries.join(needed, "doc_id", "left_semi"))
     sets = store_step(shingles.full_sets(needed, shingle_words))
     confirmed = partial(shingles.confirmed_links, sets=sets, threshold=threshold)
 
-    # The trees mostly find parts of the same groups, which the largest groups settle.
-    components = _components(confirmed(_largest_groups(groups)))
-    rest = _unsettled_groups(groups, components)
-    tiles = None if crowded is None else crowds.outsider_tiles(crowded, components, leaf_size)
-    rest = rest if tiles is None else rest.union(suspects(tiles))
-    return _components(confirmed(rest).union(components))
-
-
-def _largest_groups(groups: DataFrame) -> DataFrame:
-    """The groups that are the largest one of some member."""
-    largest = groups.groupBy("doc_id").agg(F.max(F.struct("size", "group")).alias("largest"))
-    return groups.join(as_lookup(largest.select("largest.group")), "group", "left_semi")
-
-
-def _unsettled_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
-    """The groups whose members are not all in one component yet."""
-    component, members = F.coalesce("component", "doc_id"), Window.partitionBy("group")
-    mixed = F.min(component).over(members) < F.max(component).over(members)
-    labelled = groups.join(components, "doc_id", "left").withColumn("mixed", mixed)
-    return labelled.where("mixed").select(groups.columns)
+    components = _components(confirmed(groups.union(crowds.around_centres(crowded, leaf_size))))
+    tiles = crowds.outsider_tiles(crowded, components, leaf_size)
+    if tiles is None:
+        return components
+    return _components(confirmed(suspects(tiles)).union(components))
 
 
 def _components(links: DataFrame) -> DataFrame:

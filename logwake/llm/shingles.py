@@ -56,9 +56,11 @@ def suspect_groups(members: DataFrame, summaries: DataFrame, threshold: float) -
     )
     sketches = members.join(summaries.select("doc_id", "n_shingles", "sketch"), "doc_id")
     kernel = partial(_compare_sketches, least=_exact(threshold), most_differing=most_differing)
-    groups = map_groups(sketches, "node", ["n_shingles", "doc_id"], kernel, "ids array<long>")
-    groups = groups.distinct().select(F.xxhash64("ids"), F.size("ids"), F.explode("ids"))
-    return store_step(groups.toDF("group", "size", "doc_id"))
+    schema = "ids array<long>, sizes array<long>"
+    groups = map_groups(sketches, "node", ["n_shingles", "doc_id"], kernel, schema)
+    each = F.inline(F.arrays_zip("ids", "sizes"))
+    groups = groups.distinct().select(F.xxhash64("ids"), F.size("ids"), each)
+    return store_step(groups.toDF("group", "size", "doc_id", "n_shingles"))
 
 
 def confirmed_links(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -119,10 +121,11 @@ def _compare_sketches(members: pa.RecordBatch, least: Fraction, most_differing:
         more = right + 1 < len(node)
         left, right = left[more], right[more] + 1
 
-    sizes = np.bincount(root)
-    related = np.flatnonzero(sizes[root] > 1)
+    counts = np.bincount(root)
+    related = np.flatnonzero(counts[root] > 1)
     related = related[np.argsort(root[related], kind="stable")]
-    return {"ids": Ragged.of_lengths(members["doc_id"].to_numpy()[related], sizes[sizes > 1])}
+    ids = Ragged.of_lengths(members["doc_id"].to_numpy()[related], counts[counts > 1])
+    return {"ids": ids, "sizes": ids.holding(size[related])}
 
 
 def _differing_nibbles(these: np.ndarray, those: np.ndarray) -> np.ndarray:

@@ -68,7 +68,7 @@ def test_leaves_stay_small_when_all_documents_share_a_passage(spark):
     rows = [(n, f"{prose('shared', 40)} {prose(n, 60)}") for n in range(600)]
     summaries = materialize_as_table(shingles.summarize_sets(documents(spark, rows), 2))
     forest = grow_forest(summaries, 0.8, 0.9, leaf_size=50, max_depth=16)
-    assert forest.crowds is None
+    assert forest.crowds.isEmpty()
     assert max(size for _, size in rows_of(forest.leaves.groupBy("node").count())) <= 50
 
 
