@@ -1,5 +1,6 @@
 """Results for people to read."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ def print_rows(
 
 def print_all(title: str, rows: DataFrame, width: int = 20) -> None:
     """Print a title and every row as it comes, holding one partition at a time."""
+    texts = rows.select(*(rows[name].cast("string") for name in rows.columns))
     print(title)
-    print(*(name.ljust(width) for name in rows.columns))
-    for row in rows.select(*(rows[name].cast("string") for name in rows.columns)).toLocalIterator():
-        print(*(str(cell).ljust(width) for cell in row))
+    for cells in itertools.chain([rows.columns], texts.toLocalIterator()):
+        print(" ".join(str(cell).ljust(width) for cell in cells).rstrip())

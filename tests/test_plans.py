@@ -28,11 +28,15 @@ def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dic
 
     selected = (item for item in request.session.items if item.module is request.module)
     cases = dict.fromkeys(itemgetter("name", "data")(item.callspec.params) for item in selected)
+    # What jobs print from other threads would end up between the results of the tests.
+    patch = pytest.MonkeyPatch()
+    patch.setattr("logwake.sinks.console.print", lambda *_: None, raising=False)
     pool = ThreadPoolExecutor(max_workers=6)
     yield {
         (name, data): pool.submit(run, name, request.getfixturevalue(data)) for name, data in cases
     }
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.mark.parametrize("data", ["shop_dir", "awkward_dir", "empty_dir"])
