@@ -23,9 +23,10 @@ from logwake.storage import Folder, new_folder
 Columns = Mapping[str, pa.Array | np.ndarray | Ragged | list]
 Batches = Iterator[pa.RecordBatch]
 
-# A kernel sees about this much text at a time, or a single text that is longer.
-CHUNK_BYTES = 4 << 20
+# A kernel sees this much text at a time, and the rest of the last one.
+CHUNK_BYTES = 3 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GROUP_BATCH_ROWS = 50_000
 _ARCHIVE = "logwake.zip"
 _SHIPPING = threading.Lock()
@@ -34,9 +35,15 @@ _SHIPPING = threading.Lock()
 def map_batches(
     rows: DataFrame, kernel: Callable[[Batches], Iterator[Columns]], schema: str | StructType
 ) -> DataFrame:
-    """Like ``mapInArrow``, for a kernel that yields its columns by name in any array form."""
+    """Like ``mapInArrow``, for a kernel that yields its columns by name in any array form.
+
+    Unless the session has its own limit, its Arrow batches are limited to a chunk from now on. Ten
+    thousand texts at once would take hundreds of megabytes outside each executor's heap.
+    """
+    spark = rows.sparkSession
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(CHUNK_BYTES)))
     with _SHIPPING:
-        _ship_library(rows.sparkSession)
+        _ship_library(spark)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -44,6 +51,8 @@ def map_batches(
         for columns in kernel(batches):
             arrays = [_to_arrow(columns[field.name], field.type) for field in fields]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
+        # The worker lives on, and its next task may need the memory for NumPy instead.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -132,8 +141,8 @@ def _with_readable_text(rows: DataFrame) -> DataFrame:
 
 def _text_chunks(batches: Batches) -> Batches:
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-        cuts = np.flatnonzero(run_starts(ends // CHUNK_BYTES))
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        cuts = np.flatnonzero(run_starts((np.cumsum(sizes) - sizes) // CHUNK_BYTES))
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch[start:end]
 
