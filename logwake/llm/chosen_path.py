@@ -23,7 +23,7 @@ _SHINGLES_PER_MEMBER = 8192
 # Mostly unrelated documents are taken to be at most this similar.
 _BACKGROUND_SIMILARITY = 0.15
 
-_MEMBER_BYTES = 48
+_MEMBER_BYTES = 72
 _LEAF, _CROWD, _OPEN = range(3)
 
 
@@ -74,8 +74,11 @@ def grow_forest(
         levels.append(level)
         if not open_members:
             break
-        still_open = level.where(F.col("state") == _OPEN).select("node", "doc_id")
-        members = sets.join(broadcast_if_small(still_open, open_members * _MEMBER_BYTES), "doc_id")
+        # A document fetches its signature once, however many of its paths go on.
+        paths = level.where(F.col("state") == _OPEN).groupBy("doc_id")
+        paths = paths.agg(F.collect_list("node").alias("nodes"))
+        members = sets.join(broadcast_if_small(paths, open_members * _MEMBER_BYTES), "doc_id")
+        members = members.withColumn("node", F.explode("nodes"))
 
     ends = reduce(DataFrame.union, levels)
     return Forest(

@@ -15,14 +15,17 @@ from logwake.storage import store_step
 def by_centre(crowds: DataFrame) -> DataFrame:
     """Unite the crowds, mostly one per tree, that have the same centre, and name them by its id.
 
-    The more documents share a member's paths, the more central it is.
+    The more documents share a member's paths, the more central it is. A crowd that lacks the true
+    centre joins the best crowd that its own centre is in.
     """
     crowds = store_step(crowds)
     centrality = as_lookup(crowds.groupBy("doc_id").agg(F.sum("load").alias("centrality")))
-    centre = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre")
-    centres = as_lookup(crowds.join(centrality, "doc_id").groupBy("node").agg(centre))
-    members = crowds.join(centres, "node").select("centre", "doc_id", "weight").distinct()
-    members = store_step(members)
+    best = F.max(F.struct("centrality", "doc_id")).alias("best")
+    centres = as_lookup(crowds.join(centrality, "doc_id").groupBy("node").agg(best))
+    members = store_step(crowds.join(centres, "node").select("best", "doc_id", "weight").distinct())
+    leaders = members.groupBy("doc_id").agg(F.max("best")["doc_id"]).toDF("own", "centre")
+    members = members.join(as_lookup(leaders), F.col("best.doc_id") == F.col("own"))
+    members = store_step(members.select("centre", "doc_id", "weight").distinct())
     loads = as_lookup(members.groupBy("centre").agg(F.sum("weight").alias("load")))
     return members.join(loads, "centre")
 
