@@ -24,7 +24,7 @@ Columns = Mapping[str, pa.Array | np.ndarray | Ragged | list]
 Batches = Iterator[pa.RecordBatch]
 
 # A kernel sees this much text at a time, and the rest of the last one.
-CHUNK_BYTES = 3 << 20
+CHUNK_BYTES = 2 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GROUP_BATCH_ROWS = 50_000
@@ -48,10 +48,11 @@ def map_batches(
     fields = to_arrow_schema(schema)
 
     def run(batches: Batches) -> Batches:
+        # With one allocator for both, Arrow and NumPy reuse the memory that the other has freed.
+        pa.set_memory_pool(pa.system_memory_pool())
         for columns in kernel(batches):
             arrays = [_to_arrow(columns[field.name], field.type) for field in fields]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
-        # The worker lives on, and its next task may need the memory for NumPy instead.
         pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)

@@ -14,7 +14,7 @@ from logwake.llm.arrays import Ragged
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
-_MEMO_BYTES = 32 << 20
+_MEMO_BYTES = 24 << 20
 
 
 @dataclass(frozen=True)
