@@ -79,7 +79,7 @@ def token_pieces(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int =
 
     def cut(chunk: pa.RecordBatch) -> Columns:
         encoded = encoder.encode_all(chunk["text"])
-        ids = np.insert(encoded.values, encoded.offsets[1:], end_id).astype("<u4", copy=False)
+        ids = np.insert(encoded.values.astype("<u4"), encoded.offsets[1:], end_id)
         totals = encoded.lengths + 1
         pieces = Ragged.ranges(np.zeros_like(totals), -(-totals // capacity))
         starts = pieces.values * capacity

@@ -1,7 +1,7 @@
 """Trained tokenizers, in the file format of the ``tokenizers`` library, for use in tasks."""
 
 import os
-from functools import lru_cache
+from functools import cached_property
 from itertools import accumulate
 from pathlib import Path
 
@@ -35,13 +35,25 @@ class Encoder:
     def __init__(
         self, spark: SparkSession, path: str, by_word: bool = False, plain_specials: bool = False
     ):
-        self._definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+        self._definition = spark.sparkContext.broadcast(Path(path).read_bytes())
         self._plain_specials = plain_specials
         self._speller = Speller(self._encode_words) if by_word else None
 
-    @property
+    @cached_property
     def tokenizer(self) -> Tokenizer:
-        return _load(self._definition.value, self._plain_specials)
+        """Built once in each task, and freed with it."""
+        tokenizer = Tokenizer.from_buffer(self._definition.value)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        tokenizer.encode_special_tokens = self._plain_specials
+        return tokenizer
+
+    @cached_property
+    def _id_type(self) -> np.dtype:
+        return np.min_scalar_type(self.tokenizer.get_vocab_size())
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "tokenizer"}
 
     def encode(self, text: str) -> list[int]:
         """The ids of one text, with no special tokens added."""
@@ -62,13 +74,4 @@ class Encoder:
             encoded = tokenizer.encode(text, add_special_tokens=False)
             ids += encoded.ids
             token_starts += [shift + start for start, _ in encoded.offsets]
-        return Ragged(np.array(ids, np.uint32), np.searchsorted(token_starts, word_starts))
-
-
-@lru_cache(maxsize=1)
-def _load(definition: str, plain_specials: bool) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = plain_specials
-    return tokenizer
+        return Ragged(np.array(ids, self._id_type), np.searchsorted(token_starts, word_starts))

@@ -14,7 +14,7 @@ from logwake.llm.arrays import Ragged
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 
-_MEMO_BYTES = 24 << 20
+_MEMO_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -54,58 +54,50 @@ class Speller:
         self._spell = spell
         self._identity = uuid.uuid4()
 
-    def of_vocabulary(self, vocabulary: pa.Array) -> Ragged:
-        """One row for each of some distinct words."""
-        memo = _memo(self._identity)
-        if memo.words is None:
-            memo.words, memo.spellings = vocabulary[:0], self._spell([])
-        memo.make_room()
-        places = memo.find(vocabulary)
-        new = np.flatnonzero(places < 0)
-        places[new] = len(memo.words) + np.arange(len(new))
-        new_words = vocabulary.take(new)
-        memo.add(new_words, self._spell(new_words.to_pylist()))
-        return memo.spellings.take(places)
-
     def of_texts(self, texts: pa.Array) -> Ragged:
         """One row for each text: the spellings of its words, end to end."""
         words = split_words(texts)
-        spelled = self.of_vocabulary(words.vocabulary).take(words.codes.values)
+        spellings = _memo(self._identity).spellings_of(words.vocabulary, self._spell)
+        spelled = Ragged.of_arrow(spellings).take(words.codes.values)
         return Ragged(spelled.values, spelled.offsets[words.codes.offsets])
 
 
 class _Memo:
-    """Words with their spellings, and the turn in which each was last asked for."""
+    """Each ``word`` with its ``spelling`` and the ``turn`` in which it was last asked for."""
 
     def __init__(self):
-        self.words: pa.Array | None = None
-        self.spellings: Ragged | None = None
-        self._last_asked, self._turn = np.zeros(0, np.int32), 0
-
-    def find(self, words: pa.Array) -> np.ndarray:
-        """The place of each of some distinct words, or -1. Only the smaller side is hashed."""
-        asked = pc.index_in(self.words, words).fill_null(-1).to_numpy()
-        hits = np.flatnonzero(asked >= 0)
+        self._known: pa.RecordBatch | None = None
+        self._turn = 0
+
+    def spellings_of(self, words: pa.Array, spell: Callable[[list[str]], Ragged]) -> pa.ListArray:
+        """The spellings of some distinct words. Only the unknown ones are worked out."""
         self._turn += 1
-        self._last_asked[hits] = self._turn
-        places = np.full(len(words), -1)
+        places = np.full(len(words), -1) if self._known is None else self._find(words)
+        new = np.flatnonzero(places < 0)
+        self._learn(words.take(new), spell)
+        places[new] = np.arange(len(self._known) - len(new), len(self._known))
+        spellings = self._known["spelling"].take(places)
+        if len(new) and self._known.nbytes > _MEMO_BYTES:
+            # The third that has been idle longest makes room.
+            turns = self._known["turn"].to_numpy()
+            self._known = self._known.filter(turns > np.quantile(turns, 1 / 3, method="lower"))
+        return spellings
+
+    def _find(self, words: pa.Array) -> np.ndarray:
+        """The place of each word, or -1. The words are the smaller side, so they are hashed."""
+        asked = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        turns = np.where(asked >= 0, self._turn, self._known["turn"].to_numpy())
+        self._known = self._known.set_column(2, "turn", pa.array(turns))
+        hits, places = np.flatnonzero(asked >= 0), np.full(len(words), -1)
         places[asked[hits]] = hits
         return places
 
-    def add(self, words: pa.Array, spellings: Ragged) -> None:
-        known = self.spellings
-        values = np.concatenate([known.values, spellings.values])
-        offsets = np.concatenate([known.offsets, known.offsets[-1] + spellings.offsets[1:]])
-        self.words, self.spellings = pa.concat_arrays([self.words, words]), Ragged(values, offsets)
-        self._last_asked = np.append(self._last_asked, np.full(len(words), self._turn, np.int32))
-
-    def make_room(self) -> None:
-        """When full, forget the half that has been idle longest."""
-        parts = (self.words, self.spellings.values, self.spellings.offsets, self._last_asked)
-        if len(self.words) and sum(part.nbytes for part in parts) > _MEMO_BYTES:
-            kept = np.flatnonzero(self._last_asked > np.median(self._last_asked))
-            self.words, self.spellings = self.words.take(kept), self.spellings.take(kept)
-            self._last_asked = self._last_asked[kept]
+    def _learn(self, words: pa.Array, spell: Callable[[list[str]], Ragged]) -> None:
+        spelled = spell(words.to_pylist())
+        lists = pa.ListArray.from_arrays(spelled.offsets, spelled.values)
+        turns = np.full(len(words), self._turn, np.int32)
+        learned = pa.record_batch({"word": words, "spelling": lists, "turn": turns})
+        self._known = learned if self._known is None else pa.concat_batches([self._known, learned])
 
 
 @lru_cache(maxsize=1)
