@@ -13,9 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwake.functions.measures import sum_or_zero
 from logwake.llm.shingles import SIGNATURE_SIZE
-from logwake.operators.joins import broadcast_if_small, total_bytes
+from logwake.operators.joins import as_lookup, broadcast_if_small, total_bytes
 from logwake.storage import materialize_and_measure, store_step
 
 _SHINGLES_PER_MEMBER = 8192
@@ -23,7 +22,6 @@ _SHINGLES_PER_MEMBER = 8192
 # Mostly unrelated documents are taken to be at most this similar.
 _BACKGROUND_SIMILARITY = 0.15
 
-_MEMBER_BYTES = 72
 _LEAF, _CROWD, _OPEN = range(3)
 
 
@@ -70,15 +68,14 @@ def grow_forest(
         if depth >= shed_depth:
             stuck |= _mean_similarity() >= threshold**2
         members = _children(members, threshold)
-        level, open_members = _sort_out(members, leaf_size, stuck)
+        level, open_nodes = _sort_out(members, leaf_size, stuck)
         levels.append(level)
-        if not open_members:
+        if not open_nodes:
             break
         # A document fetches its signature once, however many of its paths go on.
         paths = level.where(F.col("state") == _OPEN).groupBy("doc_id")
         paths = paths.agg(F.collect_list("node").alias("nodes"))
-        members = sets.join(broadcast_if_small(paths, open_members * _MEMBER_BYTES), "doc_id")
-        members = members.withColumn("node", F.explode("nodes"))
+        members = sets.join(as_lookup(paths), "doc_id").withColumn("node", F.explode("nodes"))
 
     ends = reduce(DataFrame.union, levels)
     return Forest(
@@ -96,7 +93,7 @@ def _children(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def _sort_out(members: DataFrame, leaf_size: int, stuck: Column) -> tuple[DataFrame, int]:
-    """The members with their node's ``state``, and the load of the nodes that are still open."""
+    """The members with their node's ``state``, and how many nodes are still open."""
     load = F.sum("weight")
     state = F.when(load <= leaf_size, _LEAF).when(stuck, _CROWD).otherwise(_OPEN)
     nodes = (
@@ -105,9 +102,7 @@ def _sort_out(members: DataFrame, leaf_size: int, stuck: Column) -> tuple[DataFr
         .where(F.isnotnull("load"))
     )
     nodes, measured = materialize_and_measure(
-        nodes,
-        bytes=total_bytes(nodes),
-        open=sum_or_zero(F.when(F.col("state") == _OPEN, F.col("load"))),
+        nodes, bytes=total_bytes(nodes), open=F.count_if(F.col("state") == _OPEN)
     )
     level = members.select("node", "doc_id", "weight")
     level = level.join(broadcast_if_small(nodes, measured.bytes), "node")
