@@ -49,8 +49,9 @@ def rotate_perspectives(
     marker. The two markers take the first ids after the tokenizer's own, and a marker that a
     message quotes is broken by a space.
 
-    A long conversation is cut by turn number into ``part``s, each an example of its own for those
-    who speak in it. If repeated numbers crowd a part, it is dealt into several examples.
+    A conversation of up to ``turns_per_part`` rows stays whole as ``part`` 0, however its turns are
+    numbered. A longer one is cut by turn number into parts of about that many, each an example of
+    its own for those who speak in it. If repeated numbers crowd a part, it is dealt into several.
 
     Turns with the same number are ordered by speaker and text, and rows that repeat whole count
     once. A null text is empty, a null or blank speaker is "unknown", and turns without a number
@@ -62,8 +63,8 @@ def rotate_perspectives(
         F.when(~F.lower("role").eqNullSafe(SYSTEM), name).alias("speaker"),
         F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    part = F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).alias("key")
-    messages = turns.where(F.isnotnull("conv_id")).select(part, message.alias("message"))
+    messages = turns.where(F.isnotnull("conv_id")).select("conv_id", message.alias("message"))
+    messages = _keyed_by_part(messages, turns_per_part)
 
     shares = F.ceil(F.count("*") / (4 * turns_per_part)).alias("shares")
     crowded = messages.groupBy("key").agg(shares).where("shares > 1")
@@ -78,6 +79,17 @@ def rotate_perspectives(
     return map_batches(dialogues, partial(_render_all, encoder=encoder), schema)
 
 
+def _keyed_by_part(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each ``message`` with its ``key``. Where turn numbers have gaps, a part spans more of them."""
+    turn, rows = F.col("message.turn").cast("double"), F.count("*")
+    spacing = F.greatest((F.max(turn) - F.min(turn) + 1) / rows, F.lit(1))
+    span = F.when(rows > turns_per_part, spacing * turns_per_part).alias("span")
+    spans = messages.groupBy("conv_id").agg(span).where(F.isnotnull("span"))
+    part = F.when(F.isnotnull(turn), F.zeroifnull(F.floor(turn / F.col("span"))))
+    key = F.struct("conv_id", part.alias("part")).alias("key")
+    return messages.join(as_lookup(spans), "conv_id", "left").select(key, "message")
+
+
 def _render_all(batches: Batches, encoder: Encoder) -> Iterator[Columns]:
     renderer = _Renderer(encoder)
     rows = (row.as_py() for batch in batches for row in batch.to_struct_array())

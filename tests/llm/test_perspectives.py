@@ -82,5 +82,17 @@ def test_an_endless_conversation_is_cut_and_loses_no_turn(rotate, numbered):
     assert sorted(learned) == list(range(600))
 
 
+@pytest.mark.parametrize("numbers", [(510, 511, 512, 513), (-(2**63), 0, 10**12, 2**63 - 1)])
+def test_a_short_conversation_stays_whole_however_it_is_numbered(rotate, numbers):
+    rows = [(1, number, "user", "ab"[n % 2], str(n)) for n, number in enumerate(numbers)]
+    found = {row.speaker: (row.part, row.n_turns, trained(row)) for row in rotate(rows)}
+    assert found == {"a": (0, 4, ["0", "2"]), "b": (0, 4, ["1", "3"])}
+
+
+def test_gaps_between_turn_numbers_do_not_shrink_the_parts(rotate):
+    rows = [(1, n * 1000, "user", "a", str(n)) for n in range(100)]
+    assert [example.n_turns for example in rotate(rows, turns_per_part=10)] == [10] * 10
+
+
 def test_no_turns_give_no_examples(rotate):
     assert rotate([]) == []
