@@ -13,12 +13,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from logwake.llm.arrays import Fingerprints, Ragged, run_starts, scramble
-from logwake.llm.documents import ROW_KEY, keyed_texts, with_findings, without_rows
+from logwake.llm.documents import ROW_KEY, keyed_texts, text_key, with_findings, without_rows
 from logwake.llm.tasks import Columns, map_texts
 from logwake.llm.words import Speller
 from logwake.operators.joins import as_lookup
@@ -58,6 +58,12 @@ _PLACEHOLDERS = scramble(np.arange(4, dtype=np.uint64))
 # The benchmark's windows are marked in a bitmap of fixed size, 8 MiB, that tasks consult first.
 _FILTER_BITS = 26
 
+# A window that the benchmark has more often than this belongs to a stock phrase.
+_STOCK_USES = 16
+
+# One reading of one item, even where ids repeat or are null.
+_READING = ["item", "templated"]
+
 _WINDOW_SCHEMA = "window long, place int, templated boolean, slots array<long>, n_tokens int"
 
 
@@ -102,19 +108,22 @@ def benchmark_matches(
 
     An item shorter than a window must match whole. Null texts, and items of fewer than
     ``shortest_item`` tokens, match nothing. A verdict depends on the text alone, so null and
-    repeated ids make no difference.
+    repeated ids, of documents or of items, make no difference.
     """
     speller = Speller(_spell)
     item_windows = partial(_item_windows, speller=speller, widths=range(shortest_item, window + 1))
-    items = map_texts(benchmark.select("item_id", "text").distinct(), item_windows, _WINDOW_SCHEMA)
-    items = store_step(items)
+    item = F.struct("item_id", text_key().alias("text_key")).alias("item")
+    items = map_texts(benchmark.select(item, "text").distinct(), item_windows, _WINDOW_SCHEMA)
+    needed = F.least(F.lit(min_tokens), min_share * F.col("n_tokens"))
+    items = store_step(items.withColumn("needed", needed).drop("n_tokens"))
     widths = items.agg(F.collect_set(F.size("slots"))).first()[0] or [window]
     marked = docs.sparkSession.sparkContext.broadcast(_bitmap(items))
 
     kernel = partial(_document_windows, speller=speller, widths=widths, marked=marked)
-    hits = map_texts(keyed_texts(docs), kernel, _WINDOW_SCHEMA).drop("n_tokens")
+    hits = map_texts(keyed_texts(docs), kernel, _WINDOW_SCHEMA)
+    hits = hits.withColumn("doc", F.struct(*ROW_KEY)).drop(*ROW_KEY, "n_tokens")
     items = items.withColumnsRenamed({"place": "item_place", "slots": "item_slots"})
-    alignments = _alignments(hits.join(as_lookup(items), ["window", "templated"]))
+    alignments = _alignments(_join_windows(hits, items, min_tokens))
 
     covered = F.size(F.array_distinct(F.flatten(F.collect_set("tokens.place"))))
     changed = F.size(F.filter("tokens", lambda token: token["asked"] != token["found"]))
@@ -122,14 +131,41 @@ def benchmark_matches(
     of_best_reading = F.max_by("changed", F.struct(matched, -F.col("changed")))
     return (
         alignments.where(_consistent(F.col("tokens")))
-        .groupBy(*ROW_KEY, "item_id", "templated", "n_tokens")
+        .groupBy("doc", *_READING, "needed")
         .agg(covered.alias("matched_tokens"), F.max(changed).alias("changed"))
-        .where((matched >= min_tokens) | (matched >= min_share * F.col("n_tokens")))
+        .where(matched >= F.col("needed"))
+        .select("doc.*", "item.item_id", matched, "changed")
         .groupBy(*ROW_KEY, "item_id")
         .agg(F.max(matched).alias("matched_tokens"), of_best_reading.alias("changed_slots"))
     )
 
 
+def _join_windows(hits: DataFrame, items: DataFrame, min_tokens: int) -> DataFrame:
+    """Each window of a document with the equal windows of the items that it could match.
+
+    A stock phrase would pair all its documents with all its items. Where it is too short to make a
+    match by itself, it is joined only for the pairs that some other window has brought together.
+    """
+    same = ["window", "templated"]
+    stock = as_lookup(items.groupBy(*same).count().where(F.col("count") > _STOCK_USES))
+    if stock.isEmpty():
+        return hits.join(as_lookup(items), same)
+
+    # So many windows always cover enough for a match, so no frame has to be longer.
+    commonest = Window.partitionBy(*_READING).orderBy(F.desc("count"), "item_place")
+    commonest = commonest.rowsBetween(-min_tokens, Window.currentRow)
+    places = F.sequence("item_place", F.col("item_place") + F.size("item_slots") - 1)
+    covered = F.size(F.array_distinct(F.flatten(F.collect_list(places).over(commonest))))
+    weak = F.isnotnull("count") & (covered < F.col("needed"))
+    items = store_step(items.join(stock, same, "left").withColumn("weak", weak).drop("count"))
+
+    hits = store_step(hits)
+    telling = hits.join(as_lookup(items.where("NOT weak")), same)
+    pairs = telling.select("doc", *_READING).distinct()
+    asked = pairs.join(as_lookup(items.where("weak")), _READING)
+    return telling.unionByName(asked.join(hits.hint("merge"), ["doc", *same]))
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """The item's ``tokens`` in each alignment: their place, the value asked and the value found."""
 
@@ -140,7 +176,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
     distance = (F.col("place") - F.col("item_place")).alias("distance")
     return (
         hits.withColumn("token", F.explode(F.transform("item_slots", token)))
-        .groupBy(*ROW_KEY, "item_id", "templated", "n_tokens", distance)
+        .groupBy("doc", *_READING, "needed", distance)
         .agg(F.collect_set("token").alias("tokens"))
     )
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from logwake.llm.decontamination import contamination_report, decontaminate
+from logwake.llm import decontamination
+from logwake.llm.decontamination import benchmark_matches, contamination_report, decontaminate
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 from tests.logs import frame, in_order, rows_of
 
@@ -64,6 +65,31 @@ def test_rows_go_by_their_own_text_whatever_their_id_or_length(spark, benchmark)
     assert [row[:2] for row in rows_of(kept)] == in_order(clean)
 
 
+@pytest.mark.parametrize("item_id", [1, None])
+def test_items_that_share_an_id_are_each_checked_for_their_own_slots(spark, item_id):
+    variant = QUESTION.format("Uma", 8, "km", "Tom", "Uma", 6, "km", "Tom")
+    items = frame(spark, [(item_id, ORIGINAL), (item_id, variant)], "item_id bigint, text string")
+    assert decontaminate(documents(spark, [(1, CASES["other values"][0])]), items).isEmpty()
+
+
+def test_a_stock_phrase_counts_in_matches_but_pairs_nothing_by_itself(spark, monkeypatch):
+    phrase = "which of the following options best describes what happens to"
+    texts = [f"{phrase} {prose(n, 4, 'bdfjqvwxz')}" for n in range(200)]
+    items = frame(spark, enumerate(texts[:100]), "item_id bigint, text string")
+    docs = documents(spark, [*enumerate(texts[100:]), (None, texts[7]), (500, texts[9])])
+
+    joined, align = [], decontamination._alignments
+
+    def count_and_align(hits):
+        joined.append(hits.count())
+        return align(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", count_and_align)
+    found = benchmark_matches(docs, items, min_share=1).select("doc_id", "item_id", "matched_tokens")
+    assert rows_of(found) == in_order([(None, 7, 14), (500, 9, 14)])
+    assert joined[0] < 100
+
+
 def test_empty_tables_match_nothing(spark, benchmark):
     assert rows_of(contamination_report(documents(spark, []), benchmark)) == []
     assert decontaminate(documents(spark, [(1, ORIGINAL)]), benchmark.limit(0)).count() == 1
