@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logwake.llm.arrays import Ragged
 from logwake.llm.tasks import CHUNK_BYTES, Batches, Columns, map_batches
 from logwake.llm.tokens import Encoder
 from logwake.operators.joins import as_lookup
@@ -28,14 +29,14 @@ _EXAMPLE_SCHEMA = (
     "input_ids array<int>, loss_mask array<boolean>, n_tokens long, n_loss_tokens long"
 )
 
-_MARKER = re.compile(r"<\|(?=im_(?:start|end)\|>)")
+_MARKER = r"<\|(?=im_(?:start|end)\|>)"
 _UNSAFE_IN_NAME = re.compile(r"[\s<>|]")
 
 
 class _Turn(NamedTuple):
     speaker: str | None
     text: str
-    ids: list[int]
+    ids: np.ndarray
 
 
 def rotate_perspectives(
@@ -58,10 +59,11 @@ def rotate_perspectives(
     form a part numbered null. Rows without a conversation are left out.
     """
     name = F.coalesce(F.nullif(F.trim(F.col(speaker).cast("string")), F.lit("")), F.lit(UNNAMED))
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     message = F.struct(
         "turn",
         F.when(~F.lower("role").eqNullSafe(SYSTEM), name).alias("speaker"),
-        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
+        F.regexp_replace(text, _MARKER, "<| ").alias("text"),
     )
     messages = turns.where(F.isnotnull("conv_id")).select("conv_id", message.alias("message"))
     messages = _keyed_by_part(messages, turns_per_part)
@@ -80,7 +82,7 @@ def rotate_perspectives(
 
 
 def _keyed_by_part(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each ``message`` with its ``key``. Where turn numbers have gaps, a part spans more of them."""
+    """Each ``message`` with its ``key``. Where numbers have gaps, a part spans more of them."""
     turn, rows = F.col("message.turn").cast("double"), F.count("*")
     spacing = F.greatest((F.max(turn) - F.min(turn) + 1) / rows, F.lit(1))
     span = F.when(rows > turns_per_part, spacing * turns_per_part).alias("span")
@@ -92,12 +94,11 @@ def _keyed_by_part(messages: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _render_all(batches: Batches, encoder: Encoder) -> Iterator[Columns]:
     renderer = _Renderer(encoder)
-    rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
     waiting, size = [], 0
-    for row in rows:
-        for example in renderer.examples(row.pop("messages")):
-            waiting.append(row | example)
-            size += len(example["text"])
+    for key, turns in _encoded_dialogues(batches, encoder):
+        for speaker in dict.fromkeys(turn.speaker for turn in turns if turn.speaker):
+            waiting.append(key | renderer.example(turns, speaker))
+            size += len(waiting[-1]["text"])
             if size >= CHUNK_BYTES:
                 yield _as_columns(waiting)
                 waiting, size = [], 0
@@ -105,28 +106,35 @@ def _render_all(batches: Batches, encoder: Encoder) -> Iterator[Columns]:
         yield _as_columns(waiting)
 
 
+def _encoded_dialogues(batches: Batches, encoder: Encoder) -> Iterator[tuple[dict, list[_Turn]]]:
+    """Encode all messages of a batch together, once for all perspectives."""
+    for batch in batches:
+        ids = iter(encoder.encode_all(batch["messages"].flatten().field("text")))
+        for row in batch.to_pylist():
+            turns = [_Turn(m["speaker"], m["text"], next(ids)) for m in row.pop("messages")]
+            yield row, turns
+
+
 def _as_columns(rows: list[dict]) -> Columns:
-    return {name: [row[name] for row in rows] for name in rows[0]}
+    columns = {name: [row[name] for row in rows] for name in rows[0]}
+    for name in ("input_ids", "loss_mask"):
+        columns[name] = Ragged.of_lengths(np.concatenate(columns[name]), columns["n_tokens"])
+    return columns
 
 
 class _Renderer:
-    """Encodes each message once, apart from its header, so that no token straddles a mask."""
+    """Encodes each header apart from its message, so that no token straddles a mask."""
 
     def __init__(self, encoder: Encoder):
-        self._encode = encoder.encode
-        self._encode_header = lru_cache(maxsize=10_000)(encoder.encode)
-        self._start_id = encoder.tokenizer.get_vocab_size()
-        self._end_id = self._start_id + 1
-        self._line_break = encoder.encode("\n")
-
-    def examples(self, messages: list[dict]) -> Iterator[dict]:
-        texts = (_MARKER.sub("<| ", message["text"]) for message in messages)
-        turns = [_Turn(m["speaker"], text, self._encode(text)) for m, text in zip(messages, texts)]
-        for speaker in dict.fromkeys(turn.speaker for turn in turns if turn.speaker):
-            yield self._example(turns, speaker)
-
-    def _example(self, turns: list[_Turn], assistant: str) -> dict:
-        pieces, spans, ids, mask, length = [], [], [], [], 0
+        start_id = encoder.tokenizer.get_vocab_size()
+        self._opening = lru_cache(maxsize=10_000)(
+            lambda header: np.array([start_id, *encoder.encode(header)], np.int32)
+        )
+        self._end = np.array([start_id + 1], np.int32)
+        self._line_break = np.array(encoder.encode("\n"), np.int32)
+
+    def example(self, turns: list[_Turn], assistant: str) -> dict:
+        pieces, spans, runs, counted, length = [], [], [], [], 0
         for turn in turns:
             trained = turn.speaker == assistant
             header = self._header(turn.speaker, trained)
@@ -135,22 +143,18 @@ class _Renderer:
                 spans.append((length + len(opening), length + len(opening) + len(body)))
             pieces.append(f"{opening}{body}\n")
             length += len(pieces[-1])
-            for run, counted in (
-                ([self._start_id, *self._encode_header(header)], False),
-                ([*turn.ids, self._end_id], trained),
-                (self._line_break, False),
-            ):
-                ids += run
-                mask += [counted] * len(run)
+            runs += self._opening(header), turn.ids, self._end, self._line_break
+            counted += False, trained, trained, False
+        mask = np.repeat(counted, list(map(len, runs)))
         return {
             "speaker": assistant,
             "n_turns": len(turns),
             "text": "".join(pieces),
             "loss_spans": spans,
-            "input_ids": np.array(ids, np.int32),
-            "loss_mask": np.array(mask, bool),
-            "n_tokens": len(ids),
-            "n_loss_tokens": sum(mask),
+            "input_ids": np.concatenate(runs, dtype=np.int32),
+            "loss_mask": mask,
+            "n_tokens": len(mask),
+            "n_loss_tokens": np.count_nonzero(mask),
         }
 
     @staticmethod

@@ -38,11 +38,16 @@ def corpus_encoder(spark: SparkSession) -> Encoder:
     return Encoder(spark, tokenizer_file(CORPUS_TOKENIZER), by_word=True)
 
 
+def chat_encoder(spark: SparkSession) -> Encoder:
+    """The tokenizer for dialogues, which keeps every byte and binds a space to the next word."""
+    path = tokenizer_file(CHAT_TOKENIZER)
+    return Encoder(spark, path, by_word=True, keeps_spaces=True, plain_specials=True)
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation from the side of each participant, with token ids and loss masks."""
-    encoder = Encoder(spark, tokenizer_file(CHAT_TOKENIZER), plain_specials=True)
     turns = read_corpus_table(spark, data_dir, "conversations")
-    return perspectives.rotate_perspectives(turns, encoder)
+    return perspectives.rotate_perspectives(turns, chat_encoder(spark))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

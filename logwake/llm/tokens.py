@@ -2,7 +2,7 @@
 
 import os
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from logwake.llm.arrays import Ragged
-from logwake.llm.words import Speller
+from logwake.llm.words import BEFORE_SPACED_WORD, Speller, split_keeping_spaces, split_words
 
 _WORDS_PER_CALL = 200
 
@@ -27,17 +27,24 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A tokenizer whose file is read once and broadcast, so executors need no copy of it.
 
-    Set ``by_word`` only for a tokenizer that drops white space and never looks across it. Each
-    distinct word is then encoded once, which gives the same ids many times faster. With
+    Set ``by_word`` only for a tokenizer that drops white space and never looks across it, or, with
+    ``keeps_spaces``, for one that starts a token at every space before a word. Each distinct word
+    is then encoded once, which gives the same ids several times faster. With
     ``plain_specials``, the name of a special token in a text is ordinary text.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, by_word: bool = False, plain_specials: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        by_word: bool = False,
+        keeps_spaces: bool = False,
+        plain_specials: bool = False,
     ):
         self._definition = spark.sparkContext.broadcast(Path(path).read_bytes())
-        self._plain_specials = plain_specials
-        self._speller = Speller(self._encode_words) if by_word else None
+        self._keeps_spaces, self._plain_specials = keeps_spaces, plain_specials
+        split = split_keeping_spaces if keeps_spaces else split_words
+        self._speller = Speller(self._encode_words, split) if by_word else None
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -45,6 +52,7 @@ class Encoder:
         tokenizer = Tokenizer.from_buffer(self._definition.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.post_processor = None
         tokenizer.encode_special_tokens = self._plain_specials
         return tokenizer
 
@@ -67,11 +75,18 @@ class Encoder:
 
     def _encode_words(self, words: list[str]) -> Ragged:
         """Encode the words as short texts, and tell by its offset which word a token is from."""
-        tokenizer, ids, token_starts = self.tokenizer, [], []
-        word_starts = list(accumulate((len(word) + 1 for word in words), initial=0))
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            text, shift = " ".join(words[first : first + _WORDS_PER_CALL]), word_starts[first]
-            encoded = tokenizer.encode(text, add_special_tokens=False)
+        words = words if self._keeps_spaces else [f" {word}" for word in words]
+        word_starts = list(accumulate(map(len, words), initial=0))
+        # A word without a leading space would merge with the one before, so it opens a text.
+        cuts = [
+            place
+            for place, spaced in enumerate(map(BEFORE_SPACED_WORD.match, words))
+            if not spaced or place % _WORDS_PER_CALL == 0
+        ]
+        ids, token_starts = [], []
+        for first, end in pairwise([*cuts, len(words)]):
+            text, shift = "".join(words[first:end]), word_starts[first]
+            encoded = self.tokenizer.encode(text, add_special_tokens=False)
             ids += encoded.ids
             token_starts += [shift + start for start, _ in encoded.offsets]
         return Ragged(np.array(ids, self._id_type), np.searchsorted(token_starts, word_starts))

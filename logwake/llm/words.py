@@ -1,5 +1,6 @@
 """Texts as words. Whatever needs Python is done once per distinct word, not per occurrence."""
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ WHITESPACE = " \t\n\x0b\x0c\r"
 
 _MEMO_BYTES = 16 << 20
 
+BEFORE_SPACED_WORD = re.compile(r"(?= \S)")
+
 
 @dataclass(frozen=True)
 class Words:
@@ -34,9 +37,21 @@ class Words:
         return self.spread(np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct)))
 
 
+Splitter = Callable[[pa.Array], Words]
+
+
 def split_words(texts: pa.Array) -> Words:
     """Split texts, none of them null, at ASCII white space."""
-    pieces = pc.ascii_split_whitespace(texts)
+    return _as_words(pc.ascii_split_whitespace(texts))
+
+
+def split_keeping_spaces(texts: pa.Array) -> Words:
+    """Split texts before each space that leads into a word, so that no character is lost."""
+    pieces = map(BEFORE_SPACED_WORD.split, texts.to_pylist())
+    return _as_words(pa.array(pieces, pa.list_(pa.string())))
+
+
+def _as_words(pieces: pa.ListArray) -> Words:
     encoded = pieces.flatten().dictionary_encode()
     codes = Ragged.of_lengths(encoded.indices.to_numpy(), pieces.value_lengths().to_numpy())
     # White space at either end of a text leaves an empty piece.
@@ -50,13 +65,13 @@ class Speller:
     A worker remembers the spellings from task to task, up to a fixed amount of memory.
     """
 
-    def __init__(self, spell: Callable[[list[str]], Ragged]):
-        self._spell = spell
+    def __init__(self, spell: Callable[[list[str]], Ragged], split: Splitter = split_words):
+        self._spell, self._split = spell, split
         self._identity = uuid.uuid4()
 
     def of_texts(self, texts: pa.Array) -> Ragged:
         """One row for each text: the spellings of its words, end to end."""
-        words = split_words(texts)
+        words = self._split(texts)
         spellings = _memo(self._identity).spellings_of(words.vocabulary, self._spell)
         spelled = Ragged.of_arrow(spellings).take(words.codes.values)
         return Ragged(spelled.values, spelled.offsets[words.codes.offsets])

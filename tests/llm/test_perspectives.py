@@ -2,27 +2,31 @@
 
 import itertools
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from logwake.llm.perspectives import TURN_END, TURN_START, rotate_perspectives
-from logwake.llm.queries import CHAT_TOKENIZER
-from logwake.llm.tokens import Encoder, tokenizer_file
+from logwake.llm.queries import chat_encoder
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.logs import frame
 
 TURNS = "conv_id bigint, turn bigint, role string, name string, text string"
 
+PIECES = [*"   \n\n\t\r\x00\x1c\x85\xa0\u180e\u2003\u3000a7é.'", "'s", "the", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def encoder(spark):
-    return Encoder(spark, tokenizer_file(CHAT_TOKENIZER), plain_specials=True)
+    return chat_encoder(spark)
 
 
 @pytest.fixture
 def rotate(spark, encoder):
-    def examples(rows, **settings):
+    def examples(rows, **options):
         turns = with_clashing_columns(frame(spark, rows, TURNS)).repartition(3)
-        return rotate_perspectives(turns, encoder, "name", **settings).collect()
+        return rotate_perspectives(turns, encoder, "name", **options).collect()
 
     return examples
 
@@ -60,6 +64,13 @@ def test_each_speaker_is_the_assistant_once_and_only_their_words_are_trained(rot
         assert decoded(encoder, masked) == "".join(text + TURN_END for text in own)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1))
+def test_encoding_word_by_word_changes_no_id(encoder, texts):
+    found = [ids.tolist() for ids in encoder.encode_all(pa.array(texts))]
+    assert found == list(map(encoder.encode, texts))
+
+
 def test_odd_turns_have_their_defined_places(rotate):
     long_text = prose(1, 50_000)
     rows = [(1, 0, "user", "a", "y"), (1, 0, "user", "a", "x"), (1, 0, "user", "a", "x")]
