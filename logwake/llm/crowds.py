@@ -2,12 +2,14 @@
 
 A crowd is usually one text in countless variants. Comparing each with the most central one connects
 them in linear work. Only the members that this leaves outside then have to meet all the others,
-so no link is lost.
+so no link is lost. Where they are many, as with pages that fill in one template, a bound on their
+overlap first rules out the meetings that cannot give a link.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwake.llm.shingles import as_fraction
 from logwake.operators.joins import as_lookup
 from logwake.storage import store_step
 
@@ -37,10 +39,12 @@ def around_centres(crowds: DataFrame, leaf_size: int) -> DataFrame:
     return crowds.select(group, both).toDF("group", "doc_id").distinct()
 
 
-def outsider_tiles(crowds: DataFrame, components: DataFrame, leaf_size: int) -> DataFrame | None:
+def outsider_tiles(
+    crowds: DataFrame, components: DataFrame, sets: DataFrame, threshold: float, leaf_size: int
+) -> DataFrame | None:
     """Small nodes in which each member outside a crowd's largest component meets all the others.
 
-    They cover every pair of a crowd that is not connected yet. None if there is no such pair.
+    They cover every link that could still connect parts of a crowd. None if no crowd has parts.
     """
     members = crowds.join(components, "doc_id", "left")
     members = members.withColumn("component", F.coalesce("component", "doc_id"))
@@ -50,21 +54,67 @@ def outsider_tiles(crowds: DataFrame, components: DataFrame, leaf_size: int) ->
         (F.sum("share") - F.max("share")).alias("outside"),
     )
     split = as_lookup(split.where("outside > 0"))
-    if not split.count():
+    most_outside = split.agg(F.max("outside")).first()[0]
+    if not most_outside:
         return None
+    members = members.join(split, "centre").withColumn("seeks", F.expr("component != largest"))
+    if most_outside > leaf_size:
+        members, scattered = store_step(members.drop("largest")), F.col("outside") > leaf_size
+        thinned = _thinned(members.where(scattered), sets, threshold)
+        members = members.where(~scattered).unionByName(thinned)
 
     def dealt(rows: DataFrame, blocks: Column, copies: Column) -> DataFrame:
         rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks))
         return rows.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
 
-    members = members.join(split, "centre")
     across, down = _blocks("load", leaf_size), _blocks("outside", leaf_size)
     columns = dealt(members, across, down).withColumn("node", F.xxhash64("centre", "block", "copy"))
-    rows = dealt(members.where("component != largest"), down, across)
+    rows = dealt(members.where("seeks"), down, across)
     rows = rows.withColumn("node", F.xxhash64("centre", "copy", "block"))
     return columns.union(rows).select("node", "doc_id", "component").distinct()
 
 
+def _thinned(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The members that could still gain a link, with as few as possible that have to seek one.
+
+    One end of every such link has a margin of at least zero. If those members are fewer than the
+    outsiders, they meet all the others in their place.
+    """
+    members = store_step(_with_margins(members, sets, threshold))
+    widest = as_lookup(members.groupBy("centre").agg(F.max("margin").alias("widest")))
+    members = members.join(widest, "centre").where("margin + widest >= 0")
+    close = F.col("margin") >= 0
+    by_outsiders, by_close = (
+        F.sum(F.when(chosen, F.col("weight")).otherwise(0)) for chosen in (F.col("seeks"), close)
+    )
+    loads = members.groupBy("centre").agg(
+        F.sum("weight").alias("load"),
+        F.least(by_outsiders, by_close).alias("outside"),
+        (by_close < by_outsiders).alias("close_seek"),
+    )
+    members = members.join(as_lookup(loads.where("outside > 0")), "centre")
+    seeks = F.when(F.col("close_seek"), close).otherwise(F.col("seeks"))
+    return members.withColumn("seeks", seeks).drop("margin", "widest", "close_seek")
+
+
+def _with_margins(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """A ``margin`` for each member, such that those of a link add up to zero or more.
+
+    Sets that share ``n`` shingles are linked at threshold ``t`` if ``(1 + t) n`` reaches ``t``
+    times their two sizes. Neither can share more than it has in common with any other component.
+    """
+    least, token = as_fraction(threshold), ["centre", "shingle"]
+    held = members.join(sets.select("doc_id", "shingles"), "doc_id")
+    held = held.withColumn("size", F.size("shingles")).withColumn("shingle", F.explode("shingles"))
+    contested = held.groupBy(token).agg((F.min("component") < F.max("component")).alias("several"))
+    shared = held.join(as_lookup(contested.where("several").select(token)), token, "left_semi")
+    size = F.max("size").cast("long")
+    margin = (least.denominator + least.numerator) * F.count("*") - 2 * least.numerator * size
+    return shared.groupBy("centre", "doc_id", "component", "weight", "seeks").agg(
+        margin.alias("margin")
+    )
+
+
 def _blocks(load: str, leaf_size: int) -> Column:
     """Into how many blocks a load is dealt, so that two blocks make a small node."""
     return F.ceil(2 * F.col(load) / leaf_size)

@@ -108,7 +108,7 @@ def _connect(
     confirmed = partial(shingles.confirmed_links, sets=sets, threshold=threshold)
 
     components = _components(confirmed(groups.union(crowds.around_centres(crowded, leaf_size))))
-    tiles = crowds.outsider_tiles(crowded, components, leaf_size)
+    tiles = crowds.outsider_tiles(crowded, components, sets, threshold, leaf_size)
     if tiles is None:
         return components
     return _components(confirmed(suspects(tiles)).union(components))

@@ -55,7 +55,8 @@ def suspect_groups(members: DataFrame, summaries: DataFrame, threshold: float) -
         if binomial.at_most(SIGNATURE_SIZE - count - 1, SIGNATURE_SIZE, agreement) <= SKETCH_MISS
     )
     sketches = members.join(summaries.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    kernel = partial(_compare_sketches, least=_exact(threshold), most_differing=most_differing)
+    least = as_fraction(threshold)
+    kernel = partial(_compare_sketches, least=least, most_differing=most_differing)
     schema = "ids array<long>, sizes array<long>"
     groups = map_groups(sketches, "node", ["n_shingles", "doc_id"], kernel, schema)
     each = F.inline(F.arrays_zip("ids", "sizes"))
@@ -65,12 +66,13 @@ def suspect_groups(members: DataFrame, summaries: DataFrame, threshold: float) -
 
 def confirmed_links(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Each member with the first one of its group that links between full sets connect it to."""
-    kernel = partial(_compare_sets, least=_exact(threshold))
+    kernel = partial(_compare_sets, least=as_fraction(threshold))
     members = groups.join(sets, "doc_id")
     return map_groups(members, "group", ["doc_id"], kernel, "source long, target long")
 
 
-def _exact(threshold: float) -> Fraction:
+def as_fraction(threshold: float) -> Fraction:
+    """The threshold as a ratio of integers, so that a pair right at it compares exactly."""
     return Fraction(threshold).limit_denominator(1_000_000)
 
 

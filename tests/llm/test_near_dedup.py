@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from logwake.llm import shingles
+from logwake.llm import crowds, shingles
 from logwake.llm.chosen_path import grow_forest, trees_for_recall
 from logwake.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from logwake.storage import materialize_as_table
@@ -64,6 +64,22 @@ def test_no_link_is_lost_in_or_around_a_crowd_of_variants(spark, max_depth):
     assert found == brute_force(rows, 2)
 
 
+def test_pages_of_one_template_just_below_the_threshold_take_linear_work(spark):
+    def page(*parts):
+        return " ".join([prose("template", 200), *parts])
+
+    rows = [(n, page(prose(n, 30))) for n in range(400)]
+    rows += [(400, page(prose(3, 20), prose("own", 10))), (401, prose("template", 100))]
+    docs = documents(spark, rows)
+    crowd = docs.selectExpr("0L AS centre", "doc_id", "1L AS weight", f"{len(rows)}L AS load")
+    no_links = docs.selectExpr("doc_id", "doc_id AS component").limit(0)
+    tiles = crowds.outsider_tiles(crowd, no_links, shingles.full_sets(docs, 2), 0.8, leaf_size=20)
+    places = rows_of(tiles.select("doc_id", "node"))
+    assert len(places) < 2 * len(rows)
+    assert {node for n, node in places if n == 3} & {node for n, node in places if n == 400}
+    assert groups_of(docs, 2, leaf_size=20) == brute_force(rows, 2)
+
+
 def test_leaves_stay_small_when_all_documents_share_a_passage(spark):
     rows = [(n, f"{prose('shared', 40)} {prose(n, 60)}") for n in range(600)]
     summaries = materialize_as_table(shingles.summarize_sets(documents(spark, rows), 2))
