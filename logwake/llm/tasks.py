@@ -24,7 +24,7 @@ Columns = Mapping[str, pa.Array | np.ndarray | Ragged | list]
 Batches = Iterator[pa.RecordBatch]
 
 # A kernel sees this much text at a time, and the rest of the last one.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GROUP_BATCH_ROWS = 50_000
@@ -53,7 +53,7 @@ def map_batches(
         for columns in kernel(batches):
             arrays = [_to_arrow(columns[field.name], field.type) for field in fields]
             yield pa.RecordBatch.from_arrays(arrays, schema=fields)
-        pa.default_memory_pool().release_unused()
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -17,6 +17,9 @@ WHITESPACE = " \t\n\x0b\x0c\r"
 
 _MEMO_BYTES = 16 << 20
 
+# As Python objects, words and their spellings take ten times the memory, so few exist at a time.
+_WORDS_AT_ONCE = 4000
+
 BEFORE_SPACED_WORD = re.compile(r"(?= \S)")
 
 
@@ -108,8 +111,9 @@ class _Memo:
         return places
 
     def _learn(self, words: pa.Array, spell: Callable[[list[str]], Ragged]) -> None:
-        spelled = spell(words.to_pylist())
-        lists = pa.ListArray.from_arrays(spelled.offsets, spelled.values)
+        starts = range(0, max(len(words), 1), _WORDS_AT_ONCE)
+        parts = (spell(words[start : start + _WORDS_AT_ONCE].to_pylist()) for start in starts)
+        lists = pa.concat_arrays([pa.ListArray.from_arrays(p.offsets, p.values) for p in parts])
         turns = np.full(len(words), self._turn, np.int32)
         learned = pa.record_batch({"word": words, "spelling": lists, "turn": turns})
         self._known = learned if self._known is None else pa.concat_batches([self._known, learned])

@@ -85,7 +85,7 @@ def test_a_stock_phrase_counts_in_matches_but_pairs_nothing_by_itself(spark, mon
         return align(hits)
 
     monkeypatch.setattr(decontamination, "_alignments", count_and_align)
-    found = benchmark_matches(docs, items, min_share=1).select("doc_id", "item_id", "matched_tokens")
+    found = benchmark_matches(docs, items, min_share=1).drop("text_key", "changed_slots")
     assert rows_of(found) == in_order([(None, 7, 14), (500, 9, 14)])
     assert joined[0] < 100
 

@@ -27,6 +27,7 @@ def test_words_are_split_at_ascii_white_space_only(texts):
 @pytest.mark.parametrize("memory", [0, 1 << 20])
 def test_a_speller_gives_the_same_with_and_without_its_memory(monkeypatch, memory):
     monkeypatch.setattr("logwake.llm.words._MEMO_BYTES", memory)
+    monkeypatch.setattr("logwake.llm.words._WORDS_AT_ONCE", 2)
     speller = Speller(lambda words: Ragged.of_lists([w.strip("-").encode() for w in words], int))
     for texts in (["ab c", "", "- ab"], [" c  d ab"], [""]):
         spelled = [bytes(row.tolist()).decode() for row in speller.of_texts(pa.array(texts))]
