@@ -77,7 +77,11 @@ def repeated_passages(
     grouped, above = _group_by_prefix(stretches, min_words, capacity)
     kernel = partial(_maximal_repeats, min_words=min_words)
     below = map_groups(grouped, "prefix", ["path", "rest"], kernel, _REPEAT_SCHEMA)
-    repeats = store_step(below.unionByName(above))
+    # A stretch that later documents copy is a repeat as a whole, wherever its suffixes went.
+    folded = stretches.where("copied").selectExpr(
+        "stretch", "0 AS offset", "size(words) AS length", "first_id AS source_id"
+    )
+    repeats = store_step(below.unionByName(above).unionByName(folded))
     start = F.col("start") + F.col("offset")
     return (
         occurrences.select(*ROW_KEY, "stretch", "start")
@@ -123,7 +127,7 @@ def _group_by_prefix(
     grouped = suffixes.where(F.isnotnull("prefix")).select(
         F.col(f"prefix_{min_words}").alias("path"),
         ((F.col("offset") == 0) | resumes).alias("opens"),
-        *("prefix", "rest", "before", "stretch", "offset", "first_id", "copied"),
+        *("prefix", "rest", "before", "stretch", "offset", "first_id"),
     )
     above = suffixes.where(F.isnull("prefix")).select(
         "stretch", "offset", F.lit(min_words).alias("length"), "source_id"
@@ -146,14 +150,14 @@ def _suffixes(stretches: DataFrame, lengths: list[int]) -> DataFrame:
         *(prefix(offset, length).alias(f"prefix_{length}") for length in lengths),
         F.slice("words", offset + lengths[-1] + 1, F.size("words")).alias("rest"),
         prefix(F.greatest(offset - 1, F.lit(0)), lengths[-1]).alias("before"),
-        *("stretch", "offset", "first_id", "copied"),
+        *("stretch", "offset", "first_id"),
     )
 
 
 def _maximal_repeats(leaves: pa.RecordBatch, min_words: int) -> Columns:
     """For each leaf, the deepest left-diverse node above it that an earlier document is under."""
     first_id, before, offset = (leaves[c].to_numpy() for c in ("first_id", "before", "offset"))
-    opens, copied = (leaves[c].to_numpy(zero_copy_only=False) for c in ("opens", "copied"))
+    opens = leaves["opens"].to_numpy(zero_copy_only=False)
     rest = Ragged.of_arrow(leaves["rest"])
     length, source_id = np.zeros(len(rest), np.int64), first_id.copy()
     for depth, nodes in _deep_nodes(leaves["path"].to_numpy(), rest, min_words):
@@ -164,15 +168,12 @@ def _maximal_repeats(leaves: pa.RecordBatch, min_words: int) -> Columns:
         repeated = diverse & (earliest < first_id[under])
         length[under[repeated]], source_id[under[repeated]] = depth, earliest[repeated]
 
-    # A leaf that stands for copies in several documents is a node too, as deep as it is long.
-    folded = np.flatnonzero(copied & (offset == 0))
     branching = np.flatnonzero(length)
-    both = np.concatenate([branching, folded])
     return {
-        "stretch": leaves["stretch"].take(both),
-        "offset": offset[both],
-        "length": np.concatenate([length[branching], min_words + rest.lengths[folded]]),
-        "source_id": np.concatenate([source_id[branching], first_id[folded]]),
+        "stretch": leaves["stretch"].take(branching),
+        "offset": offset[branching],
+        "length": length[branching],
+        "source_id": source_id[branching],
     }
 
 

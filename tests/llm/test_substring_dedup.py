@@ -70,5 +70,17 @@ def test_prefixes_grow_until_even_a_passage_of_all_documents_fits(spark):
     assert 0 < above.count() == stretches.groupBy().sum("suffixes").first()[0] - grouped.count()
 
 
+def test_copies_that_end_just_after_a_passage_too_common_for_a_subtree_go_whole(spark):
+    texts = [f"{prose('footer', 60)} {prose(n, n)}" for n in range(1, 26)]
+    rows = list(enumerate(texts * 2))
+    assert_like_brute_force(documents(spark, rows), rows, 50, subtree_size=5)
+
+
+def test_a_copy_of_a_row_that_repeats_too_often_for_a_subtree_goes_whole(spark):
+    texts = [prose(n, 60 + n) for n in range(5)]
+    rows = [*enumerate(texts)] * 8 + [*enumerate(texts, start=10)]
+    assert_like_brute_force(documents(spark, rows), rows, 50, subtree_size=5)
+
+
 def test_no_documents_give_no_rows(spark):
     assert_like_brute_force(documents(spark, []), [], 50)
