@@ -105,6 +105,7 @@ def benchmark_matches(
     its slots are consistent: a value that the item repeats is replaced the same way throughout,
     and different names stay different. A match needs ``min_tokens`` of the item in such alignments,
     or the ``min_share`` of a shorter item. ``changed_slots`` tells how many values were replaced.
+    An alignment must also hold a word, since slots alone fit any table of numbers or list of names.
 
     An item shorter than a window must match whole. Null texts, and items of fewer than
     ``shortest_item`` tokens, match nothing. A verdict depends on the text alone, so null and
@@ -130,7 +131,7 @@ def benchmark_matches(
     matched = F.col("matched_tokens")
     of_best_reading = F.max_by("changed", F.struct(matched, -F.col("changed")))
     return (
-        alignments.where(_consistent(F.col("tokens")))
+        alignments.where(_has_word(F.col("tokens.asked")) & _consistent(F.col("tokens")))
         .groupBy("doc", *_READING, "needed")
         .agg(covered.alias("matched_tokens"), F.max(changed).alias("changed"))
         .where(matched >= F.col("needed"))
@@ -143,20 +144,23 @@ def benchmark_matches(
 def _join_windows(hits: DataFrame, items: DataFrame, min_tokens: int) -> DataFrame:
     """Each window of a document with the equal windows of the items that it could match.
 
-    A stock phrase would pair all its documents with all its items. Where it is too short to make a
-    match by itself, it is joined only for the pairs that some other window has brought together.
+    A stock phrase would pair all its documents with all its items. Where it cannot make a match by
+    itself, being too short or without a word, it is joined only for the pairs that some other
+    window has brought together.
     """
     same = ["window", "templated"]
     stock = as_lookup(items.groupBy(*same).count().where(F.col("count") > _STOCK_USES))
     if stock.isEmpty():
         return hits.join(as_lookup(items), same)
 
+    # Stock windows without a word come first, since they can complete a match of the others.
+    bare = F.isnotnull("count") & ~_has_word(F.col("item_slots"))
+    commonest = Window.partitionBy(*_READING).orderBy(bare.desc(), F.desc("count"), "item_place")
     # So many windows always cover enough for a match, so no frame has to be longer.
-    commonest = Window.partitionBy(*_READING).orderBy(F.desc("count"), "item_place")
     commonest = commonest.rowsBetween(-min_tokens, Window.currentRow)
     places = F.sequence("item_place", F.col("item_place") + F.size("item_slots") - 1)
     covered = F.size(F.array_distinct(F.flatten(F.collect_list(places).over(commonest))))
-    weak = F.isnotnull("count") & (covered < F.col("needed"))
+    weak = bare | (F.isnotnull("count") & (covered < F.col("needed")))
     items = store_step(items.join(stock, same, "left").withColumn("weak", weak).drop("count"))
 
     hits = store_step(hits)
@@ -181,6 +185,10 @@ def _alignments(hits: DataFrame) -> DataFrame:
     )
 
 
+def _has_word(slots: Column) -> Column:
+    return F.array_contains(slots, 0)
+
+
 def _consistent(tokens: Column) -> Column:
     pairs = F.array_distinct(F.transform(tokens, lambda token: token.dropFields("place")))
     names = F.filter(pairs, lambda pair: pair["asked"].bitwiseAND(_KIND_BITS) == _NAME)
@@ -233,9 +241,6 @@ def _item_windows(chunk: pa.RecordBatch, speller: Speller, widths: Sequence[int]
         for width in widths:
             starts = symbols.window_starts(width)
             starts = starts.values[np.minimum(symbols.lengths[starts.rows], widths[-1]) == width]
-            # A window of mostly placeholders would match any table of numbers or list of names.
-            placeholders = np.count_nonzero(slots[starts[:, None] + np.arange(width)], axis=1)
-            starts = starts[2 * placeholders <= width]
             hashes = Fingerprints(symbols.values).between(starts, starts + width)
             parts.append(_windows(templated, symbols, slots, starts, hashes, width))
     return _joined(parts)

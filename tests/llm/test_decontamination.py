@@ -90,6 +90,42 @@ def test_a_stock_phrase_counts_in_matches_but_pairs_nothing_by_itself(spark, mon
     assert joined[0] < 100
 
 
+def test_questions_that_are_mostly_slots_match_with_other_values(spark):
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes. Who is faster?"
+    wage = "{} earns ${} per hour. {} earns ${} per hour. Who earns more in {} hours?"
+    share, table = "What is {}% of ${}?", "{} kg " * 9
+    asked = [race.format("Ann", 5, 30, "Bob", 8, 50), wage.format("Ann", 15, "Bob", 12, 8)]
+    asked += [share.format(15, 80), f"Compute {table.format(*range(9))}"]
+    copies = [race.format("Eve", 3, 20, "Max", 9, 70), wage.format("Eve", 21, "Max", 19, 6)]
+    copies += [share.format(20, 45), f"Compute {table.format(*range(20, 29))}"]
+    clean = [race.format("Eve", 3, 20, "Eve", 9, 70), table.format(*range(20, 29))]
+    items = frame(spark, enumerate(asked), "item_id bigint, text string")
+    texts = (f"{prose(1, 20)} {text} {prose(2, 20)}" for text in copies + clean)
+    found = rows_of(contamination_report(documents(spark, enumerate(texts)), items))
+    assert found[:4] == [(n, True, [n], True) for n in range(4)]
+    assert found[4:] == [(n, False, [], False) for n in (4, 5)]
+
+
+def test_a_table_that_many_items_hold_counts_in_matches_but_pairs_nothing(spark, monkeypatch):
+    def table(first):
+        return " ".join(f"{first + n} kg" for n in range(9))
+
+    asked = [(n, f"{prose(n, 1, 'bdfjqvwxz')} {table(n)}") for n in range(30)]
+    items = frame(spark, asked, "item_id bigint, text string")
+    rows = [(n, table(100 + n)) for n in range(30)]
+    docs = documents(spark, [*rows, (500, f"{prose(7, 1, 'bdfjqvwxz')} {table(500)}")])
+
+    joined, align = [], decontamination._alignments
+
+    def count_and_align(hits):
+        joined.append(hits.count())
+        return align(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", count_and_align)
+    assert rows_of(benchmark_matches(docs, items).drop("text_key")) == [(500, 7, 19, 9)]
+    assert joined[0] < 100
+
+
 def test_empty_tables_match_nothing(spark, benchmark):
     assert rows_of(contamination_report(documents(spark, []), benchmark)) == []
     assert decontaminate(documents(spark, [(1, ORIGINAL)]), benchmark.limit(0)).count() == 1
