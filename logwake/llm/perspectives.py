@@ -18,6 +18,7 @@ from logwake.llm.arrays import Ragged
 from logwake.llm.tasks import CHUNK_BYTES, Batches, Columns, map_batches
 from logwake.llm.tokens import Encoder
 from logwake.operators.joins import as_lookup
+from logwake.operators.ordered import with_running
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM = "system"
@@ -37,10 +38,15 @@ class _Turn(NamedTuple):
     speaker: str | None
     text: str
     ids: np.ndarray
+    context: bool
 
 
 def rotate_perspectives(
-    turns: DataFrame, encoder: Encoder, speaker: str = "role", turns_per_part: int = 512
+    turns: DataFrame,
+    encoder: Encoder,
+    speaker: str = "role",
+    turns_per_part: int = 512,
+    context_turns: int = 64,
 ) -> DataFrame:
     """One example for each participant of each conversation (``conv_id``, ``turn``, ``text``).
 
@@ -51,8 +57,9 @@ def rotate_perspectives(
     message quotes is broken by a space.
 
     A conversation of up to ``turns_per_part`` rows stays whole as ``part`` 0, however its turns are
-    numbered. A longer one is cut by turn number into parts of about that many, each an example of
-    its own for those who speak in it. If repeated numbers crowd a part, it is dealt into several.
+    numbered. A longer one is cut in order into parts of that many, each an example of its own for
+    those who speak in it. A later part opens with all earlier system turns and the
+    ``context_turns`` turns before it. These count neither for the loss nor in ``n_turns``.
 
     Turns with the same number are ordered by speaker and text, and rows that repeat whole count
     once. A null text is empty, a null or blank speaker is "unknown", and turns without a number
@@ -65,38 +72,49 @@ def rotate_perspectives(
         F.when(~F.lower("role").eqNullSafe(SYSTEM), name).alias("speaker"),
         F.regexp_replace(text, _MARKER, "<| ").alias("text"),
     )
-    messages = turns.where(F.isnotnull("conv_id")).select("conv_id", message.alias("message"))
-    messages = _keyed_by_part(messages, turns_per_part)
-
-    shares = F.ceil(F.count("*") / (4 * turns_per_part)).alias("shares")
-    crowded = messages.groupBy("key").agg(shares).where("shares > 1")
-    share = F.pmod(F.xxhash64("message"), "shares")
+    messages = turns.where(F.isnotnull("conv_id")).select(
+        "conv_id", F.isnotnull("turn").alias("numbered"), message.alias("message")
+    )
+    marked = F.col("message").withField("context", F.col("context"))
     dialogues = (
-        messages.join(as_lookup(crowded), "key", "left")
-        .groupBy(F.col("key").withField("share", share).alias("key"))
-        .agg(F.sort_array(F.collect_set("message")).alias("messages"))
-        .select("key.conv_id", "key.part", "messages")
+        _in_parts(messages, turns_per_part, context_turns)
+        .groupBy("conv_id", "numbered", "part")
+        .agg(F.sort_array(F.collect_set(marked)).alias("messages"))
+        .select("conv_id", F.when(F.col("numbered"), F.col("part")).alias("part"), "messages")
     )
     schema = StructType([dialogues.schema["conv_id"], *StructType.fromDDL(_EXAMPLE_SCHEMA)])
     return map_batches(dialogues, partial(_render_all, encoder=encoder), schema)
 
 
-def _keyed_by_part(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each ``message`` with its ``key``. Where numbers have gaps, a part spans more of them."""
-    turn, rows = F.col("message.turn").cast("double"), F.count("*")
-    spacing = F.greatest((F.max(turn) - F.min(turn) + 1) / rows, F.lit(1))
-    span = F.when(rows > turns_per_part, spacing * turns_per_part).alias("span")
-    spans = messages.groupBy("conv_id").agg(span).where(F.isnotnull("span"))
-    part = F.when(F.isnotnull(turn), F.zeroifnull(F.floor(turn / F.col("span"))))
-    key = F.struct("conv_id", part.alias("part")).alias("key")
-    return messages.join(as_lookup(spans), "conv_id", "left").select(key, "message")
+def _in_parts(messages: DataFrame, turns_per_part: int, context_turns: int) -> DataFrame:
+    """Each message in its own ``part``, and as ``context`` in the later ones that open with it."""
+    whole = {"part": F.lit(0).cast("long"), "context": F.lit(False)}
+    too_long = messages.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    too_long = as_lookup(too_long.select("conv_id"))
+    if too_long.isEmpty():
+        return messages.withColumns(whole)
+
+    placed = with_running(
+        messages.join(too_long, "conv_id", "left_semi").distinct(),
+        ["conv_id", "numbered"],
+        ["message"],
+        sums={"place": F.lit(1)},
+        totals={"size": F.lit(1)},
+    )
+    place, size = F.col("place"), F.col("size")
+    reach = F.when(F.isnull("message.speaker"), size).otherwise(place + context_turns)
+    own, last = (F.floor((n - 1) / turns_per_part) for n in (place, F.least(reach, size)))
+    cut = placed.withColumn("part", F.explode(F.sequence(own, last)))
+    cut = cut.withColumn("context", F.col("part") > own).drop("place", "size")
+    return messages.join(too_long, "conv_id", "left_anti").withColumns(whole).unionByName(cut)
 
 
 def _render_all(batches: Batches, encoder: Encoder) -> Iterator[Columns]:
     renderer = _Renderer(encoder)
     waiting, size = [], 0
     for key, turns in _encoded_dialogues(batches, encoder):
-        for speaker in dict.fromkeys(turn.speaker for turn in turns if turn.speaker):
+        speakers = (turn.speaker for turn in turns if turn.speaker and not turn.context)
+        for speaker in dict.fromkeys(speakers):
             waiting.append(key | renderer.example(turns, speaker))
             size += len(waiting[-1]["text"])
             if size >= CHUNK_BYTES:
@@ -111,8 +129,8 @@ def _encoded_dialogues(batches: Batches, encoder: Encoder) -> Iterator[tuple[dic
     for batch in batches:
         ids = iter(encoder.encode_all(batch["messages"].flatten().field("text")))
         for row in batch.to_pylist():
-            turns = [_Turn(m["speaker"], m["text"], next(ids)) for m in row.pop("messages")]
-            yield row, turns
+            messages = row.pop("messages")
+            yield row, [_Turn(m["speaker"], m["text"], next(ids), m["context"]) for m in messages]
 
 
 def _as_columns(rows: list[dict]) -> Columns:
@@ -136,8 +154,8 @@ class _Renderer:
     def example(self, turns: list[_Turn], assistant: str) -> dict:
         pieces, spans, runs, counted, length = [], [], [], [], 0
         for turn in turns:
-            trained = turn.speaker == assistant
-            header = self._header(turn.speaker, trained)
+            trained = turn.speaker == assistant and not turn.context
+            header = self._header(turn.speaker, turn.speaker == assistant)
             opening, body = f"{TURN_START}{header}", f"{turn.text}{TURN_END}"
             if trained:
                 spans.append((length + len(opening), length + len(opening) + len(body)))
@@ -148,7 +166,7 @@ class _Renderer:
         mask = np.repeat(counted, list(map(len, runs)))
         return {
             "speaker": assistant,
-            "n_turns": len(turns),
+            "n_turns": sum(not turn.context for turn in turns),
             "text": "".join(pieces),
             "loss_spans": spans,
             "input_ids": np.concatenate(runs, dtype=np.int32),

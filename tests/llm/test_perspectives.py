@@ -105,5 +105,36 @@ def test_gaps_between_turn_numbers_do_not_shrink_the_parts(rotate):
     assert [example.n_turns for example in rotate(rows, turns_per_part=10)] == [10] * 10
 
 
+def test_a_later_part_opens_with_the_system_turn_and_its_prompt_untrained(rotate, encoder):
+    # A made-up dialogue that is one turn too long for a part.
+    rows = [(1, 0, "system", None, "Be kind."), (2, 0, "user", "c", "Hi")]
+    rows += [(1, n, "user", "ab"[n % 2], str(n)) for n in range(1, 513)]
+    examples = {(row.conv_id, row.part, row.speaker): row for row in rotate(rows)}
+    assert examples.keys() == {(1, 0, "a"), (1, 0, "b"), (1, 1, "a"), (2, 0, "c")}
+    last = examples[1, 1, "a"]
+    assert last.text.startswith("<|im_start|>system\nBe kind.<|im_end|>\n")
+    assert last.text.endswith(
+        "<|im_start|>assistant\n510<|im_end|>\n"
+        "<|im_start|>user name=b\n511<|im_end|>\n"
+        "<|im_start|>assistant\n512<|im_end|>\n"
+    )
+    assert trained(last) == ["512"]
+    assert decoded(encoder, last.input_ids) == last.text
+    assert decoded(encoder, itertools.compress(last.input_ids, last.loss_mask)) == f"512{TURN_END}"
+
+
+def test_context_holds_all_earlier_system_turns_however_turns_are_numbered(rotate):
+    # A made-up monologue, whose last turn has a number far from the others.
+    system, numbers = (0, 14, 29), [*range(59), 10**12]
+    rows = [(1, t, "system" if n in system else "user", "a", str(n)) for n, t in enumerate(numbers)]
+    examples = rotate(rows * 2, turns_per_part=10, context_turns=2)
+    assert sorted(example.part for example in examples) == list(range(6))
+    for example in examples:
+        first = 10 * example.part
+        shown = [int(turn.split()[-1]) for turn in example.text.split(TURN_END)[:-1]]
+        assert shown == [n for n in range(first + 10) if n in system or n >= first - 2]
+        assert trained(example) == [str(n) for n in range(first, first + 10) if n not in system]
+
+
 def test_no_turns_give_no_examples(rotate):
     assert rotate([]) == []
