@@ -35,6 +35,9 @@ UNDETERMINED = "und"
 _BUCKET_BITS = 15
 _SMOOTHING = 0.05
 
+# Tags are counted in passes of so many, which keeps a task's table of counts within 64 MiB.
+_TAGS_PER_PASS = 256
+
 # Trigrams overlap, so each byte would otherwise count as evidence three times.
 _OVERLAP = 3
 
@@ -139,17 +142,26 @@ def identify_languages(
     return verdicts.withColumn("kept", wanted & certain)
 
 
-def fit_text_model(evidence: DataFrame, max_languages: int = 256) -> TextModel:
-    """Count trigrams over all texts with a ``declared`` tag, for the most frequent tags."""
+def fit_text_model(evidence: DataFrame) -> TextModel:
+    """Count trigrams over all texts with a ``declared`` tag. The model takes 128 KiB a tag."""
     tags = evidence.where(F.col("declared") != UNDETERMINED).groupBy("declared").count()
-    languages = [row[0] for row in tags.orderBy(F.desc("count"), "declared").take(max_languages)]
-    examples = evidence.where(F.col("declared").isin(languages)).select("declared", "text")
-    shape = (len(languages) + 1, 1 << _BUCKET_BITS)
-    counts = count_in_texts(examples, partial(_tally, languages=languages), shape) + _SMOOTHING
-    shares = counts / counts.sum(axis=1, keepdims=True)
+    languages = [row[0] for row in sorted(tags.collect(), key=lambda row: (-row[1], row[0]))]
+    log_probabilities = np.empty((len(languages) + 1, 1 << _BUCKET_BITS), np.float32)
+    for first in range(0, len(languages), _TAGS_PER_PASS):
+        block = languages[first : first + _TAGS_PER_PASS]
+        examples = evidence.where(F.col("declared").isin(block)).select("declared", "text")
+        shape = (len(block), 1 << _BUCKET_BITS)
+        counts = count_in_texts(examples, partial(_tally, languages=block), shape)
+        log_probabilities[first : first + len(block)] = _log_shares(counts)
+    log_probabilities[-1] = _log_shares(np.zeros(1 << _BUCKET_BITS))
+    return TextModel([*languages, UNDETERMINED], log_probabilities)
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    shares = counts + _SMOOTHING
+    shares /= shares.sum(axis=-1, keepdims=True)
     # No single trigram can rule a language out, however large the corpus that lacked it.
-    log_probabilities = np.log(0.99 * shares + 0.01 / shape[1])
-    return TextModel([*languages, UNDETERMINED], log_probabilities.astype(np.float32))
+    return np.log(0.99 * shares + 0.01 / shares.shape[-1])
 
 
 def _capture(text: Column, pattern: str) -> Column:

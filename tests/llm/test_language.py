@@ -1,5 +1,7 @@
 """Language identification on two made-up languages and made-up sites."""
 
+import itertools
+
 import pytest
 
 from logwake.llm import language
@@ -81,6 +83,15 @@ def test_documents_get_their_language_corrected_and_blank_ones_go(spark):
     assert language.keep_identified(docs, accepted=["aa"]).count() == 21
 
 
+def test_the_rarest_of_hundreds_of_languages_are_identified_too(spark):
+    # Each made-up language is one list of made-up words.
+    tags = list(map("".join, itertools.product("abcdefghijklmnopq", repeat=2)))
+    rows = [(n, prose(tag, 60), tag, None) for n, tag in enumerate(tags + tags[:-20])]
+    untagged = (-1, prose(tags[-1], 40), None, None)
+    kept = language.keep_identified(documents(spark, [*rows, untagged], MORE))
+    assert rows_of(kept.select("doc_id", "lang")) == [(-1, tags[-1]), *(row[::2] for row in rows)]
+
+
 @pytest.mark.parametrize("rows", [[], [(*row, None, None) for row in ODD_ROWS]])
 def test_without_a_declared_language_only_blank_texts_are_rejected(spark, rows):
     found = language.identify_languages(language.document_evidence(documents(spark, rows, MORE)))
