@@ -1,12 +1,10 @@
 """Watch the live feed for addresses that the log history has never seen."""
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from logwake.functions.measures import is_error
 from logwake.operators.parsing import parse_requests, timed
@@ -22,8 +20,8 @@ NEW_CLIENTS = Table(
 )
 _KNOWN_CLIENTS = Table("known_clients", "ip string")
 
-# Times are seconds here, since a wrong clock can name years that pandas cannot hold.
-_TOTALS = "first_seen bigint, last_seen bigint, requests bigint, errors bigint"
+# What a known address holds in place of totals. No request can change any of these values.
+_MARK = {"first_seen": -math.inf, "last_seen": math.inf, "requests": math.inf, "errors": math.inf}
 
 
 def start_new_clients(
@@ -56,23 +54,17 @@ def start_new_clients(
 
 
 def _totals_of_unmarked(rows: DataFrame) -> DataFrame:
-    """Running totals per address. A row without any marks its address as known for good."""
-    mark, names = (None, None, None, None), rows.columns
+    """Running totals per address. A row without any marks its address as known for good.
 
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator:
-        totals = [tuple(row[1:]) for part in parts for row in part.to_numpy()]
-        firsts, lasts, requests, errors = zip(*totals, *([state.get] if state.exists else []))
-        if pd.isna(list(requests)).any():
-            current = (0, 0, 0, 0)
-            if not state.exists:
-                state.update(mark)
-        else:
-            current = tuple(map(int, (min(firsts), max(lasts), sum(requests), sum(errors))))
-            state.update(current)
-        # A worker hands states back only along with rows, so even a known address yields one.
-        yield pd.DataFrame([(*key, *current)], columns=names)
-
-    totals = rows.groupBy("ip").applyInPandasWithState(
-        update, f"ip string, {_TOTALS}", _TOTALS, "update", GroupStateTimeout.NoTimeout
+    Every address of the history passes through here, so the state is a plain aggregate, with no
+    Python call per key. Its seconds and counts are doubles, which are exact up to 2**53.
+    """
+    marks = {name: F.coalesce(name, F.lit(mark)) for name, mark in _MARK.items()}
+    totals = rows.withColumns(marks).groupBy("ip").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("requests").alias("requests"),
+        F.sum("errors").alias("errors"),
     )
-    return totals.where("requests > 0")
+    unmarked = totals.where(F.col("requests") != _MARK["requests"])
+    return unmarked.withColumns({name: F.col(name).cast("bigint") for name in _MARK})

@@ -1,5 +1,6 @@
 """Streaming jobs on scripted feeds: lateness, restarts and revisions."""
 
+import math
 from functools import partial
 from pathlib import Path
 
@@ -230,7 +231,9 @@ def test_the_history_is_read_once_and_known_addresses_hold_no_totals(spark):
     sources = [source for batch in started[0].recentProgress for source in batch.sources]
     assert sum(each.numInputRows for each in sources if "known" in each.description) == 2
     state = spark.read.load(replay.checkpoint, format="statestore")
-    assert rows_of(state.select("key.ip", "value.groupState.requests")) == [
+    mark = (-math.inf, math.inf, math.inf, math.inf)
+    held = ((row.key.ip, None if row.value == mark else row.value[2]) for row in state.collect())
+    assert sorted(held) == [
         ("gone", None),
         ("new", 2),
         ("old", None),
@@ -238,6 +241,29 @@ def test_the_history_is_read_once_and_known_addresses_hold_no_totals(spark):
     assert rows_of(replay.store(newcomers.NEW_CLIENTS).read()) == [("new", -9, 0, 2, 1)]
 
 
+def test_new_clients_are_totalled_without_a_python_call_per_address(spark):
+    # The wrong clocks are made up for the test.
+    ancient, distant = (line(1, 500, "OLD").replace("2025", year) for year in ("1925", "9999"))
+    replay = scripted(
+        spark,
+        [line(3, 404, "old"), line(7, ip="new"), distant],
+        [line(-9, 500, "old"), line(2, ip="new"), line(2, ip="new"), ancient],
+    )
+    history = requests_frame(spark, [line(ip="old")])
+    started = []
+
+    def job(*arguments):
+        started.append(newcomers.start_new_clients(*arguments, history=history))
+        return started[0]
+
+    replay.play(job, replay.as_recorded())
+    first, last = ((at(1).replace(year=year) - at(0)).total_seconds() for year in (1925, 9999))
+    stored = replay.store(newcomers.NEW_CLIENTS).read()
+    assert rows_of(stored) == [("OLD", first, last, 2, 2), ("new", 2, 7, 3, 0)]
+    steps = (step for batch in started[0].recentProgress for step in batch.stateOperators)
+    assert {step.operatorName for step in steps} == {"stateStoreSave"}
+
+
 def test_a_sender_stalls_and_recovers(spark):
     heard = [(0, 0, "a"), (0, 0, None), (1, 301, "a"), (2, 302, None)]
     rows = [(msg, batch, at(second), name, None) for msg, (batch, second, name) in enumerate(heard)]
